@@ -1,0 +1,27 @@
+"""Aggregates that score predictions. They work in any `agg`, so one pass scores many groups."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def rmse(actual: Column, predicted: Column) -> Column:
+    """Root of the mean squared error."""
+    return F.sqrt(_mean_squared_error(actual, predicted))
+
+
+def r_squared(actual: Column, predicted: Column) -> Column:
+    """1 - SSE/SST, or null for fewer than two rows.
+
+    Where the actual values are constant, it is 1 for an exact prediction and otherwise 0.
+    """
+    error, variance = _mean_squared_error(actual, predicted), F.var_pop(actual)
+    return (
+        F.when(F.count(actual) < 2, None)
+        .when(variance > 0, 1 - F.try_divide(error, variance))
+        .otherwise((error == 0).cast("double"))
+    )
+
+
+def _mean_squared_error(actual: Column, predicted: Column) -> Column:
+    error = (actual - predicted).cast("double")
+    return F.avg(error * error)
