@@ -13,7 +13,8 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     last kept digit is settled with a remainder. A denominator of zero gives null.
     """
     top = numerator.cast(_EXACT)
-    bottom = F.nullif(denominator.cast(_EXACT), F.lit(0))
+    # `nullif` would add a projection that turns a top-k before this into a sort of the whole table.
+    bottom = F.when(denominator != 0, denominator).cast(_EXACT)
     step = F.abs(bottom) * 2
     raised = F.abs(top) * (2 * 10**places) + F.abs(bottom)
     digits = (raised - raised % step) / step

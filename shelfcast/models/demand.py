@@ -3,33 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from uuid import uuid4
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import MissingInputError, NotEnoughDataError
 from shelfcast.functions.rounding import at_least_zero
+from shelfcast.models.linear import LinearModel
 from shelfcast.operators import features
 from shelfcast.operators.features import FEATURES, SEED, TARGET
 from shelfcast.scaling.frames import small_frame
 from shelfcast.scaling.scratch import materialize
-from shelfcast.session import run_together
 from shelfcast.sources import files
 
 LINEAR, FOREST = "LinearRegression", "RandomForest"
 PREDICTION_COLUMNS = {LINEAR: "lr_predicted", FOREST: "rf_predicted"}
 
-_MODEL_CLASSES = {LINEAR: LinearRegressionModel, FOREST: RandomForestRegressionModel}
+_CODES = "label_codes"
 _VECTOR = "features"
 
 # Every task of a forest fit sends statistics for all open nodes, so a task should not be tiny.
@@ -58,11 +51,15 @@ class TrainingData:
     codes: DataFrame
 
     @classmethod
-    def prepare(cls, sales: DataFrame, *, include_current: bool = True) -> TrainingData:
-        """Derive the features once and checkpoint them, since fitting reads them many times."""
+    def derive(cls, sales: DataFrame, *, include_current: bool = True) -> TrainingData:
+        """The features of `sales`, worked out anew whenever they are read."""
         codes = materialize(features.label_codes(sales))
         rows = features.model_rows(sales, include_current=include_current).drop("product_id")
-        return cls(materialize(features.with_all_features(rows, codes)), codes)
+        return cls(features.with_all_features(rows, codes), codes)
+
+    def checkpointed(self) -> TrainingData:
+        """The same data, stored for callers that read it more than once."""
+        return TrainingData(materialize(self.rows), self.codes)
 
     @property
     def train(self) -> DataFrame:
@@ -77,38 +74,45 @@ class TrainingData:
 
 @dataclass(frozen=True)
 class DemandModels:
-    """Fitted regressors by name, with the label codes that they were trained on."""
+    """Either or both of the fitted models, with the label codes that they were trained on."""
 
     codes: DataFrame
-    regressors: Mapping[str, LinearRegressionModel | RandomForestRegressionModel]
+    linear: LinearModel | None = None
+    forest: RandomForestRegressionModel | None = None
 
     @classmethod
     def fit(
         cls, train: DataFrame, codes: DataFrame, forest: ForestSettings = STANDARD_FOREST
     ) -> DemandModels:
         """Fit both models on `train`, which is some of a `TrainingData`'s rows."""
-        return cls(codes, {LINEAR: fit_linear(train), FOREST: fit_forest(train, forest)})
+        return cls(codes, fit_linear(train), fit_forest(train, forest))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each model's prediction, floored at 0, to rows that have the twelve features."""
-        scored = _assembled(rows)
-        for name, regressor in self.regressors.items():
-            column = PREDICTION_COLUMNS[name]
-            scored = regressor.transform(scored).withColumn(column, at_least_zero(column))
-        return scored.drop(_VECTOR)
+        if self.linear:
+            predicted = at_least_zero(self.linear.prediction())
+            rows = rows.withColumn(PREDICTION_COLUMNS[LINEAR], predicted)
+        if self.forest:
+            scored = self.forest.transform(_assembled(rows))
+            predicted = at_least_zero("prediction").alias(PREDICTION_COLUMNS[FOREST])
+            rows = scored.select(*rows.columns, predicted)
+        return rows
 
     def save(self, path: str) -> None:
         """Replace the models at `path`. Loaders get the old set until the new one is complete."""
         spark = self.codes.sparkSession
         journal = files.Journal(spark, f"{path}/journal")
         version, _ = journal.latest()
-        folder = f"v{version + 1:08d}-{uuid4().hex[:12]}"
-        writers = {name: regressor.save for name, regressor in self.regressors.items()}
-        writers["label_codes"] = self.codes.write.parquet
-        run_together(
-            spark, [partial(write, f"{path}/{folder}/{name}") for name, write in writers.items()]
-        )
-        journal.add({"folder": folder, "models": list(self.regressors)}, after=version)
+        name = f"v{version + 1:08d}-{uuid4().hex[:12]}"
+        parts = [_CODES]
+        self.codes.write.parquet(f"{path}/{name}/{_CODES}")
+        if self.linear:
+            self.linear.terms(spark).coalesce(1).write.parquet(f"{path}/{name}/{LINEAR}")
+            parts.append(LINEAR)
+        if self.forest:
+            self.forest.save(f"{path}/{name}/{FOREST}")
+            parts.append(FOREST)
+        journal.add({"folder": name, "parts": parts}, after=version)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DemandModels:
@@ -116,48 +120,38 @@ class DemandModels:
         version, saved = files.Journal(spark, f"{path}/journal").latest()
         if not version:
             raise MissingInputError(f"There are no models at {path}. Train them first.")
-        folder = f"{path}/{saved['folder']}"
-        for part in (*saved["models"], "label_codes"):
-            files.require(spark, f"{folder}/{part}", f"the saved {part}")
-        loaded = {name: _MODEL_CLASSES[name].load(f"{folder}/{name}") for name in saved["models"]}
-        return cls(spark.read.parquet(f"{folder}/label_codes"), loaded)
+        parts = {part: f"{path}/{saved['folder']}/{part}" for part in saved["parts"]}
+        for part, location in parts.items():
+            files.require(spark, location, f"the saved {part}")
+        return cls(
+            spark.read.parquet(parts[_CODES]),
+            LinearModel.from_terms(spark.read.parquet(parts[LINEAR])) if LINEAR in parts else None,
+            RandomForestRegressionModel.load(parts[FOREST]) if FOREST in parts else None,
+        )
 
 
-def fit_linear(train: DataFrame) -> LinearRegressionModel:
-    """Least squares with an intercept and no penalty, by the normal equations.
-
-    Collinear features make MLlib fall back on an iterative solver, hence the tight tolerance.
-    """
-    if train.isEmpty():
-        raise _no_rows()
-    regression = LinearRegression(
-        labelCol=TARGET,
-        predictionCol=PREDICTION_COLUMNS[LINEAR],
-        solver="normal",
-        regParam=0.0,
-        maxIter=10_000,
-        tol=1e-15,
-    )
-    return regression.fit(_assembled(train))
+def fit_linear(train: DataFrame) -> LinearModel:
+    """Least squares on the twelve features, with an intercept and no penalty."""
+    return LinearModel.fit(train, FEATURES, TARGET)
 
 
 def fit_forest(
     train: DataFrame, settings: ForestSettings = STANDARD_FOREST
 ) -> RandomForestRegressionModel:
-    """A bagged regression forest.
+    """A bagged regression forest on the twelve features.
 
-    MLlib draws bootstrap weights by position, so rows are laid out by id first. The forest then
-    does not depend on the input's order, and a recomputed partition gets the same weights.
+    MLlib draws bootstrap weights by position, so rows are given a fixed layout first. The forest
+    then does not depend on the input's order, and a recomputed partition gets the same weights.
     """
     count = train.count()
     if not count:
-        raise _no_rows()
+        raise NotEnoughDataError("There are no rows to train on.")
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = math.ceil(max(min(cores, count / _FEWEST_ROWS_PER_TASK), count / _MOST_ROWS_PER_TASK))
-    laid_out = train.repartition(tasks, "id").sortWithinPartitions("id")
+    # Rows with similar means reach the same nodes, and updating those in runs is much faster.
+    laid_out = train.repartition(tasks, "id").sortWithinPartitions("rolling_7_mean", "id")
     forest = RandomForestRegressor(
         labelCol=TARGET,
-        predictionCol=PREDICTION_COLUMNS[FOREST],
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         seed=settings.seed,
@@ -167,24 +161,11 @@ def fit_forest(
     return forest.fit(_assembled(laid_out))
 
 
-def linear_coefficients(spark: SparkSession, model: LinearRegressionModel) -> DataFrame:
-    """The intercept and each unscaled feature's coefficient, with the number of training rows."""
-    terms = [("intercept", model.intercept), *zip(FEATURES, model.coefficients.toArray())]
-    train_rows = model.summary.numInstances
-    rows = [(term, coefficient, train_rows) for term, coefficient in terms]
-    return small_frame(spark, rows, "term string, coefficient double, train_rows bigint")
-
-
-def feature_importance(spark: SparkSession, model: RandomForestRegressionModel) -> DataFrame:
+def feature_importance(spark: SparkSession, forest: RandomForestRegressionModel) -> DataFrame:
     """Each feature's share of the squared error that the forest's splits remove, lowest first."""
-    shares = sorted(zip(FEATURES, model.featureImportances.toArray()), key=lambda pair: pair[1])
-    return small_frame(spark, shares, "feature string, importance double").coalesce(1)
+    shares = zip(FEATURES, forest.featureImportances.toArray())
+    return small_frame(spark, shares, "feature string, importance double").orderBy("importance")
 
 
 def _assembled(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol=_VECTOR).transform(rows)
-
-
-def _no_rows() -> NotEnoughDataError:
-    needed = features.HISTORY_ROWS
-    return NotEnoughDataError(f"No rows to train on. A sale needs {needed} before it in its series.")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import NotEnoughDataError
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.rounding import at_least_zero
-from shelfcast.functions.scores import r_squared, rmse
+from shelfcast.functions.statistics import r_squared, rmse
 from shelfcast.models.demand import (
     FOREST,
     LINEAR,
@@ -33,8 +33,9 @@ CALIBRATION_PERCENT = 20
 
 def actual_vs_predicted(models: DemandModels, rows: DataFrame) -> DataFrame:
     """Each row's id and `actual` units beside every model's prediction."""
-    predictions = [PREDICTION_COLUMNS[name] for name in models.regressors]
-    return models.predict(rows).select("id", F.col(TARGET).alias("actual"), *predictions)
+    scored = models.predict(rows)
+    predictions = [name for name in PREDICTION_COLUMNS.values() if name in scored.columns]
+    return scored.select("id", F.col(TARGET).alias("actual"), *predictions)
 
 
 def regression_metrics(predictions: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def backtest_models(
 
     Features come from earlier sales only. A month with nothing before it is left out.
     """
-    data = TrainingData.prepare(sales, include_current=False)
+    data = TrainingData.derive(sales, include_current=False).checkpointed()
     month, actual = month_start("sale_date").alias("month_start"), F.col(TARGET)
     latest = data.rows.select(month).distinct().orderBy(F.desc("month_start")).take(months + 1)
     results = []
@@ -123,7 +124,7 @@ def tune_forest(
     Features come from earlier sales only. The smaller depth wins a tie. `mean_rmse` is the error
     of always predicting the training mean.
     """
-    data = TrainingData.prepare(sales, include_current=False)
+    data = TrainingData.derive(sales, include_current=False).checkpointed()
     last_day = sales.select(F.max("sale_date")).first()[0]
     is_recent = F.datediff(F.lit(last_day), "sale_date") < validation_days
     train, validation = data.rows.where(~is_recent), data.rows.where(is_recent)
@@ -136,7 +137,7 @@ def tune_forest(
     candidates, errors = {}, {}
     for depth in sorted(depths):
         fitted = fit_forest(train, replace(forest, max_depth=depth))
-        candidates[depth] = DemandModels(data.codes, {FOREST: fitted})
+        candidates[depth] = DemandModels(data.codes, forest=fitted)
         scored = candidates[depth].predict(validation)
         errors[depth] = scored.select(rmse(actual, predicted)).first()[0]
     best = min(errors, key=errors.get)
@@ -157,9 +158,9 @@ def forecast_error_bands(sales: DataFrame, *, percent: int = 95) -> DataFrame:
     This is split conformal prediction: the model is fitted, the band sized and its coverage
     measured on three separate sets of sales.
     """
-    data = TrainingData.prepare(sales, include_current=False)
+    data = TrainingData.derive(sales, include_current=False).checkpointed()
     is_spare = features.split_bucket() < TEST_PERCENT + CALIBRATION_PERCENT
-    models = DemandModels(data.codes, {LINEAR: fit_linear(data.rows.where(~is_spare))})
+    models = DemandModels(data.codes, linear=fit_linear(data.rows.where(~is_spare)))
     error = F.abs(F.col(TARGET) - F.col(PREDICTION_COLUMNS[LINEAR])).alias("error")
     is_test = features.is_held_out().alias("is_test")
     errors = materialize(
@@ -183,7 +184,7 @@ def forecast_error_bands(sales: DataFrame, *, percent: int = 95) -> DataFrame:
 
 def _error_bands(errors: DataFrame, percent: int) -> DataFrame:
     """The exact percentile of each category's errors, without gathering a category in one task."""
-    ranked = OrderedGroups.cut_all(errors, ["category"], ["error", "id"]).with_row_number("rank")
+    ranked = OrderedGroups(errors, ["category"], ["error", "id"]).with_row_number("rank")
     sizes = materialize(errors.groupBy("category").agg(F.count("*").alias("calibration_rows")))
     needed = F.ceil(F.col("calibration_rows").cast("decimal(19,0)") * percent / 100)
     return (

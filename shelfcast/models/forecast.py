@@ -7,7 +7,7 @@ from shelfcast.functions.risk import COVER_CLASSES, SAFE
 from shelfcast.functions.rounding import at_least_zero
 from shelfcast.models.demand import TrainingData, fit_linear
 from shelfcast.operators import features
-from shelfcast.operators.features import FEATURES, HISTORY_ROWS, LABEL_FEATURES
+from shelfcast.operators.features import HISTORY_ROWS
 from shelfcast.schemas import SERIES
 
 
@@ -17,17 +17,12 @@ def demand_outlook(sales: DataFrame, *, days: int = 7) -> DataFrame:
     One sale is imagined on each day after the table's last, and its forecast joins the history of
     the next. The recursion is a fold over a short array in each row, so more days add no shuffle.
     """
-    data = TrainingData.prepare(sales, include_current=False)
+    data = TrainingData.derive(sales, include_current=False)
     model = fit_linear(data.rows)
-    weights = dict(zip(FEATURES, model.coefficients.toArray().tolist(), strict=True))
 
     def with_next_day(units: Column, ahead: Column) -> Column:
-        inputs = {
-            **features.calendar_features(F.date_add("as_of", ahead)),
-            **{name: F.col(name) for name in LABEL_FEATURES.values()},
-            **features.next_sale_features(units),
-        }
-        predicted = sum(inputs[name] * weight for name, weight in weights.items()) + model.intercept
+        calendar = features.calendar_features(F.date_add("as_of", ahead))
+        predicted = model.prediction(**calendar, **features.next_sale_features(units))
         return F.array_append(units, at_least_zero(predicted))
 
     last = F.element_at("recent", -1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import ConfigurationError
 from shelfcast.functions.dates import is_weekend, week_start
 from shelfcast.functions.rounding import at_least_zero, percentage, whole_units
-from shelfcast.functions.scores import r_squared
+from shelfcast.functions.statistics import r_squared
 from shelfcast.operators.totals import money_sum
 from shelfcast.schemas import MONEY_TOTAL
 

@@ -8,6 +8,7 @@ from shelfcast.functions.rounding import percentage
 from shelfcast.scaling.joins import look_up
 from shelfcast.scaling.ordered_groups import OrderedGroups, running_sum
 from shelfcast.operators.totals import money_sum, units_and_revenue
+from shelfcast.scaling.scratch import materialize
 
 UNKNOWN_PLACE = "Unknown"
 
@@ -77,20 +78,20 @@ def branch_top_products(sales: DataFrame, *, limit: int = 10) -> DataFrame:
         .where(F.col("branch_rank") <= limit)
     )
     chain = sales.groupBy("month_start", "product_id").agg(F.sum("units_sold").alias("total_units"))
-    ranks = OrderedGroups.cut_all(chain, ["month_start"], best_first).with_row_number("chain_rank")
-    ranked = leaders.join(ranks.drop("total_units"), ["month_start", "product_id"])
-    return ranked.select(*leaders.columns, "chain_rank")
+    months = OrderedGroups(materialize(chain), ["month_start"], best_first)
+    ranks = months.with_row_number("chain_rank").drop("total_units")
+    return leaders.join(ranks, ["month_start", "product_id"]).select(*leaders.columns, "chain_rank")
 
 
 def product_abc_classes(sales: DataFrame) -> DataFrame:
     """Rank the products that earned something, and class them by cumulative share of revenue."""
     revenue, ahead = F.col("total_revenue"), F.col("revenue_ahead")
-    earners = sales.groupBy("product_id").agg(money_sum("revenue").alias("total_revenue"))
-    ranking = OrderedGroups.cut_all(earners.where(revenue > 0), [], [-revenue, "product_id"])
-    ranked = ranking.with_earlier(
+    products = sales.groupBy("product_id").agg(money_sum("revenue").alias("total_revenue"))
+    earners = materialize(products.where(revenue > 0))
+    ranked = OrderedGroups(earners, [], [-revenue, "product_id"]).with_earlier(
         products_ahead=running_sum(F.lit(1)), revenue_ahead=running_sum(revenue)
-    ).withColumn("all_revenue", ranking.rows.select(F.sum(revenue)).scalar())
-    total = F.col("all_revenue")
+    )
+    total = earners.select(F.sum(revenue)).scalar()
     return ranked.select(
         "product_id",
         revenue,

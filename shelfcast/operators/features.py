@@ -4,10 +4,11 @@ History counts rows of a series, not days: days without sales are not filled in,
 have several rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import is_weekend
+from shelfcast.functions.statistics import row_mean, row_stddev
 from shelfcast.scaling.joins import look_up
 from shelfcast.scaling.ordered_groups import OrderedGroups
 from shelfcast.schemas import SERIES, SERIES_ORDER
@@ -77,21 +78,10 @@ def with_history(sales: DataFrame, *, include_current: bool = True) -> DataFrame
     By default the rolling features include the sale itself, so they leak the target: fine for
     describing sales, but it flatters a model. Forecasts need `include_current=False`.
     """
-    last = Window.currentRow if include_current else -1
-
-    def features(series: WindowSpec) -> dict[str, Column]:
-        last_7, last_14 = series.rowsBetween(last - 6, last), series.rowsBetween(last - 13, last)
-        return {
-            "lag_7_units": F.lag(TARGET, 7).over(series),
-            "lag_14_units": F.lag(TARGET, 14).over(series),
-            "rolling_7_mean": F.avg(TARGET).over(last_7),
-            "rolling_14_mean": F.avg(TARGET).over(last_14),
-            "rolling_7_std": F.coalesce(F.stddev_samp(TARGET).over(last_7), F.lit(0.0)),
-        }
-
     rows = sales.select("id", *SERIES, "category", "sale_date", TARGET)
-    groups = OrderedGroups.cut_large(rows, SERIES, SERIES_ORDER)
-    return groups.with_recent(HISTORY_ROWS, features).select(*rows.columns, *HISTORY_FEATURES)
+    lagged, earlier = OrderedGroups(rows, SERIES, SERIES_ORDER).with_lags(TARGET, HISTORY_ROWS)
+    history = history_features(earlier, F.col(TARGET) if include_current else None)
+    return lagged.withColumns(history).select(*rows.columns, *history)
 
 
 def model_rows(sales: DataFrame, *, include_current: bool = True) -> DataFrame:
@@ -143,17 +133,22 @@ def recent_sales(sales: DataFrame, *columns: str) -> DataFrame:
 
 
 def next_sale_features(units: Column) -> dict[str, Column]:
-    """The history features of the sale that would follow the array `units`, oldest first.
+    """The `history_features` of the sale that would follow the array `units`, oldest first."""
+    ages = range(1, HISTORY_ROWS + 1)
+    return history_features([F.try_element_at(units, F.lit(-age)) for age in ages])
+
+
+def history_features(earlier: list[Column], current: Column | None = None) -> dict[str, Column]:
+    """The history features by name, from the units 1 to 14 rows back, null where there is no row.
 
-    A feature is null if the array is too short for it.
+    The rolling features use whichever rows there are, starting with `current` if it is given.
+    Training, forecasting and the streams all share this definition.
     """
-    back = [F.try_element_at(units, F.lit(-age)) for age in range(1, HISTORY_ROWS + 1)]
-    mean_7 = sum(back[:7]) / 7
-    squares = sum(F.pow(value - mean_7, 2) for value in back[:7])
+    latest = earlier if current is None else [current, *earlier]
     return {
-        "lag_7_units": back[6],
-        "lag_14_units": back[13],
-        "rolling_7_mean": mean_7,
-        "rolling_14_mean": sum(back) / 14,
-        "rolling_7_std": F.sqrt(squares / 6),
+        "lag_7_units": earlier[6],
+        "lag_14_units": earlier[13],
+        "rolling_7_mean": row_mean(latest[:7]),
+        "rolling_14_mean": row_mean(latest[:14]),
+        "rolling_7_std": F.coalesce(row_stddev(latest[:7]), F.lit(0.0)),
     }

@@ -46,14 +46,10 @@ def top_products(sales: DataFrame, *, limit: int = 10) -> DataFrame:
             F.sum("units_sold").alias("total_units_sold"),
             money_sum("revenue").alias("total_revenue"),
             F.count_distinct("branch_id").alias("branches_sold_in"),
-            F.count("*").alias("transactions"),
+            rounded_ratio(F.sum("units_sold"), F.count("*"), 2).alias("avg_daily_units"),
         )
         .orderBy(F.desc("total_units_sold"), "product_id", "category")
         .limit(limit)
-        .withColumn(
-            "avg_daily_units", rounded_ratio(F.col("total_units_sold"), F.col("transactions"), 2)
-        )
-        .drop("transactions")
     )
 
 

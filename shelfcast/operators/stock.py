@@ -11,9 +11,9 @@ from shelfcast.functions.dates import month_start
 from shelfcast.functions.risk import SAFE, STOCK_LEVELS, is_out_of_stock, stock_level
 from shelfcast.functions.rounding import at_least_zero
 from shelfcast.scaling.joins import look_up
-from shelfcast.scaling.ordered_groups import OrderedGroups, running_min, running_sum
+from shelfcast.scaling.ordered_groups import OrderedGroups, running_max, running_min, running_sum
 from shelfcast.operators.summaries import stock_positions
-from shelfcast.operators.totals import latest_sale_date
+from shelfcast.operators.totals import last_stock, latest_sale_date
 from shelfcast.schemas import MONEY_TOTAL, SERIES, SERIES_ORDER
 
 
@@ -69,15 +69,18 @@ def stockout_episodes(sales: DataFrame) -> DataFrame:
     out = F.col("out")
     rows = sales.select(*SERIES, *SERIES_ORDER, _is_out().alias("out"))
     return (
-        OrderedGroups.cut_large(rows, SERIES, SERIES_ORDER)
-        .with_earlier(stocked_before=running_sum((~out).cast("int")))
+        OrderedGroups(rows, SERIES, SERIES_ORDER)
+        .with_earlier(
+            stocked_before=running_sum((~out).cast("int")),
+            previous=running_max(F.struct(*SERIES_ORDER, out)),
+        )
+        .where(out | F.col("previous.out"))
         .groupBy(*SERIES, "stocked_before")
         .agg(
             F.min(F.struct(*SERIES_ORDER)).alias("first"),
             F.count_if(out).alias("row_count"),
             F.max(F.when(~out, F.col("sale_date"))).alias("restocked_date"),
         )
-        .where(F.col("row_count") > 0)
         .select(
             F.col("first.id").alias("first_id"),
             *SERIES,
@@ -112,7 +115,7 @@ def alert_hit_rate(sales: DataFrame, *, within_days: int = 7) -> DataFrame:
     latest_first = [-F.unix_date("sale_date"), F.bitwise_not("id")]
     hit = F.datediff("next_stockout", "sale_date") <= within_days
     return (
-        OrderedGroups.cut_large(rows, SERIES, latest_first)
+        OrderedGroups(rows, SERIES, latest_first)
         .with_earlier(next_stockout=running_min(F.when(_is_out(), F.col("sale_date"))))
         .where(~_is_out() & (F.datediff(latest_sale_date(sales), "sale_date") >= within_days))
         .groupBy("category", stock_level(F.col("stock_remaining")).alias("risk_level"))
@@ -148,12 +151,11 @@ def month_end_stock(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _monthly_stock_changes(sales: DataFrame, products: DataFrame) -> DataFrame:
-    last_count = F.max_by("stock_remaining", F.struct(*SERIES_ORDER))
     stock, before = F.col("stock"), F.col("stock_before")
     in_order = Window.partitionBy(*SERIES).orderBy("month")
     closing = (
         sales.groupBy(*SERIES, month_start("sale_date").alias("month"))
-        .agg(at_least_zero(last_count).alias("stock"))
+        .agg(at_least_zero(last_stock()).alias("stock"))
         .withColumn("stock_before", F.lag(stock).over(in_order))
     )
     change = stock - F.zeroifnull(before)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import week_start
 from shelfcast.functions.risk import COVER_CLASSES, SAFE, stock_out_risk
 from shelfcast.functions.rounding import round_half_even
-from shelfcast.operators.totals import daily_totals, money_sum, transaction_count, units_and_revenue
-from shelfcast.schemas import ITEM, MONEY_TOTAL, SERIES_ORDER
+from shelfcast.operators.totals import daily_totals, last_stock, money_sum, transaction_count, units_and_revenue
+from shelfcast.schemas import ITEM, MONEY_TOTAL
 
 BRANCH_WEEK = ("year", "week_start", "branch_id", "city")
 BRANCH_MONTH = ("branch_id", "year", "month")
@@ -21,24 +21,26 @@ BRANCH_MONTH = ("branch_id", "year", "month")
 # The length of the leading category's bar in the category ranking.
 FULL_BAR = 30
 
+_WORDS_PER_SPAN = 4
+
 
 def stock_positions(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Totals, velocity, latest stock and stock-out risk per `keys`. `sales` may be a stream.
 
     Velocity is units per date with a sale. The latest stock is that of the last row by date and
-    then id, so a late row for an old date does not change it. This is one aggregation with
-    map-side combining, and the set of dates that a group holds is bounded by the calendar.
+    then id, so a late row for an old date does not change it.
     """
-    selling_days = F.size(F.collect_set("sale_date"))
-    positions = sales.groupBy(*keys).agg(
-        F.sum("units_sold").alias("total_units_sold"),
-        money_sum("revenue").alias("total_revenue"),
-        round_half_even(F.sum("units_sold") / selling_days, 2).alias("avg_daily_units"),
-        F.max_by("stock_remaining", F.struct(*SERIES_ORDER)).alias("current_stock"),
-        F.max("sale_date").alias("last_sale_date"),
+    totals = _stream_stock_totals(sales, keys) if sales.isStreaming else _stock_totals(sales, keys)
+    velocity = round_half_even(F.col("units_sold") / F.col("selling_days"), 2)
+    return totals.select(
+        *keys,
+        F.col("units_sold").alias("total_units_sold"),
+        F.col("revenue").alias("total_revenue"),
+        velocity.alias("avg_daily_units"),
+        "current_stock",
+        F.col("sale_date").alias("last_sale_date"),
+        stock_out_risk(F.col("current_stock"), velocity).alias("stock_out_risk"),
     )
-    risk = stock_out_risk(F.col("current_stock"), F.col("avg_daily_units"))
-    return positions.withColumn("stock_out_risk", risk)
 
 
 def inventory_summary(sales: DataFrame) -> DataFrame:
@@ -123,6 +125,39 @@ def risk_counts(inventory: DataFrame) -> DataFrame:
     return inventory.select(*counts).unpivot([], classes, "stock_out_risk", "products")
 
 
+def _stock_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count selling days by setting a bit for each, in spans of a few hundred days.
+
+    Unlike a set, the bits suit hash aggregation; unlike `count_distinct`, they do not shuffle a row
+    for every item and date twice. The second shuffle carries only a few rows an item.
+    """
+    day = F.unix_date("sale_date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, 64))
+    word = F.floor(day / 64)
+    words = [F.when(F.pmod(word, _WORDS_PER_SPAN) == n, bit) for n in range(_WORDS_PER_SPAN)]
+    days = sum(F.zeroifnull(F.bit_count(F.bit_or(bits))) for bits in words)
+    spans = sales.groupBy(*keys, F.floor(word / _WORDS_PER_SPAN))
+    partial = spans.agg(*_stock_figures(days, last_stock()))
+    newest = F.max_by("current_stock", "sale_date")
+    return partial.groupBy(*keys).agg(*_stock_figures(F.sum("selling_days"), newest))
+
+
+def _stream_stock_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stream allows one aggregation, so it keeps a set of dates, which the calendar bounds."""
+    days = F.size(F.collect_set("sale_date"))
+    return sales.groupBy(*keys).agg(*_stock_figures(days, last_stock()))
+
+
+def _stock_figures(selling_days: Column, current_stock: Column) -> list[Column]:
+    return [
+        F.sum("units_sold").alias("units_sold"),
+        money_sum("revenue").alias("revenue"),
+        F.max("sale_date").alias("sale_date"),
+        selling_days.alias("selling_days"),
+        current_stock.alias("current_stock"),
+    ]
+
+
 def _with_week(sales: DataFrame) -> DataFrame:
     return sales.withColumns({"year": F.year("sale_date"), "week_start": week_start("sale_date")})
 

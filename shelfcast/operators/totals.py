@@ -1,6 +1,7 @@
 """Sums over the sales fact that many operators share."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,15 @@ def units_and_revenue() -> list[Column]:
     return [F.sum("units_sold").alias("total_units"), money_sum("revenue").alias("total_revenue")]
 
 
+def last_stock() -> Column:
+    """The aggregate that gives the stock of the last row by date, then id.
+
+    Date and id are compared as one decimal, because a struct would make Spark sort to aggregate.
+    """
+    position = F.unix_date("sale_date") * F.lit(Decimal(2**64)) + F.col("id")
+    return F.max_by("stock_remaining", position)
+
+
 def latest_sale_date(sales: DataFrame) -> Column:
     """The last date of the whole table, as a subquery for use in any row expression."""
     return sales.select(F.max("sale_date")).scalar()

@@ -75,7 +75,7 @@ def with_sale_ids(sales: DataFrame, *, after: int) -> DataFrame:
     Each file takes a block of ids as long as itself, so only a row per file has to be sorted.
     """
     lengths = sales.groupBy("file_id").agg(F.max("line_number").alias("length"))
-    blocks = OrderedGroups.cut_all(lengths, [], ["file_id"]).with_earlier(
+    blocks = OrderedGroups(materialize(lengths), [], ["file_id"]).with_earlier(
         block_start=running_sum(F.col("length"))
     )
     placed = look_up(sales, materialize(blocks.drop("length")), "file_id")

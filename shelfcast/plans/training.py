@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import demand, evaluation, scenarios
 from shelfcast.models.demand import (
-    FOREST,
     STANDARD_FOREST,
     DemandModels,
     ForestSettings,
@@ -18,7 +17,7 @@ def save_demand_models(
     warehouse: Warehouse, sales: DataFrame, forest: ForestSettings = STANDARD_FOREST
 ) -> tuple[DemandModels, TrainingData]:
     """Fit both models on the rows that are not held out, and replace the saved ones."""
-    data = TrainingData.prepare(sales)
+    data = TrainingData.derive(sales).checkpointed()
     models = DemandModels.fit(data.train, data.codes, forest)
     models.save(warehouse.demand_models_path)
     return models, data
@@ -33,7 +32,7 @@ def train_demand_models(
     """
     models, data = save_demand_models(warehouse, sales, forest)
     warehouse.replace_reports(
-        feature_importance=demand.feature_importance(warehouse.spark, models.regressors[FOREST]),
+        feature_importance=demand.feature_importance(warehouse.spark, models.forest),
         actual_vs_predicted=evaluation.actual_vs_predicted(models, data.test),
     )
     metrics = evaluation.regression_metrics(warehouse.report("actual_vs_predicted").read())

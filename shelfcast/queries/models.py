@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start
 from shelfcast.models import demand, evaluation, factors, forecast, products
-from shelfcast.models.demand import FOREST, DemandModels, TrainingData
+from shelfcast.models.demand import DemandModels, TrainingData
 from shelfcast.operators.totals import latest_sale_date
 from shelfcast.plans import training
 from shelfcast.queries.features import FEATURE_MATRIX_SQL
@@ -22,26 +22,26 @@ def train_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the linear model."""
-    data = TrainingData.prepare(read_sales(spark, data_dir))
-    return demand.linear_coefficients(spark, demand.fit_linear(data.train))
+    data = TrainingData.derive(read_sales(spark, data_dir))
+    return demand.fit_linear(data.train).terms(spark)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's prediction for every held-out sale."""
-    data = TrainingData.prepare(read_sales(spark, data_dir))
-    forest = DemandModels(data.codes, {FOREST: demand.fit_forest(data.train)})
+    data = TrainingData.derive(read_sales(spark, data_dir)).checkpointed()
+    forest = DemandModels(data.codes, forest=demand.fit_forest(data.train))
     return evaluation.actual_vs_predicted(forest, data.test)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to the forest."""
-    data = TrainingData.prepare(read_sales(spark, data_dir))
+    data = TrainingData.derive(read_sales(spark, data_dir)).checkpointed()
     return demand.feature_importance(spark, demand.fit_forest(data.train))
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' predictions for every held-out sale, beside what was sold."""
-    data = TrainingData.prepare(read_sales(spark, data_dir))
+    data = TrainingData.derive(read_sales(spark, data_dir)).checkpointed()
     return evaluation.actual_vs_predicted(DemandModels.fit(data.train, data.codes), data.test)
 
 
@@ -57,12 +57,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month scored before and after the models were saved and loaded."""
-    sales, path = read_sales(spark, data_dir), Warehouse.scratch(spark).demand_models_path
-    data = TrainingData.prepare(sales)
-    fitted = DemandModels.fit(data.train, data.codes)
-    fitted.save(path)
+    warehouse, sales = Warehouse.scratch(spark), read_sales(spark, data_dir)
+    fitted, data = training.save_demand_models(warehouse, sales)
+    loaded = DemandModels.load(spark, warehouse.demand_models_path)
     latest = data.rows.where(F.col("sale_date") >= month_start(latest_sale_date(sales)))
-    return evaluation.compare_predictions(fitted, DemandModels.load(spark, path), latest)
+    return evaluation.compare_predictions(fitted, loaded, latest)
 
 
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

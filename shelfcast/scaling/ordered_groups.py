@@ -1,29 +1,33 @@
 """Window functions over groups that may be too large for one task.
 
-A plain window sends each group to a single task. Here a large group is range-partitioned into
-consecutive segments, the window runs per segment, and the little that a segment needs to know about
-the ones before it (a total, or a few rows) is handed over. Results are exact, and the same
-wherever the cuts fall.
+A plain window sends each group to a single task. Here a large group is cut into consecutive
+segments, the window runs per segment, and each segment is given the little that it needs from those
+before it: a total, or a few rows. The rows are still shuffled only once.
+
+The cuts come from a sample, which decides only how the work is spread. Results are exact, and the
+same wherever the cuts fall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shelfcast.scaling.frames import small_frame
-from shelfcast.scaling.scratch import materialize
 
 MIN_SEGMENT_ROWS = "spark.shelfcast.minSegmentRows"
-_DEFAULT_MIN_SEGMENT_ROWS = 100_000
+_DEFAULT_MIN_SEGMENT_ROWS = 50_000
 
-# Segments are hashed to tasks. With several to a task, the tasks' loads even out.
+# Segments are hashed to tasks, and with several to a task the loads even out. This also bounds
+# the number of cuts, and so all that is collected or broadcast here, by the shuffle partitions.
 _SEGMENTS_PER_TASK = 4
-_SAMPLED_ROWS_PER_SEGMENT = 100
+_SAMPLED_ROWS_PER_SEGMENT = 400
 
 _SEGMENT = "_segment"
 
@@ -53,127 +57,107 @@ def running_max(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys`, which are never null, in the ascending, tie-free `order`."""
+    """`rows` grouped by `keys`, which are never null, in the ascending, tie-free `order`.
+
+    Without keys, the whole table is one group. `rows` are read more than once, so they should come
+    straight from storage, a cache or a checkpoint.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
 
-    @classmethod
-    def cut_all(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-    ) -> OrderedGroups:
-        """For a few groups that are all large, or for one ordering of a whole table."""
-        return cls(_numbered_partitions(rows.repartitionByRange(*keys, *order)), keys, order)
-
-    @classmethod
-    def cut_large(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-    ) -> OrderedGroups:
-        """For many small groups among which some may be huge. The small ones shuffle only once.
-
-        `rows` are read more than once, so they should come straight from storage or a cache.
-        """
-        large, segments = _large_groups(rows, keys)
-        if not segments:
-            return cls(rows, keys, order)
-        cut = rows.join(F.broadcast(large), list(keys), "left_semi")
-        whole = rows.join(F.broadcast(large), list(keys), "left_anti")
-        segmented = _numbered_partitions(cut.repartitionByRange(segments, *keys, *order))
-        return cls(whole.withColumn(_SEGMENT, F.lit(-1)).unionByName(segmented), keys, order)
-
     def with_earlier(self, **columns: Running) -> DataFrame:
         """Add aggregates over all the earlier rows of each row's group, without the row itself."""
-        earlier = self._window().rowsBetween(Window.unboundedPreceding, -1)
-        if self._is_cut():
-            handed_over = F.broadcast(self._earlier_segments(columns))
-            rows = self.rows.join(handed_over, [*self.keys, _SEGMENT], "left")
+        if marks := self._marks():
+            rows = self._located(marks).withColumnRenamed("_marks_passed", _SEGMENT)
+            brought = F.broadcast(self._from_earlier_segments(rows, columns))
+            rows = rows.join(brought, [*self.keys, _SEGMENT], "left")
         else:
             rows = self.rows.withColumns(dict.fromkeys(columns, F.lit(None)))
-        totals = {
-            name: running.combine(F.col(name), running.aggregate(running.value).over(earlier))
+        earlier = self._window(rows).rowsBetween(Window.unboundedPreceding, -1)
+        totals = [
+            running.combine(F.col(name), running.aggregate(running.value).over(earlier)).alias(name)
             for name, running in columns.items()
-        }
-        return rows.withColumns(totals).drop(_SEGMENT)
+        ]
+        return rows.select(*self.rows.columns, *totals)
 
     def with_row_number(self, name: str) -> DataFrame:
         """Number each group's rows from 1, as a bigint."""
         counted = self.with_earlier(**{name: running_sum(F.lit(1))})
         return counted.withColumn(name, F.col(name) + 1)
 
-    def with_recent(
-        self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
-    ) -> DataFrame:
-        """Add window `columns` that look back at most `reach` rows."""
-        if not self._is_cut():
-            return self.rows.withColumns(columns(self._window()))
-        own = self.rows.withColumn("_lent", F.lit(False))
-        lent = self._lead_ins(reach).withColumn("_lent", F.lit(True))
-        computed = own.unionByName(lent).withColumns(columns(self._window()))
-        return computed.where(~F.col("_lent")).drop("_lent", _SEGMENT)
-
-    def _is_cut(self) -> bool:
-        return _SEGMENT in self.rows.columns
-
-    def _window(self) -> WindowSpec:
-        segment = [_SEGMENT] if self._is_cut() else []
+    def with_lags(self, name: str, reach: int) -> tuple[DataFrame, list[Column]]:
+        """Add the values of column `name` from 1 to `reach` rows back, and list the new columns."""
+        rows = self.rows.withColumn("_lent", F.lit(0))
+        if marks := self._marks(overlap=reach):
+            passed = F.col("_marks_passed")
+            rows = (
+                self._located(marks)
+                .withColumn("_lent", F.explode(F.sequence(F.lit(0), passed % 2)))
+                .withColumn(_SEGMENT, F.shiftright(passed, 1) + F.col("_lent"))
+            )
+        window = self._window(rows)
+        lags = {f"{name}_back_{n}": F.lag(name, n).over(window) for n in range(1, reach + 1)}
+        own = rows.withColumns(lags).where(F.col("_lent") == 0)
+        return own.select(*self.rows.columns, *lags), [F.col(lag) for lag in lags]
+
+    def _window(self, rows: DataFrame) -> WindowSpec:
+        segment = [_SEGMENT] if _SEGMENT in rows.columns else []
         return Window.partitionBy(*self.keys, *segment).orderBy(*self.order)
 
-    def _cut_rows(self) -> DataFrame:
-        return self.rows.where(F.col(_SEGMENT) >= 0)
+    def _marks(self, overlap: int = 0) -> list[Row]:
+        """For each large group, its keys and the rising positions at which its segments end.
+
+        With an `overlap`, another mark stands that many sampled rows, and so at least as many real
+        ones, before each end. The rows between the two are lent to the next segment.
+        """
+        settings, total = self.rows.sparkSession.conf, self.rows.count()
+        segments = int(settings.get("spark.sql.shuffle.partitions")) * _SEGMENTS_PER_TASK
+        smallest = int(settings.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
+        segment_rows = max(smallest, total // segments, overlap + 1)
+        if total <= segment_rows:
+            return []
+        step = max(min(_SAMPLED_ROWS_PER_SEGMENT, segment_rows), overlap + 1)
+        positions = F.sort_array(F.collect_list(F.struct(*self.order)))
+        return (
+            self.rows.sample(fraction=step / segment_rows, seed=0)
+            .withColumn("_place", F.row_number().over(self._window(self.rows)) % step)
+            .where(F.col("_place").isin(0, step - overlap))
+            .groupBy(*self.keys)
+            .agg(F.transform(positions, lambda position: F.to_json(position)).alias("marks"))
+            .where(F.size("marks") > 0)
+            .collect()
+        )
 
-    def _earlier_segments(self, columns: Mapping[str, Running]) -> DataFrame:
-        """What each group brings into a segment. Only one group can, so segments bound the size."""
+    def _located(self, groups: list[Row]) -> DataFrame:
+        """Add `_marks_passed`, how many of its group's marks lie before a row, by binary search."""
+        counts = [len(group.marks) for group in groups]
+        rows = self.rows.withColumns({"_first_mark": F.lit(0), "_mark_count": F.lit(counts[0])})
+        if self.keys:
+            schema = rows.select(*self.keys, "_first_mark", "_mark_count").schema
+            starts = accumulate(counts, initial=0)
+            spans = [(*group[:-1], *span) for group, *span in zip(groups, starts, counts)]
+            large = F.broadcast(small_frame(rows.sparkSession, spans, schema))
+            rows = self.rows.join(large, list(self.keys), "left")
+
+        # The marks are a constant of the plan. As a joined column they would be copied to each row.
+        position = F.struct(*self.order)
+        listed = F.lit(f"[{','.join(mark for group in groups for mark in group.marks)}]")
+        marks = F.from_json(listed, ArrayType(rows.select(position).schema[0].dataType))
+
+        rows, passed = rows.withColumn("_marks_passed", F.lit(0)), F.col("_marks_passed")
+        for power in reversed(range(max(counts).bit_length())):
+            probe = passed + 2**power
+            mark = F.get(marks, F.col("_first_mark") + probe - 1)
+            is_beyond = (probe <= F.col("_mark_count")) & (position > mark)
+            rows = rows.withColumn("_marks_passed", F.when(is_beyond, probe).otherwise(passed))
+        return rows
+
+    def _from_earlier_segments(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         own = [running.aggregate(running.value).alias(name) for name, running in columns.items()]
         in_order = Window.partitionBy(*self.keys).orderBy(_SEGMENT)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         brought = {name: running.aggregate(name).over(earlier) for name, running in columns.items()}
-        return (
-            self._cut_rows()
-            .groupBy(*self.keys, _SEGMENT)
-            .agg(*own)
-            .withColumns({**brought, "_continues": F.row_number().over(in_order) > 1})
-            .where("_continues")
-            .drop("_continues")
-        )
-
-    def _lead_ins(self, reach: int) -> DataFrame:
-        """Copies of the `reach` rows before each segment, labelled with that segment."""
-        backwards = self._window().orderBy(*map(F.desc, self.order))
-        tails = (
-            self._cut_rows()
-            .withColumn("_from_end", F.row_number().over(backwards))
-            .where(F.col("_from_end") <= reach)
-        )
-        # After a very short segment, a row can be within reach of more than one.
-        ahead = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(1, reach)
-        return (
-            tails.withColumn("_reached", F.collect_set(_SEGMENT).over(ahead))
-            .withColumn(_SEGMENT, F.explode(F.array_remove("_reached", F.col(_SEGMENT))))
-            .drop("_from_end", "_reached")
-        )
-
-
-def _numbered_partitions(rows: DataFrame) -> DataFrame:
-    # Range bounds are sampled anew on each run. The checkpoint gives all readers the same cuts.
-    return materialize(rows.withColumn(_SEGMENT, F.spark_partition_id()))
-
-
-def _large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """The keys of the groups that would overload a task, and how many segments they need.
-
-    Each fills a segment at least, so there are at most a few for every shuffle partition. They are
-    found in a sample, which decides only how the work is spread.
-    """
-    spark, labels = rows.sparkSession, rows.select(*keys)
-    total = labels.count()
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    smallest = int(spark.conf.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
-    segment_rows = max(smallest, total // (tasks * _SEGMENTS_PER_TASK))
-    if total <= segment_rows:
-        return labels.limit(0), 0
-    sampled_rows = min(_SAMPLED_ROWS_PER_SEGMENT, segment_rows)
-    sample = labels.sample(fraction=sampled_rows / segment_rows, seed=0)
-    large = sample.groupBy(*keys).count().where(F.col("count") > sampled_rows).collect()
-    segments = sum(group["count"] // sampled_rows + 1 for group in large)
-    return small_frame(spark, [group[:-1] for group in large], labels.schema), segments
+        in_large_groups = rows.where(F.col("_mark_count").isNotNull())
+        return in_large_groups.groupBy(*self.keys, _SEGMENT).agg(*own).withColumns(brought)

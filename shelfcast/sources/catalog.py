@@ -66,8 +66,8 @@ def create_catalog(spark: SparkSession, database: str, location: str) -> None:
 def insert_sales(sales: DataFrame, database: str) -> None:
     """Append `sales` to the fact of a catalog that is filled directly, not from a warehouse."""
     rows = sales.to(StructType.fromDDL(schemas.BRANCH_SALES))
-    rows = rows.withColumn("sale_month", month_start("sale_date")).hint("rebalance", "sale_month")
-    rows.write.insertInto(qualified(database, FACT))
+    rows = rows.withColumn("sale_month", month_start("sale_date"))
+    rows.repartitionByRange(*schemas.SERIES_ORDER).write.insertInto(qualified(database, FACT))
 
 
 def publish_warehouse(warehouse: Warehouse, database: str) -> None:

@@ -57,14 +57,15 @@ class StoredTable:
 
     With a `schema`, written rows are cast to it and the columns that they lack are null. Without
     one, the table takes the columns of what replaces it. `partition_by` names derived columns to
-    partition the files by, within which rows are sorted by `sort_by`.
+    partition the files by. `cluster_by` gives files of even size, however skewed the partitions,
+    that each hold a narrow range of those columns.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
     partition_by: Mapping[str, Column] = field(default_factory=dict)
-    sort_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
     file_format: str = "parquet"
 
     @property
@@ -176,10 +177,8 @@ class StoredTable:
     ) -> None:
         folder = f"{_WRITE_PREFIX}v{version + 1:08d}-{uuid4().hex[:12]}"
         rows = self._conform(rows)
-        if self.partition_by:
-            # Rebalancing merges small partitions and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        if self.cluster_by:
+            rows = rows.repartitionByRange(*self.cluster_by)
         writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
         writer.save(f"{self._data_folder()}/{folder}", partitionBy=list(self.partition_by))
         contents = _Contents([*kept, folder], rows.schema.jsonValue(), self.file_format, last_batch)

@@ -26,7 +26,7 @@ class Warehouse:
             f"{self.root}/tables/branch_sales",
             schemas.SALES_FACT,
             partition_by={"sale_month": month_start("sale_date")},
-            sort_by=schemas.SERIES_ORDER,
+            cluster_by=schemas.SERIES_ORDER,
         )
         self.inventory = self._table("inventory_summary", schemas.INVENTORY_SUMMARY)
         self.weekly = self._table("weekly_aggregates", schemas.WEEKLY_AGGREGATES)

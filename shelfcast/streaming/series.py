@@ -89,7 +89,7 @@ def _level_changes(known: DataFrame, batch: DataFrame) -> DataFrame:
     is_stale = F.coalesce(F.col("sale_date") < F.col("previous.sale_date"), F.lit(False))
     level, before = F.col("risk_level"), F.col("previous_level")
     return (
-        OrderedGroups.cut_large(rows, SERIES, ["id"])
+        OrderedGroups(rows, SERIES, ["id"])
         .with_earlier(previous=running_max(_shelf_count()))
         .where(F.col("is_new") & ~is_stale)
         .withColumn("risk_level", stock_level(F.col("stock_remaining")))
