@@ -14,7 +14,7 @@ from shelfcast.plans import aggregation, ingest, reporting, stages, training
 from shelfcast.queries import named_queries
 from shelfcast.session import start_session
 from shelfcast.sources import catalog
-from shelfcast.sources.inputs import read_table, read_upload_folder, stream_table
+from shelfcast.sources.inputs import FILES_PER_BATCH, read_table, read_upload_folder, stream_table
 from shelfcast.sources.stored_table import FILE_FORMATS
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import ingest as live_ingest
@@ -90,10 +90,12 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Bring sales into the warehouse."""
     job, *tables = LOADS[options.source]
-    if options.csv_folder and tables == ["branch_files"]:
+    if not options.csv_folder:
+        rows = [read_table(spark, options.data, name) for name in tables]
+    elif tables == ["branch_files"]:
         rows = [read_upload_folder(spark, options.data)]
     else:
-        rows = [read_table(spark, options.data, name) for name in tables]
+        raise ShelfcastError("Only uploads can be read from a folder of CSV files.")
     job(Warehouse(spark, options.warehouse), *rows)
 
 
@@ -140,6 +142,11 @@ def _catalog(spark: SparkSession, options: Namespace) -> None:
     catalog.publish_warehouse(Warehouse(spark, options.warehouse), options.database)
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite a table that many appends or stream batches have spread over many folders."""
+    Warehouse(spark, options.warehouse).table(options.table).compact()
+
+
 def _unused(spark: SparkSession, options: Namespace) -> None:
     """List the folders that no table uses any more."""
     for folder in Warehouse(spark, options.warehouse).unused_folders():
@@ -194,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "--data", "--warehouse")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
-    stream.add_argument("--files-per-batch", type=int, help="most input files in one batch")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     command("refresh-months", _refresh_months, "--warehouse")
     command("reports", _reports, "--warehouse")
@@ -202,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     command("score", _score, "--data", "--warehouse", "--output")
     command("sql", _sql, "--warehouse", "--output").add_argument("statement")
     command("catalog", _catalog, "--warehouse").add_argument("database")
+    command("compact", _compact, "--warehouse").add_argument("table")
     command("unused", _unused, "--warehouse")
 
     query = command("query", _query, "--data", "--output")

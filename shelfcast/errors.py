@@ -22,7 +22,7 @@ class ConflictingWriteError(ShelfcastError):
 
 
 class ConfigurationError(ShelfcastError):
-    """The Spark session lacks a setting that the job needs."""
+    """The session or its catalog is not set up as the job needs, or the data exceeds a limit."""
 
 
 class OutOfOrderError(ShelfcastError):

@@ -79,9 +79,8 @@ def baseline_metrics(sales: DataFrame) -> DataFrame:
 def compare_predictions(before: DemandModels, after: DemandModels, rows: DataFrame) -> DataFrame:
     """Two sets of models' predictions side by side. Each set codes the labels in its own way."""
     for moment, models in (("before", before), ("after", after)):
-        scored = models.predict(features.with_codes(rows, models.codes))
-        names = {column: column.replace("predicted", moment) for column in PREDICTION_COLUMNS.values()}
-        rows = scored.withColumnsRenamed(names)
+        names = {name: name.replace("predicted", moment) for name in PREDICTION_COLUMNS.values()}
+        rows = models.predict(features.with_codes(rows, models.codes)).withColumnsRenamed(names)
     return rows.select("id", "lr_before", "lr_after", "rf_before", "rf_after")
 
 
@@ -153,7 +152,7 @@ def tune_forest(
 
 
 def forecast_error_bands(sales: DataFrame, *, percent: int = 95) -> DataFrame:
-    """Per category, a band around the linear model that holds `percent` of errors, and its coverage.
+    """Per category, a band that holds `percent` of the linear model's errors, and its coverage.
 
     This is split conformal prediction: the model is fitted, the band sized and its coverage
     measured on three separate sets of sales.

@@ -76,7 +76,8 @@ def _cells_by_product(sold: DataFrame, branches: list[str]) -> DataFrame:
     numbers = small_frame(sold.sparkSession, enumerate(branches), "branch int, branch_id string")
     return (
         look_up(sold, numbers, "branch_id")
-        .withColumns({"month": F.month("sale_date") - 1, "day": is_weekend("sale_date").cast("int")})
+        .withColumn("month", F.month("sale_date") - 1)
+        .withColumn("day", is_weekend("sale_date").cast("int"))
         .groupBy("product_id", *_KINDS)
         .agg(F.count("*").alias("rows"), F.sum("units_sold").alias("units"))
         .groupBy("product_id")
@@ -128,11 +129,11 @@ def _fitted_margins(exposure: np.ndarray, factors: list[np.ndarray]) -> list[np.
 def _improved(
     factors: list[np.ndarray], exposure: np.ndarray, actual: list[np.ndarray]
 ) -> list[np.ndarray]:
-    """The best shared factors while the product factors stand still, scaled as they are reported."""
+    """The best shared factors while the product factors stand still, scaled as reported."""
     factors = [values.copy() for values in factors]
     for _ in range(_SWEEPS_PER_PASS):
         for axis, units in enumerate(actual):
-            occurs = units > 0
-            factors[axis][occurs] *= units[occurs] / _fitted_margins(exposure, factors)[axis][occurs]
+            occurs, fitted = units > 0, _fitted_margins(exposure, factors)[axis]
+            factors[axis][occurs] *= units[occurs] / fitted[occurs]
     branch, month, day = factors
     return [branch / branch.mean(), month / month[month > 0].mean(), day / day[day > 0][0]]

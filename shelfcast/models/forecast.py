@@ -56,8 +56,8 @@ def forecast_stock_risk(outlook: DataFrame) -> DataFrame:
     def demand_through(index: Column) -> Column:
         return F.aggregate(F.slice("forecasts", 1, index + 1), F.lit(0.0), lambda a, b: a + b)
 
-    short = F.transform("forecasts", lambda _, index: demand_through(index) > F.col("current_stock"))
-    day = F.col("first_short_day")
+    stock, day = F.col("current_stock"), F.col("first_short_day")
+    short = F.transform("forecasts", lambda _, index: demand_through(index) > stock)
     return outlook.withColumn("first_short_day", F.array_position(short, True).cast("int")).select(
         *SERIES,
         "current_stock",

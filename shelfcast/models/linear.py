@@ -59,7 +59,7 @@ class LinearModel:
         return small_frame(spark, rows, "term string, coefficient double, train_rows bigint")
 
     def prediction(self, **inputs: Column) -> Column:
-        """The model's value, from `inputs` where given and otherwise from columns of their names."""
+        """The model's value. An input that is not given is read from the column of its name."""
         weighted = [
             inputs.get(name, F.col(name)) * self.coefficients[name]
             for name in sorted(self.coefficients)

@@ -22,15 +22,21 @@ BASELINE_DAYS = 7
 BAND_DEVIATIONS = 0.6
 
 
-def weekly_revenue_trend(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def weekly_city_revenue(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Revenue per week and city. A week across New Year stays whole."""
     weeks = sales.groupBy(*by, week_start("sale_date").alias("week_start"), "city")
     return weeks.agg(money_sum("revenue").alias("total_revenue"))
 
 
-def peak_week(trend: DataFrame) -> DataFrame:
-    """The best row of `weekly_revenue_trend`. Ties go to the earliest week, then the first city."""
-    return trend.orderBy(F.desc("total_revenue"), "week_start", "city").limit(1)
+def weekly_revenue_trend(sales: DataFrame) -> DataFrame:
+    """Each city's line of weekly revenue, in drawing order."""
+    return weekly_city_revenue(sales).orderBy("city", "week_start")
+
+
+def peak_week(sales: DataFrame) -> DataFrame:
+    """The best week of any city. Ties go to the earliest week, then the first city."""
+    weeks = weekly_city_revenue(sales)
+    return weeks.orderBy(F.desc("total_revenue"), "week_start", "city").limit(1)
 
 
 def category_revenue(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import charts
 from shelfcast.operators.totals import daily_totals, transaction_count
-from shelfcast.schemas import MONEY_TOTAL
 from shelfcast.scaling.frames import stacked
 from shelfcast.scaling.scratch import materialize
+from shelfcast.schemas import MONEY_TOTAL
 
 ALL = "All"
 
@@ -61,16 +61,17 @@ def high_risk_count(inventory: DataFrame) -> DataFrame:
 
 def dashboard_kpis(sales: DataFrame, filters: DataFrame, inventory: DataFrame) -> DataFrame:
     """The `sales_kpis` of every saved selection, beside the whole chain's `high_risk_count`."""
-    selected = _selected_days(sales, filters, "left")
+    # A blank row for each selection keeps those that match nothing.
+    selected = stacked([_selected_days(sales, filters), filters.select("filter_id")])
     kpis = selected.groupBy("filter_id").agg(*_kpis(selected))
     return kpis.withColumn("high_risk_count", high_risk_count(inventory).scalar())
 
 
 def dashboard_charts(sales: DataFrame, filters: DataFrame) -> DataFrame:
     """The trend, category and forecast charts of every saved selection, in one long table."""
-    selected, by = materialize(_selected_days(sales, filters, "inner")), ["filter_id"]
+    selected, by = materialize(_selected_days(sales, filters)), ["filter_id"]
     drawn = {
-        "trend": charts.weekly_revenue_trend(selected, by).toDF(*by, "day", "label", "revenue"),
+        "trend": charts.weekly_city_revenue(selected, by).toDF(*by, "day", "label", "revenue"),
         "category": charts.category_revenue(selected, by).withColumnRenamed("category", "label"),
         "forecast": charts.rolling_forecast(selected, by).withColumnRenamed("sale_date", "day"),
     }
@@ -87,7 +88,7 @@ def _kpis(sales: DataFrame) -> list[Column]:
     ]
 
 
-def _selected_days(sales: DataFrame, filters: DataFrame, how: str) -> DataFrame:
+def _selected_days(sales: DataFrame, filters: DataFrame) -> DataFrame:
     """Pair each selection with the totals per date, city and category that it covers.
 
     The fact is scanned once however many selections there are. Each total is offered under its own
@@ -100,4 +101,4 @@ def _selected_days(sales: DataFrame, filters: DataFrame, how: str) -> DataFrame:
         days = days.withColumn(offered, F.explode(F.array_distinct(F.array(name, F.lit(ALL)))))
         filters = filters.withColumnRenamed(name, wanted)
         covered &= F.col(offered) == F.col(wanted)
-    return filters.join(days, covered, how)
+    return days.join(filters, covered)

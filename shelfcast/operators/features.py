@@ -4,6 +4,8 @@ History counts rows of a series, not days: days without sales are not filled in,
 have several rows.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from shelfcast.functions.dates import is_weekend
 from shelfcast.functions.statistics import row_mean, row_stddev
 from shelfcast.scaling.joins import look_up
 from shelfcast.scaling.ordered_groups import OrderedGroups
-from shelfcast.schemas import SERIES, SERIES_ORDER
 from shelfcast.scaling.scratch import materialize
+from shelfcast.schemas import SERIES, SERIES_ORDER
 
 # The model inputs in vector order, and the target.
 CALENDAR_FEATURES = ("day_of_week", "month", "day_of_month", "week_number", "is_weekend")
@@ -107,14 +109,14 @@ def split_bucket(seed: int = SEED) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
 
 
-def is_held_out(seed: int = SEED, test_percent: int = TEST_PERCENT) -> Column:
-    """True for about `test_percent` of ids, whatever the partitioning and the other rows."""
-    return split_bucket(seed) < test_percent
+def is_held_out(test_from: date | None = None) -> Column:
+    """True for about a fifth of ids, whatever the other rows, or else from `test_from` on."""
+    return F.col("sale_date") >= test_from if test_from else split_bucket() < TEST_PERCENT
 
 
-def train_test_split(sales: DataFrame) -> DataFrame:
+def train_test_split(sales: DataFrame, *, test_from: date | None = None) -> DataFrame:
     """The side, 'train' or 'test', of each of the `model_rows`."""
-    side = F.when(is_held_out(), "test").otherwise("train")
+    side = F.when(is_held_out(test_from), "test").otherwise("train")
     return model_rows(sales).select("id", side.alias("split"))
 
 

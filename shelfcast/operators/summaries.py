@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import week_start
 from shelfcast.functions.risk import COVER_CLASSES, SAFE, stock_out_risk
 from shelfcast.functions.rounding import round_half_even
-from shelfcast.operators.totals import daily_totals, last_stock, money_sum, transaction_count, units_and_revenue
+from shelfcast.operators.totals import (
+    daily_totals,
+    last_stock,
+    money_sum,
+    transaction_count,
+    units_and_revenue,
+)
 from shelfcast.schemas import ITEM, MONEY_TOTAL
 
 BRANCH_WEEK = ("year", "week_start", "branch_id", "city")

@@ -70,7 +70,8 @@ def countable_lines(lines: DataFrame) -> DataFrame:
 
 def is_late() -> Column:
     """Whether a line is late. That is a fact about the line, not about when it is processed."""
-    return F.col("received_at") - F.col("sold_at") > F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
+    delay = F.col("received_at") - F.col("sold_at")
+    return delay > F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
 
 
 def daily_till_units(lines: DataFrame) -> DataFrame:

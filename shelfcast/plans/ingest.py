@@ -63,15 +63,14 @@ def append_uploads(warehouse: Warehouse, files: DataFrame) -> None:
     The ledger is written last. Fact rows carry their `file_id`, so a file that reached the fact
     just before a stop is recognised there and only gets its missing ledger entry.
     """
-    fact = warehouse.sales.create()
+    fact = warehouse.sales
     new_files = warehouse.upload_ledger.unseen(files, "file_id")
     with cached(uploads.checked_lines(new_files)) as lines:
         rejected = uploads.rejected_lines(lines).hint("rebalance")
         warehouse.rejected_uploads.append_unseen(rejected, "file_id")
 
-        highest_id = fact.read().select(F.zeroifnull(F.max("id"))).first()[0]
         sales = fact.unseen(uploads.uploaded_sales(lines), "file_id")
-        fact.append(_stamped(uploads.with_sale_ids(sales, after=highest_id)))
+        fact.append(_stamped(uploads.with_sale_ids(sales, after=fact.highest("id"))))
 
         entries = uploads.upload_ledger(new_files, lines)
         warehouse.upload_ledger.append(entries.withColumn("loaded_at", F.localtimestamp()))

@@ -22,7 +22,7 @@ WEEKLY_REVENUE_TREND_SQL = f"""
 
 def peak_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best week that any city has had."""
-    return charts.peak_week(weekly_revenue_trend(spark, data_dir))
+    return charts.peak_week(read_sales(spark, data_dir))
 
 
 PEAK_WEEK_SQL = f"{WEEKLY_REVENUE_TREND_SQL} ORDER BY total_revenue DESC, week_start, city LIMIT 1"
@@ -91,8 +91,9 @@ def forecast_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FORECAST_BAND_SQL = f"""
-    SELECT sale_date, actual_units, forecast_units, greatest(forecast_units - spread, 0) AS ci_lower,
-           forecast_units + spread AS ci_upper, (isodow(sale_date) > 5)::INT AS is_weekend
+    SELECT sale_date, actual_units, forecast_units,
+           greatest(forecast_units - spread, 0) AS ci_lower, forecast_units + spread AS ci_upper,
+           (isodow(sale_date) > 5)::INT AS is_weekend
     FROM (
         SELECT *, 0.6 * coalesce(stddev_samp(actual_units) OVER w, 0) AS spread
         FROM ({ROLLING_FORECAST_SQL}) WINDOW w AS (ORDER BY sale_date ROWS 6 PRECEDING)

@@ -91,7 +91,9 @@ def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DASHBOARD_CHARTS_SQL = f"""
-    WITH chosen AS (SELECT filter_id, s.* FROM dashboard_filters f JOIN branch_sales s ON {_SELECTS})
+    WITH chosen AS (
+        SELECT filter_id, s.* FROM dashboard_filters f JOIN branch_sales s ON {_SELECTS}
+    )
     SELECT filter_id, 'trend' AS chart, {WEEK_START} AS day, city AS label,
            sum(revenue)::DECIMAL(28,2) AS revenue, NULL::BIGINT AS actual_units,
            NULL::BIGINT AS forecast_units

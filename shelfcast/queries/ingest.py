@@ -122,8 +122,9 @@ _CSV_FIELDS = ", ".join(
     for name in SALE_FIELDS
 )
 UPLOAD_LINES = f"""
-    WITH texts AS (SELECT file_id, regexp_split_to_array(body, '\\r?\\n') AS lines FROM branch_files),
-    numbered AS (
+    WITH texts AS (
+        SELECT file_id, regexp_split_to_array(body, '\\r?\\n') AS lines FROM branch_files
+    ), numbered AS (
         SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_number
         FROM texts
     ), matched AS (

@@ -107,14 +107,19 @@ STREAM_INVENTORY_SUMMARY_SQL = INVENTORY_SUMMARY_SQL
 
 
 def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert each time a product's stock at a branch enters a dangerous level."""
-    warehouse, sales = Warehouse.scratch(spark), stream_table(spark, data_dir, "branch_sales")
+    """Raise an alert each time a product's stock at a branch enters a dangerous level.
+
+    The table's files need not be in id order, so they are taken as one batch, which is sorted.
+    """
+    warehouse = Warehouse.scratch(spark)
+    sales = stream_table(spark, data_dir, "branch_sales", files_per_batch=None)
     series.raise_stock_alerts(warehouse, sales).awaitTermination()
     return warehouse.stock_alert_log.read()
 
 
 STREAM_STOCK_ALERTS_SQL = f"""
-    SELECT *, lag(risk_level) OVER (PARTITION BY branch_id, product_id ORDER BY id) AS previous_level
+    SELECT *, lag(risk_level) OVER (PARTITION BY branch_id, product_id ORDER BY id)
+              AS previous_level
     FROM (
         SELECT id, branch_id, product_id, sale_date, stock_remaining, {STOCK_LEVEL} AS risk_level
         FROM branch_sales

@@ -115,8 +115,9 @@ def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATEGORY_RANKING_SQL = """
-    SELECT *, ((3000 * revenue)::HUGEINT // nullif((100 * max(revenue) OVER ())::HUGEINT, 0))::BIGINT
-              AS bar_len
+    SELECT *,
+           ((3000 * revenue)::HUGEINT // nullif((100 * max(revenue) OVER ())::HUGEINT, 0))::BIGINT
+               AS bar_len
     FROM (
         SELECT category, sum(revenue)::DECIMAL(28,2) AS revenue, sum(units_sold)::BIGINT AS units
         FROM branch_sales GROUP BY 1

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast import schemas
+from shelfcast.errors import ConfigurationError
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.risk import SAFE, STOCK_LEVELS
 from shelfcast.scaling.frames import stacked
@@ -27,7 +28,7 @@ _LEVELS = " ".join(
     f"WHEN stock_remaining < {limit} THEN '{level}'" for level, limit in STOCK_LEVELS.items()
 )
 
-# A permanent view has to be SQL text. These equal `sales_summary` and `stock_alerts` in the reports.
+# A permanent view has to be SQL text. These equal the reports `sales_summary` and `stock_alerts`.
 VIEWS = {
     "sales_summary": """
         SELECT branch_id, city, product_id, category, sale_date, units_sold, revenue,
@@ -80,6 +81,8 @@ def publish_warehouse(warehouse: Warehouse, database: str) -> None:
     create_catalog(spark, database, f"{warehouse.root}/catalog")
     for table in warehouse.analyst_tables():
         name = qualified(database, table.name)
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ConfigurationError(f"{name} is a managed table, and would lose its files.")
         folder = table.create().compact()
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder)}")
         if table.partition_by:

@@ -11,16 +11,12 @@ from pyspark.sql import functions as F
 from shelfcast.schemas import INPUT_TABLES
 from shelfcast.sources import files
 
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the input table `name`."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+FILES_PER_BATCH = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `name`. Raises `MissingInputError` if the folder lacks it."""
-    path = table_path(data_dir, name)
-    files.require(spark, path, f"the table {name}")
+    path = _table_path(spark, data_dir, name)
     return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
@@ -30,11 +26,13 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """The input table `name` as a stream that delivers its files, oldest first, as they appear."""
-    path = table_path(data_dir, name)
-    files.require(spark, path, f"the table {name}")
+    """The input table `name` as a stream that delivers its files, oldest first, as they appear.
+
+    A backlog is worked off `files_per_batch` at a time, or all at once for None.
+    """
+    path = _table_path(spark, data_dir, name)
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -62,8 +60,13 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     """A token that changes when a file of the table is added or replaced. No rows are read."""
-    path = table_path(data_dir, name)
-    files.require(spark, path, f"the table {name}")
+    path = _table_path(spark, data_dir, name)
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return listing.select(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+
+
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    files.require(spark, path, f"the table {name}")
+    return path

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.errors import ConflictingWriteError, MissingInputError
+from shelfcast.scaling.frames import small_frame
 from shelfcast.scaling.joins import broadcast_if_small
 from shelfcast.sources import files
-from shelfcast.scaling.frames import small_frame
 
 # CSV follows RFC 4180, keeps outer spaces and tells an empty label from a missing value.
 _WRITE_OPTIONS = {
@@ -139,7 +139,19 @@ class StoredTable:
             return rows
         lowest, highest = rows.select(F.min(key), F.max(key)).first()
         stored = self._scan(contents, contents.paths).where(F.col(key).between(lowest, highest))
-        return rows.join(stored.select(key).distinct(), key, "left_anti")
+        return rows.join(broadcast_if_small(stored.select(key).distinct()), key, "left_anti")
+
+    def highest(self, key: str) -> int:
+        """The highest stored value of the integer `key`, or 0 if none is higher.
+
+        The newest write is read first. What it holds lets the statistics rule out older files.
+        """
+        contents, found = self._state()[1], 0
+        for paths in (contents.paths[-1:], contents.paths[:-1]):
+            if paths:
+                higher = self._scan(contents, paths).where(F.col(key) > found)
+                found = higher.select(F.max(key)).first()[0] or found
+        return found
 
     def append_unseen(self, rows: DataFrame, key: str) -> None:
         """Append the `unseen` rows, so that repeating the call adds nothing."""

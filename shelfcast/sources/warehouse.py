@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
+from shelfcast.errors import MissingInputError
 from shelfcast.functions.dates import month_start
+from shelfcast.scaling.scratch import fresh_folder
 from shelfcast.session import run_together
 from shelfcast.sources import files
-from shelfcast.scaling.scratch import fresh_folder
 from shelfcast.sources.stored_table import StoredTable
 
 
@@ -28,25 +29,25 @@ class Warehouse:
             partition_by={"sale_month": month_start("sale_date")},
             cluster_by=schemas.SERIES_ORDER,
         )
-        self.inventory = self._table("inventory_summary", schemas.INVENTORY_SUMMARY)
-        self.weekly = self._table("weekly_aggregates", schemas.WEEKLY_AGGREGATES)
-        self.monthly = self._table("monthly_aggregates", schemas.MONTHLY_AGGREGATES)
-
-        self.uploaded_sales = self._table("uploaded_sales", schemas.UPLOADED_SALES)
-        self.upload_ledger = self._table("upload_ledger", schemas.UPLOAD_LEDGER)
-        self.stale_months = self._table("stale_months", schemas.STALE_MONTHS)
-        self.rejected_records = self._table("rejected_records", schemas.REJECTED_RECORDS)
-        self.rejected_uploads = self._table("rejected_uploads", schemas.REJECTED_UPLOAD_LINES)
-        self.rejected_till_lines = self._table("rejected_till_lines", schemas.REJECTED_TILL_LINES)
-
-        self.daily_till_units = self._table("daily_till_units", schemas.DAILY_TILL_UNITS)
-        self.counted_till_lines = self._table("counted_till_lines", schemas.COUNTED_TILL_LINES)
-        self.late_till_lines = self._table("late_till_lines", schemas.TILL_LINES)
-        self.sales_windows = self._table("sales_windows", schemas.SALES_WINDOWS)
-        self.series_features = self._table("series_features", schemas.SERIES_FEATURES)
-        self.series_stock = self._table("series_stock", schemas.SERIES_STOCK)
-        self.stock_alert_log = self._table("stock_alert_log", schemas.STOCK_ALERT_LOG)
-        self.scenario_answers = self._table("scenario_answers", schemas.SCENARIO_ANSWERS)
+        self.inventory = self._declare("inventory_summary", schemas.INVENTORY_SUMMARY)
+        self.weekly = self._declare("weekly_aggregates", schemas.WEEKLY_AGGREGATES)
+        self.monthly = self._declare("monthly_aggregates", schemas.MONTHLY_AGGREGATES)
+
+        self.uploaded_sales = self._declare("uploaded_sales", schemas.UPLOADED_SALES)
+        self.upload_ledger = self._declare("upload_ledger", schemas.UPLOAD_LEDGER)
+        self.stale_months = self._declare("stale_months", schemas.STALE_MONTHS)
+        self.rejected_records = self._declare("rejected_records", schemas.REJECTED_RECORDS)
+        self.rejected_uploads = self._declare("rejected_uploads", schemas.REJECTED_UPLOAD_LINES)
+        self.rejected_till_lines = self._declare("rejected_till_lines", schemas.REJECTED_TILL_LINES)
+
+        self.daily_till_units = self._declare("daily_till_units", schemas.DAILY_TILL_UNITS)
+        self.counted_till_lines = self._declare("counted_till_lines", schemas.COUNTED_TILL_LINES)
+        self.late_till_lines = self._declare("late_till_lines", schemas.TILL_LINES)
+        self.sales_windows = self._declare("sales_windows", schemas.SALES_WINDOWS)
+        self.series_features = self._declare("series_features", schemas.SERIES_FEATURES)
+        self.series_stock = self._declare("series_stock", schemas.SERIES_STOCK)
+        self.stock_alert_log = self._declare("stock_alert_log", schemas.STOCK_ALERT_LOG)
+        self.scenario_answers = self._declare("scenario_answers", schemas.SCENARIO_ANSWERS)
 
         self.demand_models_path = f"{self.root}/models/demand"
         self.tuned_forest_path = f"{self.root}/models/tuned_forest"
@@ -56,6 +57,13 @@ class Warehouse:
         """An empty warehouse in the session's shared folder, for trying a job out."""
         return cls(spark, fresh_folder(spark))
 
+    def table(self, name: str) -> StoredTable:
+        """One of the tables above, by the name of its folder."""
+        for member in vars(self).values():
+            if isinstance(member, StoredTable) and member.name == name:
+                return member
+        raise MissingInputError(f"A warehouse has no table called {name}.")
+
     def analyst_tables(self) -> list[StoredTable]:
         """The fact and its three summaries."""
         return [self.sales, self.inventory, self.weekly, self.monthly]
@@ -90,5 +98,5 @@ class Warehouse:
             for folder in StoredTable(self.spark, f"{area}/{name}").unused_folders()
         ]
 
-    def _table(self, name: str, schema: str) -> StoredTable:
+    def _declare(self, name: str, schema: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/tables/{name}", schema)

@@ -13,7 +13,7 @@ from tests.support import RECEIVED, record, sale, upload
 
 # The last two labels of a list sort one way by code point and the other way by UTF-16 unit.
 BRANCHES = ["B1", "B2", "b1", "B1 ", "", "Ｂ", "\U0001d401"]
-CITIES = ["Ashby", "ashby", " Ashby ", "All", "", 'The "Old", Town', "Café", "Café"]
+CITIES = ["Ashby", "ashby", " Ashby ", "All", "", 'The "Old", Town', "Café", "Cafe\u0301"]
 CATEGORIES = ["Pantry", "PANTRY", "Tools, Paint", "city", "All", "", "a.b`c", "Ａ", "\U0001f34e"]
 PRODUCTS = ["P1", "P2", "P3", "p1", "", "X" * 2000]
 
@@ -144,7 +144,7 @@ def _files():
         f"{GOOD_LINE},",
         f"{GOOD_LINE},extra",
         "B1,Ashby,P1,Pantry,\t2,5.00,40,2025-03-01",
-        "#1,Ash by,P1,Pan\rtry,2,5.00,40,2025-03-01",
+        "#1,Ash\u2028by,P1,Pan\rtry,2,5.00,40,2025-03-01",
         'B1,Ashby,P1,Pantry,2,5.00,40,"2025-03-01',
     ]
     return [

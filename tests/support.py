@@ -1,6 +1,8 @@
 """Building small tables, comparing results, and stopping jobs half way."""
 
 import math
+import os
+import time
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -46,12 +48,15 @@ def frame(spark, table, rows):
 
 
 def write_part(folder, table, rows):
-    """Add a Parquet file with `rows` to a table of the data folder."""
+    """Add a file to a table of the data folder. It appears whole, and clearly after the last."""
     schema = to_arrow_schema(StructType.fromDDL(INPUT_TABLES[table]))
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(content, target / f"part-{len(list(target.iterdir()))}.parquet")
+    number, draft = len(list(target.iterdir())), target / ".draft"
+    pq.write_table(content, draft)
+    os.utime(draft, (time.time() + number,) * 2)
+    draft.rename(target / f"part-{number}.parquet")
 
 
 def write_tables(folder, tables):
