@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,8 +96,8 @@ def backtest_models(
     data = TrainingData.derive(sales, include_current=False).checkpointed()
     month, actual = month_start("sale_date").alias("month_start"), F.col(TARGET)
     latest = data.rows.select(month).distinct().orderBy(F.desc("month_start")).take(months + 1)
-    results = []
-    for (first_day,) in reversed(latest[:-1]):
+
+    def backtest(first_day: date) -> tuple:
         train = data.rows.where(month < first_day)
         models = DemandModels.fit(train, data.codes, forest)
         errors = models.predict(data.rows.where(month == first_day)).select(
@@ -103,7 +105,10 @@ def backtest_models(
             rmse(actual, at_least_zero("rolling_7_mean")),
             *[rmse(actual, F.col(column)) for column in PREDICTION_COLUMNS.values()],
         )
-        results.append((first_day, train.count(), *errors.first()))
+        return first_day, train.count(), *errors.first()
+
+    folds = [partial(backtest, row.month_start) for row in reversed(latest[:-1])]
+    results = run_together(sales.sparkSession, folds)
     schema = """
         month_start date, train_rows bigint, test_rows bigint, baseline_rmse double,
         lr_rmse double, rf_rmse double
@@ -133,22 +138,22 @@ def tune_forest(
     if not validation_rows:
         raise NotEnoughDataError(f"No rows to validate on in the last {validation_days} days.")
 
-    candidates, errors = {}, {}
-    for depth in sorted(depths):
+    def attempt(depth: int) -> tuple[float, int, DemandModels]:
         fitted = fit_forest(train, replace(forest, max_depth=depth))
-        candidates[depth] = DemandModels(data.codes, forest=fitted)
-        scored = candidates[depth].predict(validation)
-        errors[depth] = scored.select(rmse(actual, predicted)).first()[0]
-    best = min(errors, key=errors.get)
+        models = DemandModels(data.codes, forest=fitted)
+        return models.predict(validation).select(rmse(actual, predicted)).first()[0], depth, models
+
+    attempts = run_together(sales.sparkSession, [partial(attempt, depth) for depth in depths])
+    _, best_depth, best = min(attempts, key=lambda result: result[:2])
     trials = [
-        (depth, train_rows, validation_rows, mean_rmse, error, depth == best)
-        for depth, error in errors.items()
+        (depth, train_rows, validation_rows, mean_rmse, error, depth == best_depth)
+        for error, depth, _ in attempts
     ]
     schema = """
         max_depth int, train_rows bigint, validation_rows bigint, mean_rmse double, rmse double,
         is_best boolean
     """
-    return small_frame(sales.sparkSession, trials, schema), candidates[best]
+    return small_frame(sales.sparkSession, trials, schema), best
 
 
 def forecast_error_bands(sales: DataFrame, *, percent: int = 95) -> DataFrame:

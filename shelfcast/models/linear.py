@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,17 +32,22 @@ class LinearModel:
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Sequence[str], target: str) -> LinearModel:
         """Minimise the squared error without a penalty. Only sums of products leave the tasks."""
-        terms = ["1D", *[f"double(`{name}`)" for name in (*inputs, target)]]
-        products = [f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2)]
-        sums = rows.selectExpr(*products).first()
-        if not sums[0]:
+        terms = [F.lit(1.0), *[F.col(name).cast("double") for name in (*inputs, target)]]
+        # A result row per term. With all products in one row, Spark would stop generating code.
+        sums = (
+            rows.select("*", F.posexplode(F.array(*terms)).alias("_term", "_value"))
+            .groupBy("_term")
+            .agg(*[F.sum(F.col("_value") * term) for term in terms])
+            .collect()
+        )
+        if not sums:
             raise NotEnoughDataError("There are no rows to train on.")
-        moments = np.zeros((len(terms), len(terms)))
-        moments[np.triu_indices(len(terms))] = np.array(sums) / sums[0]
-        moments += np.triu(moments, 1).T
+        products = np.array([row[1:] for row in sorted(sums)])
+        count = int(products[0, 0])
+        moments = products / count
         slopes = _slopes(moments)
         intercept = moments[0, -1] - moments[0, 1:-1] @ slopes
-        return cls(float(intercept), dict(zip(inputs, slopes.tolist())), int(sums[0]))
+        return cls(float(intercept), dict(zip(inputs, slopes.tolist())), count)
 
     @classmethod
     def from_terms(cls, terms: DataFrame) -> LinearModel:

@@ -23,48 +23,18 @@ def product_demand_models(sales: DataFrame, *, min_days: int = 14) -> DataFrame:
     them. Sales of one date share their inputs, so least squares is solved in closed form from a
     row per date, and a best seller costs no more than any product that sells daily.
     """
-    product = Window.partitionBy("product_id")
-    rows = F.col("rows")
-    age, weekend, units = (F.col(f"{name}_offset") for name in ("age", "weekend", "units"))
-
-    def mean(value: Column) -> Column:
-        return F.sum(rows * value).over(product) / F.sum(rows).over(product)
-
-    days = (
-        sales.where(F.col("units_sold") > 0)
-        .groupBy("product_id", "sale_date")
-        .agg(
-            F.count("*").alias("rows"),
-            F.avg("units_sold").alias("units"),
-            F.var_pop("units_sold").alias("variance"),
-        )
-        .withColumn("age", F.datediff("sale_date", F.min("sale_date").over(product)))
-        .withColumn("weekend", is_weekend("sale_date").cast("int"))
-    )
-    centred = days.withColumns(
-        {f"{name}_offset": F.col(name) - mean(F.col(name)) for name in ("age", "weekend", "units")}
-    )
-    moments = {
-        "aa": mean(age * age),
-        "aw": mean(age * weekend),
-        "ww": mean(weekend * weekend),
-        "au": mean(age * units),
-        "wu": mean(weekend * units),
-    }
-    aa, aw, ww, au, wu = map(F.col, moments)
-    trend = F.try_divide(ww * au - aw * wu, aa * ww - aw * aw)
-    lift = F.try_divide(aa * wu - aw * au, aa * ww - aw * aw)
-    residual = units - trend * age - lift * weekend
-    base = F.col("units") - residual - trend * F.col("age") - lift * F.col("weekend")
+    rows, trend, lift = F.col("rows"), F.col("trend"), F.col("lift")
+    residual = F.col("units_offset") - trend * F.col("age_offset") - lift * F.col("weekend_offset")
+    base = F.col("units_mean") - trend * F.col("age_mean") - lift * F.col("weekend_mean")
     squared_error = F.sum(rows * (F.col("variance") + residual * residual)) / F.sum(rows)
     return (
-        centred.withColumns(moments)
+        _with_slopes(_product_days(sales))
         .groupBy("product_id")
         .agg(
             F.sum(rows).alias("row_count"),
-            _denoised(F.min_by(base, "sale_date")).alias("base_units"),
-            _denoised(F.min(trend)).alias("daily_trend"),
-            _denoised(F.min(lift)).alias("weekend_lift"),
+            _denoised(F.any_value(base)).alias("base_units"),
+            _denoised(F.any_value(trend)).alias("daily_trend"),
+            _denoised(F.any_value(lift)).alias("weekend_lift"),
             _denoised(F.sqrt(squared_error)).alias("rmse"),
             ((F.count("*") >= min_days) & (F.min("weekend") < F.max("weekend"))).alias("is_fit"),
         )
@@ -94,6 +64,46 @@ def product_season_clusters(
     )
 
 
+def _product_days(sales: DataFrame) -> DataFrame:
+    first_day = F.min("sale_date").over(Window.partitionBy("product_id"))
+    return (
+        sales.where(F.col("units_sold") > 0)
+        .groupBy("product_id", "sale_date")
+        .agg(
+            F.count("*").alias("rows"),
+            F.avg("units_sold").alias("units"),
+            F.var_pop("units_sold").alias("variance"),
+        )
+        .withColumn("age", F.datediff("sale_date", first_day))
+        .withColumn("weekend", is_weekend("sale_date").cast("int"))
+    )
+
+
+def _with_slopes(days: DataFrame) -> DataFrame:
+    """Centre each product's days on its means, and get `trend` and `lift` by Cramer's rule."""
+
+    def total(value: Column | int) -> Column:
+        return F.sum(F.col("rows") * value).over(Window.partitionBy("product_id"))
+
+    names = ("age", "weekend", "units")
+    means = {f"{name}_mean": total(F.col(name)) / total(1) for name in names}
+    offsets = {f"{name}_offset": F.col(name) - F.col(f"{name}_mean") for name in names}
+    age, weekend, units = map(F.col, offsets)
+    products = {
+        "age_age": total(age * age),
+        "age_weekend": total(age * weekend),
+        "weekend_weekend": total(weekend * weekend),
+        "age_units": total(age * units),
+        "weekend_units": total(weekend * units),
+    }
+    aa, aw, ww, au, wu = map(F.col, products)
+    slopes = {
+        "trend": F.try_divide(ww * au - aw * wu, aa * ww - aw * aw),
+        "lift": F.try_divide(aa * wu - aw * au, aa * ww - aw * aw),
+    }
+    return days.withColumns(means).withColumns(offsets).withColumns(products).withColumns(slopes)
+
+
 def _season_profiles(sales: DataFrame, min_rows: int) -> DataFrame:
     month, units = F.col("month"), F.col("units_sold")
     monthly = [F.sum(F.when(month == number, units).otherwise(0)) for number in range(1, 13)]

@@ -17,39 +17,21 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 
 def region_rollup(sales: DataFrame, branches: DataFrame) -> DataFrame:
-    """Monthly totals and exact product counts per branch, state, region and for the chain.
-
-    Sales are summed per branch and product before they are multiplied into the four levels.
-    """
-    products = sales.groupBy(
-        month_start("sale_date").alias("month_start"), "branch_id", "product_id"
-    ).agg(
-        F.count("*").alias("transactions"),
-        F.sum("units_sold").alias("units_sold"),
-        F.sum("revenue").alias("revenue"),
-    )
-    placed = look_up(products, branches.select("branch_id", "region", "state"), "branch_id")
+    """Monthly totals and exact product counts per branch, state, region and for the chain."""
     keys = ["month_start", "region", "state", "branch_id"]
-    level = F.get(F.lit(["branch", "state", "region", "chain"]), F.bit_count(F.grouping_id()))
-    return (
-        placed.fillna(UNKNOWN_PLACE, ["region", "state"])
+    levels, height = ["branch", "state", "region", "chain"], F.bit_count(F.grouping_id())
+    products = F.array(*[F.sum(f"{level}_products") for level in levels])
+    totals = (
+        _branch_months_with_products(sales, branches)
         .groupingSets([keys[:depth] for depth in range(1, len(keys) + 1)], *keys)
         .agg(
-            level.alias("level"),
+            F.get(F.lit(levels), height).alias("level"),
             F.sum("transactions").alias("transactions"),
             *units_and_revenue(),
-            F.count_distinct("product_id").alias("products_sold"),
-        )
-        .select(
-            "month_start",
-            "level",
-            *keys[1:],
-            "transactions",
-            "total_units",
-            "total_revenue",
-            "products_sold",
+            F.get(products, height).alias("products_sold"),
         )
     )
+    return totals.select("month_start", "level", *totals.drop("month_start", "level").columns)
 
 
 def year_over_year(sales: DataFrame) -> DataFrame:
@@ -134,3 +116,33 @@ def unusual_branch_days(sales: DataFrame, *, days: int = 7, deviations: int = 3)
             F.when(offset > 0, "up").otherwise("down").alias("direction"),
         )
     )
+
+
+def _branch_months_with_products(sales: DataFrame, branches: DataFrame) -> DataFrame:
+    """Totals per branch and month, with product counts that can be added up to each level.
+
+    A product counts for a state, a region or the chain only at the first of its branches to sell
+    it. That takes one window over a row per branch, instead of a distinct count for every level.
+    """
+    sums = [F.sum(name).alias(name) for name in ("transactions", "units_sold", "revenue")]
+    products = (
+        sales.withColumns({"month_start": month_start("sale_date"), "transactions": F.lit(1)})
+        .groupBy("month_start", "branch_id", "product_id")
+        .agg(*sums)
+    )
+    sellers = Window.partitionBy("product_id", "month_start").orderBy("region", "state")
+    same_region = F.col("before.region").eqNullSafe(F.col("region"))
+    same_state = same_region & (F.col("before.state") == F.col("state"))
+    return (
+        look_up(products, branches.select("branch_id", "region", "state"), "branch_id")
+        .fillna(UNKNOWN_PLACE, ["region", "state"])
+        .withColumn("before", F.lag(F.struct("region", "state")).over(sellers))
+        .groupBy("month_start", "region", "state", "branch_id")
+        .agg(
+            *sums,
+            F.count("*").alias("branch_products"),
+            F.count_if(~same_state).alias("state_products"),
+            F.count_if(~same_region).alias("region_products"),
+            F.count_if(F.col("before").isNull()).alias("chain_products"),
+        )
+    )

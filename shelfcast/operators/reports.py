@@ -74,16 +74,16 @@ def low_stock(sales: DataFrame, *, under: int = STOCK_LEVELS["HIGH"], limit: int
 def monthly_growth(sales: DataFrame) -> DataFrame:
     """Each branch's monthly totals, and the change from its last earlier month with sales."""
     months = _branch_periods(sales, year=F.year("sale_date"), month=F.month("sale_date"))
-    revenue = F.col("total_revenue")
-    before = F.lag(revenue).over(Window.partitionBy("branch_id").orderBy("year", "month"))
-    return months.select(
+    in_order = Window.partitionBy("branch_id").orderBy("year", "month")
+    revenue, before = F.col("total_revenue"), F.col("prev_month_revenue")
+    return months.withColumn("prev_month_revenue", F.lag(revenue).over(in_order)).select(
         "branch_id",
         "city",
         zero_padded("year", 4).alias("year"),
         zero_padded("month", 2).alias("month"),
         "total_units",
         revenue,
-        before.alias("prev_month_revenue"),
+        before,
         percentage(revenue - before, before, 2).alias("pct_change_vs_prev_month"),
     ).orderBy("branch_id", "year", "month")
 
@@ -128,17 +128,20 @@ def sales_velocity(sales: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("branch_id").orderBy("sale_date", "city")
     week = in_order.rowsBetween(-6, Window.currentRow)
-
-    def trailing_mean(name: str) -> Column:
-        return rounded_ratio(F.sum(name).over(week), F.count("*").over(week), 2)
-
+    days = sales.groupBy("branch_id", "city", "sale_date").agg(
+        F.sum("units_sold").alias("daily_units"), money_sum("revenue").alias("daily_revenue")
+    )
+    trailing = {
+        "rows": F.count("*").over(week),
+        "units": F.sum("daily_units").over(week),
+        "revenue": F.sum("daily_revenue").over(week),
+    }
     return (
-        sales.groupBy("branch_id", "city", "sale_date")
-        .agg(F.sum("units_sold").alias("daily_units"), money_sum("revenue").alias("daily_revenue"))
+        days.withColumns(trailing)
         .select(
-            "*",
-            trailing_mean("daily_units").alias("rolling_7day_avg_units"),
-            trailing_mean("daily_revenue").alias("rolling_7day_avg_revenue"),
+            *days.columns,
+            rounded_ratio(F.col("units"), F.col("rows"), 2).alias("rolling_7day_avg_units"),
+            rounded_ratio(F.col("revenue"), F.col("rows"), 2).alias("rolling_7day_avg_revenue"),
         )
         .orderBy("branch_id", "sale_date", "city")
     )
