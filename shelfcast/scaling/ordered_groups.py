@@ -17,7 +17,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from shelfcast.scaling.frames import small_frame
 
@@ -119,32 +118,30 @@ class OrderedGroups:
         if total <= segment_rows:
             return []
         step = max(min(_SAMPLED_ROWS_PER_SEGMENT, segment_rows), overlap + 1)
-        positions = F.sort_array(F.collect_list(F.struct(*self.order)))
         return (
             self.rows.sample(fraction=step / segment_rows, seed=0)
             .withColumn("_place", F.row_number().over(self._window(self.rows)) % step)
             .where(F.col("_place").isin(0, step - overlap))
             .groupBy(*self.keys)
-            .agg(F.transform(positions, lambda position: F.to_json(position)).alias("marks"))
+            .agg(F.sort_array(F.collect_list(F.struct(*self.order))).alias("marks"))
             .where(F.size("marks") > 0)
             .collect()
         )
 
     def _located(self, groups: list[Row]) -> DataFrame:
         """Add `_marks_passed`, how many of its group's marks lie before a row, by binary search."""
-        counts = [len(group.marks) for group in groups]
+        spark, counts = self.rows.sparkSession, [len(group.marks) for group in groups]
         rows = self.rows.withColumns({"_first_mark": F.lit(0), "_mark_count": F.lit(counts[0])})
         if self.keys:
             schema = rows.select(*self.keys, "_first_mark", "_mark_count").schema
             starts = accumulate(counts, initial=0)
             spans = [(*group[:-1], *span) for group, *span in zip(groups, starts, counts)]
-            large = F.broadcast(small_frame(rows.sparkSession, spans, schema))
+            large = F.broadcast(small_frame(spark, spans, schema))
             rows = self.rows.join(large, list(self.keys), "left")
 
-        # The marks are a constant of the plan. As a joined column they would be copied to each row.
-        position = F.struct(*self.order)
-        listed = F.lit(f"[{','.join(mark for group in groups for mark in group.marks)}]")
-        marks = F.from_json(listed, ArrayType(rows.select(position).schema[0].dataType))
+        # A subquery reaches each task once, whereas a joined array could be copied for every row.
+        position, listed = F.struct(*self.order), [mark for row in groups for mark in row.marks]
+        marks = small_frame(spark, [(listed,)], rows.select(F.array(position)).schema).scalar()
 
         rows, passed = rows.withColumn("_marks_passed", F.lit(0)), F.col("_marks_passed")
         for power in reversed(range(max(counts).bit_length())):
@@ -152,7 +149,9 @@ class OrderedGroups:
             mark = F.get(marks, F.col("_first_mark") + probe - 1)
             is_beyond = (probe <= F.col("_mark_count")) & (position > mark)
             rows = rows.withColumn("_marks_passed", F.when(is_beyond, probe).otherwise(passed))
-        return rows
+        # Spark traces a join key back through projections, which would triple in cost with each
+        # step above. It stops at a generated column.
+        return rows.withColumn("_marks_passed", F.explode(F.array(passed)))
 
     def _from_earlier_segments(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         own = [running.aggregate(running.value).alias(name) for name, running in columns.items()]

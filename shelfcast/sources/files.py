@@ -1,4 +1,4 @@
-"""Small files on whichever file system Spark is configured for."""
+"""Files and folders on whichever file system Spark is configured for."""
 
 import json
 from bisect import bisect_left
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import ConflictingWriteError, MissingInputError
 
@@ -38,6 +38,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """A row for each file at or under `path`. Its `content` is read only if it is selected."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class Journal:
     """JSON entries numbered from 1 in a folder, of which the highest is the one in force.

@@ -60,8 +60,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     """A token that changes when a file of the table is added or replaced. No rows are read."""
-    path = _table_path(spark, data_dir, name)
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    listing = files.data_files(spark, _table_path(spark, data_dir, name))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return listing.select(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
 

@@ -179,11 +179,21 @@ class StoredTable:
         return Update(
             self,
             version,
-            untouched_paths=_paths_without(contents.paths, hit, stored.inputFiles()),
+            untouched_paths=self._paths_without(contents.paths, hit),
             neighbours=affected.join(keys, on, "left_anti"),
             matched=affected.join(keys, on, "left_semi"),
         )
 
+    def _paths_without(self, paths: list[str], hit: set[str]) -> list[str]:
+        """`paths` less the `hit` files. A folder with a hit gives way to its other files."""
+        opened = {file.partition("/")[0] for file in hit}.intersection(paths)
+        inside = [
+            _within_table(file)
+            for folder in sorted(opened)
+            for file in files.data_files(self.spark, f"{self._data_folder()}/{folder}").inputFiles()
+        ]
+        return [path for path in (*inside, *paths) if path not in opened and path not in hit]
+
     def _publish(
         self, version: int, kept: list[str], rows: DataFrame, last_batch: int | None = None
     ) -> None:
@@ -241,11 +251,3 @@ class Update:
 
 def _within_table(file: str) -> str:
     return file[file.rindex(f"/{_WRITE_PREFIX}") + 1 :]
-
-
-def _paths_without(paths: list[str], hit: set[str], all_files: list[str]) -> list[str]:
-    """`paths` less the `hit` files. What remains of a folder with a hit is listed file by file."""
-    opened = {file.partition("/")[0] for file in hit}
-    whole = [path for path in paths if path.partition("/")[0] not in opened]
-    remains = {file for file in map(_within_table, all_files) if file.partition("/")[0] in opened}
-    return whole + sorted(remains - hit)

@@ -1,6 +1,7 @@
 """The building blocks for large tables give exact results and really spread the work."""
 
 import random
+import time
 from collections import Counter
 from itertools import groupby
 from types import SimpleNamespace
@@ -89,6 +90,14 @@ def test_a_group_with_half_of_all_rows_is_spread_over_many_tasks(spark):
         assert busiest_task_share(groups.with_row_number("n")) < 0.1
 
 
+def test_as_many_cuts_as_a_large_cluster_makes_are_planned_quickly(spark):
+    rows, started = spark.range(40_000).withColumn("key", F.col("id") % 2), time.monotonic()
+    with settings(spark, {MIN_SEGMENT_ROWS: 1, "spark.sql.shuffle.partitions": 10_000}):
+        numbered = OrderedGroups(rows, ["key"], ["id"]).with_row_number("n")
+        assert numbered.where("n = id div 2 + 1").count() == 40_000
+    assert time.monotonic() - started < 120
+
+
 def test_a_frequent_key_is_spread_when_the_listing_is_too_large_to_broadcast(spark):
     key = "CASE WHEN id % 3 = 0 THEN 5 WHEN id % 3 = 1 THEN id END"
     rows = spark.range(30_000, numPartitions=16).withColumn("key", F.expr(key))

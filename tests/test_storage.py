@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import ConflictingWriteError, MissingInputError
 from shelfcast.operators import reports
 from shelfcast.plans import aggregation, ingest
-from shelfcast.scaling.frames import small_frame
+from shelfcast.scaling.frames import cached, small_frame
 from shelfcast.sources import catalog
 from shelfcast.sources.files import Journal
 from shelfcast.sources.inputs import read_sales
@@ -87,6 +87,13 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table, rows):
     assert stored(table) == [(1, "a"), (2, "B"), (3, "C"), (4, "d"), (5, "e")]
 
 
+def test_an_upsert_keeps_the_other_files_while_a_reader_has_the_table_cached(table, rows):
+    table.replace(rows((1, "a"), (2, "b")).repartitionByRange(2, "id"))
+    with cached(table.read()):
+        table.upsert(rows((2, "B")), ["id"])
+    assert stored(table) == [(1, "a"), (2, "B")]
+
+
 def test_rows_with_a_stored_key_are_not_appended_again(table, rows):
     table.append_unseen(rows((1, "a"), (1, "b")), "id")
     table.append_unseen(rows((1, "c"), (2, "d")), "id")
