@@ -9,6 +9,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# These can only be set at the start. The jobs need none of the three features, and the last two
+# slow down the planning of every query.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Streaming state has an entry per item, so it is kept on disk instead of the executors' heaps.
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _DEFAULTS = {
@@ -19,8 +27,8 @@ _DEFAULTS = {
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. What the cluster or `settings` configure wins over the defaults."""
-    options = {"spark.ui.enabled": "false", **(settings or {})}
+    """A session for the jobs. `settings` win, and so do the cluster's time zone and state store."""
+    options = {**_AT_START, **(settings or {})}
     spark = SparkSession.builder.appName("shelfcast").config(map=options).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in _DEFAULTS.items():
