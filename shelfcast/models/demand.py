@@ -104,15 +104,15 @@ class DemandModels:
         journal = files.Journal(spark, f"{path}/journal")
         version, _ = journal.latest()
         name = f"v{version + 1:08d}-{uuid4().hex[:12]}"
-        parts = [_CODES]
-        self.codes.write.parquet(f"{path}/{name}/{_CODES}")
+        folder, parts = f"{path}/data/{name}", [_CODES]
+        self.codes.write.parquet(f"{folder}/{_CODES}")
         if self.linear:
-            self.linear.terms(spark).coalesce(1).write.parquet(f"{path}/{name}/{LINEAR}")
+            self.linear.terms(spark).coalesce(1).write.parquet(f"{folder}/{LINEAR}")
             parts.append(LINEAR)
         if self.forest:
-            self.forest.save(f"{path}/{name}/{FOREST}")
+            self.forest.save(f"{folder}/{FOREST}")
             parts.append(FOREST)
-        journal.add({"folder": name, "parts": parts}, after=version)
+        journal.add({"paths": [name], "parts": parts}, after=version)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DemandModels:
@@ -120,7 +120,7 @@ class DemandModels:
         version, saved = files.Journal(spark, f"{path}/journal").latest()
         if not version:
             raise MissingInputError(f"There are no models at {path}. Train them first.")
-        parts = {part: f"{path}/{saved['folder']}/{part}" for part in saved["parts"]}
+        parts = {part: f"{path}/data/{saved['paths'][0]}/{part}" for part in saved["parts"]}
         for part, location in parts.items():
             files.require(spark, location, f"the saved {part}")
         return cls(

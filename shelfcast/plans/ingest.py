@@ -20,7 +20,7 @@ def load_sales(warehouse: Warehouse, sales: DataFrame) -> None:
 
     A null in `id` or any of the eight fields fails the load, and the previous fact stays.
     """
-    warehouse.sales.replace(feed.require_complete(sales))
+    _replace_fact(warehouse, feed.require_complete(sales))
 
 
 def load_feed(warehouse: Warehouse, records: DataFrame) -> None:
@@ -30,7 +30,7 @@ def load_feed(warehouse: Warehouse, records: DataFrame) -> None:
     """
     warehouse.sales.create()
     warehouse.rejected_records.replace(feed.rejected_records(records))
-    warehouse.sales.replace(_stamped(feed.conform_sales(records)))
+    _replace_fact(warehouse, _stamped(feed.conform_sales(records)))
     warehouse.report("load_summary").replace(audits.load_summary(warehouse.sales.read()))
 
 
@@ -82,7 +82,7 @@ def load_till_lines(
     """Replace the fact with the priced till `lines`, and quarantine those that cannot be priced."""
     with cached(tills.checked_lines(lines, branches, products)) as checked:
         warehouse.rejected_till_lines.replace(tills.rejected_lines(checked).hint("rebalance"))
-        warehouse.sales.replace(_stamped(tills.till_sales(checked)))
+        _replace_fact(warehouse, _stamped(tills.till_sales(checked)))
 
 
 def append_till_lines(
@@ -95,6 +95,17 @@ def append_till_lines(
         warehouse.sales.append_unseen(_stamped(tills.till_sales(checked)), "id")
 
 
+def _replace_fact(warehouse: Warehouse, sales: DataFrame) -> None:
+    """Appended uploads go with the old fact, so the ledger must stop saying that they are loaded.
+
+    Should the fact then stay after all, its own rows still keep those files from loading twice.
+    """
+    ledger = warehouse.upload_ledger
+    if ledger.version():
+        ledger.replace(ledger.read().limit(0))
+    warehouse.sales.replace(sales)
+
+
 def _stamped(sales: DataFrame) -> DataFrame:
     return sales.withColumn("created_at", F.localtimestamp())
 

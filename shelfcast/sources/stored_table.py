@@ -99,12 +99,6 @@ class StoredTable:
         """The folders and files that hold the rows, for tools that read them directly."""
         return [f"{self._data_folder()}/{path}" for path in self._state()[1].paths]
 
-    def unused_folders(self) -> list[str]:
-        """Folders left by replaced and failed writes, safe to delete while no job is running."""
-        used = {path.partition("/")[0] for path in self._state()[1].paths}
-        written = files.list_names(self.spark, self._data_folder())
-        return [f"{self._data_folder()}/{name}" for name in written if name not in used]
-
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch was committed already, and is only being replayed."""
         committed = self._state()[1].last_batch

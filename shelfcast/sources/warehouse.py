@@ -90,13 +90,19 @@ class Warehouse:
         return files.Journal(self.spark, f"{self.root}/stages/{stage}")
 
     def unused_folders(self) -> list[str]:
-        """The `StoredTable.unused_folders` of every table, report and export."""
+        """Folders left by replaced and failed writes, safe to delete while no job is running."""
         return [
             folder
-            for area in (f"{self.root}/{kind}" for kind in ("tables", "reports", "exports"))
-            for name in files.list_names(self.spark, area)
-            for folder in StoredTable(self.spark, f"{area}/{name}").unused_folders()
+            for area in ("tables", "reports", "exports", "models")
+            for name in files.list_names(self.spark, f"{self.root}/{area}")
+            for folder in self._unused_in(f"{self.root}/{area}/{name}")
         ]
 
+    def _unused_in(self, path: str) -> list[str]:
+        _, entry = files.Journal(self.spark, f"{path}/journal").latest()
+        used = {current.partition("/")[0] for current in entry.get("paths", [])}
+        written = files.list_names(self.spark, f"{path}/data")
+        return [f"{path}/data/{name}" for name in written if name not in used]
+
     def _declare(self, name: str, schema: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/tables/{name}", schema)

@@ -129,6 +129,19 @@ def test_a_stopped_append_loads_each_file_once(spark, history, commit):
     assert sorted(ledger) == [(10, 1, 0), (15, 0, 0), (20, 2, 1), (30, 1, 0)]
 
 
+def test_uploads_can_be_appended_again_only_once_their_rows_are_gone(spark, warehouse):
+    files = frame(spark, "branch_files", [upload(1, GOOD_LINE)])
+    ingest.append_uploads(warehouse, files)
+    with pytest.raises(Exception, match="A sale has no city"):
+        ingest.load_sales(warehouse, frame(spark, "branch_sales", [sale(9, city=None)]))
+    ingest.append_uploads(warehouse, files)
+    assert values(warehouse.sales.read(), "file_id") == [1]
+
+    ingest.load_sales(warehouse, frame(spark, "branch_sales", [sale(9)]))
+    ingest.append_uploads(warehouse, files)
+    assert values(warehouse.sales.read().orderBy("id"), "file_id") == [None, 1]
+
+
 def test_a_folder_of_csv_files_reads_like_the_table_and_keeps_its_ids(spark, tmp_path):
     names = ["B1/day 1.csv", "B2/day 1.csv"]
     for folder in ("in box (1)", "moved"):

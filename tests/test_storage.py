@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ConflictingWriteError, MissingInputError
+from shelfcast.models.demand import DemandModels
 from shelfcast.operators import reports
 from shelfcast.plans import aggregation, ingest
 from shelfcast.scaling.frames import cached, small_frame
@@ -71,10 +72,22 @@ def test_a_failed_write_leaves_the_previous_rows(table, rows):
 
 def test_a_reader_keeps_the_state_that_it_started_with(table, rows):
     table.replace(rows((1, "a")))
-    before, [old_folder] = table.read(), table.current_paths()
+    before = table.read()
     table.replace(before.withColumn("label", F.upper("label")))
     assert (values(before), stored(table)) == ([(1, "a")], [(1, "A")])
-    assert table.unused_folders() == [old_folder]
+
+
+def test_only_folders_without_any_current_file_are_listed_as_unused(warehouse, rows):
+    report = warehouse.report("labels")
+    report.replace(rows((1, "a")))
+    [replaced] = report.current_paths()
+    report.replace(rows((1, "a"), (2, "b")).repartitionByRange(2, "id"))
+    report.upsert(rows((2, "B")), ["id"])
+    for _ in range(2):
+        DemandModels(rows((0, "code"))).save(warehouse.demand_models_path)
+    old_report, old_models = warehouse.unused_folders()
+    assert old_report == replaced
+    assert old_models.startswith(f"{warehouse.demand_models_path}/data/v00000001")
 
 
 def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table, rows):
