@@ -66,8 +66,7 @@ def append_uploads(warehouse: Warehouse, files: DataFrame) -> None:
     fact = warehouse.sales
     new_files = warehouse.upload_ledger.unseen(files, "file_id")
     with cached(uploads.checked_lines(new_files)) as lines:
-        rejected = uploads.rejected_lines(lines).hint("rebalance")
-        warehouse.rejected_uploads.append_unseen(rejected, "file_id")
+        warehouse.rejected_uploads.append_unseen(uploads.rejected_lines(lines), "file_id")
 
         sales = fact.unseen(uploads.uploaded_sales(lines), "file_id")
         fact.append(_stamped(uploads.with_sale_ids(sales, after=fact.highest("id"))))
@@ -90,8 +89,7 @@ def append_till_lines(
 ) -> None:
     """Add the till `lines` that are not stored yet to the fact, or else to the quarantine."""
     with cached(tills.checked_lines(lines, branches, products)) as checked:
-        rejected = tills.rejected_lines(checked).hint("rebalance")
-        warehouse.rejected_till_lines.append_unseen(rejected, "line_id")
+        warehouse.rejected_till_lines.append_unseen(tills.rejected_lines(checked), "line_id")
         warehouse.sales.append_unseen(_stamped(tills.till_sales(checked)), "id")
 
 

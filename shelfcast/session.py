@@ -21,13 +21,14 @@ _AT_START = {
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. `settings` win, and so do the cluster's time zone and state store."""
+    """A session for the jobs. `settings` win, and so do the cluster's own runtime settings."""
     options = {**_AT_START, **(settings or {})}
     spark = SparkSession.builder.appName("shelfcast").config(map=options).getOrCreate()
     configured = spark.sparkContext.getConf()

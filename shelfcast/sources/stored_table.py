@@ -120,7 +120,7 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without touching the stored ones."""
         version, contents = self._state()
-        self._publish(version, contents.paths, rows, contents.last_batch)
+        self._extend(version, contents.paths, rows, contents.last_batch)
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """The `rows` whose `key` the table does not hold yet.
@@ -150,7 +150,7 @@ class StoredTable:
     def append_unseen(self, rows: DataFrame, key: str) -> None:
         """Append the `unseen` rows, so that repeating the call adds nothing."""
         version, contents = self._state()
-        self._publish(version, contents.paths, self.unseen(rows, key), contents.last_batch)
+        self._extend(version, contents.paths, self.unseen(rows, key), contents.last_batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert `rows`, replacing stored rows that have the same `keys`."""
@@ -188,6 +188,13 @@ class StoredTable:
         ]
         return [path for path in (*inside, *paths) if path not in opened and path not in hit]
 
+    def _extend(
+        self, version: int, kept: list[str], rows: DataFrame, last_batch: int | None
+    ) -> None:
+        """Publish an increment. Unbalanced, it would leave a tiny file per shuffle partition."""
+        balanced = rows if self.cluster_by else rows.hint("rebalance")
+        self._publish(version, kept, balanced, last_batch)
+
     def _publish(
         self, version: int, kept: list[str], rows: DataFrame, last_batch: int | None = None
     ) -> None:
@@ -240,7 +247,7 @@ class Update:
     def commit(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
         """Put `rows` in the place of the matched ones, recording `batch_id` in the same step."""
         rewritten = self.neighbours.unionByName(self.table._conform(rows))
-        self.table._publish(self.version, self.untouched_paths, rewritten, batch_id)
+        self.table._extend(self.version, self.untouched_paths, rewritten, batch_id)
 
 
 def _within_table(file: str) -> str:

@@ -83,8 +83,7 @@ def keep_daily_till_units(
         with cached(counted.unseen(tills.countable_lines(batch), "line_id")) as new:
             days = tills.daily_till_units(new)
             _add_once(warehouse.daily_till_units, days, ["branch_id", "sale_date"], batch_id)
-            late = new.where(tills.is_late()).hint("rebalance")
-            warehouse.late_till_lines.append_unseen(late, "line_id")
+            warehouse.late_till_lines.append_unseen(new.where(tills.is_late()), "line_id")
             counted.append(new)
 
     return runner.start(warehouse, "daily_till_units", lines, handle, every)

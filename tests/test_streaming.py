@@ -133,6 +133,16 @@ def test_stock_alerts_refuse_a_row_that_comes_after_a_higher_id(spark, warehouse
     assert values(warehouse.stock_alert_log.read(), "id") == [5]
 
 
+def test_a_small_batch_in_many_partitions_writes_one_file(spark, awkward_dir, warehouse):
+    sales = stream_table(spark, awkward_dir, "branch_sales")
+    lines = stream_table(spark, awkward_dir, "till_lines")
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        summaries.keep_weekly_aggregates(warehouse, sales).awaitTermination()
+        summaries.keep_daily_till_units(warehouse, lines).awaitTermination()
+    for table in (warehouse.weekly, warehouse.counted_till_lines, warehouse.late_till_lines):
+        assert len(table.read().inputFiles()) == 1
+
+
 def test_a_running_stream_picks_up_files_as_they_appear(spark, warehouse, tmp_path):
     write_part(tmp_path, "branch_sales", [sale(1, "2024-01-02", units=2, stock=7)])
     rows = stream_table(spark, tmp_path, "branch_sales")
