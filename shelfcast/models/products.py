@@ -21,7 +21,7 @@ def product_demand_models(sales: DataFrame, *, min_days: int = 14) -> DataFrame:
 
     A product needs positive sales on `min_days` dates, with both weekdays and weekend days among
     them. Sales of one date share their inputs, so least squares is solved in closed form from a
-    row per date, and a best seller costs no more than any product that sells daily.
+    row per date, and even a best seller has no more rows than the calendar has days.
     """
     rows, trend, lift = F.col("rows"), F.col("trend"), F.col("lift")
     residual = F.col("units_offset") - trend * F.col("age_offset") - lift * F.col("weekend_offset")

@@ -11,7 +11,7 @@ def conform_sales(feed: DataFrame) -> DataFrame:
     """A typed row for every sale with a valid record, taken from the one with the highest feed_id.
 
     The sale's number becomes `id` and the record's `last_feed_id`. Records are reduced before the
-    shuffle, so a sale that was sent millions of times costs no more than any other.
+    shuffle, so a sale that was sent millions of times does not pile up in one task.
     """
     valid = feed.where(_is_valid()).select(F.col("sale_id").alias("id"), "feed_id", *fields.typed())
     newest = valid.groupBy("id").agg(

@@ -4,7 +4,7 @@ import random
 import time
 from collections import Counter
 from itertools import groupby
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,8 +116,7 @@ def test_long_texts_count_against_the_broadcast_limit(spark):
 
 
 def cluster_session(options):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=id)
-    return SimpleNamespace(conf=options, sparkContext=context)
+    return Mock(conf=options, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
 
 
 def test_scratch_folders_lie_in_the_clusters_shared_folder():

@@ -57,6 +57,12 @@ def test_a_stage_without_its_input_says_what_is_missing(warehouse, tmp_path, sta
         run_stages(warehouse, str(tmp_path), [stage])
 
 
+@pytest.mark.parametrize("name", named_queries())
+def test_a_query_without_its_input_says_what_is_missing(spark, tmp_path, name):
+    with pytest.raises(MissingInputError, match="Cannot find the table"):
+        named_queries()[name].run(spark, str(tmp_path))
+
+
 def test_a_whole_run_stores_twelve_outputs(spark, feed_dir):
     ids = spark.range(14, 60)
     counts = named_queries()["run_all_stages"].run(spark, feed_dir)
