@@ -1,11 +1,12 @@
-"""Quality filtering: two fixed rules, and an isolation forest over the statistics behind such rules.
+"""Quality filtering: two fixed rules, and an isolation forest over rule statistics.
 
 The rules reject a text of under 10 words, or with over 20% of its words in repeated 5-word windows.
 The forest learns the statistics of good documents and scores how far a text is from them. Labelled
 documents then set the score from which a text is rejected.
 
-A null or empty text has no words and fails the rules. Labels without an id or a quality are ignored,
-and a document with conflicting labels counts as bad. A repeated row counts once in the fit.
+A null or empty text has no words and fails the rules. Labels without an id or a quality are
+ignored, and a document with conflicting labels counts as bad. A repeated row counts once in the
+fit.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import as_structs, distinct, mixed, sums
 from shelfcast.llm.isolation_forest import IsolationForest
+from shelfcast.llm.tables import sample_by_id
 from shelfcast.llm.texts import NOT_BLANK, Texts, Tokens, byte_set, per_text
 from shelfcast.scaling.scratch import materialize
 
@@ -93,7 +95,7 @@ def fit_quality_model(
     labelled = materialize(passing.join(verdicts, "doc_id"))
     forest = _grow(labelled.where("good"), settings)
     if forest.sample_size < 2:
-        return QualityModel(_grow(passing, settings), UNCALIBRATED_THRESHOLD)
+        return QualityModel(_grow(materialize(passing), settings), UNCALIBRATED_THRESHOLD)
     return QualityModel(forest, _calibrate(forest, labelled, settings.rejection_cost))
 
 
@@ -177,8 +179,8 @@ def _shares(statistics: pa.StructArray) -> np.ndarray:
 
 
 def _grow(statistics: DataFrame, settings: QualitySettings) -> IsolationForest:
-    shuffled = statistics.orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), *STATISTICS)
-    sample = shuffled.limit(settings.trees * settings.rows_per_tree).toArrow()
+    size = settings.trees * settings.rows_per_tree
+    sample = sample_by_id(statistics, size, settings.seed).toArrow()
     return IsolationForest.grow(
         _shares(as_structs(**{name: sample[name].to_numpy() for name in STATISTICS})),
         trees=settings.trees,

@@ -1,6 +1,7 @@
-"""Reading the corpus tables, and keeping intermediate ones where every executor can reach them."""
+"""Reading and sampling corpus tables, and keeping intermediate ones in shared storage."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.scaling.scratch import fresh_folder
 from shelfcast.sources.files import require
@@ -13,6 +14,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def sample_by_id(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """Up to `size` of `rows`, in the order of a hash of their `doc_id`, whatever the partitioning.
+
+    All but about twice as many are filtered out first, since each task would send its own `size`.
+    """
+    draw = F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5
+    shortlist = rows.where(draw * rows.count() <= 2 * size + 100)
+    return shortlist.orderBy(draw, *rows.columns).limit(size)
+
+
 def written(rows: DataFrame) -> DataFrame:
     """`rows` written as Parquet to the shared folder and read back, so Spark knows their size."""
     path = fresh_folder(rows.sparkSession)
