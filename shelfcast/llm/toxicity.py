@@ -5,8 +5,9 @@ the loss on harmless ones can be estimated as the loss on all texts less the tox
 flexible model can push that estimate below zero by learning its examples by heart, so training
 uses the non-negative risk of Kiryo and others (2017), and backs off whenever that happens.
 
-The model is logistic in the words that a text contains, and sees nothing but the text. A null or
-empty text gets the score of a text without any of the model's words.
+The model is logistic in the terms that a text contains: its words, and their first few letters,
+which inflected forms share. It sees nothing but the text. A null or empty text gets the score of a
+text without any of the model's terms.
 """
 
 from __future__ import annotations
@@ -16,40 +17,45 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import as_lists, distinct, offsets_of, owners_of, sums
+from shelfcast.llm.tables import sample_by_id
 from shelfcast.llm.texts import ALPHANUMERIC, lower_case_words, per_text
 from shelfcast.scaling.scratch import materialize
 
+_STEM_LENGTHS = (4, 5, 6)
+
+# The G statistic that chance exceeds once in twenty. The penalty weeds out what it lets through.
+_MIN_EVIDENCE = 3.84
+
 _LEARNING_RATE = 0.1
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
 
-# The G statistic that chance exceeds once in a thousand.
-_MIN_EVIDENCE = 10.83
-
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The fit uses at most `max_positives` and `max_unlabelled` documents, chosen by a hash.
 
-    Of their words it takes the `max_words` that are most clearly commoner in the positives.
-    `sparsity` is the L1 penalty, in units of one positive example's loss.
+    Of their terms it takes the `max_terms` that are most clearly commoner in the positives.
+    `sparsity` is the L1 penalty, in units of one positive example's loss. Each step hides the share
+    `dropout` of a text's terms, so that each term learns to count without the others.
     """
 
     max_positives: int = 5_000
     max_unlabelled: int = 20_000
-    max_words: int = 1_000
+    max_terms: int = 1_000
     sparsity: float = 0.15
+    dropout: float = 0.5
     steps: int = 600
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of toxicity are `bias` plus the `weights` of the `words` that occur."""
+    """The log odds of toxicity are `bias` plus the `weights` of the `terms` that occur."""
 
-    words: tuple[str, ...]
+    terms: tuple[str, ...]
     weights: np.ndarray
     bias: float
 
@@ -71,75 +77,82 @@ def train_toxicity_model(
     `prior` is the share of toxic texts among all of `docs`. Rows without an id are not learnt from,
     and a repeated id counts once. Without a confirmed example, every text will score `prior`.
     """
-    ids = docs.select("doc_id").dropna().distinct()
+    ids = materialize(docs.select("doc_id").dropna().distinct())
     toxic_ids = ids.join(confirmed.select("doc_id"), "doc_id", "left_semi")
-    chosen = _sample(toxic_ids, settings.max_positives, True).union(
-        _sample(ids, settings.max_unlabelled, False)
-    )
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    positives = sample_by_id(toxic_ids, settings.max_positives).withColumn("positive", F.lit(True))
+    unlabelled = sample_by_id(ids, settings.max_unlabelled).withColumn("positive", F.lit(False))
+    sample = docs.select("doc_id", "text").join(F.broadcast(positives.union(unlabelled)), "doc_id")
     sample = materialize(sample.groupBy("doc_id", "positive").agg(F.max("text").alias("text")))
-    sizes = dict(sample.groupBy("positive").count().collect())
     odds = np.clip(prior, 1e-9, 1 - 1e-9)
-    bias = float(np.log(odds / (1 - odds)))
-    if len(sizes) < 2:
+    bias, terms = float(np.log(odds / (1 - odds))), _telling_terms(sample, settings.max_terms)
+    if not terms:
         return ToxicityModel((), np.zeros(0), bias)
 
-    words = _telling_words(sample, sizes[True], sizes[False], settings.max_words)
-    present = per_text(lambda texts: as_lists(*_present(texts, words)), "array<int>")
-    patterns = sample.select("positive", present.alias("words")).groupBy("positive", "words").count()
-    examples = patterns.orderBy("positive", "words").toArrow()
-    weights, bias = _minimise_risk(examples, len(words), prior, bias, settings)
-    return ToxicityModel(words, weights, bias)
+    present = per_text(lambda texts: as_lists(*_present(texts, terms)), "array<int>")
+    patterns = sample.select("positive", present.alias("terms")).groupBy("terms")
+    counted = patterns.agg(F.count_if("positive"), F.count_if(~F.col("positive")))
+    examples = sorted(counted.collect())
+    return ToxicityModel(terms, *_minimise_risk(examples, len(terms), prior, bias, settings))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id` and the `score` of its `text`, from 0 to 1."""
 
     def score(texts: pa.Array) -> pa.Array:
-        words, offsets = _present(texts, model.words)
-        return pa.array(_logistic(model.bias + sums(model.weights[words], offsets)))
+        terms, offsets = _present(texts, model.terms)
+        return pa.array(_logistic(model.bias + sums(model.weights[terms], offsets)))
 
     return docs.select("doc_id", per_text(score, "double").alias("score"))
 
 
-def _sample(ids: DataFrame, size: int, positive: bool) -> DataFrame:
-    shuffled = ids.orderBy(F.xxhash64("doc_id"), "doc_id")
-    return shuffled.limit(size).withColumn("positive", F.lit(positive))
+def _telling_terms(sample: DataFrame, limit: int) -> tuple[str, ...]:
+    """The terms that more positives contain than chance explains, by a G test.
 
-
-def _telling_words(
-    sample: DataFrame, n_positive: int, n_unlabelled: int, limit: int
-) -> tuple[str, ...]:
-    """The words that more positives contain than chance explains, by a G test."""
-
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        words = lower_case_words(texts, ALPHANUMERIC)
-        codes, offsets = _by_text(words.keys_in_text(), len(texts))
-        return as_lists(words.vocabulary.cast(pa.string()).take(codes), offsets)
+    Copies of a text count once here, or all of its words would look telling.
+    """
+    texts = sample.select("positive", "text").distinct()
+    sizes = dict(texts.groupBy("positive").count().collect())
+    if len(sizes) < 2:
+        return ()
 
     def log_likelihood(hits: Column, trials: int) -> Column:
         return sum(F.zeroifnull(n * F.log(n / trials)) for n in (hits, trials - hits))
 
-    word = F.explode(per_text(distinct_words, "array<string>")).alias("word")
+    term = F.explode(per_text(_distinct_terms, "array<string>")).alias("term")
     toxic, other = F.count_if("positive"), F.count_if(~F.col("positive"))
-    apart = log_likelihood(toxic, n_positive) + log_likelihood(other, n_unlabelled)
-    evidence = 2 * (apart - log_likelihood(toxic + other, n_positive + n_unlabelled))
-    signed = F.signum(toxic / n_positive - other / n_unlabelled) * evidence
-    tested = sample.select("positive", word).groupBy("word").agg(signed.alias("evidence"))
-    telling = tested.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "word")
-    return tuple(row.word for row in telling.limit(limit).collect())
+    apart = log_likelihood(toxic, sizes[True]) + log_likelihood(other, sizes[False])
+    evidence = 2 * (apart - log_likelihood(toxic + other, sum(sizes.values())))
+    signed = F.signum(toxic / sizes[True] - other / sizes[False]) * evidence
+    tested = texts.select("positive", term).groupBy("term").agg(signed.alias("evidence"))
+    telling = tested.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
+    return tuple(row.term for row in telling.limit(limit).collect())
 
 
-def _present(texts: pa.Array, wanted: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the `wanted` words that each text contains, and the texts' offsets."""
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A vocabulary, its entries for each word (row) and the word's stems, and each word's text."""
     words = lower_case_words(texts, ALPHANUMERIC)
-    known = pc.index_in(words.vocabulary, pa.array(wanted, pa.string()).cast(pa.large_binary()))
-    numbers = known.fill_null(-1).to_numpy()[words.codes]
-    return _by_text((owners_of(words.offsets) << 32 | numbers)[numbers >= 0], len(texts))
+    spelled = words.vocabulary.cast(pa.string())
+    stems = [pc.utf8_slice_codeunits(spelled, 0, length) for length in _STEM_LENGTHS]
+    coded = pa.concat_arrays([spelled, *stems]).dictionary_encode()
+    entries = coded.indices.to_numpy().reshape(len(stems) + 1, len(spelled)).T
+    return coded.dictionary, entries[words.codes], owners_of(words.offsets)
+
+
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    vocabulary, entries, owners = _terms(texts)
+    found, offsets = _by_text(entries, owners, len(texts))
+    return as_lists(vocabulary.take(found), offsets)
+
+
+def _present(texts: pa.Array, wanted: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the `wanted` terms that each text contains, and the texts' offsets."""
+    vocabulary, entries, owners = _terms(texts)
+    numbers = pc.index_in(vocabulary, pa.array(wanted, pa.string())).fill_null(-1).to_numpy()
+    return _by_text(numbers[entries], owners, len(texts))
 
 
-def _by_text(keys: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    keys = distinct(keys)
+def _by_text(terms: np.ndarray, owners: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    keys = distinct((owners[:, None] << 32 | terms)[terms >= 0])
     return keys.astype(np.int32), offsets_of(np.bincount(keys >> 32, minlength=n_texts))
 
 
@@ -148,24 +161,30 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _minimise_risk(
-    examples: pa.Table, n_words: int, prior: float, bias: float, settings: ToxicitySettings
+    examples: list[Row], n_terms: int, prior: float, bias: float, settings: ToxicitySettings
 ) -> tuple[np.ndarray, float]:
-    """Fit the weights, which are never negative, and the bias under the sigmoid loss."""
-    lists = examples["words"].combine_chunks()
-    words, offsets = lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
-    is_positive, count = examples["positive"].to_numpy(), examples["count"].to_numpy()
-    n_positive, owners = count[is_positive].sum(), owners_of(offsets)
-    as_toxic = prior * count * is_positive / n_positive
-    as_harmless = count * ~is_positive / count[~is_positive].sum() - as_toxic
-    penalty = settings.sparsity * prior / n_positive
-
-    parameters = np.append(np.zeros(n_words), bias)
-    velocity, scale = np.zeros((2, n_words + 1))
+    """Fit the weights, which are never negative, and the bias under the sigmoid loss.
+
+    An example is a list of terms, with the numbers of positive and unlabelled texts that have it.
+    """
+    lists, positives, unlabelled = zip(*examples)
+    terms, offsets = np.concatenate(lists).astype(int), offsets_of(list(map(len, lists)))
+    n_positive, owners = sum(positives), owners_of(offsets)
+    as_toxic = prior * np.array(positives) / n_positive
+    as_harmless = np.array(unlabelled) / sum(unlabelled) - as_toxic
+    penalty, sampling_error = settings.sparsity * prior / n_positive, prior / np.sqrt(n_positive)
+
+    parameters, random = np.append(np.zeros(n_terms), bias), np.random.default_rng(0)
+    velocity, scale = np.zeros((2, n_terms + 1))
     for step in range(1, settings.steps + 1):
-        score = _logistic(parameters[-1] + sums(parameters[words], offsets))
-        has_overfitted = as_harmless @ score < 0
+        shown = random.random(len(terms)) >= settings.dropout
+        score = _logistic(parameters[-1] + sums(parameters[terms] * shown, offsets))
+        has_overfitted = as_harmless @ score < -sampling_error
         slopes = (-as_harmless if has_overfitted else as_harmless - as_toxic) * score * (1 - score)
-        gradient = np.append(np.bincount(words, slopes[owners], n_words) + penalty, slopes.sum())
+        gradient = np.append(np.bincount(terms, slopes[owners] * shown, n_terms), slopes.sum())
+        # The penalty comes in gradually. At the start it would outweigh the flat end of the loss.
+        pull = np.append(np.ones(n_terms), np.sign(parameters[-1] - bias))
+        gradient += penalty * pull * step / settings.steps
         velocity += (1 - _MOMENTUM) * (gradient - velocity)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
         parameters -= _LEARNING_RATE * velocity / np.sqrt(scale / (1 - _SCALE_MEMORY**step) + 1e-18)
