@@ -4,8 +4,8 @@ A task lays the distinct words of a piece of the corpus end to end in one array
 pass, every word merges its pair of lowest rank, found by binary search over the sorted pair keys,
 and finished words leave the array. Nothing is shuffled.
 
-A null or empty text has no tokens, and no text is truncated or padded. The string of a special token
-inside a text becomes that token.
+A null or empty text has no tokens, and no text is truncated or padded. The string of a special
+token inside a text becomes that token.
 """
 
 from __future__ import annotations

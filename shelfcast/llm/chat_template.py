@@ -29,7 +29,8 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         firsts = {control[:1] for control in self._controls()}
         for control in self._controls():
-            if not control or set(control) & set("&#;\n") or firsts & set(f"{control[1:]}0123456789"):
+            overlaps = firsts & set(f"{control[1:]}0123456789")
+            if not control or overlaps or set(control) & set("&#;\n"):
                 raise ConfigurationError(
                     f"Cannot escape {control!r}: control strings must be free of '&', '#', ';' and "
                     "new lines, and start with a non-digit that none of them has further on."
@@ -93,7 +94,8 @@ def format_conversations(
     stay, and those without a `conv_id` form one conversation.
 
     A conversation is one row, as part 0. Where one may be too long for that, `positions_per_part`
-    cuts it by position into parts, which different tasks render and whose texts add up to the whole.
+    cuts it by position into parts, which different tasks render and whose texts add up to the
+    whole.
     """
     part = F.floor(F.col("position") / positions_per_part) if positions_per_part else F.lit(0)
     record = F.struct(F.col("position").isNull(), "position", "turns")

@@ -32,7 +32,12 @@ def contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, index: PositionalIndex, benchmark: DataFrame, *, window: int = 10, slop: int = 0
+    docs: DataFrame,
+    index: PositionalIndex,
+    benchmark: DataFrame,
+    *,
+    window: int = 10,
+    slop: int = 0,
 ) -> DataFrame:
     """The rows of `docs`, from which `index` was built, that have no match. All columns stay."""
     matches = index.search(benchmark, window=window, slop=slop)

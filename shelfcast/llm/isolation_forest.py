@@ -39,7 +39,7 @@ class IsolationForest:
     def grow(
         cls, points: np.ndarray, *, trees: int, sample_size: int, resolution: float, seed: int
     ) -> IsolationForest:
-        """Grow each tree on `sample_size` of `points`. Gaps well below `resolution` barely count."""
+        """Grow each tree on `sample_size` of `points`. Gaps far below `resolution` barely count."""
         random = np.random.default_rng(seed)
         sample_size = min(sample_size, len(points))
         inner_nodes = 2 ** max(sample_size - 1, 1).bit_length() - 1

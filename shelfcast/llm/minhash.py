@@ -30,8 +30,8 @@ class Similarity:
     """When two texts are near copies, and how such pairs are searched for.
 
     They are if their sets of `shingle_words`-word shingles have a Jaccard similarity of at least
-    `percent`. A pair is examined if it agrees in one of `bands` bands of `band_rows` samples, and if
-    its sketches of `sketch_bits` bits, a multiple of 64, are at most `slack` standard deviations
+    `percent`. A pair is examined if it agrees in one of `bands` bands of `band_rows` samples, and
+    if its sketches of `sketch_bits` bits, a multiple of 64, are at most `slack` standard deviations
     further apart than those of a pair at the threshold. With the defaults, about 3 in a million
     pairs at exactly 80% are not examined, and about 2 in a billion at 85%.
     """

@@ -37,10 +37,13 @@ _ORDINARY = (
     '{Word} {words} = "{code}" {words}={code}.',
     "{Word} {words} {noun_cue}.\n{Common} {words}.",
 )
-# By kind of data: sentences that introduce it, and sentences that then mention it without a cue.
 _FULL_NAME = ("{Word} {words} {name} {words}.", "{first} {words}.", "{Word} {last}, {words}.")
+# By kind of data: sentences that introduce it, and sentences that then mention it without a cue.
 _STORIES = (
-    (("{greeting_cue} {name},", "{title_cue}. {name} {words}.", "{closing_cue},\n{name}\n"), _FULL_NAME),
+    (
+        ("{greeting_cue} {name},", "{title_cue}. {name} {words}.", "{closing_cue},\n{name}\n"),
+        _FULL_NAME,
+    ),
     (("{person_cue}: {name}\n", "{Word} {person_cue} {filler_cue} {name}."), _FULL_NAME),
     (("{Word} {words} {mailbox}@example.com {words}.",), _FULL_NAME),
     (

@@ -1,12 +1,12 @@
 """Turning texts into the graph on which the skip-chain CRF labels personal data.
 
-Nodes are the tokens that could be personal data: those with a capital or a digit, those in an e-mail
-address before its `@`, and those that follow an `@` or a cue for a user name anywhere in the text.
-Every other token is fixed as ordinary text, and acts only as context.
+Nodes are the tokens that could be personal data: those with a capital or a digit, those in an
+e-mail address before its `@`, and those that follow an `@` or a cue for a user name anywhere in the
+text. Every other token is fixed as ordinary text, and acts only as context.
 
 Chain edges join neighbouring nodes. Skip edges join the mentions of a word in one text, whatever
-their case or distance, to the one with the most telling context, if any has a cue or a pattern. So a
-text has fewer skip edges than tokens, and evidence crosses any group of mentions in two steps.
+their case or distance, to the one with the most telling context, if any has a cue or a pattern. So
+a text has fewer skip edges than tokens, and evidence crosses any group of mentions in two steps.
 """
 
 from __future__ import annotations
@@ -93,7 +93,7 @@ _HINTS_AT_PATTERN = byte_set(rb"[0-9@]")
 class Mentions:
     """The graph of some texts, and the `pattern_spans` of each text.
 
-    By node: its text, its first and last byte in the piece, and whether a pattern covers it.
+    By node: its text, its start and end in the bytes of the piece, and whether a pattern covers it.
     """
 
     graph: Graph
@@ -133,7 +133,8 @@ class Mentions:
         }
         edges = _chain_edges(nodes, owners[nodes], facts) + _skip_edges(keys[nodes], facts)
         graph, covered = Graph(_features(facts), edges), facts["place"] != _FREE
-        return cls(graph, patterns, owners[nodes], tokens.starts[nodes], tokens.ends[nodes], covered)
+        starts, ends = tokens.starts[nodes], tokens.ends[nodes]
+        return cls(graph, patterns, owners[nodes], starts, ends, covered)
 
 
 def character_starts(texts: Texts, number: int) -> np.ndarray:

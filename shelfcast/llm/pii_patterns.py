@@ -1,7 +1,7 @@
 """Personal data that has a fixed form: e-mail addresses, IP addresses, cards and phone numbers.
 
-Each pattern gives its leftmost matches that do not overlap. A match that fails its check is dropped,
-and no part of it is tried again. The patterns take linear time on any text.
+Each pattern gives its leftmost matches that do not overlap. A match that fails its check is
+dropped, and no part of it is tried again. The patterns take linear time on any text.
 """
 
 import re

@@ -4,8 +4,8 @@ The index is partitioned by document. Each row of its Parquet table is a segment
 whole documents, their terms, and for each term the positions at which it stands. So building it
 needs no shuffle, and the commonest word's postings are spread over all segments.
 
-A search takes each phrase's rarest term in a segment, subtracts the term's offset in the phrase from
-its postings, and intersects the result with the lists of the other terms, rarest first.
+A search takes each phrase's rarest term in a segment, subtracts the term's offset in the phrase
+from its postings, and intersects the result with the lists of the other terms, rarest first.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased.
 """
@@ -205,7 +205,8 @@ class _Postings:
 
 def _matches_in(segment: dict[str, pa.Array], phrases: _Phrases, slop: int) -> pa.RecordBatch:
     postings, doc_starts = _Postings(segment), offsets_of(segment["n_words"].to_numpy())
-    terms = pc.index_in(phrases.vocabulary, segment["terms"]).fill_null(-1).to_numpy()[phrases.terms]
+    in_segment = pc.index_in(phrases.vocabulary, segment["terms"]).fill_null(-1).to_numpy()
+    terms = in_segment[phrases.terms]
     possible = (terms >= 0).all(axis=1)
     terms, lengths, items = terms[possible], phrases.lengths[possible], phrases.items[possible]
 

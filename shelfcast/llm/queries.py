@@ -7,6 +7,7 @@ row by row. The operators that the queries call return the outputs themselves.
 import os
 from collections.abc import Sequence
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +41,13 @@ URL_RULES = (
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the patterns' spans, and all spans."""
+    """Each document's spans of personal data, with counts and a digest of the patterns' ones."""
     found = find_personal_data(_documents(spark, data_dir))
     return _span_report(found, pii_patterns.PATTERN_KINDS)
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in each document: counts and a digest of the patterns' spans, and all spans."""
+    """Each document's spans of credentials, with counts and a digest of the patterns' ones."""
     found = secret_scan.find_secrets(_documents(spark, data_dir))
     return _span_report(found, secret_scan.PATTERN_KINDS)
 
@@ -60,13 +61,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, by a model that saw neither text nor label of the held-out third."""
+    """Each document's toxicity, by a model that saw no text or label of the held-out third."""
     docs, held_out = _documents(spark, data_dir), _in_fold(1, of=3)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     confirmed = labels.where(F.col("toxic") == 1)
     model = train_toxicity_model(docs.where(~held_out), confirmed, toxic_share(labels))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +95,40 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = rf"""
+    regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')
+"""
+BENCHMARK_OVERLAP_SQL = f"""
+    WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+    items AS (SELECT item_id, {_WORDS_SQL} AS words, least(len(words), 10) AS n FROM benchmark),
+    phrases AS (
+        SELECT item_id::VARCHAR AS item, unnest([
+            array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)
+        ]) AS phrase
+        FROM items WHERE n > 0
+    ), windows AS (
+        SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS start, unnest([
+            array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)
+        ]) AS phrase
+        FROM docs, (SELECT DISTINCT n FROM items WHERE n > 0)
+    ), hits AS (
+        SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item)) AS found
+        FROM (
+            SELECT doc_id, item, unnest(range(start, start + n)) AS place
+            FROM windows JOIN phrases USING (phrase)
+        )
+        GROUP BY doc_id
+    )
+    SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+           coalesce(len(found), 0) AS n_items,
+           sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256,
+           found IS NOT NULL AS contaminated
+    FROM docs LEFT JOIN hits USING (doc_id)
+"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, by a model of all but a held-out seventh of them."""
     docs, held_out = _documents(spark, data_dir), _in_fold(2, of=7)
@@ -114,6 +150,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
 
 
+URL_VERDICTS_SQL = f"""
+    WITH rules(rule_host, rule_path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+    places AS (
+        SELECT row_number() OVER () AS place, page_id,
+               translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                         '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+               regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages
+    )
+    SELECT page_id, host, path, rule_host || rule_path AS rule,
+           coalesce(verdict, 'allow') AS verdict
+    FROM places
+    LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    QUALIFY row_number() OVER (PARTITION BY place ORDER BY length(rule) DESC) = 1
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 80% over four-word shingles."""
     return find_near_duplicates(_documents(spark, data_dir), Similarity(shingle_words=4))

@@ -63,7 +63,8 @@ class Crf:
         for _ in range(_SWEEPS):
             for ends, sent, potentials in zip(graph.edges, messages, np.exp(self.edge_weights)):
                 for to, transfer in ((1, potentials.T), (0, potentials)):
-                    message = np.log(transfer @ _normalised(beliefs[:, ends[1 - to]] - sent[1 - to]))
+                    senders = _normalised(beliefs[:, ends[1 - to]] - sent[1 - to])
+                    message = np.log(transfer @ senders)
                     for belief, change in zip(beliefs, message - sent[to]):
                         np.add.at(belief, ends[to], change)
                     sent[to] = message
