@@ -45,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and recount `n_chars`. Every row stays, a null as null."""
+    """Replace personal data by placeholders and recount `n_chars`. All rows and nulls stay."""
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
