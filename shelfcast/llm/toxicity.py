@@ -2,8 +2,9 @@
 
 Moderation confirms toxic texts, but rarely certifies harmless ones. Given the share of toxic texts,
 the loss on harmless ones can be estimated as the loss on all texts less the toxic share of it. A
-flexible model can push that estimate below zero by learning its examples by heart, so training
-uses the non-negative risk of Kiryo and others (2017), and backs off whenever that happens.
+flexible model can push that estimate below zero by learning its examples by heart, so training uses
+the non-negative risk of Kiryo and others (2017), and backs off when it falls further than sampling
+explains.
 
 The model is logistic in the terms that a text contains: its words, and their first few letters,
 which inflected forms share. It sees nothing but the text. A null or empty text gets the score of a
@@ -27,8 +28,9 @@ from shelfcast.scaling.scratch import materialize
 
 _STEM_LENGTHS = (4, 5, 6)
 
-# The G statistic that chance exceeds once in twenty. The penalty weeds out what it lets through.
-_MIN_EVIDENCE = 3.84
+# The G statistics that chance exceeds once in twenty and once in a thousand. A term needs the first,
+# and the further it stays below the second, the more its weight is penalised.
+_SOME_EVIDENCE, _STRONG_EVIDENCE = 3.84, 10.83
 
 _LEARNING_RATE = 0.1
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
@@ -46,7 +48,7 @@ class ToxicitySettings:
     max_positives: int = 5_000
     max_unlabelled: int = 20_000
     max_terms: int = 1_000
-    sparsity: float = 0.15
+    sparsity: float = 0.1
     dropout: float = 0.5
     steps: int = 600
 
@@ -84,7 +86,8 @@ def train_toxicity_model(
     sample = docs.select("doc_id", "text").join(F.broadcast(positives.union(unlabelled)), "doc_id")
     sample = materialize(sample.groupBy("doc_id", "positive").agg(F.max("text").alias("text")))
     odds = np.clip(prior, 1e-9, 1 - 1e-9)
-    bias, terms = float(np.log(odds / (1 - odds))), _telling_terms(sample, settings.max_terms)
+    bias, evidence = float(np.log(odds / (1 - odds))), _telling_terms(sample, settings.max_terms)
+    terms, strengths = tuple(evidence), np.array(list(evidence.values()))
     if not terms:
         return ToxicityModel((), np.zeros(0), bias)
 
@@ -92,7 +95,7 @@ def train_toxicity_model(
     patterns = sample.select("positive", present.alias("terms")).groupBy("terms")
     counted = patterns.agg(F.count_if("positive"), F.count_if(~F.col("positive")))
     examples = sorted(counted.collect())
-    return ToxicityModel(terms, *_minimise_risk(examples, len(terms), prior, bias, settings))
+    return ToxicityModel(terms, *_minimise_risk(examples, strengths, prior, bias, settings))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -105,15 +108,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", per_text(score, "double").alias("score"))
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> tuple[str, ...]:
-    """The terms that more positives contain than chance explains, by a G test.
+def _telling_terms(sample: DataFrame, limit: int) -> dict[str, float]:
+    """The terms that more positives contain than chance explains, with their G statistics.
 
     Copies of a text count once here, or all of its words would look telling.
     """
     texts = sample.select("positive", "text").distinct()
     sizes = dict(texts.groupBy("positive").count().collect())
     if len(sizes) < 2:
-        return ()
+        return {}
 
     def log_likelihood(hits: Column, trials: int) -> Column:
         return sum(F.zeroifnull(n * F.log(n / trials)) for n in (hits, trials - hits))
@@ -124,8 +127,8 @@ def _telling_terms(sample: DataFrame, limit: int) -> tuple[str, ...]:
     evidence = 2 * (apart - log_likelihood(toxic + other, sum(sizes.values())))
     signed = F.signum(toxic / sizes[True] - other / sizes[False]) * evidence
     tested = texts.select("positive", term).groupBy("term").agg(signed.alias("evidence"))
-    telling = tested.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    return tuple(row.term for row in telling.limit(limit).collect())
+    telling = tested.where(F.col("evidence") >= _SOME_EVIDENCE)
+    return dict(telling.orderBy(F.desc("evidence"), "term").limit(limit).collect())
 
 
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -161,13 +164,14 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _minimise_risk(
-    examples: list[Row], n_terms: int, prior: float, bias: float, settings: ToxicitySettings
+    examples: list[Row], evidence: np.ndarray, prior: float, bias: float, settings: ToxicitySettings
 ) -> tuple[np.ndarray, float]:
     """Fit the weights, which are never negative, and the bias under the sigmoid loss.
 
     An example is a list of terms, with the numbers of positive and unlabelled texts that have it.
     """
     lists, positives, unlabelled = zip(*examples)
+    n_terms, doubt = len(evidence), 1 + (_STRONG_EVIDENCE / evidence) ** 2
     terms, offsets = np.concatenate(lists).astype(int), offsets_of(list(map(len, lists)))
     n_positive, owners = sum(positives), owners_of(offsets)
     as_toxic = prior * np.array(positives) / n_positive
@@ -183,7 +187,7 @@ def _minimise_risk(
         slopes = (-as_harmless if has_overfitted else as_harmless - as_toxic) * score * (1 - score)
         gradient = np.append(np.bincount(terms, slopes[owners] * shown, n_terms), slopes.sum())
         # The penalty comes in gradually. At the start it would outweigh the flat end of the loss.
-        pull = np.append(np.ones(n_terms), np.sign(parameters[-1] - bias))
+        pull = np.append(doubt, np.sign(parameters[-1] - bias))
         gradient += penalty * pull * step / settings.steps
         velocity += (1 - _MOMENTUM) * (gradient - velocity)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
