@@ -3,12 +3,18 @@
 MLlib's `LinearRegression` reads its input twice, which here would mean deriving or storing all the
 features again, and it only approximates the answer when features are collinear. Calendar features
 often are, over a few weeks of sales.
+
+Where features are nearly collinear, or one extreme sale dwarfs all others, sums of products lose
+the small differences. A second aggregation, centred and along the axes that the first found, keeps
+them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
+from operator import mul
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +23,12 @@ from pyspark.sql import functions as F
 from shelfcast.errors import NotEnoughDataError
 from shelfcast.scaling.frames import small_frame
 
-# A variance this small, relative to the values it was computed from, is rounding error.
-_NOISE = 1e-11
+# Both are relative to the size of the inputs. Sums of products give a smaller variance than the
+# first with too few digits, and a smaller standard deviation than the second is rounding error.
+_RELIABLE_VARIANCE = 1e-6
+_ROUNDING = 1e-14
+
+_RESULT_ROWS = 5
 
 
 @dataclass(frozen=True)
@@ -32,21 +42,22 @@ class LinearModel:
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Sequence[str], target: str) -> LinearModel:
         """Minimise the squared error without a penalty. Only sums of products leave the tasks."""
-        terms = [F.lit(1.0), *[F.col(name).cast("double") for name in (*inputs, target)]]
-        # A result row per term. With all products in one row, Spark would stop generating code.
-        sums = (
-            rows.select("*", F.posexplode(F.array(*terms)).alias("_term", "_value"))
-            .groupBy("_term")
-            .agg(*[F.sum(F.col("_value") * term) for term in terms])
-            .collect()
-        )
-        if not sums:
-            raise NotEnoughDataError("There are no rows to train on.")
-        products = np.array([row[1:] for row in sorted(sums)])
-        count = int(products[0, 0])
-        moments = products / count
-        slopes = _slopes(moments)
-        intercept = moments[0, -1] - moments[0, 1:-1] @ slopes
+        values = [F.col(name).cast("double") for name in (*inputs, target)]
+        count, means, covariance = _moments(rows, values)
+        sizes = np.sqrt(covariance.diagonal() + means**2)
+        basis = np.diag(1 / np.where(sizes > 0, sizes, 1))
+        covariance = basis @ covariance @ basis
+
+        variances, axes = np.linalg.eigh(covariance[:-1, :-1])
+        if variances[0] < _RELIABLE_VARIANCE:
+            basis[:-1, :-1] = basis[:-1, :-1] @ axes
+            centred = rows.select(*(value - mean for value, mean in zip(values, means.tolist())))
+            centred, columns = centred.toDF(*inputs, target), list(map(F.col, (*inputs, target)))
+            along_axes = [sum(map(mul, columns, axis)) for axis in basis.T.tolist()]
+            _, _, covariance = _moments(centred, along_axes)
+
+        slopes = basis[:-1, :-1] @ _slopes(covariance) / basis[-1, -1]
+        intercept = means[-1] - means[:-1] @ slopes
         return cls(float(intercept), dict(zip(inputs, slopes.tolist())), count)
 
     @classmethod
@@ -71,10 +82,35 @@ class LinearModel:
         return sum(weighted, F.lit(self.intercept))
 
 
-def _slopes(moments: np.ndarray) -> np.ndarray:
-    """Solve the centred, scaled normal equations. An input that never varies gets 0."""
-    covariance = moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
-    variance = covariance.diagonal()[:-1]
-    spread = np.sqrt(np.where(variance > _NOISE * moments.diagonal()[1:-1], variance, np.inf))
-    correlation = covariance[:-1, :-1] / np.outer(spread, spread)
-    return np.linalg.lstsq(correlation, covariance[:-1, -1] / spread, rcond=_NOISE)[0] / spread
+def _moments(rows: DataFrame, values: list[Column]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of rows, and the means and the covariance matrix of `values`."""
+    names = [f"term_{number}" for number in range(len(values) + 1)]
+    pairs = np.triu_indices(len(names))
+    products = [F.col(names[left]) * F.col(names[right]) for left, right in zip(*pairs)]
+    # The sums are dealt over a few result rows. With all in one, Spark would not compile them.
+    dealt = [
+        F.sum(F.coalesce(*(F.when(F.col("row") == row, one) for row, one in enumerate(some))))
+        for some in batched(products, _RESULT_ROWS)
+    ]
+    terms = rows.select(F.lit(1.0), *values).toDF(*names)
+    copies = terms.withColumn("row", F.explode(F.lit(list(range(_RESULT_ROWS)))))
+    sums = sorted(copies.groupBy("row").agg(*dealt).collect())
+    if not sums:
+        raise NotEnoughDataError("There are no rows to train on.")
+    totals = np.array(sums, float)[:, 1:].T.ravel()[: len(products)]
+    moments = np.empty((len(names), len(names)))
+    moments[pairs] = moments.T[pairs] = totals / totals[0]
+    means = moments[0, 1:]
+    return int(totals[0]), means, moments[1:, 1:] - np.outer(means, means)
+
+
+def _slopes(covariance: np.ndarray) -> np.ndarray:
+    """Regress the last variable on the others, leaving out only what is rounding error.
+
+    The covariances are turned back into a square root, whose small directions can be trusted.
+    """
+    spread = np.sqrt(np.maximum(covariance.diagonal(), _ROUNDING**2 / 100))
+    variances, axes = np.linalg.eigh(covariance / np.outer(spread, spread))
+    root = np.sqrt(np.maximum(variances, 0))[:, None] * axes.T * spread
+    left, strengths, right = np.linalg.svd(root[:, :-1], full_matrices=False)
+    return right.T @ (left.T @ root[:, -1] / np.where(strengths > _ROUNDING, strengths, np.inf))
