@@ -1,30 +1,23 @@
 """Learning the planners' factors from history: units = product x branch x month x day type.
 
-The fit is iterative proportional fitting. Product factors grow with the catalogue, so they are only
-ever computed inside tasks. Branch, month and day factors are the model's few parameters. A pass
-sends them out, solves every product's factor for them, and gets back one sum per branch, month and
-day type from which to improve them.
+The fit is iterative proportional fitting over the totals per product, branch, month and day type.
+Product and branch factors are tables, so there may be any number of either. Only the sums for the
+24 combinations of month and day type leave the cluster.
 """
 
-import json
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.errors import ConfigurationError, NotConvergedError
+from shelfcast.errors import NotConvergedError
 from shelfcast.functions.dates import is_weekend
-from shelfcast.scaling.frames import small_frame
+from shelfcast.scaling.frames import small_frame, stacked
 from shelfcast.scaling.joins import look_up
 from shelfcast.scaling.scratch import materialize
 
-# Bounds the parameters, and with them what a pass sends and collects: 24 sums a branch.
-MAX_BRANCHES = 100_000
-
-_KINDS = ("branch", "month", "day")
 _MONTHS = [f"{month:02d}" for month in range(1, 13)]
 _DAY_TYPES = ["weekday", "weekend"]
-_SWEEPS_PER_PASS = 20
+_CALENDAR_SWEEPS = 20
 _SCHEMA = """
     kind string, level string, factor double, row_count bigint, actual_units bigint,
     fitted_units double
@@ -39,101 +32,102 @@ def fit_demand_factors(
     Only sales with positive units count. 'weekday' is 1, branches and months each average 1, and
     the product factors carry the units.
     """
-    spark, sold = sales.sparkSession, sales.where(F.col("units_sold") > 0)
-    branches = sorted(row[0] for row in sold.select("branch_id").distinct().take(MAX_BRANCHES + 1))
-    if len(branches) > MAX_BRANCHES:
-        raise ConfigurationError(f"Demand factors are fitted for at most {MAX_BRANCHES} branches.")
-    if not branches:
-        return small_frame(spark, [], _SCHEMA)
-    levels = (branches, _MONTHS, _DAY_TYPES)
-    shape = tuple(map(len, levels))
-    products = materialize(_cells_by_product(sold, branches))
-    row_counts = _margins(_cell_sums(products, F.col("rows"), shape))
-    actual = _margins(_cell_sums(products, F.col("units"), shape))
-
-    factors = [(units > 0).astype(float) for units in actual]
+    month, day = F.month("sale_date") - 1, is_weekend("sale_date").cast("int")
+    cells = materialize(
+        sales.where(F.col("units_sold") > 0)
+        .groupBy("product_id", "branch_id", month.alias("month"), day.alias("day"))
+        .agg(F.count("*").alias("rows"), F.sum("units_sold").alias("units"))
+    )
+    if cells.isEmpty():
+        return small_frame(sales.sparkSession, [], _SCHEMA)
+
+    weighted = cells.withColumn("branch_factor", F.lit(1.0))
+    months, days = np.ones(len(_MONTHS)), np.ones(len(_DAY_TYPES))
     for _ in range(max_passes):
-        solved = _with_product_factor(products, factors)
-        exposure = _cell_sums(solved, F.col("rows") * F.col("factor"), shape)
-        fitted = _fitted_margins(exposure, factors)
-        if all(np.allclose(*pair, rtol=tolerance, atol=0) for pair in zip(fitted, actual)):
-            break
-        factors = _improved(factors, exposure, actual)
-    else:
-        raise NotConvergedError(f"The demand factors did not settle in {max_passes} passes.")
-
-    shared = [
-        (kind, level, factor, count, units, fit)
-        for kind, *columns in zip(_KINDS, levels, factors, row_counts, actual, fitted)
-        for level, factor, count, units, fit in zip(*columns)
-        if count
-    ]
-    return solved.drop("cells").unionByName(small_frame(spark, shared, _SCHEMA))
+        calendar = _picked(months.tolist(), "month") * _picked(days.tolist(), "day")
+        products = materialize(_solve_products(weighted, calendar))
+        periods = materialize(_solve_branches(weighted, products, calendar))
+        actual, fitted, exposure, branch_error = _calendar_sums(periods, calendar)
+        if branch_error.max() <= tolerance and all(
+            np.allclose(fitted.sum(axis), actual.sum(axis), tolerance, atol=0) for axis in (0, 1)
+        ):
+            return _levels(products, periods, months * actual.any(1), days * actual.any(0))
+        for _ in range(_CALENDAR_SWEEPS):
+            months = _ratios(actual.sum(axis=1), exposure @ days)
+            days = _ratios(actual.sum(axis=0), months @ exposure)
+        branches = periods.groupBy("branch_id").agg(F.first("next_factor").alias("branch_factor"))
+        weighted = look_up(cells, branches, "branch_id")
+    raise NotConvergedError(f"The demand factors did not settle in {max_passes} passes.")
 
 
-def _cells_by_product(sold: DataFrame, branches: list[str]) -> DataFrame:
-    """A row per product with its totals per branch, month and day type: at most 24 a branch."""
-    numbers = small_frame(sold.sparkSession, enumerate(branches), "branch int, branch_id string")
-    return (
-        look_up(sold, numbers, "branch_id")
-        .withColumn("month", F.month("sale_date") - 1)
-        .withColumn("day", is_weekend("sale_date").cast("int"))
-        .groupBy("product_id", *_KINDS)
-        .agg(F.count("*").alias("rows"), F.sum("units_sold").alias("units"))
-        .groupBy("product_id")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("units").alias("actual_units"),
-            F.collect_list(F.struct(*_KINDS, "rows", "units")).alias("cells"),
-        )
-    )
+def _picked(values: list, index: str) -> Column:
+    return F.lit(values)[F.col(index)]
 
 
-def _with_product_factor(products: DataFrame, factors: list[np.ndarray]) -> DataFrame:
+def _totals(fitted: Column) -> list[Column]:
+    return [F.sum("rows").alias("rows"), F.sum("units").alias("units"), fitted.alias("fitted")]
+
+
+def _solve_products(cells: DataFrame, calendar: Column) -> DataFrame:
     """Give each product the factor that makes its fitted units equal its actual ones."""
-    tables = [F.from_json(F.lit(json.dumps(list(values))), "array<double>") for values in factors]
-
-    def add_cell(total: Column, cell: Column) -> Column:
-        branch, month, day = (table[cell[kind]] for kind, table in zip(_KINDS, tables))
-        return total + cell["rows"] * branch * month * day
-
-    factor = F.col("actual_units") / F.col("weight")
-    return products.withColumn("weight", F.aggregate("cells", F.lit(0.0), add_cell)).select(
-        F.lit("product").alias("kind"),
-        F.col("product_id").alias("level"),
-        factor.alias("factor"),
-        "row_count",
-        "actual_units",
-        (factor * F.col("weight")).alias("fitted_units"),
-        "cells",
-    )
+    exposure = F.sum(F.col("rows") * F.col("branch_factor") * calendar)
+    factor = F.sum("units") / exposure
+    totals = _totals(factor * exposure)
+    return cells.groupBy("product_id").agg(factor.alias("product_factor"), *totals)
+
 
+def _solve_branches(cells: DataFrame, products: DataFrame, calendar: Column) -> DataFrame:
+    """The totals per branch, month and day type, with the `next_factor` that fits the branch."""
+    priced = look_up(cells, products.select("product_id", "product_factor"), "product_id")
+    fitted = F.sum(F.col("rows") * F.col("product_factor") * F.col("branch_factor") * calendar)
+    periods = priced.groupBy("branch_id", "branch_factor", "month", "day").agg(*_totals(fitted))
+    branch = Window.partitionBy("branch_id")
+    correction = F.sum("units").over(branch) / F.sum("fitted").over(branch)
+    return periods.withColumn("next_factor", F.col("branch_factor") * correction)
 
-def _cell_sums(products: DataFrame, value: Column, shape: tuple[int, ...]) -> np.ndarray:
-    """`value` summed over all products, indexed by branch, month and day type."""
-    sums = products.select("*", F.inline("cells")).groupBy(*_KINDS).agg(F.sum(value)).toArrow()
-    *indexes, values = (column.to_numpy() for column in sums.columns)
-    table = np.zeros(shape, values.dtype)
-    table[tuple(indexes)] = values
-    return table
 
+def _calendar_sums(periods: DataFrame, calendar: Column) -> np.ndarray:
+    """By month and day type: actual units, fitted ones, exposure and the worst branch's error.
 
-def _margins(table: np.ndarray) -> list[np.ndarray]:
-    return [table.sum(axis=(1, 2)), table.sum(axis=(0, 2)), table.sum(axis=(0, 1))]
+    The exposure is what the next branch factors would give without the calendar's.
+    """
+    correction = F.col("next_factor") / F.col("branch_factor")
+    sums = periods.groupBy("month", "day").agg(
+        F.sum("units"),
+        F.sum("fitted"),
+        F.sum(F.col("fitted") * correction / calendar),
+        F.max(F.abs(1 / correction - 1)),
+    )
+    tables = np.zeros((4, len(_MONTHS), len(_DAY_TYPES)))
+    for month, day, *figures in sums.collect():
+        tables[:, month, day] = figures
+    return tables
 
 
-def _fitted_margins(exposure: np.ndarray, factors: list[np.ndarray]) -> list[np.ndarray]:
-    return _margins(np.einsum("bmd,b,m,d->bmd", exposure, *factors))
+def _ratios(actual: np.ndarray, exposure: np.ndarray) -> np.ndarray:
+    return np.divide(actual, exposure, out=np.zeros_like(actual), where=actual > 0)
 
 
-def _improved(
-    factors: list[np.ndarray], exposure: np.ndarray, actual: list[np.ndarray]
-) -> list[np.ndarray]:
-    """The best shared factors while the product factors stand still, scaled as reported."""
-    factors = [values.copy() for values in factors]
-    for _ in range(_SWEEPS_PER_PASS):
-        for axis, units in enumerate(actual):
-            occurs, fitted = units > 0, _fitted_margins(exposure, factors)[axis]
-            factors[axis][occurs] *= units[occurs] / fitted[occurs]
-    branch, month, day = factors
-    return [branch / branch.mean(), month / month[month > 0].mean(), day / day[day > 0][0]]
+def _levels(
+    products: DataFrame, periods: DataFrame, months: np.ndarray, days: np.ndarray
+) -> DataFrame:
+    """A row for each level, scaled as reported. A month or day without sales comes in as 0."""
+    branches = periods.select("branch_id", "branch_factor").distinct()
+    branch_unit = branches.select(F.avg("branch_factor")).first()[0]
+    month_unit, day_unit = float(months[months > 0].mean()), float(days[days > 0][0])
+    product_unit = 1 / (branch_unit * month_unit * day_unit)
+
+    def levels(rows: DataFrame, kind: str, level: Column, factor: Column) -> DataFrame:
+        named = rows.groupBy(F.lit(kind).alias("kind"), level.alias("level"))
+        return named.agg(F.first(factor).alias("factor"), *_totals(F.sum("fitted")))
+
+    of_month = _picked((months / month_unit).tolist(), "month")
+    of_day = _picked((days / day_unit).tolist(), "day")
+    kinds = [
+        levels(products, "product", F.col("product_id"), F.col("product_factor") / product_unit),
+        levels(periods, "branch", F.col("branch_id"), F.col("branch_factor") / branch_unit),
+        levels(periods, "month", _picked(_MONTHS, "month"), of_month),
+        levels(periods, "day", _picked(_DAY_TYPES, "day"), of_day),
+    ]
+    names = {"rows": "row_count", "units": "actual_units", "fitted": "fitted_units"}
+    return stacked(kinds).withColumnsRenamed(names)
