@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start
+from shelfcast.schemas import SALE_FIELDS
 
 REVENUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -33,17 +34,21 @@ def approx_products_sold(sales: DataFrame, *, precision: int = 14) -> DataFrame:
     )
 
 
-def approx_revenue_quantiles(sales: DataFrame, *, rank_error: float = 0.00025) -> DataFrame:
+def approx_revenue_quantiles(sales: DataFrame, *, sketch_size: int = 16_384) -> DataFrame:
     """The median, 90th and 99th percentile of a sale's revenue per category and month.
 
-    Each is an amount from the group, off in rank by about `rank_error` of its rows at most.
+    The KLL sketches hold whole cents, so each result is an amount from the group, whatever its
+    number of digits. At the default `sketch_size`, its rank is off by about 0.02% of the rows at
+    most.
     """
-    accuracy = math.ceil(1 / rank_error)
-    quantiles = F.percentile_approx("revenue", list(REVENUE_QUANTILES.values()), accuracy)
-    return sales.groupBy("category", month_start("sale_date").alias("month_start")).agg(
-        F.count("*").alias("transactions"),
-        *[quantiles[index].alias(name) for index, name in enumerate(REVENUE_QUANTILES)],
-    )
+    sketch = F.kll_sketch_agg_bigint((F.col("revenue") * 100).cast("bigint"), sketch_size)
+    cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(REVENUE_QUANTILES.values())))
+    amounts = [
+        (cents[index].cast("decimal(18,0)") / 100).cast(SALE_FIELDS["revenue"]).alias(name)
+        for index, name in enumerate(REVENUE_QUANTILES)
+    ]
+    months = sales.groupBy("category", month_start("sale_date").alias("month_start"))
+    return months.agg(F.count("*").alias("transactions"), *amounts)
 
 
 def approx_best_sellers(sales: DataFrame, *, share: float = 0.002) -> DataFrame:

@@ -1,13 +1,14 @@
 """The estimates stay within their stated bounds of the exact answers."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
-from shelfcast.operators.sketches import REVENUE_QUANTILES
+from shelfcast.operators.sketches import REVENUE_QUANTILES, approx_revenue_quantiles
 from shelfcast.queries import sketches
 from shelfcast.queries.sql_parts import MONTH_START
-from tests.support import run_sql, values
+from tests.support import frame, run_sql, sale, values
 
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
@@ -55,6 +56,12 @@ def test_quantiles_are_real_amounts_within_a_thousandth_of_their_rank(spark, dat
             assert first <= last and first - slack <= quantile * count <= last + slack
 
 
+@pytest.mark.parametrize("amount", ["1234567890123456.78", "9999999999999999.99", "-0.01"])
+def test_quantiles_keep_every_digit(spark, amount):
+    found = approx_revenue_quantiles(frame(spark, "branch_sales", [sale(1, revenue=amount)]))
+    assert values(found, *REVENUE_QUANTILES) == [(Decimal(amount),) * 3]
+
+
 def test_best_sellers_include_all_frequent_products_and_no_rare_ones(spark, data_dir):
     statement = f"""
         SELECT {MONTH_START} AS month, product_id, count(*),
