@@ -78,21 +78,18 @@ def city_category_matrix(sales: DataFrame) -> DataFrame:
     return matrix.select("city", *cells).orderBy("city")
 
 
-def matrix_cells(matrix: DataFrame) -> DataFrame:
-    """A `city_category_matrix` cell by cell, with each category's `column_position`."""
-    categories = [column.metadata["category"] for column in matrix.schema.fields[1:]]
-    slots = [f"slot_{index}" for index in range(len(categories))]
-    amounts = F.array(*slots).cast(f"array<{MONEY_TOTAL}>")
-    return (
-        matrix.toDF("city", *slots)
-        .select("city", F.posexplode(amounts).alias("index", "revenue"))
-        .select(
-            "city",
-            F.get(F.lit(categories).cast("array<string>"), "index").alias("category"),
-            (F.col("index") + 1).alias("column_position"),
-            "revenue",
-        )
-    )
+def city_category_cells(sales: DataFrame) -> DataFrame:
+    """The `city_category_matrix` cell by cell, for any number of categories.
+
+    `column_position` numbers the categories. `sales` are read several times, as for the matrix.
+    """
+    position = F.row_number().over(Window.orderBy(F.desc("revenue"), "category"))
+    columns = category_revenue(sales).select("category", position.alias("column_position"))
+    positions = F.explode(F.sequence(F.lit(1), F.lit(columns.count()))).alias("column_position")
+    cities = sales.select("city").distinct()
+    grid = cities.select("city", positions).join(columns, "column_position")
+    cells = grid.join(category_revenue(sales, ["city"]), ["city", "category"], "left")
+    return cells.withColumn("revenue", F.zeroifnull("revenue").cast(MONEY_TOTAL))
 
 
 def daily_units(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,10 @@
 """The tables behind the trend, category and forecast charts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.errors import ConfigurationError
 from shelfcast.operators import charts
 from shelfcast.queries.sql_parts import WEEK_START, half_away
 from shelfcast.scaling.scratch import materialize
@@ -44,11 +47,14 @@ CATEGORY_SHARE_SQL = f"""
 
 
 def city_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city by category revenue matrix, stored wide and read back cell by cell."""
+    """The city by category revenue matrix, cell by cell. It is also stored wide, if Spark can."""
     totals = materialize(charts.category_revenue(read_sales(spark, data_dir), by=["city"]))
-    matrix = Warehouse.scratch(spark).report("city_category_pivot")
-    matrix.replace(charts.city_category_matrix(totals))
-    return charts.matrix_cells(matrix.read())
+    wide = Warehouse.scratch(spark).report("city_category_pivot")
+    try:
+        wide.replace(charts.city_category_matrix(totals))
+    except ConfigurationError as too_wide:
+        logging.getLogger(__name__).warning("The wide matrix is not stored. %s", too_wide)
+    return charts.city_category_cells(totals)
 
 
 CITY_CATEGORY_PIVOT_SQL = """

@@ -8,8 +8,9 @@ import pytest
 from shelfcast.errors import ConfigurationError
 from shelfcast.operators import audits, charts, comparisons, dashboard, planning, reports, summaries
 from shelfcast.operators.totals import daily_totals
+from shelfcast.queries import named_queries
 from shelfcast.sources.inputs import read_sales, read_table
-from tests.support import assert_same_rows, frame, sale, settings, values
+from tests.support import assert_same_rows, frame, run_sql, sale, settings, values
 
 SECOND = {"branch": "B2", "city": "Brook"}
 THIRD = {"branch": "B3", "city": "Cove"}
@@ -118,7 +119,13 @@ def test_matrix_columns_that_would_clash_get_their_position(spark):
     rows = [sale(n, revenue=9 - n, category=name) for n, name in enumerate(names)]
     matrix = charts.city_category_matrix(frame(spark, "branch_sales", rows))
     assert matrix.columns == ["city", "Pantry", "PANTRY (2)", "City (3)", "pantry (2) (4)"]
-    assert values(charts.matrix_cells(matrix), "category") == names
+    assert [column.metadata["category"] for column in matrix.schema.fields[1:]] == names
+
+
+def test_the_cells_do_not_depend_on_how_wide_a_matrix_may_be(spark, awkward_dir):
+    query = named_queries()["city_category_pivot"]
+    with settings(spark, {"spark.sql.pivotMaxValues": 2}):
+        assert_same_rows(query.run(spark, awkward_dir), run_sql(awkward_dir, query.sql))
 
 
 def test_a_matrix_with_too_many_columns_is_refused_instead_of_cut(spark, sales):
