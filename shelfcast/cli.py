@@ -1,21 +1,30 @@
 """Run the sales, stock and demand jobs of a retail chain."""
 
 import argparse
+import inspect
 import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import ShelfcastError
 from shelfcast.models.demand import STANDARD_FOREST, ForestSettings
-from shelfcast.plans import aggregation, ingest, reporting, stages, training
+from shelfcast.models.evaluation import CONCURRENT_FITS
+from shelfcast.plans import aggregation, dashboard, ingest, reporting, stages, training
 from shelfcast.queries import named_queries
 from shelfcast.session import start_session
-from shelfcast.sources import catalog
-from shelfcast.sources.inputs import FILES_PER_BATCH, read_table, read_upload_folder, stream_table
-from shelfcast.sources.stored_table import FILE_FORMATS
+from shelfcast.sources import publishing
+from shelfcast.sources.exports import FILE_FORMATS
+from shelfcast.sources.inputs import (
+    FILES_PER_BATCH,
+    WithSales,
+    read_table,
+    read_upload_folder,
+    stream_table,
+)
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import ingest as live_ingest
 from shelfcast.streaming import scoring, series, summaries
@@ -39,6 +48,7 @@ STREAMS = {
     "daily-units": (summaries.keep_daily_till_units, "till_lines"),
     "sales-windows": (summaries.keep_sales_windows, "branch_sales"),
     "weekly": (summaries.keep_weekly_aggregates, "branch_sales"),
+    "monthly": (summaries.keep_monthly_aggregates, "branch_sales"),
     "inventory": (summaries.keep_inventory_summary, "branch_sales"),
     "stock-alerts": (series.raise_stock_alerts, "branch_sales"),
     "series-features": (series.keep_series_features, "branch_sales"),
@@ -75,7 +85,7 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         warehouse,
         options.data,
         options.stage or stages.STAGES,
-        forest=ForestSettings(options.trees, options.depth),
+        forest=ForestSettings(options.trees, options.depth, partitions=options.partitions),
         export_format=options.format,
         force=options.force,
     )
@@ -84,7 +94,7 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         warehouse.report(name).read().show(SHOWN_ROWS, truncate=40)
     if stages.EXPORT in ran:
         for name in reporting.CHART_TABLES:
-            print(name, *warehouse.export(name).current_paths())
+            print(name, warehouse.export(name).path)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -99,21 +109,41 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     job(Warehouse(spark, options.warehouse), *rows)
 
 
-def _refresh_months(spark: SparkSession, options: Namespace) -> None:
-    """Recompute the months of the monthly summary that feed changes have touched."""
-    aggregation.refresh_stale_months(Warehouse(spark, options.warehouse))
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Recompute the parts of the three summaries that merges and appends have touched."""
+    aggregation.refresh_touched(Warehouse(spark, options.warehouse))
 
 
 def _reports(spark: SparkSession, options: Namespace) -> None:
-    """Store the seven standard reports."""
+    """Store the seven standard reports, and list the reports that `sql` can then read."""
     warehouse = Warehouse(spark, options.warehouse)
     reporting.publish_reports(warehouse, warehouse.sales.read())
+    print(*(report.name for report in warehouse.reports()), sep="\n")
+
+
+def _dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Give the headline figures and charts of a selection, or its sales, from the stored fact."""
+    warehouse = Warehouse(spark, options.warehouse)
+    selection = dashboard.Selection(options.start, options.end, options.city, options.category)
+    if options.rows:
+        _deliver(dashboard.selected_sales(warehouse, selection), options)
+    else:
+        page = dashboard.page(warehouse, selection)
+        _deliver(page.orderBy(page.panel != "kpi", "panel", "day", "label"), options)
+
+
+def _monitor(spark: SparkSession, options: Namespace) -> None:
+    """Track the saved models' errors on the sales that were stored after their training."""
+    warehouse = Warehouse(spark, options.warehouse)
+    training.monitor_demand_models(warehouse)
+    _deliver(warehouse.report("model_monitoring").read().orderBy("week_start", "category"), options)
 
 
 def _tune(spark: SparkSession, options: Namespace) -> None:
     """Choose the forest's depth on the last four weeks, and save the best forest."""
     warehouse = Warehouse(spark, options.warehouse)
-    training.tune_forest(warehouse, warehouse.sales.read(), ForestSettings(options.trees))
+    forest = ForestSettings(options.trees, partitions=options.partitions)
+    training.tune_forest(warehouse, warehouse.sales.read(), forest, concurrent_fits=options.at_once)
     warehouse.report("forest_trials").read().show()
 
 
@@ -132,30 +162,52 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a SQL statement on the fact, the three summaries and the two views."""
-    catalog.register_views(Warehouse(spark, options.warehouse))
+    """Run a SQL statement on the fact, its summaries and views, reports, quarantines and alerts."""
+    publishing.register_views(Warehouse(spark, options.warehouse))
     _deliver(spark.sql(options.statement), options)
 
 
 def _catalog(spark: SparkSession, options: Namespace) -> None:
     """Publish the warehouse's tables and views in a database of the metastore."""
-    catalog.publish_warehouse(Warehouse(spark, options.warehouse), options.database)
+    publishing.publish_warehouse(Warehouse(spark, options.warehouse), options.database)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite a table that many appends or stream batches have spread over many folders."""
+    """Rewrite a table as one folder, with the corrections that it has gathered applied."""
     Warehouse(spark, options.warehouse).table(options.table).compact()
 
 
 def _unused(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that no table uses any more."""
+    """List the folders that no table, model or published view uses any more."""
     for folder in Warehouse(spark, options.warehouse).unused_folders():
         print(folder)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run one of the ready-made queries on a data folder."""
-    _deliver(named_queries()[options.name].run(spark, options.data), options)
+    """Run one of the ready-made queries on a data folder, or on the fact of a warehouse."""
+    query, source = named_queries()[options.name].run, options.data
+    if options.warehouse:
+        source = WithSales(Warehouse(spark, options.warehouse).sales.read(), options.data)
+    elif not source:
+        raise ShelfcastError("Give --data, --warehouse or both.")
+    _deliver(query(spark, source, **_typed_parameters(query, dict(options.set))), options)
+
+
+def _typed_parameters(query: Callable, given: dict[str, str]) -> dict[str, object]:
+    """The `given` texts as values of the types of the query's defaults."""
+    defaults, typed = inspect.getfullargspec(query).kwonlydefaults or {}, {}
+    for name, text in given.items():
+        if name not in defaults:
+            raise ShelfcastError(f"{query.__name__} has no parameter {name}, only {[*defaults]}.")
+        try:
+            typed[name] = _parser_for(defaults[name])(text)
+        except ValueError as error:
+            raise ShelfcastError(f"Cannot use {text!r} as {name}: {error}") from error
+    return typed
+
+
+def _parser_for(default: object) -> Callable[[str], object]:
+    return date.fromisoformat if isinstance(default, date) else type(default)
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
@@ -173,12 +225,19 @@ def _setting(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    pairs = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     shared = {
         "--data": {"required": True, "help": "folder of input tables, each as NAME.parquet"},
         "--warehouse": {"required": True, "help": "folder in which the jobs keep their results"},
         "--output": {"help": "new folder for the whole result, instead of showing its first rows"},
         "--trees": {"type": int, "default": STANDARD_FOREST.trees, "help": "trees in the forest"},
-        "--conf": {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"},
+        "--partitions": {
+            "type": int,
+            "default": STANDARD_FOREST.partitions,
+            "help": "partitions of the forest's training rows; allow one for each 500,000",
+        },
+        "--conf": {**pairs, "help": "a Spark setting"},
+        "--set": {**pairs, "help": "a parameter of the query, such as start=2025-01-01"},
     }
 
     def command(name: str, run: Callable, *flags: str) -> argparse.ArgumentParser:
@@ -188,7 +247,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(flag, **shared[flag])
         return added
 
-    run = command("run", _run, "--data", "--warehouse", "--trees")
+    run = command("run", _run, "--data", "--warehouse", "--trees", "--partitions")
     run.add_argument("--depth", type=int, default=STANDARD_FOREST.max_depth, help="depth of a tree")
     run.add_argument("--stage", action="append", choices=stages.STAGES, help="only this stage")
     run.add_argument("--format", choices=FILE_FORMATS, default="csv", help="format of the export")
@@ -203,15 +262,25 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
-    command("refresh-months", _refresh_months, "--warehouse")
+    page = command("dashboard", _dashboard, "--warehouse", "--output")
+    for name, default in dashboard.Selection._field_defaults.items():
+        page.add_argument(f"--{name}", type=_parser_for(default), default=default)
+    page.add_argument("--rows", action="store_true", help="the selected sales, not their page")
+
+    tune = command("tune", _tune, "--warehouse", "--trees", "--partitions")
+    tune.add_argument("--at-once", type=int, default=CONCURRENT_FITS, help="concurrent fits")
+
+    command("refresh", _refresh, "--warehouse")
     command("reports", _reports, "--warehouse")
-    command("tune", _tune, "--warehouse", "--trees")
+    command("monitor", _monitor, "--warehouse", "--output")
     command("score", _score, "--data", "--warehouse", "--output")
     command("sql", _sql, "--warehouse", "--output").add_argument("statement")
     command("catalog", _catalog, "--warehouse").add_argument("database")
     command("compact", _compact, "--warehouse").add_argument("table")
     command("unused", _unused, "--warehouse")
 
-    query = command("query", _query, "--data", "--output")
+    query = command("query", _query, "--output", "--set")
+    query.add_argument("--data", help=shared["--data"]["help"])
+    query.add_argument("--warehouse", help="take the sales from this warehouse, not from --data")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     return parser

@@ -23,7 +23,3 @@ class ConflictingWriteError(ShelfcastError):
 
 class ConfigurationError(ShelfcastError):
     """The session or its catalog is not set up as the job needs, or the data exceeds a limit."""
-
-
-class OutOfOrderError(ShelfcastError):
-    """A stream that depends on the order of its rows got one too late."""

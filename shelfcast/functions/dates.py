@@ -1,11 +1,18 @@
 """Calendar parts of a date. Weeks start on Monday, and nothing depends on the time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SATURDAY = 5
 
 
+def date_literal(day: date) -> Column:
+    """`day` as a column. PySpark's own conversion fails for years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before `day`."""
     return F.trunc(day, "week")

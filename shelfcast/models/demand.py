@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.ml.feature import VectorAssembler
@@ -25,19 +24,20 @@ PREDICTION_COLUMNS = {LINEAR: "lr_predicted", FOREST: "rf_predicted"}
 _CODES = "label_codes"
 _VECTOR = "features"
 
-# Every task of a forest fit sends statistics for all open nodes, so a task should not be tiny.
-# It also caches about a kilobyte a row, so it should not be huge.
-_FEWEST_ROWS_PER_TASK = 8_000
-_MOST_ROWS_PER_TASK = 500_000
-
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. All features are open to every split."""
+    """The size of a forest. All features are open to every split.
+
+    The same rows and settings give the same forest on any cluster. `partitions` is one of the
+    settings, because bootstrap weights are drawn per partition. Allow one for each 500,000 training
+    rows: a task caches about a kilobyte a row.
+    """
 
     trees: int = 100
     max_depth: int = 10
     seed: int = SEED
+    partitions: int = 8
 
 
 STANDARD_FOREST = ForestSettings()
@@ -55,6 +55,7 @@ class TrainingData:
         """The features of `sales`, worked out anew whenever they are read."""
         codes = materialize(features.label_codes(sales))
         rows = features.model_rows(sales, include_current=include_current).drop("product_id")
+        rows = rows.withColumn("held_out", features.is_held_out())
         return cls(features.with_all_features(rows, codes), codes)
 
     def checkpointed(self) -> TrainingData:
@@ -64,28 +65,33 @@ class TrainingData:
     @property
     def train(self) -> DataFrame:
         """The rows that are not held out."""
-        return self.rows.where(~features.is_held_out())
+        return self.rows.where("NOT held_out")
 
     @property
     def test(self) -> DataFrame:
         """The held-out fifth of the rows."""
-        return self.rows.where(features.is_held_out())
+        return self.rows.where("held_out")
 
 
 @dataclass(frozen=True)
 class DemandModels:
-    """Either or both of the fitted models, with the label codes that they were trained on."""
+    """Either or both of the fitted models, with the label codes that they were trained on.
+
+    `settings` are the forest's, and `sales_version` is the stored fact's at the time of the fit.
+    """
 
     codes: DataFrame
     linear: LinearModel | None = None
     forest: RandomForestRegressionModel | None = None
+    settings: ForestSettings | None = None
+    sales_version: int = 0
 
     @classmethod
     def fit(
         cls, train: DataFrame, codes: DataFrame, forest: ForestSettings = STANDARD_FOREST
     ) -> DemandModels:
         """Fit both models on `train`, which is some of a `TrainingData`'s rows."""
-        return cls(codes, fit_linear(train), fit_forest(train, forest))
+        return cls(codes, fit_linear(train), fit_forest(train, forest), forest)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each model's prediction, floored at 0, to rows that have the twelve features."""
@@ -112,7 +118,13 @@ class DemandModels:
         if self.forest:
             self.forest.save(f"{folder}/{FOREST}")
             parts.append(FOREST)
-        journal.add({"paths": [name], "parts": parts}, after=version)
+        entry = {
+            "paths": [name],
+            "parts": parts,
+            "settings": self.settings and asdict(self.settings),
+            "sales_version": self.sales_version,
+        }
+        journal.add(entry, after=version)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DemandModels:
@@ -127,6 +139,8 @@ class DemandModels:
             spark.read.parquet(parts[_CODES]),
             LinearModel.from_terms(spark.read.parquet(parts[LINEAR])) if LINEAR in parts else None,
             RandomForestRegressionModel.load(parts[FOREST]) if FOREST in parts else None,
+            saved["settings"] and ForestSettings(**saved["settings"]),
+            saved["sales_version"],
         )
 
 
@@ -143,13 +157,11 @@ def fit_forest(
     MLlib draws bootstrap weights by position, so rows are given a fixed layout first. The forest
     then does not depend on the input's order, and a recomputed partition gets the same weights.
     """
-    count = train.count()
-    if not count:
+    if train.isEmpty():
         raise NotEnoughDataError("There are no rows to train on.")
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(max(min(cores, count / _FEWEST_ROWS_PER_TASK), count / _MOST_ROWS_PER_TASK))
+    dealt = train.select("id", *FEATURES, TARGET).repartition(settings.partitions, "id")
     # Rows with similar means reach the same nodes, and updating those in runs is much faster.
-    laid_out = train.repartition(tasks, "id").sortWithinPartitions("rolling_7_mean", "id")
+    laid_out = dealt.sortWithinPartitions("rolling_7_mean", "id")
     forest = RandomForestRegressor(
         labelCol=TARGET,
         numTrees=settings.trees,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotEnoughDataError
-from shelfcast.functions.dates import month_start
+from shelfcast.functions.dates import month_start, week_start
 from shelfcast.functions.rounding import at_least_zero
 from shelfcast.functions.statistics import r_squared, rmse
 from shelfcast.models.demand import (
@@ -25,7 +25,7 @@ from shelfcast.models.demand import (
 )
 from shelfcast.operators import features
 from shelfcast.operators.features import TARGET, TEST_PERCENT
-from shelfcast.scaling.frames import small_frame
+from shelfcast.scaling.frames import small_frame, stacked
 from shelfcast.scaling.joins import look_up
 from shelfcast.scaling.ordered_groups import OrderedGroups
 from shelfcast.scaling.scratch import materialize
@@ -33,6 +33,9 @@ from shelfcast.session import run_together
 
 CALIBRATION_PERCENT = 20
 
+# Each fit caches its own training set, so fewer at a time need less of the cluster's memory.
+CONCURRENT_FITS = 3
+
 
 def actual_vs_predicted(models: DemandModels, rows: DataFrame) -> DataFrame:
     """Each row's id and `actual` units beside every model's prediction."""
@@ -87,8 +90,32 @@ def compare_predictions(before: DemandModels, after: DemandModels, rows: DataFra
     return rows.select("id", "lr_before", "lr_after", "rf_before", "rf_after")
 
 
+def weekly_errors(models: DemandModels, rows: DataFrame) -> DataFrame:
+    """Per week and category of some `model_rows`: actual and predicted units, and both RMSEs.
+
+    Labels get the codes of training. A row with a label that training never saw is only counted.
+    """
+    coded = materialize(features.with_all_features(rows, models.codes))
+    is_known = F.col("branch_encoded").isNotNull() & F.col("category_encoded").isNotNull()
+    scored = stacked([models.predict(coded.where(is_known)), coded.where(~is_known).drop(TARGET)])
+    actual, linear, forest = map(F.col, (TARGET, *PREDICTION_COLUMNS.values()))
+    return scored.groupBy(week_start("sale_date").alias("week_start"), "category").agg(
+        F.count_if(is_known).alias("scored_rows"),
+        F.count_if(~is_known).alias("unscored_rows"),
+        F.sum(actual).alias("actual_units"),
+        F.sum(linear).alias("lr_units"),
+        F.sum(forest).alias("rf_units"),
+        rmse(actual, linear).alias("lr_rmse"),
+        rmse(actual, forest).alias("rf_rmse"),
+    )
+
+
 def backtest_models(
-    sales: DataFrame, *, months: int = 3, forest: ForestSettings = STANDARD_FOREST
+    sales: DataFrame,
+    *,
+    months: int = 3,
+    forest: ForestSettings = STANDARD_FOREST,
+    concurrent_fits: int = CONCURRENT_FITS,
 ) -> DataFrame:
     """For each of the last `months`, train on all before it and give the RMSE on the month itself.
 
@@ -106,10 +133,10 @@ def backtest_models(
             rmse(actual, at_least_zero("rolling_7_mean")),
             *[rmse(actual, F.col(column)) for column in PREDICTION_COLUMNS.values()],
         )
-        return first_day, train.count(), *errors.first()
+        return first_day, models.linear.train_rows, *errors.first()
 
     folds = [partial(backtest, row.month_start) for row in reversed(latest[:-1])]
-    results = run_together(sales.sparkSession, folds)
+    results = run_together(sales.sparkSession, folds, at_once=concurrent_fits)
     schema = """
         month_start date, train_rows bigint, test_rows bigint, baseline_rmse double,
         lr_rmse double, rf_rmse double
@@ -123,6 +150,7 @@ def tune_forest(
     depths: Sequence[int] = (4, 7, 10),
     validation_days: int = 28,
     forest: ForestSettings = STANDARD_FOREST,
+    concurrent_fits: int = CONCURRENT_FITS,
 ) -> tuple[DataFrame, DemandModels]:
     """Try each depth on the last `validation_days`, and return the trials and the best forest.
 
@@ -140,11 +168,12 @@ def tune_forest(
         raise NotEnoughDataError(f"No rows to validate on in the last {validation_days} days.")
 
     def attempt(depth: int) -> tuple[float, int, DemandModels]:
-        fitted = fit_forest(train, replace(forest, max_depth=depth))
-        models = DemandModels(data.codes, forest=fitted)
+        settings = replace(forest, max_depth=depth)
+        models = DemandModels(data.codes, forest=fit_forest(train, settings), settings=settings)
         return models.predict(validation).select(rmse(actual, predicted)).first()[0], depth, models
 
-    attempts = run_together(sales.sparkSession, [partial(attempt, depth) for depth in depths])
+    steps = [partial(attempt, depth) for depth in depths]
+    attempts = run_together(sales.sparkSession, steps, at_once=concurrent_fits)
     _, best_depth, best = min(attempts, key=lambda result: result[:2])
     trials = [
         (depth, train_rows, validation_rows, mean_rmse, error, depth == best_depth)
@@ -167,7 +196,7 @@ def forecast_error_bands(sales: DataFrame, *, percent: int = 95) -> DataFrame:
     is_spare = features.split_bucket() < TEST_PERCENT + CALIBRATION_PERCENT
     models = DemandModels(data.codes, linear=fit_linear(data.rows.where(~is_spare)))
     error = F.abs(F.col(TARGET) - F.col(PREDICTION_COLUMNS[LINEAR])).alias("error")
-    is_test = features.is_held_out().alias("is_test")
+    is_test = F.col("held_out").alias("is_test")
     errors = materialize(
         models.predict(data.rows.where(is_spare)).select("id", "category", error, is_test)
     )

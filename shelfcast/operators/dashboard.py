@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import date_literal, month_start
 from shelfcast.operators import charts
 from shelfcast.operators.totals import daily_totals, transaction_count
 from shelfcast.scaling.frames import stacked
@@ -22,9 +23,10 @@ def filter_sales(
     sales: DataFrame, start: date, end: date, *, city: str = ALL, category: str = ALL
 ) -> DataFrame:
     """The sales of one selection. On the stored fact, other months' files are not opened."""
-    selected = sales.where(F.col("sale_date").between(start, end))
+    first, last = date_literal(start), date_literal(end)
+    selected = sales.where(F.col("sale_date").between(first, last))
     if "sale_month" in sales.columns:
-        selected = selected.where(F.col("sale_month").between(start.replace(day=1), end))
+        selected = selected.where(F.col("sale_month").between(month_start(first), last))
     for name, wanted in (("city", city), ("category", category)):
         if wanted != ALL:
             selected = selected.where(F.col(name) == wanted)
@@ -61,15 +63,37 @@ def high_risk_count(inventory: DataFrame) -> DataFrame:
 
 def dashboard_kpis(sales: DataFrame, filters: DataFrame, inventory: DataFrame) -> DataFrame:
     """The `sales_kpis` of every saved selection, beside the whole chain's `high_risk_count`."""
-    # A blank row for each selection keeps those that match nothing.
-    selected = stacked([_selected_days(sales, filters), filters.select("filter_id")])
-    kpis = selected.groupBy("filter_id").agg(*_kpis(selected))
-    return kpis.withColumn("high_risk_count", high_risk_count(inventory).scalar())
+    return _kpi_panels(_selected_days(sales, filters), filters, inventory).drop("sales_rows")
 
 
 def dashboard_charts(sales: DataFrame, filters: DataFrame) -> DataFrame:
     """The trend, category and forecast charts of every saved selection, in one long table."""
-    selected, by = materialize(_selected_days(sales, filters)), ["filter_id"]
+    return _chart_panels(materialize(_selected_days(sales, filters)))
+
+
+def dashboard_pages(sales: DataFrame, filters: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Every selection's whole page, from one scan: the `panel` 'kpi', and one for each chart.
+
+    Columns that a panel does not use are null. An empty selection has only its 'kpi' row.
+    """
+    selected = materialize(_selected_days(sales, filters))
+    kpis = _kpi_panels(selected, filters, inventory).withColumn("panel", F.lit("kpi"))
+    kpis = kpis.withColumnsRenamed({"total_revenue": "revenue", "total_units": "units"})
+    drawn = _chart_panels(selected).withColumnsRenamed({"chart": "panel", "actual_units": "units"})
+    figures = ("sales_rows", "revenue", "units", "avg_stock", "high_risk_count", "forecast_units")
+    return stacked([kpis, drawn]).select("filter_id", "panel", "day", "label", *figures)
+
+
+def _kpi_panels(selected: DataFrame, filters: DataFrame, inventory: DataFrame) -> DataFrame:
+    # A blank row for each selection keeps those that match nothing.
+    padded = stacked([selected, filters.select("filter_id")])
+    sales_rows = F.zeroifnull(transaction_count(padded)).alias("sales_rows")
+    kpis = padded.groupBy("filter_id").agg(sales_rows, *_kpis(padded))
+    return kpis.withColumn("high_risk_count", high_risk_count(inventory).scalar())
+
+
+def _chart_panels(selected: DataFrame) -> DataFrame:
+    by = ["filter_id"]
     drawn = {
         "trend": charts.weekly_city_revenue(selected, by).toDF(*by, "day", "label", "revenue"),
         "category": charts.category_revenue(selected, by).withColumnRenamed("category", "label"),

@@ -74,21 +74,21 @@ def with_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return rows
 
 
-def with_history(sales: DataFrame, *, include_current: bool = True) -> DataFrame:
-    """Every sale's identity, labels and units with its history features. Early lags are null.
+def with_history(sales: DataFrame, *kept: str, include_current: bool = True) -> DataFrame:
+    """Each sale's id, labels, units and `kept` columns with its history. Early lags are null.
 
     By default the rolling features include the sale itself, so they leak the target: fine for
     describing sales, but it flatters a model. Forecasts need `include_current=False`.
     """
-    rows = sales.select("id", *SERIES, "category", "sale_date", TARGET)
+    rows = sales.select("id", *SERIES, "category", "sale_date", TARGET, *kept)
     lagged, earlier = OrderedGroups(rows, SERIES, SERIES_ORDER).with_lags(TARGET, HISTORY_ROWS)
     history = history_features(earlier, F.col(TARGET) if include_current else None)
     return lagged.withColumns(history).select(*rows.columns, *history)
 
 
-def model_rows(sales: DataFrame, *, include_current: bool = True) -> DataFrame:
+def model_rows(sales: DataFrame, *kept: str, include_current: bool = True) -> DataFrame:
     """`with_history` without each series' first 14 rows, which only serve as history."""
-    history = with_history(sales, include_current=include_current)
+    history = with_history(sales, *kept, include_current=include_current)
     return history.where(F.col("lag_14_units").isNotNull())
 
 

@@ -1,10 +1,25 @@
 """Raw sale records from the branches: which can be loaded, and why the others cannot."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import fields
-from shelfcast.schemas import SALE_FIELDS
+from shelfcast.functions.dates import month_start
+from shelfcast.scaling.frames import stacked
+from shelfcast.scaling.joins import broadcast_if_small
+from shelfcast.scaling.scratch import materialize
+from shelfcast.schemas import MONEY_TOTAL, SALE_FIELDS
+
+
+def checked_records(feed: DataFrame) -> DataFrame:
+    """`feed` with `valid` on each record. Cached, this spares the operators below the checks."""
+    if "valid" in feed.columns:
+        return feed
+    return feed.withColumn("valid", F.col("sale_id").isNotNull() & fields.all_valid())
 
 
 def conform_sales(feed: DataFrame) -> DataFrame:
@@ -13,8 +28,9 @@ def conform_sales(feed: DataFrame) -> DataFrame:
     The sale's number becomes `id` and the record's `last_feed_id`. Records are reduced before the
     shuffle, so a sale that was sent millions of times does not pile up in one task.
     """
-    valid = feed.where(_is_valid()).select(F.col("sale_id").alias("id"), "feed_id", *fields.typed())
-    newest = valid.groupBy("id").agg(
+    valid = checked_records(feed).where("valid")
+    typed = valid.select(F.col("sale_id").alias("id"), "feed_id", *fields.typed())
+    newest = typed.groupBy("id").agg(
         F.max_by(F.struct(*SALE_FIELDS), "feed_id").alias("sale"),
         F.max("feed_id").alias("last_feed_id"),
     )
@@ -24,11 +40,12 @@ def conform_sales(feed: DataFrame) -> DataFrame:
 def rejected_records(feed: DataFrame) -> DataFrame:
     """Each invalid record once, as received, with its first fault and its number of faults."""
     return (
-        feed.where(~_is_valid())
+        checked_records(feed)
+        .where(~F.col("valid"))
         .dropDuplicates(["feed_id"])
         .withColumn("faults", fields.faults("sale_id"))
         .withColumn("first", F.get("faults", 0))
-        .select(*feed.columns, "first.*", F.size("faults").alias("bad_fields"))
+        .select(*feed.drop("valid").columns, "first.*", F.size("faults").alias("bad_fields"))
     )
 
 
@@ -42,29 +59,89 @@ def require_complete(sales: DataFrame) -> DataFrame:
     )
 
 
-def apply_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The fact rows that result when the `conform_sales` rows `incoming` meet their `stored` ones.
+@dataclass(frozen=True)
+class Changes:
+    """What a feed does to the fact in `version`: each `new` sale, with the `old` row of its id."""
 
-    A stored row that came from the same record or a newer one stays as it is. Otherwise the
-    record's fields win; a new sale gets `created_at` and a corrected one `updated_at`.
-    """
-    now = F.localtimestamp()
-    is_stored = F.col("stored.id").isNotNull()
-    is_newer = F.coalesce(F.col("new.last_feed_id") > F.col("stored.last_feed_id"), F.lit(True))
+    pairs: DataFrame
+    version: int
+
+    @classmethod
+    def between(cls, stored: DataFrame, incoming: DataFrame, version: int) -> Changes:
+        """Compare `conform_sales` rows with the fact's. Those that are not newer drop out."""
+        is_newer = F.coalesce(F.col("new.last_feed_id") > F.col("old.last_feed_id"), F.lit(True))
+        return cls(materialize(_paired(stored, incoming).where(is_newer)), version)
+
+    @property
+    def added(self) -> DataFrame:
+        """The fact rows for ids that it does not hold yet."""
+        return self._fact_rows(F.col("old").isNull())
+
+    @property
+    def replacing(self) -> DataFrame:
+        """The fact rows for ids that it holds. A correction is stamped with `updated_at`."""
+        return self._fact_rows(F.col("old").isNotNull())
+
+    @property
+    def displaced(self) -> DataFrame:
+        """The uploads and till lines whose ids are taken by new sales."""
+        return self.pairs.where(F.col("old").isNotNull() & ~_is_correction()).select("old.*")
 
-    def newest(name: str) -> Column:
-        return F.when(is_newer, F.col(f"new.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
+    @property
+    def touched(self) -> DataFrame:
+        """Every row that comes and every row that goes."""
+        return stacked([self.pairs.select("new.*"), self.pairs.dropna().select("old.*")])
 
-    pairs = incoming.alias("new").join(
-        stored.alias("stored"), F.col("new.id") == F.col("stored.id"), "left"
+    def _fact_rows(self, chosen: Column) -> DataFrame:
+        old, now, corrects = F.col("old"), F.localtimestamp(), _is_correction()
+        return self.pairs.where(chosen).select(
+            "new.*",
+            F.when(corrects, old.created_at).otherwise(now).alias("created_at"),
+            F.when(corrects, now).alias("updated_at"),
+            F.when(corrects, old.first_version).otherwise(self.version).alias("first_version"),
+        )
+
+
+def restatements(sales: DataFrame, feed: DataFrame) -> DataFrame:
+    """How merging `feed` changes each branch's monthly revenue, and why.
+
+    `revenue_after` is `revenue_before` plus the revenue of added sales, the net effect of
+    corrections within the branch-month and the sales that move in from another, less those that
+    move out.
+    """
+    incoming = materialize(conform_sales(feed))
+    replaced = sales.join(broadcast_if_small(incoming.select("id")), "id", "left_semi")
+
+    def place(sale: Column) -> Column:
+        month = month_start(sale.sale_date).alias("month_start")
+        return F.struct(sale.branch_id.alias("branch_id"), month)
+
+    def entry(sale: Column, kind: str, amount: Column) -> Column:
+        amount = amount.cast(MONEY_TOTAL).alias("amount")
+        return F.struct(place(sale).alias("place"), F.lit(kind).alias("kind"), amount)
+
+    def total(kind: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("kind") == kind, F.col("amount")))).cast(MONEY_TOTAL)
+
+    old, new = F.col("old"), F.col("new")
+    moved = F.array(entry(new, "moved_in", new.revenue), entry(old, "moved_out", old.revenue))
+    changes = (
+        F.when(old.isNull(), F.array(entry(new, "added", new.revenue)))
+        .when(place(old) == place(new), F.array(entry(new, "corrected", new.revenue - old.revenue)))
+        .otherwise(moved)
     )
-    return pairs.select(
-        "new.id",
-        *map(newest, [*SALE_FIELDS, "last_feed_id"]),
-        F.when(is_stored, F.col("created_at")).otherwise(now).alias("created_at"),
-        F.when(is_stored & is_newer, now).otherwise(F.col("updated_at")).alias("updated_at"),
-        "file_id",
-        "line_number",
+    before = F.array(entry(F.struct("branch_id", "sale_date"), "before", F.col("revenue")))
+    entries = _paired(replaced, incoming).select(F.inline(changes))
+    kinds = ("added", "corrected", "moved_in", "moved_out")
+    after = sum(map(total, kinds[:-1]), total("before")) - total("moved_out")
+    return (
+        entries.union(sales.select(F.inline(before)))
+        .groupBy("place.branch_id", "place.month_start")
+        .agg(
+            total("before").alias("revenue_before"),
+            *(total(kind).alias(f"{kind}_revenue") for kind in kinds),
+            after.cast(MONEY_TOTAL).alias("revenue_after"),
+        )
     )
 
 
@@ -77,5 +154,18 @@ def feed_outcome() -> Column:
     )
 
 
-def _is_valid() -> Column:
-    return F.col("sale_id").isNotNull() & fields.all_valid()
+def provenance() -> list[Column]:
+    """The `source` of a row of the stored fact, and the `source_id` that it has there."""
+    source = F.when(F.col("file_id").isNotNull(), "upload")
+    source = source.when(F.col("line_id").isNotNull(), "till")
+    source_id = F.coalesce("file_id", "line_id", "id")
+    return [source.otherwise("sales").alias("source"), source_id.alias("source_id")]
+
+
+def _paired(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    new = incoming.select("id", F.struct(*incoming.columns).alias("new"))
+    return new.join(stored.select("id", F.struct(*stored.columns).alias("old")), "id", "left")
+
+
+def _is_correction() -> Column:
+    return F.col("old").isNotNull() & F.coalesce("old.file_id", "old.line_id").isNull()

@@ -162,7 +162,12 @@ def sales_summary(sales: DataFrame) -> DataFrame:
 
 
 def stock_alerts(sales: DataFrame) -> DataFrame:
-    """Every sale of the table's latest date, whatever its stock, with its stock level."""
+    """Every sale of the table's latest date, whatever its stock, with its stock level.
+
+    On the stored fact, the date and its rows are looked for in the latest month's files alone.
+    """
+    if "sale_month" in sales.columns:
+        sales = sales.where(F.col("sale_month") == sales.select(F.max("sale_month")).scalar())
     latest = sales.where(F.col("sale_date") == latest_sale_date(sales))
     return with_stock_level(latest.select(*ITEM, "stock_remaining", "sale_date"))
 

@@ -19,10 +19,7 @@ from shelfcast.operators.totals import (
     transaction_count,
     units_and_revenue,
 )
-from shelfcast.schemas import ITEM, MONEY_TOTAL
-
-BRANCH_WEEK = ("year", "week_start", "branch_id", "city")
-BRANCH_MONTH = ("branch_id", "year", "month")
+from shelfcast.schemas import BRANCH_MONTH, BRANCH_WEEK, ITEM, MONEY_TOTAL
 
 # The length of the leading category's bar in the category ranking.
 FULL_BAR = 30
@@ -31,12 +28,33 @@ _WORDS_PER_SPAN = 4
 
 
 def stock_positions(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Totals, velocity, latest stock and stock-out risk per `keys`. `sales` may be a stream.
+    """Totals, velocity, latest stock and stock-out risk per `keys`.
 
     Velocity is units per date with a sale. The latest stock is that of the last row by date and
     then id, so a late row for an old date does not change it.
     """
-    totals = _stream_stock_totals(sales, keys) if sales.isStreaming else _stock_totals(sales, keys)
+    return positions_from_spans(stock_spans(sales, keys), keys)
+
+
+def stock_spans(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Totals, selling days and last stock per `keys` and `span` of days. `sales` may be a stream.
+
+    Each selling day sets one of 256 bits. Unlike a set, the bits suit hash aggregation and give a
+    stream a state of fixed size; unlike `count_distinct`, they shuffle no row for each date.
+    """
+    day = F.unix_date("sale_date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, 64))
+    word = F.floor(day / 64)
+    words = [F.when(F.pmod(word, _WORDS_PER_SPAN) == n, bit) for n in range(_WORDS_PER_SPAN)]
+    days = sum(F.zeroifnull(F.bit_count(F.bit_or(bits))) for bits in words)
+    spans = sales.groupBy(*keys, F.floor(word / _WORDS_PER_SPAN).alias("span"))
+    return spans.agg(*_stock_figures(days, last_stock()))
+
+
+def positions_from_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `stock_positions` that follow from all the `stock_spans` of some keys."""
+    newest = F.max_by("current_stock", "sale_date")
+    totals = spans.groupBy(*keys).agg(*_stock_figures(F.sum("selling_days"), newest))
     velocity = round_half_even(F.col("units_sold") / F.col("selling_days"), 2)
     return totals.select(
         *keys,
@@ -131,29 +149,6 @@ def risk_counts(inventory: DataFrame) -> DataFrame:
     return inventory.select(*counts).unpivot([], classes, "stock_out_risk", "products")
 
 
-def _stock_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count selling days by setting a bit for each, in spans of a few hundred days.
-
-    Unlike a set, the bits suit hash aggregation; unlike `count_distinct`, they do not shuffle a row
-    for every item and date twice. The second shuffle carries only a few rows an item.
-    """
-    day = F.unix_date("sale_date")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, 64))
-    word = F.floor(day / 64)
-    words = [F.when(F.pmod(word, _WORDS_PER_SPAN) == n, bit) for n in range(_WORDS_PER_SPAN)]
-    days = sum(F.zeroifnull(F.bit_count(F.bit_or(bits))) for bits in words)
-    spans = sales.groupBy(*keys, F.floor(word / _WORDS_PER_SPAN))
-    partial = spans.agg(*_stock_figures(days, last_stock()))
-    newest = F.max_by("current_stock", "sale_date")
-    return partial.groupBy(*keys).agg(*_stock_figures(F.sum("selling_days"), newest))
-
-
-def _stream_stock_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A stream allows one aggregation, so it keeps a set of dates, which the calendar bounds."""
-    days = F.size(F.collect_set("sale_date"))
-    return sales.groupBy(*keys).agg(*_stock_figures(days, last_stock()))
-
-
 def _stock_figures(selling_days: Column, current_stock: Column) -> list[Column]:
     return [
         F.sum("units_sold").alias("units_sold"),

@@ -54,8 +54,8 @@ def checked_lines(lines: DataFrame, branches: DataFrame, products: DataFrame) ->
 
 
 def till_sales(lines: DataFrame) -> DataFrame:
-    """The loadable `checked_lines` as fact rows, with the line's number as `id`."""
-    return lines.where(F.col("reason").isNull()).select(F.col("line_id").alias("id"), *SALE_FIELDS)
+    """The loadable `checked_lines` as sales that keep their `line_id`, and have no id yet."""
+    return lines.where(F.col("reason").isNull()).select("line_id", *SALE_FIELDS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

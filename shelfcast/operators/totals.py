@@ -6,12 +6,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.schemas import MONEY_TOTAL
+from shelfcast.schemas import DAY_LABELS, MONEY_TOTAL
 
 
-def daily_totals(
-    sales: DataFrame, labels: Sequence[str] = ("branch_id", "city", "category")
-) -> DataFrame:
+def daily_totals(sales: DataFrame, labels: Sequence[str] = DAY_LABELS) -> DataFrame:
     """Sales summed per date and `labels`, with their number as `transactions`.
 
     The result does not grow with products or traffic, and keeps the fact's column names. Operators

@@ -69,15 +69,20 @@ def upload_ledger(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     return uploads.select("file_id", "file_name").join(figures, "file_id", "left").fillna(0)
 
 
-def with_sale_ids(sales: DataFrame, *, after: int) -> DataFrame:
-    """Give `uploaded_sales` unique ids above `after` that rise with file_id, then line_number.
+def with_sale_ids(sales: DataFrame, uploads: DataFrame, *, after: int) -> DataFrame:
+    """Give `uploaded_sales` unique ids above `after` that rise by file, then by line_number.
 
+    The `uploads` are in the order of their file_id, unless they have a column `arrival` to go by.
     Each file takes a block of ids as long as itself, so only a row per file has to be sorted.
     """
     lengths = sales.groupBy("file_id").agg(F.max("line_number").alias("length"))
-    blocks = OrderedGroups(materialize(lengths), [], ["file_id"]).with_earlier(
+    order = ["file_id"]
+    if "arrival" in uploads.columns:
+        order = ["arrival", "file_id"]
+        lengths = lengths.join(uploads.select(*order), "file_id")
+    blocks = OrderedGroups(materialize(lengths), [], order).with_earlier(
         block_start=running_sum(F.col("length"))
     )
-    placed = look_up(sales, materialize(blocks.drop("length")), "file_id")
+    placed = look_up(sales, materialize(blocks.select("file_id", "block_start")), "file_id")
     sale_id = F.col("block_start") + F.col("line_number") + after
     return placed.withColumn("id", sale_id).drop("block_start")

@@ -1,19 +1,26 @@
 """Jobs that keep the stored inventory, weekly and monthly summaries in step with the fact."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.errors import MissingInputError
+from shelfcast.functions.dates import month_start, week_start
 from shelfcast.operators import summaries
-from shelfcast.operators.summaries import BRANCH_MONTH
 from shelfcast.operators.totals import daily_totals
+from shelfcast.scaling.frames import cached
 from shelfcast.scaling.joins import broadcast_if_small
 from shelfcast.scaling.scratch import materialize
+from shelfcast.schemas import BRANCH_MONTH, ITEM
 from shelfcast.session import run_together
+from shelfcast.sources.publishing import republishing
+from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.warehouse import Warehouse
 
 
+@republishing
 def refresh_summaries(warehouse: Warehouse, sales: DataFrame) -> None:
     """Rebuild the three summaries from `sales`, in two scans, and report the rankings.
 
@@ -37,40 +44,65 @@ def refresh_summaries(warehouse: Warehouse, sales: DataFrame) -> None:
 
 def refresh_inventory(warehouse: Warehouse, sales: DataFrame) -> None:
     """Replace the stored inventory summary."""
-    items = summaries.inventory_summary(sales)
-    warehouse.inventory.replace(items.withColumn("last_updated", F.localtimestamp()))
+    warehouse.inventory.replace(_inventory_rows(sales))
 
 
 def refresh_weekly(warehouse: Warehouse, sales: DataFrame) -> None:
     """Replace the stored weekly summary."""
-    warehouse.weekly.replace(_stamped(summaries.weekly_aggregates(sales)))
+    warehouse.weekly.replace(_weekly_rows(sales))
 
 
 def refresh_monthly(warehouse: Warehouse, sales: DataFrame) -> None:
     """Replace the stored monthly summary."""
-    warehouse.monthly.replace(_stamped(summaries.monthly_aggregates(sales)))
+    warehouse.monthly.replace(_monthly_rows(sales))
 
 
-def refresh_stale_months(warehouse: Warehouse) -> None:
-    """Recompute the branch-months of the monthly summary that merges have touched, and no others.
+@republishing
+def refresh_touched(warehouse: Warehouse) -> None:
+    """Bring each stored summary up to date with the merges and appends since the last such run.
 
-    Only the fact's partitions for those months are read. The list of stale months is cleared last,
-    so a run that stops early is made up for by the next.
+    Only the touched items, branch-weeks and branch-months are recomputed, and the last two read
+    just their months of the fact. A group that has lost its last sale is removed. The list of what
+    was touched is cleared last, so a run that stops early is made up for by the next.
     """
-    warehouse.monthly.require()
-    stale = warehouse.stale_months.create().read().distinct()
-    months = stale.select(F.collect_set(F.make_date("year", "month", F.lit(1)))).first()[0]
+    refreshes = [
+        (warehouse.inventory, ITEM, _inventory_rows, False),
+        (warehouse.weekly, ("branch_id", "week_start"), _weekly_rows, True),
+        (warehouse.monthly, BRANCH_MONTH, _monthly_rows, True),
+    ]
+    stored = [refresh for refresh in refreshes if refresh[0].version()]
+    if not stored:
+        raise MissingInputError(f"There is no summary in {warehouse.root}. Build them first.")
+    touched, sales = warehouse.touched_items.create().read(), warehouse.sales.read()
+    monday = week_start("sale_date")
+    week_ends = touched.select(F.explode(F.array(monday, F.date_add(monday, 6))).alias("day"))
+    months = week_ends.select(F.collect_set(F.unix_date(month_start("day")))).first()[0]
     if not months:
         return
-    sales = (
-        warehouse.sales.read()
-        .where(F.col("sale_month").isin(months))
-        .withColumns({"year": F.year("sale_date"), "month": F.month("sale_date")})
-        .join(broadcast_if_small(stale), list(BRANCH_MONTH), "left_semi")
-    )
-    warehouse.monthly.begin_update(stale).commit(_stamped(summaries.monthly_aggregates(sales)))
-    warehouse.stale_months.replace(stale.limit(0))
+
+    def refresh(table: StoredTable, scope: Sequence[str], summarise: Callable, dated: bool) -> None:
+        rows = sales.where(F.unix_date("sale_month").isin(months)) if dated else sales
+        with cached(_with_periods(touched).select(*scope).distinct()) as stale:
+            rows = _with_periods(rows).join(broadcast_if_small(stale), list(scope), "left_semi")
+            table.change(upserted=summarise(rows), removed=table.matching(stale))
+
+    run_together(warehouse.spark, [partial(refresh, *arguments) for arguments in stored])
+    warehouse.touched_items.replace(touched.limit(0))
+
+
+def _with_periods(sales: DataFrame) -> DataFrame:
+    day = F.col("sale_date")
+    periods = {"week_start": week_start(day), "year": F.year(day), "month": F.month(day)}
+    return sales.withColumns(periods)
+
+
+def _inventory_rows(sales: DataFrame) -> DataFrame:
+    return summaries.inventory_summary(sales).withColumn("last_updated", F.localtimestamp())
+
+
+def _weekly_rows(sales: DataFrame) -> DataFrame:
+    return summaries.weekly_aggregates(sales).withColumn("computed_at", F.localtimestamp())
 
 
-def _stamped(summary: DataFrame) -> DataFrame:
-    return summary.withColumn("computed_at", F.localtimestamp())
+def _monthly_rows(sales: DataFrame) -> DataFrame:
+    return summaries.monthly_aggregates(sales).withColumn("computed_at", F.localtimestamp())

@@ -1,20 +1,28 @@
 """Jobs that bring sales into the warehouse. Each can be stopped at any point and run again.
 
 The `load_*` jobs replace a table and its quarantine. The `merge_*` and `append_*` jobs add to them,
-and change nothing when they are offered the same input twice.
+in any order, and change nothing when they are offered the same input twice.
 
-The feed, the tills and `append_uploads` each number sales in their own way. Use more than one of
-them on a warehouse only if their ranges of ids cannot meet.
+The feed chooses its own ids. Appended uploads and till lines are known by their file or line
+number, and get ids from `FIRST_FREE_ID` on. Should the feed name one of those, its sale takes the
+id and the other one gets a new id, so no source ever overwrites another.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import audits, feed, tills, uploads
-from shelfcast.scaling.frames import cached
+from shelfcast.scaling.frames import cached, stacked
+from shelfcast.scaling.ordered_groups import OrderedGroups
+from shelfcast.scaling.scratch import materialize
+from shelfcast.schemas import ITEM
+from shelfcast.sources.publishing import republishing
 from shelfcast.sources.warehouse import Warehouse
 
+FIRST_FREE_ID = 10**15
 
+
+@republishing
 def load_sales(warehouse: Warehouse, sales: DataFrame) -> None:
     """Replace the fact with rows that are already typed and numbered, keeping their `created_at`.
 
@@ -23,74 +31,90 @@ def load_sales(warehouse: Warehouse, sales: DataFrame) -> None:
     _replace_fact(warehouse, feed.require_complete(sales))
 
 
+@republishing
 def load_feed(warehouse: Warehouse, records: DataFrame) -> None:
     """Replace the fact with the newest valid record of each sale, and report on the load.
 
-    Invalid records go to `rejected_records`, and the totals to the report `load_summary`.
+    Invalid records go to `rejected_feed`, and the totals to the report `load_summary`.
     """
     warehouse.sales.create()
-    warehouse.rejected_records.replace(feed.rejected_records(records))
-    _replace_fact(warehouse, _stamped(feed.conform_sales(records)))
+    with cached(feed.checked_records(records)) as checked:
+        warehouse.rejected_feed.replace(feed.rejected_records(checked))
+        _replace_fact(warehouse, _stamped(feed.conform_sales(checked)))
     warehouse.report("load_summary").replace(audits.load_summary(warehouse.sales.read()))
 
 
+@republishing
 def merge_feed(warehouse: Warehouse, records: DataFrame) -> None:
-    """Insert new sales and apply corrections, rewriting only files that hold a corrected row.
+    """Insert new sales and apply corrections. Only those rows are written, and no file is changed.
 
-    The branch-months on both sides of each correction are noted in `stale_months` before the fact
-    changes, since afterwards nothing would show which month a moved sale has left.
+    A record that is not newer than what the fact holds is ignored.
     """
-    with cached(feed.rejected_records(records)) as rejected:
-        warehouse.rejected_records.append_unseen(rejected, "feed_id")
-    with cached(feed.conform_sales(records)) as incoming:
-        update = warehouse.sales.begin_update(incoming.select("id"))
-        with cached(update.matched) as stored:
-            touched = _branch_months(incoming).union(_branch_months(stored))
-            warehouse.stale_months.append(touched.distinct())
-            update.commit(feed.apply_corrections(stored, incoming))
-
-
+    fact, version = warehouse.sales, warehouse.sales.version()
+    with (
+        cached(feed.checked_records(records)) as checked,
+        cached(feed.rejected_records(checked)) as rejected,
+        cached(feed.conform_sales(checked)) as incoming,
+    ):
+        warehouse.rejected_feed.append_unseen(rejected, "feed_id")
+        changes = feed.Changes.between(fact.matching(incoming.select("id")), incoming, version + 1)
+
+    added = changes.added
+    if not changes.displaced.isEmpty():
+        added = stacked([added, _with_free_ids(warehouse, changes.displaced, "id")])
+    _note_touched(warehouse, changes.touched)
+    fact.change(added=added, upserted=changes.replacing, based_on=version)
+
+
+@republishing
 def load_uploads(warehouse: Warehouse, files: DataFrame) -> None:
     """Replace `uploaded_sales` with the valid lines of all `files`, and quarantine the others."""
-    lines = uploads.checked_lines(files)
-    warehouse.rejected_uploads.replace(uploads.rejected_lines(lines).hint("rebalance"))
-    warehouse.uploaded_sales.replace(uploads.uploaded_sales(lines))
+    with cached(uploads.checked_lines(files)) as lines:
+        warehouse.rejected_uploads.replace(uploads.rejected_lines(lines).hint("rebalance"))
+        warehouse.uploaded_sales.replace(uploads.uploaded_sales(lines))
 
 
+@republishing
 def append_uploads(warehouse: Warehouse, files: DataFrame) -> None:
     """Append the valid lines of the `files` that are not in `upload_ledger` yet, giving them ids.
 
     The ledger is written last. Fact rows carry their `file_id`, so a file that reached the fact
     just before a stop is recognised there and only gets its missing ledger entry.
     """
-    fact = warehouse.sales
     new_files = warehouse.upload_ledger.unseen(files, "file_id")
     with cached(uploads.checked_lines(new_files)) as lines:
         warehouse.rejected_uploads.append_unseen(uploads.rejected_lines(lines), "file_id")
 
-        sales = fact.unseen(uploads.uploaded_sales(lines), "file_id")
-        fact.append(_stamped(uploads.with_sale_ids(sales, after=fact.highest("id"))))
+        version = warehouse.sales.version()
+        sales = warehouse.sales.unseen(uploads.uploaded_sales(lines), "file_id")
+        numbered = uploads.with_sale_ids(sales, new_files, after=_last_id(warehouse))
+        _append_to_fact(warehouse, numbered, version)
 
         entries = uploads.upload_ledger(new_files, lines)
         warehouse.upload_ledger.append(entries.withColumn("loaded_at", F.localtimestamp()))
 
 
+@republishing
 def load_till_lines(
     warehouse: Warehouse, lines: DataFrame, branches: DataFrame, products: DataFrame
 ) -> None:
-    """Replace the fact with the priced till `lines`, and quarantine those that cannot be priced."""
+    """Replace the fact with the priced till `lines`, by line number, and quarantine the rest."""
     with cached(tills.checked_lines(lines, branches, products)) as checked:
         warehouse.rejected_till_lines.replace(tills.rejected_lines(checked).hint("rebalance"))
-        _replace_fact(warehouse, _stamped(tills.till_sales(checked)))
+        sales = tills.till_sales(checked).withColumn("id", F.col("line_id"))
+        _replace_fact(warehouse, _stamped(sales))
 
 
+@republishing
 def append_till_lines(
     warehouse: Warehouse, lines: DataFrame, branches: DataFrame, products: DataFrame
 ) -> None:
     """Add the till `lines` that are not stored yet to the fact, or else to the quarantine."""
     with cached(tills.checked_lines(lines, branches, products)) as checked:
         warehouse.rejected_till_lines.append_unseen(tills.rejected_lines(checked), "line_id")
-        warehouse.sales.append_unseen(_stamped(tills.till_sales(checked)), "id")
+        version = warehouse.sales.version()
+        sales = warehouse.sales.unseen(tills.till_sales(checked), "line_id")
+        _append_to_fact(warehouse, _with_free_ids(warehouse, sales, "line_id"), version)
 
 
 def _replace_fact(warehouse: Warehouse, sales: DataFrame) -> None:
@@ -98,16 +122,31 @@ def _replace_fact(warehouse: Warehouse, sales: DataFrame) -> None:
 
     Should the fact then stay after all, its own rows still keep those files from loading twice.
     """
-    ledger = warehouse.upload_ledger
+    ledger, fact = warehouse.upload_ledger, warehouse.sales
     if ledger.version():
-        ledger.replace(ledger.read().limit(0))
-    warehouse.sales.replace(sales)
+        ledger.replace(ledger.empty())
+    fact.replace(sales.withColumn("first_version", F.lit(fact.version() + 1)))
 
 
-def _stamped(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("created_at", F.localtimestamp())
+def _append_to_fact(warehouse: Warehouse, sales: DataFrame, version: int) -> None:
+    _note_touched(warehouse, sales)
+    added = _stamped(sales).withColumn("first_version", F.lit(version + 1))
+    warehouse.sales.change(added=added, based_on=version)
+
+
+def _note_touched(warehouse: Warehouse, sales: DataFrame) -> None:
+    """This comes before the fact changes. Afterwards, nothing shows what a moved sale has left."""
+    warehouse.touched_items.append(sales.select(*ITEM, "sale_date").distinct())
 
 
-def _branch_months(sales: DataFrame) -> DataFrame:
-    year, month = F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
-    return sales.select("branch_id", year, month)
+def _last_id(warehouse: Warehouse) -> int:
+    return warehouse.sales.highest("id", at_least=FIRST_FREE_ID - 1)
+
+
+def _with_free_ids(warehouse: Warehouse, sales: DataFrame, order: str) -> DataFrame:
+    numbered = OrderedGroups(materialize(sales), [], [order]).with_row_number("number")
+    return numbered.withColumn("id", F.col("number") + _last_id(warehouse))
+
+
+def _stamped(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("created_at", F.localtimestamp())

@@ -8,6 +8,7 @@ from shelfcast.operators import charts, reports
 from shelfcast.operators.totals import daily_totals
 from shelfcast.scaling.scratch import materialize
 from shelfcast.session import run_together
+from shelfcast.sources.publishing import republishing
 from shelfcast.sources.warehouse import Warehouse
 
 # Each chart table, as a function of the daily totals.
@@ -21,6 +22,7 @@ CHART_TABLES = {
 }
 
 
+@republishing
 def publish_reports(warehouse: Warehouse, sales: DataFrame) -> None:
     """Store the seven standard reports under their names, all from the same state of `sales`.
 
@@ -39,10 +41,10 @@ def publish_reports(warehouse: Warehouse, sales: DataFrame) -> None:
 
 
 def export_chart_tables(warehouse: Warehouse, sales: DataFrame, file_format: str = "csv") -> None:
-    """Export the `CHART_TABLES`, each to a folder of its own, from one scan of `sales`."""
+    """Export the `CHART_TABLES`, each to its folder `exports/NAME`, from one scan of `sales`."""
     days = materialize(daily_totals(sales, ["city", "category"]))
 
     def export(name: str) -> None:
-        warehouse.export(name, file_format).replace(CHART_TABLES[name](days))
+        warehouse.export(name).replace(CHART_TABLES[name](days), file_format)
 
     run_together(warehouse.spark, [partial(export, name) for name in CHART_TABLES])

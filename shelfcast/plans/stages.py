@@ -11,6 +11,7 @@ from typing import Any
 from shelfcast.models.demand import STANDARD_FOREST, ForestSettings
 from shelfcast.plans import aggregation, ingest, reporting, training
 from shelfcast.sources import inputs
+from shelfcast.sources.exports import Export
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.warehouse import Warehouse
 
@@ -68,7 +69,7 @@ def run_stages(
     return ran
 
 
-def stage_outputs(warehouse: Warehouse) -> dict[str, list[StoredTable]]:
+def stage_outputs(warehouse: Warehouse) -> dict[str, list[StoredTable | Export]]:
     """The main tables that each stage stores."""
     return {
         INGEST: [warehouse.sales],

@@ -1,8 +1,11 @@
 """Jobs that train the demand models, save them, and score with the saved ones."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.errors import MissingInputError
 from shelfcast.models import demand, evaluation, scenarios
 from shelfcast.models.demand import (
     STANDARD_FOREST,
@@ -10,6 +13,8 @@ from shelfcast.models.demand import (
     ForestSettings,
     TrainingData,
 )
+from shelfcast.operators import features
+from shelfcast.sources.publishing import republishing
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -17,12 +22,13 @@ def save_demand_models(
     warehouse: Warehouse, sales: DataFrame, forest: ForestSettings = STANDARD_FOREST
 ) -> tuple[DemandModels, TrainingData]:
     """Fit both models on the rows that are not held out, and replace the saved ones."""
-    data = TrainingData.derive(sales).checkpointed()
-    models = DemandModels.fit(data.train, data.codes, forest)
+    version, data = warehouse.sales.version(), TrainingData.derive(sales).checkpointed()
+    models = replace(DemandModels.fit(data.train, data.codes, forest), sales_version=version)
     models.save(warehouse.demand_models_path)
     return models, data
 
 
+@republishing
 def train_demand_models(
     warehouse: Warehouse, sales: DataFrame, forest: ForestSettings = STANDARD_FOREST
 ) -> None:
@@ -36,16 +42,35 @@ def train_demand_models(
         actual_vs_predicted=evaluation.actual_vs_predicted(models, data.test),
     )
     metrics = evaluation.regression_metrics(warehouse.report("actual_vs_predicted").read())
-    train_rows = F.lit(data.train.count()).cast("bigint").alias("train_rows")
+    train_rows = F.lit(models.linear.train_rows).cast("bigint").alias("train_rows")
     counted = metrics.select("model", train_rows, "test_rows", "r2", "rmse")
     warehouse.report("model_comparison").replace(evaluation.model_comparison(counted))
 
 
+@republishing
+def monitor_demand_models(warehouse: Warehouse) -> None:
+    """Score the sales stored since the saved models were fitted, to see when retraining is due.
+
+    The report `model_monitoring` gets their `weekly_errors`. Older sales serve as history.
+    """
+    models = DemandModels.load(warehouse.spark, warehouse.demand_models_path)
+    if not (models.linear and models.forest):
+        raise MissingInputError(f"{warehouse.demand_models_path} lacks one of the two models.")
+    rows = features.model_rows(warehouse.sales.read(), "first_version")
+    unseen = rows.where(F.col("first_version") > models.sales_version)
+    warehouse.report("model_monitoring").replace(evaluation.weekly_errors(models, unseen))
+
+
+@republishing
 def tune_forest(
-    warehouse: Warehouse, sales: DataFrame, forest: ForestSettings = STANDARD_FOREST
+    warehouse: Warehouse,
+    sales: DataFrame,
+    forest: ForestSettings = STANDARD_FOREST,
+    *,
+    concurrent_fits: int = evaluation.CONCURRENT_FITS,
 ) -> None:
     """Save the forest of the best depth, and list the trials in the report `forest_trials`."""
-    trials, best = evaluation.tune_forest(sales, forest=forest)
+    trials, best = evaluation.tune_forest(sales, forest=forest, concurrent_fits=concurrent_fits)
     best.save(warehouse.tuned_forest_path)
     warehouse.report("forest_trials").replace(trials.coalesce(1))
 

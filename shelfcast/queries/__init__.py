@@ -19,6 +19,7 @@ from shelfcast.queries import (
     features,
     ingest,
     jobs,
+    merges,
     models,
     reports,
     sketches,
@@ -30,6 +31,7 @@ from shelfcast.queries import (
 _MODULES = (
     ingest,
     jobs,
+    merges,
     audits,
     reports,
     summaries,

@@ -23,8 +23,9 @@ def filter_sales(
     category: str = "Pantry",
 ) -> DataFrame:
     """The sales of one selection of dates, city and category."""
-    sales = read_sales(spark, data_dir).select("id", *SALE_FIELDS)
-    return dashboard.filter_sales(sales, start, end, city=city, category=category)
+    sales = read_sales(spark, data_dir)
+    selected = dashboard.filter_sales(sales, start, end, city=city, category=category)
+    return selected.select("id", *SALE_FIELDS)
 
 
 FILTER_SALES_SQL = f"""
@@ -46,9 +47,18 @@ FILTER_DOMAINS_SQL = """
 """
 
 
-def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, units and mean stock with no filter set."""
-    return dashboard.sales_kpis(read_sales(spark, data_dir))
+def sales_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = date.min,
+    end: date = date.max,
+    city: str = dashboard.ALL,
+    category: str = dashboard.ALL,
+) -> DataFrame:
+    """Revenue, units and mean stock of a selection, by default of all sales."""
+    sales = filter_sales(spark, data_dir, start=start, end=end, city=city, category=category)
+    return dashboard.sales_kpis(sales)
 
 
 _KPIS = """
@@ -74,13 +84,13 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dashboard_kpis(sales, filters, _stored_inventory(sales))
 
 
-_SELECTS = """
+SELECTS = """
     s.sale_date BETWEEN f.start_date AND f.end_date AND f.city IN ('All', s.city)
     AND f.category IN ('All', s.category)
 """
 DASHBOARD_KPIS_SQL = f"""
     SELECT filter_id, {_KPIS}, ({HIGH_RISK_COUNT_SQL}) AS high_risk_count
-    FROM dashboard_filters f LEFT JOIN branch_sales s ON {_SELECTS} GROUP BY 1
+    FROM dashboard_filters f LEFT JOIN branch_sales s ON {SELECTS} GROUP BY 1
 """
 
 
@@ -92,7 +102,7 @@ def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DASHBOARD_CHARTS_SQL = f"""
     WITH chosen AS (
-        SELECT filter_id, s.* FROM dashboard_filters f JOIN branch_sales s ON {_SELECTS}
+        SELECT filter_id, s.* FROM dashboard_filters f JOIN branch_sales s ON {SELECTS}
     )
     SELECT filter_id, 'trend' AS chart, {WEEK_START} AS day, city AS label,
            sum(revenue)::DECIMAL(28,2) AS revenue, NULL::BIGINT AS actual_units,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import feed, tills, uploads
 from shelfcast.plans import ingest
-from shelfcast.queries.sql_parts import EIGHT_FIELDS
+from shelfcast.queries.sql_parts import EIGHT_FIELDS, MONTH_START
 from shelfcast.schemas import SALE_FIELDS
 from shelfcast.sources.inputs import read_sales, read_table
 from shelfcast.sources.warehouse import Warehouse
@@ -161,7 +161,8 @@ APPEND_BRANCH_FILES_SQL = f"""
         FROM lines GROUP BY file_id
     )
     SELECT file_id, line_number,
-           ((SELECT coalesce(max(id), 0) FROM branch_sales) + used + line_number)::BIGINT AS id,
+           ((SELECT greatest(max(id), {ingest.FIRST_FREE_ID - 1}) FROM branch_sales)
+               + used + line_number)::BIGINT AS id,
            {EIGHT_FIELDS}
     FROM lines JOIN blocks USING (file_id)
 """
@@ -215,5 +216,62 @@ LOAD_TILL_LINES_SQL = f"""
 """
 
 
+def load_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ingest: the feed, uploads and till lines, in one stored copy of the fact."""
+    warehouse = Warehouse.scratch(spark)
+    ingest.load_sales(warehouse, read_sales(spark, data_dir))
+    ingest.merge_feed(warehouse, read_table(spark, data_dir, "branch_feed"))
+    ingest.append_uploads(warehouse, read_table(spark, data_dir, "branch_files"))
+    ingest.append_till_lines(warehouse, *_till_tables(spark, data_dir))
+    return warehouse.sales.read().select(*feed.provenance(), "line_number", "id", *SALE_FIELDS)
+
+
+LOAD_ALL_SOURCES_SQL = f"""
+    WITH fed AS (
+        SELECT 'sales' AS source, id AS source_id, NULL::BIGINT AS line_number, id, {EIGHT_FIELDS}
+        FROM ({UPSERT_FEED_SQL})
+    ), with_uploads AS (
+        FROM fed
+        UNION ALL SELECT 'upload', * FROM ({APPEND_BRANCH_FILES_SQL.replace("branch_sales", "fed")})
+    )
+    FROM with_uploads
+    UNION ALL
+    SELECT 'till', id, NULL,
+           (SELECT greatest(max(id), {ingest.FIRST_FREE_ID - 1}) FROM with_uploads)
+               + row_number() OVER (ORDER BY id),
+           {EIGHT_FIELDS}
+    FROM ({LOAD_TILL_LINES_SQL})
+"""
+
+
+def feed_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's monthly revenue before and after the feed, and what makes up the difference."""
+    records = read_table(spark, data_dir, "branch_feed")
+    return feed.restatements(read_sales(spark, data_dir), records)
+
+
+FEED_RESTATEMENTS_SQL = f"""
+    WITH states AS (
+        SELECT id, branch_id, {MONTH_START} AS month_start, revenue, is_after,
+               count(*) OVER (PARTITION BY id) = 1 AS is_new,
+               count(*) OVER (PARTITION BY id, branch_id, month_start) = 2 AS stays
+        FROM (
+            SELECT id, branch_id, sale_date, revenue, false AS is_after FROM branch_sales
+            UNION ALL SELECT id, branch_id, sale_date, revenue, true FROM ({UPSERT_FEED_SQL})
+        )
+    )
+    SELECT branch_id, month_start, coalesce(COLUMNS('revenue'), 0)::DECIMAL(28,2)
+    FROM (
+        SELECT branch_id, month_start, sum(revenue) FILTER (NOT is_after) AS revenue_before,
+               sum(revenue) FILTER (is_new) AS added_revenue,
+               sum(if(is_after, revenue, -revenue)) FILTER (stays) AS corrected_revenue,
+               sum(revenue) FILTER (is_after AND NOT stays AND NOT is_new) AS moved_in_revenue,
+               sum(revenue) FILTER (NOT is_after AND NOT stays) AS moved_out_revenue,
+               sum(revenue) FILTER (is_after) AS revenue_after
+        FROM states GROUP BY 1, 2
+    )
+"""
+
+
 def _till_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("till_lines", "branches", "products")]

@@ -1,20 +1,26 @@
 """The jobs that write several tables. Each returns control totals read back from storage."""
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators import tills
 from shelfcast.operators.totals import money_sum
 from shelfcast.plans import aggregation, ingest, reporting, stages
-from shelfcast.queries import charts, reports, sql_parts, summaries
-from shelfcast.queries.ingest import UPSERT_FEED_SQL
+from shelfcast.queries import charts, reports, summaries
+from shelfcast.queries.ingest import FEED_REJECTS_SQL, LOAD_TILL_LINES_SQL, UPLOAD_LINES
+from shelfcast.queries.merges import after_merge
+from shelfcast.queries.streams import STREAM_STOCK_ALERTS_SQL
 from shelfcast.scaling.frames import stacked
 from shelfcast.scaling.scratch import fresh_folder, materialize
 from shelfcast.schemas import MONEY_TOTAL
 from shelfcast.sources import catalog
-from shelfcast.sources.inputs import read_sales, read_table
+from shelfcast.sources.inputs import read_sales, read_table, stream_table
+from shelfcast.sources.publishing import publish_warehouse
 from shelfcast.sources.warehouse import Warehouse
+from shelfcast.streaming.series import raise_stock_alerts
 
 # The column of each standard report whose sum serves as its control total.
 _REPORT_CONTROLS = {
@@ -82,33 +88,6 @@ REFRESH_SUMMARIES_SQL = " UNION ALL ".join(
 )
 
 
-def refresh_monthly_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed, then recompute only the touched branch-months of the monthly summary."""
-    warehouse, sales = Warehouse.scratch(spark), read_sales(spark, data_dir)
-    ingest.load_sales(warehouse, sales)
-    aggregation.refresh_monthly(warehouse, sales)
-    first_computed = warehouse.monthly.read().select(F.max("computed_at")).scalar()
-    ingest.merge_feed(warehouse, read_table(spark, data_dir, "branch_feed"))
-    aggregation.refresh_stale_months(warehouse)
-    recomputed = ~F.col("computed_at").eqNullSafe(first_computed)
-    return warehouse.monthly.read().withColumn("recomputed", recomputed).drop("computed_at")
-
-
-REFRESH_MONTHLY_AFTER_UPSERT_SQL = f"""
-    WITH merged AS ({UPSERT_FEED_SQL}), touched AS (
-        SELECT branch_id, sale_date FROM merged WHERE outcome <> 'kept'
-        UNION
-        SELECT branch_id, sale_date FROM branch_sales
-        WHERE id IN (SELECT id FROM merged WHERE outcome = 'updated')
-    )
-    SELECT *, EXISTS (
-        SELECT 1 FROM touched t
-        WHERE t.branch_id = m.branch_id AND year(sale_date) = m.year AND month(sale_date) = m.month
-    ) AS recomputed
-    FROM ({sql_parts.monthly_aggregates("merged")}) m
-"""
-
-
 def publish_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting job: store the seven standard reports, and give each one's control total."""
     warehouse = Warehouse.scratch(spark)
@@ -133,6 +112,54 @@ PUBLISH_SQL_REPORTS_SQL = " UNION ALL ".join(
 )
 
 
+def open_warehouse_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a warehouse, go on loading into it, and total what analysts then see by each name."""
+    warehouse, database = Warehouse.scratch(spark), f"shelfcast_{uuid4().hex}"
+    table = partial(read_table, spark, data_dir)
+    ingest.load_sales(warehouse, table("branch_sales"))
+    reporting.publish_reports(warehouse, warehouse.sales.read())
+    ingest.load_uploads(warehouse, table("branch_files"))
+    lines = tills.checked_lines(*map(table, ("till_lines", "branches", "products")))
+    warehouse.rejected_till_lines.replace(tills.rejected_lines(lines))
+    raise_stock_alerts(warehouse, stream_table(spark, data_dir, "branch_sales")).awaitTermination()
+    try:
+        publish_warehouse(warehouse, database)
+        ingest.merge_feed(warehouse, table("branch_feed"))
+        reporting.publish_reports(warehouse, warehouse.sales.read())
+        controls = {"branch_sales": "revenue", **_REPORT_CONTROLS, **dict.fromkeys(_SIDE_TABLES)}
+        totals = stacked(
+            _control_row(name, spark.table(f"{database}.{name}"), column and F.col(column))
+            for name, column in controls.items()
+        )
+        return materialize(totals.withColumnRenamed("report", "object_name"))
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+
+_SIDE_TABLES = {
+    "rejected_feed": FEED_REJECTS_SQL,
+    "rejected_uploads": f"FROM ({UPLOAD_LINES}) WHERE NOT valid",
+    "rejected_till_lines": f"""
+        SELECT line_id FROM till_lines EXCEPT SELECT id FROM ({LOAD_TILL_LINES_SQL})
+    """,
+    "alert_log": STREAM_STOCK_ALERTS_SQL,
+}
+OPEN_WAREHOUSE_TO_SQL_SQL = " UNION ALL ".join(
+    [
+        *(
+            f"""
+            SELECT '{name}' AS object_name, count(*) AS row_count,
+                   NULL::DECIMAL(28,2) AS control_total
+            FROM ({rows})
+            """
+            for name, rows in _SIDE_TABLES.items()
+        ),
+        after_merge(_control_sql("branch_sales", "revenue", "FROM branch_sales")),
+        after_merge(PUBLISH_SQL_REPORTS_SQL),
+    ]
+)
+
+
 def export_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export job: write the six chart tables as CSV, and give each one's control total."""
     warehouse = Warehouse.scratch(spark)

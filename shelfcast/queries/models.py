@@ -7,7 +7,7 @@ from shelfcast.functions.dates import month_start
 from shelfcast.models import demand, evaluation, factors, forecast, products
 from shelfcast.models.demand import DemandModels, TrainingData
 from shelfcast.operators.totals import latest_sale_date
-from shelfcast.plans import training
+from shelfcast.plans import ingest, training
 from shelfcast.queries.features import FEATURE_MATRIX_SQL
 from shelfcast.sources.inputs import read_sales, read_table
 from shelfcast.sources.warehouse import Warehouse
@@ -71,6 +71,16 @@ def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.score_scenarios(warehouse, requests)
 
 
+def monitor_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved models' errors per week and category on the sales that the feed adds later."""
+    warehouse, sales = Warehouse.scratch(spark), read_sales(spark, data_dir)
+    ingest.load_sales(warehouse, sales)
+    training.save_demand_models(warehouse, sales)
+    ingest.merge_feed(warehouse, read_table(spark, data_dir, "branch_feed"))
+    training.monitor_demand_models(warehouse)
+    return warehouse.report("model_monitoring").read()
+
+
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the seven-row mean predicts, per branch and category."""
     return evaluation.baseline_metrics(read_sales(spark, data_dir))

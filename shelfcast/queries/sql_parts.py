@@ -13,6 +13,16 @@ STOCK_LEVEL = """
 """
 
 
+def with_fact(sales: str, statement: str) -> str:
+    """`statement` with the result of the statement `sales` in the place of `branch_sales`."""
+    return f"""
+        FROM (
+            WITH other_fact AS MATERIALIZED ({sales})
+            FROM (WITH branch_sales AS (FROM other_fact) FROM ({statement}))
+        )
+    """
+
+
 def half_away(numerator: str, denominator: str, places: int) -> str:
     """The exact ratio of two amounts, halves away from zero, worked out in integers."""
     top = f"(({numerator})::DECIMAL(34,2) * 100)::HUGEINT"

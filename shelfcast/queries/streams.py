@@ -1,14 +1,15 @@
 """The streaming jobs. Each works off its input table as a stream and returns what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.plans.ingest import load_sales
 from shelfcast.plans.training import save_demand_models
 from shelfcast.queries.ingest import CONFORM_SALES_SQL, LOAD_TILL_LINES_SQL, UPLOAD_LINES
-from shelfcast.queries.sql_parts import EIGHT_FIELDS, STOCK_LEVEL, TOTALS
+from shelfcast.queries.sql_parts import EIGHT_FIELDS, STOCK_LEVEL, TOTALS, monthly_aggregates
 from shelfcast.queries.summaries import INVENTORY_SUMMARY_SQL, WEEKLY_AGGREGATES_SQL
 from shelfcast.schemas import SALE_FIELDS
-from shelfcast.sources.inputs import read_sales, read_table, stream_table
+from shelfcast.sources.inputs import file_count, read_sales, read_table, stream_table
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import ingest, scoring, series, summaries
 
@@ -45,11 +46,11 @@ STREAM_UPSERT_FEED_SQL = f"""
 
 
 def stream_price_till_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn live till lines into priced sales, each stored once."""
+    """Turn live till lines into priced sales, each stored once, and show them by line."""
     warehouse, lines = Warehouse.scratch(spark), stream_table(spark, data_dir, "till_lines")
     lists = [read_table(spark, data_dir, name) for name in ("branches", "products")]
     ingest.append_till_lines(warehouse, lines, *lists).awaitTermination()
-    return warehouse.sales.read().select("id", *SALE_FIELDS)
+    return warehouse.sales.read().select(F.col("line_id").alias("id"), *SALE_FIELDS)
 
 
 STREAM_PRICE_TILL_LINES_SQL = LOAD_TILL_LINES_SQL
@@ -96,6 +97,16 @@ def stream_weekly_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_WEEKLY_AGGREGATES_SQL = WEEKLY_AGGREGATES_SQL
 
 
+def stream_monthly_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the monthly summary and its peak days current, reopening past months for late rows."""
+    warehouse, sales = Warehouse.scratch(spark), stream_table(spark, data_dir, "branch_sales")
+    summaries.keep_monthly_aggregates(warehouse, sales).awaitTermination()
+    return warehouse.monthly.read().drop("computed_at")
+
+
+STREAM_MONTHLY_AGGREGATES_SQL = monthly_aggregates("branch_sales")
+
+
 def stream_inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every item's velocity, stock and risk current."""
     warehouse, sales = Warehouse.scratch(spark), stream_table(spark, data_dir, "branch_sales")
@@ -109,12 +120,12 @@ STREAM_INVENTORY_SUMMARY_SQL = INVENTORY_SUMMARY_SQL
 def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert each time a product's stock at a branch enters a dangerous level.
 
-    The table's files need not be in id order, so they are taken as one batch, which is sorted.
+    The table's files are worked off in up to four batches. They need not be in id order.
     """
-    warehouse = Warehouse.scratch(spark)
-    sales = stream_table(spark, data_dir, "branch_sales", files_per_batch=None)
+    warehouse, backlog = Warehouse.scratch(spark), file_count(spark, data_dir, "branch_sales")
+    sales = stream_table(spark, data_dir, "branch_sales", files_per_batch=backlog // 4 + 1)
     series.raise_stock_alerts(warehouse, sales).awaitTermination()
-    return warehouse.stock_alert_log.read()
+    return warehouse.alert_log.read()
 
 
 STREAM_STOCK_ALERTS_SQL = f"""

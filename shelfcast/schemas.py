@@ -7,6 +7,11 @@ SERIES_ORDER = ("sale_date", "id")
 # An item is a series under one spelling of its city and category.
 ITEM = ("branch_id", "city", "product_id", "category")
 
+# What the daily, weekly and monthly totals are kept by, besides the day or the category.
+DAY_LABELS = ("branch_id", "city", "category")
+BRANCH_WEEK = ("year", "week_start", "branch_id", "city")
+BRANCH_MONTH = ("branch_id", "year", "month")
+
 # The eight fields of a sale with their types, in the order in which branches send them.
 SALE_FIELDS = {
     "branch_id": "string",
@@ -65,10 +70,11 @@ INPUT_TABLES = {
 
 # The stored fact and its summaries
 
-# The last four columns say where a row came from, and are null where they do not apply.
+# `first_version` is the version of the table that first held the sale. The four columns after it
+# say where the sale came from, and are null where they do not apply.
 SALES_FACT = f"""
-    {BRANCH_SALES}, updated_at timestamp_ntz, last_feed_id bigint, file_id bigint,
-    line_number bigint
+    {BRANCH_SALES}, updated_at timestamp_ntz, first_version bigint, last_feed_id bigint,
+    file_id bigint, line_number bigint, line_id bigint
 """
 INVENTORY_SUMMARY = f"""
     branch_id string, city string, product_id string, category string, total_units_sold bigint,
@@ -93,7 +99,7 @@ UPLOAD_LEDGER = f"""
     file_id bigint, file_name string, loaded_lines bigint, rejected_lines bigint,
     total_units bigint, total_revenue {MONEY_TOTAL}, loaded_at timestamp_ntz
 """
-STALE_MONTHS = "branch_id string, year int, month int"
+TOUCHED_ITEMS = "branch_id string, city string, product_id string, category string, sale_date date"
 REJECTED_RECORDS = f"""
     {BRANCH_FEED}, bad_field string, reason string, bad_value string, bad_fields int
 """
@@ -113,6 +119,14 @@ SALES_WINDOWS = f"""
     branch_id string, last_day date, transactions bigint, total_units bigint,
     total_revenue {MONEY_TOTAL}, avg_daily_units double
 """
+DAILY_SALES = f"""
+    branch_id string, city string, category string, sale_date date, year int, month int,
+    transactions bigint, units_sold bigint, revenue {MONEY_TOTAL}, stock_remaining bigint
+"""
+STOCK_SPANS = f"""
+    branch_id string, city string, product_id string, category string, span bigint,
+    units_sold bigint, revenue {MONEY_TOTAL}, sale_date date, selling_days int, current_stock bigint
+"""
 SERIES_FEATURES = """
     branch_id string, product_id string, row_count bigint, last_sale_date date,
     lag_7_units bigint, lag_14_units bigint, rolling_7_mean double, rolling_14_mean double,
@@ -122,6 +136,9 @@ SERIES_STOCK = """
     branch_id string, product_id string, highest_id bigint,
     latest struct<sale_date: date, id: bigint, stock_remaining: bigint>
 """
+SHELF_COUNTS = """
+    branch_id string, product_id string, sale_date date, id bigint, stock_remaining bigint
+"""
 STOCK_ALERT_LOG = """
     id bigint, branch_id string, product_id string, sale_date date, stock_remaining bigint,
     risk_level string, previous_level string

@@ -9,21 +9,18 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# These can only be set at the start. The jobs need none of the three features, and the last two
-# slow down the planning of every query.
+# These can only be set at the start. The jobs need none of the first three features, and two of them
+# slow down the planning of every query. The last lets Spark remove the checkpoints it is done with.
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# Streaming state has an entry per item, so it is kept on disk instead of the executors' heaps.
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -38,11 +35,13 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent steps at once, so that small ones do not leave the cluster idle.
+def run_together(
+    spark: SparkSession, steps: Iterable[Callable[[], Result]], *, at_once: int | None = None
+) -> list[Result]:
+    """Submit independent steps, up to `at_once`, so that small ones do not leave the cluster idle.
 
     All steps have ended when this returns, or raises the first failure.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

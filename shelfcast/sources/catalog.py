@@ -1,8 +1,7 @@
 """The four tables and two views that analysts query with their own SQL.
 
-`create_catalog` makes them permanent in a database of the session's metastore, and
-`publish_warehouse` points them at a warehouse's files. Without a metastore, `register_views` gives
-a session the same six names.
+`create_catalog` makes them permanent in a database of the session's metastore, to be filled there.
+To show a warehouse under the same names instead, see `publishing`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast import schemas
-from shelfcast.errors import ConfigurationError
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.risk import SAFE, STOCK_LEVELS
 from shelfcast.scaling.frames import stacked
-from shelfcast.sources.warehouse import Warehouse
 
 FACT = "branch_sales"
 TABLES = {
@@ -40,25 +37,33 @@ VIEWS = {
         FROM {fact}
     """,
     "stock_alert_view": f"""
+        WITH last_month AS (
+            SELECT * FROM {{fact}} WHERE sale_month = (SELECT max(sale_month) FROM {{fact}})
+        )
         SELECT branch_id, city, product_id, category, stock_remaining, sale_date,
                CASE {_LEVELS} ELSE '{SAFE}' END AS risk_level
-        FROM {{fact}}
-        WHERE sale_date = (SELECT max(sale_date) FROM {{fact}})
+        FROM last_month
+        WHERE sale_date = (SELECT max(sale_date) FROM last_month)
     """,
 }
 
 
 def create_catalog(spark: SparkSession, database: str, location: str) -> None:
     """Create `database` and whichever of its tables and views are absent. Existing data stays."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION {_text(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION {literal(location)}")
     for name, columns in TABLES.items():
         spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {qualified(database, name)} ({columns}) USING parquet
             {"PARTITIONED BY (sale_month date)" if name == FACT else ""}
-            LOCATION {_text(f"{location}/{name}")}
+            LOCATION {literal(f"{location}/{name}")}
             """
         )
+    create_views(spark, database)
+
+
+def create_views(spark: SparkSession, database: str) -> None:
+    """Create whichever of the `VIEWS` of the fact in `database` are absent."""
     for name, query in VIEWS.items():
         body = query.format(fact=qualified(database, FACT))
         spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified(database, name)} AS {body}")
@@ -71,36 +76,6 @@ def insert_sales(sales: DataFrame, database: str) -> None:
     rows.repartitionByRange(*schemas.SERIES_ORDER).write.insertInto(qualified(database, FACT))
 
 
-def publish_warehouse(warehouse: Warehouse, database: str) -> None:
-    """Point the catalog's tables at the warehouse's current rows, creating the catalog if need be.
-
-    Only metadata changes, unless merges and appends have spread a table over several folders. It is
-    then rewritten into one first.
-    """
-    spark = warehouse.spark
-    create_catalog(spark, database, f"{warehouse.root}/catalog")
-    for table in warehouse.analyst_tables():
-        name = qualified(database, table.name)
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ConfigurationError(f"{name} is a managed table, and would lose its files.")
-        folder = table.create().compact()
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder)}")
-        if table.partition_by:
-            for (partition,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
-                column, _, value = partition.partition("=")
-                spark.sql(f"ALTER TABLE {name} DROP PARTITION ({column} = {_text(value)})")
-            spark.catalog.recoverPartitions(name)
-
-
-def register_views(warehouse: Warehouse) -> None:
-    """Give the session temporary views of the six names, over the warehouse as it is now."""
-    warehouse.sales.require()
-    for table in warehouse.analyst_tables():
-        table.create().read().createOrReplaceTempView(table.name)
-    for name, query in VIEWS.items():
-        warehouse.spark.sql(query.format(fact=FACT)).createOrReplaceTempView(name)
-
-
 def row_counts(spark: SparkSession, database: str) -> DataFrame:
     """The number of rows in each table and view, found by querying it by name."""
     kinds = {**dict.fromkeys(TABLES, "table"), **dict.fromkeys(VIEWS, "view")}
@@ -119,6 +94,7 @@ def qualified(*names: str) -> str:
     return ".".join(f"`{name.replace('`', '``')}`" for name in names)
 
 
-def _text(value: str) -> str:
+def literal(value: str) -> str:
+    """The SQL string literal for `value`."""
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -43,6 +43,28 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a free path. Raises `ConflictingWriteError` if it is taken."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise ConflictingWriteError(f"Another job wrote {target}. Run again.")
+
+
 @dataclass(frozen=True)
 class Journal:
     """JSON entries numbered from 1 in a folder, of which the highest is the one in force.
@@ -60,20 +82,13 @@ class Journal:
         while not self._lacks(beyond):
             beyond *= 2
         number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
-        if number == 0:
-            return 0, {}
-        file_system, location = _locate(self.spark, self._path(number))
-        with closing(file_system.open(location)) as stream:
-            return number, json.loads(bytes(stream.readAllBytes()))
+        return number, read_json(self.spark, self._path(number)) if number else {}
 
     def add(self, entry: dict[str, Any], *, after: int) -> None:
         """Make `entry` the successor of number `after`, unless another writer got there first."""
-        file_system, draft = _locate(self.spark, f"{self.folder}/draft-{uuid4().hex}")
-        with closing(file_system.create(draft, False)) as stream:
-            stream.write(json.dumps(entry).encode())
-        _, location = _locate(self.spark, self._path(after + 1))
-        if file_system.exists(location) or not file_system.rename(draft, location):
-            raise ConflictingWriteError(f"Another job wrote {self._path(after + 1)}. Run again.")
+        draft = f"{self.folder}/draft-{uuid4().hex}"
+        write_json(self.spark, draft, entry)
+        rename(self.spark, draft, self._path(after + 1))
 
     def _lacks(self, number: int) -> bool:
         return not exists(self.spark, self._path(number))

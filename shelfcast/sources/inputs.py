@@ -4,18 +4,30 @@ A data folder holds each table as `<name>.parquet`, which may be one file or a f
 """
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import MissingInputError
 from shelfcast.schemas import INPUT_TABLES
 from shelfcast.sources import files
 
 FILES_PER_BATCH = 1000
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+@dataclass(frozen=True)
+class WithSales:
+    """Stands in for a data folder: `sales` are its fact, and other tables come from `data_dir`."""
+
+    sales: DataFrame
+    data_dir: str | None = None
+
+
+def read_table(spark: SparkSession, data_dir: str | WithSales, name: str) -> DataFrame:
     """The input table `name`. Raises `MissingInputError` if the folder lacks it."""
+    if isinstance(data_dir, WithSales) and name == "branch_sales":
+        return data_dir.sales
     path = _table_path(spark, data_dir, name)
     return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
@@ -26,26 +38,25 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The input table `name` as a stream that delivers its files, oldest first, as they appear.
 
-    A backlog is worked off `files_per_batch` at a time, or all at once for None.
+    A backlog is worked off `files_per_batch` at a time.
     """
     path = _table_path(spark, data_dir, name)
     reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     parent, _, leaf = path.rpartition("/")
-    return reader.parquet(f"{parent}/{{{leaf}}}")
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{parent}/{{{leaf}}}")
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `.csv` files anywhere under `folder`, in the shape of the table `branch_files`.
 
     Files on disk have no upload number, so `file_id` is a 64-bit hash of the path within the
-    folder. It stays the same when files are added or the folder moves.
+    folder. It stays the same when files are added or the folder moves. The further column `arrival`
+    orders the files by time and then by name.
     """
     files.require(spark, folder, "the folder of uploads")
     found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
@@ -55,9 +66,15 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
         name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        F.struct(F.unix_micros("modificationTime"), name).alias("arrival"),
     )
 
 
+def file_count(spark: SparkSession, data_dir: str, name: str) -> int:
+    """How many files the table has. No rows are read."""
+    return files.data_files(spark, _table_path(spark, data_dir, name)).count()
+
+
 def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     """A token that changes when a file of the table is added or replaced. No rows are read."""
     listing = files.data_files(spark, _table_path(spark, data_dir, name))
@@ -65,7 +82,11 @@ def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
     return listing.select(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
 
 
-def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def _table_path(spark: SparkSession, data_dir: str | WithSales, name: str) -> str:
+    if isinstance(data_dir, WithSales):
+        if name == "branch_sales" or data_dir.data_dir is None:
+            raise MissingInputError(f"This job needs the files of {name}, from a data folder.")
+        data_dir = data_dir.data_dir
     path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
     files.require(spark, path, f"the table {name}")
     return path

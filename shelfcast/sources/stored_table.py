@@ -1,53 +1,47 @@
-"""Tables in plain folders that a failed job cannot leave half written.
+"""Parquet tables that a failed job cannot leave half written.
 
-Overwriting a Parquet folder deletes it before the new rows exist. Here each write goes to a new
-folder instead, and a journal entry then names the paths that make up the table. Readers see the
-state before a change or the state after it. Nothing is ever deleted.
+Overwriting a folder deletes it before the new rows exist. Here each write goes to a new folder, and
+a small journal entry then names the folders that count, so readers see a change whole or not at
+all.
+
+Stored files are never changed. A row is corrected by writing its new version, and reading takes the
+newest version of each key. A change therefore costs what it holds, whatever the table's size.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.errors import ConflictingWriteError, MissingInputError
-from shelfcast.scaling.frames import small_frame
+from shelfcast.scaling.frames import small_frame, stacked
 from shelfcast.scaling.joins import broadcast_if_small
 from shelfcast.sources import files
 
-# CSV follows RFC 4180, keeps outer spaces and tells an empty label from a missing value.
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
-}
-_READ_OPTIONS = {
-    "parquet": {},
-    "csv": {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": "\0"},
-}
-
-FILE_FORMATS = tuple(_WRITE_OPTIONS)
+# Folders are named like partitions of this column, whose values rise from write to write.
+WRITE = "write"
+# True on a row that says only that its key is gone.
+REMOVED = "removed"
 
-# Named like a partition, so that Spark reads several writes as one partitioned table.
-_WRITE_PREFIX = "write="
+# A search for integer keys hands the scan about 2**5 ranges that hold them.
+_RANGE_BITS = 5
 
 
 @dataclass(frozen=True)
-class _Contents:
-    """One state of a table, as its journal holds it."""
+class TableState:
+    """The `writes` that added rows, and the `corrections` that replace rows by key."""
 
-    paths: list[str] = field(default_factory=list)
+    version: int = 0
+    writes: list[str] = field(default_factory=list)
+    corrections: list[str] = field(default_factory=list)
     schema: dict | None = None
-    file_format: str = "parquet"
     last_batch: int | None = None
 
 
@@ -56,32 +50,50 @@ class StoredTable:
     """A table at `path`, for one writer at a time and any number of readers.
 
     With a `schema`, written rows are cast to it and the columns that they lack are null. Without
-    one, the table takes the columns of what replaces it. `partition_by` names derived columns to
-    partition the files by. `cluster_by` gives files of even size, however skewed the partitions,
-    that each hold a narrow range of those columns.
+    one, the table takes the columns of what replaces it. Corrections go by `keys`, which are never
+    null, and `compact` runs by itself after `compact_after` of them. Files are partitioned by the
+    derived columns `partition_by` and sorted by `sort_by`.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
+    keys: Sequence[str] = ()
+    compact_after: int | None = None
     partition_by: Mapping[str, Column] = field(default_factory=dict)
-    cluster_by: Sequence[str] = ()
-    file_format: str = "parquet"
+    sort_by: Sequence[str] = ()
 
     @property
     def name(self) -> str:
         """The last part of `path`."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def data_path(self) -> str:
+        """The folder that holds a folder for each write."""
+        return f"{self.path}/data"
+
+    def state(self) -> TableState:
+        """What the table consists of now."""
+        return TableState(**self._journal().latest()[1])
+
     def version(self) -> int:
         """A number that rises with every change, and is 0 until the table exists."""
-        return self._state()[0]
+        return self.state().version
+
+    def folders(self, state: TableState | None = None) -> list[str]:
+        """The folders that a state of the table needs, by default the current one."""
+        state = state or self.state()
+        return [self._folder(write) for write in (*state.writes, *state.corrections)]
+
+    def empty(self) -> DataFrame:
+        """The declared columns without any rows."""
+        return self._conform(small_frame(self.spark, [], self.schema))
 
     def create(self) -> StoredTable:
         """Create the table, empty, unless it exists."""
         if not self.version():
-            schema = self._conform(small_frame(self.spark, [], self.schema)).schema
-            self._journal().add(asdict(_Contents(schema=schema.jsonValue())), after=0)
+            self._commit(TableState(1, schema=self.empty().schema.jsonValue()))
         return self
 
     def require(self) -> StoredTable:
@@ -92,163 +104,160 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes to the table do not show in the result."""
-        contents = self.require()._state()[1]
-        return self._scan(contents, contents.paths)
-
-    def current_paths(self) -> list[str]:
-        """The folders and files that hold the rows, for tools that read them directly."""
-        return [f"{self._data_folder()}/{path}" for path in self._state()[1].paths]
+        return self._rows(self.require().state())
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch was committed already, and is only being replayed."""
-        committed = self._state()[1].last_batch
+        committed = self.state().last_batch
         if committed is not None and committed > batch_id:
             raise ConflictingWriteError(f"{self.path} is ahead of its stream's checkpoint.")
         return committed == batch_id
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table. They may be derived from the table itself."""
-        self._publish(self.version(), [], rows)
-
-    def compact(self) -> str:
-        """Rewrite the table into a single folder unless it is in one, and return that folder."""
-        version, contents = self.require()._state()
-        if len(contents.paths) != 1:
-            self._publish(version, [], self._scan(contents, contents.paths), contents.last_batch)
-        return self.current_paths()[0]
-
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` without touching the stored ones."""
-        version, contents = self._state()
-        self._extend(version, contents.paths, rows, contents.last_batch)
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of `wanted` in all of its columns."""
+        state = self.state()
+        if not state.writes:
+            return self.empty()
+        stored = self._rows(state).where(_in_ranges_of(wanted))
+        return stored.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """The `rows` whose `key` the table does not hold yet.
-
-        Only the range of keys in `rows` is looked at. Where keys rise over time, the Parquet
-        statistics then rule out most of the history.
-        """
-        contents = self._state()[1]
-        if not contents.paths:
+        """The `rows` whose `key` the table does not hold yet."""
+        state = self.state()
+        if not state.writes:
             return rows
-        lowest, highest = rows.select(F.min(key), F.max(key)).first()
-        stored = self._scan(contents, contents.paths).where(F.col(key).between(lowest, highest))
+        stored = self._rows(state).where(_in_ranges_of(rows.select(key)))
         return rows.join(broadcast_if_small(stored.select(key).distinct()), key, "left_anti")
 
-    def highest(self, key: str) -> int:
-        """The highest stored value of the integer `key`, or 0 if none is higher.
+    def highest(self, key: str, *, at_least: int = 0) -> int:
+        """The highest value that the integer `key` has had, if that is above `at_least`.
 
         The newest write is read first. What it holds lets the statistics rule out older files.
         """
-        contents, found = self._state()[1], 0
-        for paths in (contents.paths[-1:], contents.paths[:-1]):
-            if paths:
-                higher = self._scan(contents, paths).where(F.col(key) > found)
-                found = higher.select(F.max(key)).first()[0] or found
+        state, found = self.state(), at_least
+        for writes in (state.writes[-1:], state.writes[:-1]):
+            if writes:
+                higher = self._scan(state.schema, writes).where(F.col(key) > found)
+                found = higher.select(F.coalesce(F.max(key), F.lit(found))).first()[0]
         return found
 
-    def append_unseen(self, rows: DataFrame, key: str) -> None:
-        """Append the `unseen` rows, so that repeating the call adds nothing."""
-        version, contents = self._state()
-        self._extend(version, contents.paths, self.unseen(rows, key), contents.last_batch)
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table. They may be derived from the table itself."""
+        self._rewrite(self.version(), rows, None)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert `rows`, replacing stored rows that have the same `keys`."""
-        self.begin_update(rows.select(*keys)).commit(rows)
+    def compact(self) -> None:
+        """Rewrite the table as one folder, so that readers no longer apply corrections."""
+        state = self.require().state()
+        if len(self.folders(state)) > 1:
+            self._rewrite(state.version, self._rows(state), state.last_batch)
 
-    def begin_update(self, keys: DataFrame) -> Update:
-        """Find the stored rows that match a row of `keys`, in order to replace them.
+    def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
+        """Add `rows`, whose `keys` the table has never held."""
+        self.change(added=rows, batch_id=batch_id)
 
-        Only the key columns of the table are searched, and only files with a match are rewritten.
-        """
-        version, contents = self.create()._state()
-        stored = self._scan(contents, contents.paths)
-        if not contents.paths:
-            return Update(self, version, [], stored, stored)
-        on, keys = keys.columns, broadcast_if_small(keys)
-        located = stored.select(*on, F.col("_metadata.file_path").alias("_file"))
-        matches = located.join(keys, on, "left_semi").select("_file").distinct().collect()
-        hit = {_within_table(match["_file"]) for match in matches}
-        affected = self._scan(contents, sorted(hit))
-        return Update(
-            self,
-            version,
-            untouched_paths=self._paths_without(contents.paths, hit),
-            neighbours=affected.join(keys, on, "left_anti"),
-            matched=affected.join(keys, on, "left_semi"),
-        )
-
-    def _paths_without(self, paths: list[str], hit: set[str]) -> list[str]:
-        """`paths` less the `hit` files. A folder with a hit gives way to its other files."""
-        opened = {file.partition("/")[0] for file in hit}.intersection(paths)
-        inside = [
-            _within_table(file)
-            for folder in sorted(opened)
-            for file in files.data_files(self.spark, f"{self._data_folder()}/{folder}").inputFiles()
-        ]
-        return [path for path in (*inside, *paths) if path not in opened and path not in hit]
-
-    def _extend(
-        self, version: int, kept: list[str], rows: DataFrame, last_batch: int | None
+    def append_unseen(self, rows: DataFrame, key: str) -> None:
+        """Append the `unseen` rows, so that repeating the call adds nothing."""
+        version = self.version()
+        self.change(added=self.unseen(rows, key), based_on=version)
+
+    def change(
+        self,
+        *,
+        added: DataFrame | None = None,
+        upserted: DataFrame | None = None,
+        removed: DataFrame | None = None,
+        batch_id: int | None = None,
+        based_on: int | None = None,
     ) -> None:
-        """Publish an increment. Unbalanced, it would leave a tiny file per shuffle partition."""
-        balanced = rows if self.cluster_by else rows.hint("rebalance")
-        self._publish(version, kept, balanced, last_batch)
+        """Make several changes in one step, and record `batch_id` with them.
 
-    def _publish(
-        self, version: int, kept: list[str], rows: DataFrame, last_batch: int | None = None
-    ) -> None:
-        folder = f"{_WRITE_PREFIX}v{version + 1:08d}-{uuid4().hex[:12]}"
+        `added` rows are appended. The stored rows of every key in `upserted` or `removed` give way
+        to the `upserted` ones. Raises `ConflictingWriteError` if the table has left the version
+        that the changes are `based_on`.
+        """
+        state, schema = self.state(), self.empty().schema.jsonValue()
+        if based_on not in (None, state.version):
+            raise ConflictingWriteError(f"Another job changed {self.path}. Run again.")
+        new = [self._conform(added)] if added is not None else []
+        newer = [self._conform(upserted)] if upserted is not None else []
+        if not state.writes:
+            new, newer = new + newer, []
+        elif removed is not None:
+            newer.append(removed.select(*self.keys, F.lit(True).alias(REMOVED)).distinct())
+
+        writes = state.writes + self._write_increment(schema, new)
+        corrections = state.corrections + self._write_increment(schema, newer)
+        last_batch = state.last_batch if batch_id is None else batch_id
+        self._commit(TableState(state.version + 1, writes, corrections, schema, last_batch))
+        if self.compact_after and len(corrections) >= self.compact_after:
+            self.compact()
+
+    def _rows(self, state: TableState) -> DataFrame:
+        rows = self._scan(state.schema, state.writes)
+        if state.corrections:
+            newer = self._scan(state.schema, state.corrections)
+            is_newest = F.col(WRITE) == F.max(WRITE).over(Window.partitionBy(*self.keys))
+            standing = newer.withColumn(REMOVED, F.coalesce(REMOVED, ~is_newest))
+            unchanged = rows.join(newer, list(self.keys), "left_anti")
+            rows = unchanged.unionByName(standing.where(~F.col(REMOVED)))
+        return rows.to(StructType.fromJson(state.schema))
+
+    def _scan(self, schema: dict, writes: list[str]) -> DataFrame:
+        columns = StructType.fromJson(schema)
+        if self.keys:
+            columns = columns.add(REMOVED, "boolean").add(WRITE, "string")
+        if not writes:
+            return small_frame(self.spark, [], columns)
+        base = {"basePath": self.data_path} if self.keys or self.partition_by else {}
+        return self.spark.read.schema(columns).options(**base).parquet(*map(self._folder, writes))
+
+    def _rewrite(self, version: int, rows: DataFrame, last_batch: int | None) -> None:
         rows = self._conform(rows)
-        if self.cluster_by:
-            rows = rows.repartitionByRange(*self.cluster_by)
-        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
-        writer.save(f"{self._data_folder()}/{folder}", partitionBy=list(self.partition_by))
-        contents = _Contents([*kept, folder], rows.schema.jsonValue(), self.file_format, last_batch)
-        self._journal().add(asdict(contents), after=version)
+        writes, schema = [self._write(rows)], rows.schema.toNullable().jsonValue()
+        self._commit(TableState(version + 1, writes, [], schema, last_batch))
+
+    def _write_increment(self, schema: dict, parts: list[DataFrame]) -> list[str]:
+        """The write of `parts`, if they have rows. Unbalanced, each task would leave a file."""
+        if not parts:
+            return []
+        rows = stacked(parts)
+        writes = [self._write(rows if self.partition_by else rows.hint("rebalance"))]
+        return [] if self._scan(schema, writes).isEmpty() else writes
+
+    def _write(self, rows: DataFrame) -> str:
+        write = f"v{self.version() + 1:08d}-{uuid4().hex[:12]}"
+        if self.partition_by:
+            balanced = rows.hint("rebalance", *self.partition_by)
+            rows = balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.parquet(self._folder(write), partitionBy=list(self.partition_by))
+        return write
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.schema is not None:
             rows = rows.to(StructType.fromDDL(self.schema))
         return rows.withColumns(dict(self.partition_by))
 
-    def _scan(self, contents: _Contents, paths: list[str]) -> DataFrame:
-        schema = StructType.fromJson(contents.schema)
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.format(contents.file_format).schema(schema)
-        reader = reader.options(**_READ_OPTIONS[contents.file_format])
-        locations = [f"{self._data_folder()}/{path}" for path in paths]
-        if self.partition_by:
-            return reader.load(locations, basePath=self._data_folder()).select(*schema.names)
-        return reader.load(locations)
-
-    def _state(self) -> tuple[int, _Contents]:
-        version, entry = self._journal().latest()
-        return version, _Contents(**entry)
+    def _commit(self, state: TableState) -> None:
+        self._journal().add(asdict(state), after=state.version - 1)
 
     def _journal(self) -> files.Journal:
         return files.Journal(self.spark, f"{self.path}/journal")
 
-    def _data_folder(self) -> str:
-        return f"{self.path}/data"
-
+    def _folder(self, write: str) -> str:
+        return f"{self.data_path}/{WRITE}={write}"
 
-@dataclass(frozen=True)
-class Update:
-    """A pending replacement of the `matched` rows, which share files with their `neighbours`."""
-
-    table: StoredTable
-    version: int
-    untouched_paths: list[str]
-    neighbours: DataFrame
-    matched: DataFrame
 
-    def commit(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
-        """Put `rows` in the place of the matched ones, recording `batch_id` in the same step."""
-        rewritten = self.neighbours.unionByName(self.table._conform(rows))
-        self.table._extend(self.version, self.untouched_paths, rewritten, batch_id)
+def _in_ranges_of(wanted: DataFrame) -> Column:
+    """A test that a single integer column of `wanted` passes, and that Parquet statistics answer.
 
-
-def _within_table(file: str) -> str:
-    return file[file.rindex(f"/{_WRITE_PREFIX}") + 1 :]
+    Where keys rise over time, it rules out most of a table's history.
+    """
+    if [kind for _, kind in wanted.dtypes] != ["bigint"]:
+        return F.lit(True)
+    key = F.col(wanted.columns[0])
+    lowest, highest = wanted.select(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.shiftright(key, max((highest - lowest).bit_length() - _RANGE_BITS, 0))
+    ranges = wanted.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return reduce(operator.or_, (key.between(low, high) for _, low, high in ranges))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,15 @@ from shelfcast import schemas
 from shelfcast.errors import MissingInputError
 from shelfcast.functions.dates import month_start
 from shelfcast.scaling.scratch import fresh_folder
+from shelfcast.schemas import BRANCH_MONTH, BRANCH_WEEK, DAY_LABELS, ITEM, SERIES
 from shelfcast.session import run_together
 from shelfcast.sources import files
+from shelfcast.sources.exports import Export
 from shelfcast.sources.stored_table import StoredTable
 
+# A summary is rewritten after this many corrections. The fact is too large for a fixed schedule.
+COMPACT_AFTER = 32
+
 
 class Warehouse:
     """Names the tables, reports, models and stream checkpoints under `root`."""
@@ -21,33 +27,40 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = files.qualified(spark, str(root))
+        table = self._declare
 
         self.sales = StoredTable(
             spark,
             f"{self.root}/tables/branch_sales",
             schemas.SALES_FACT,
+            keys=["id"],
             partition_by={"sale_month": month_start("sale_date")},
-            cluster_by=schemas.SERIES_ORDER,
+            sort_by=schemas.SERIES_ORDER,
         )
-        self.inventory = self._declare("inventory_summary", schemas.INVENTORY_SUMMARY)
-        self.weekly = self._declare("weekly_aggregates", schemas.WEEKLY_AGGREGATES)
-        self.monthly = self._declare("monthly_aggregates", schemas.MONTHLY_AGGREGATES)
-
-        self.uploaded_sales = self._declare("uploaded_sales", schemas.UPLOADED_SALES)
-        self.upload_ledger = self._declare("upload_ledger", schemas.UPLOAD_LEDGER)
-        self.stale_months = self._declare("stale_months", schemas.STALE_MONTHS)
-        self.rejected_records = self._declare("rejected_records", schemas.REJECTED_RECORDS)
-        self.rejected_uploads = self._declare("rejected_uploads", schemas.REJECTED_UPLOAD_LINES)
-        self.rejected_till_lines = self._declare("rejected_till_lines", schemas.REJECTED_TILL_LINES)
-
-        self.daily_till_units = self._declare("daily_till_units", schemas.DAILY_TILL_UNITS)
-        self.counted_till_lines = self._declare("counted_till_lines", schemas.COUNTED_TILL_LINES)
-        self.late_till_lines = self._declare("late_till_lines", schemas.TILL_LINES)
-        self.sales_windows = self._declare("sales_windows", schemas.SALES_WINDOWS)
-        self.series_features = self._declare("series_features", schemas.SERIES_FEATURES)
-        self.series_stock = self._declare("series_stock", schemas.SERIES_STOCK)
-        self.stock_alert_log = self._declare("stock_alert_log", schemas.STOCK_ALERT_LOG)
-        self.scenario_answers = self._declare("scenario_answers", schemas.SCENARIO_ANSWERS)
+        self.inventory = table("inventory_summary", schemas.INVENTORY_SUMMARY, ITEM)
+        week_keys = [*BRANCH_WEEK, "category"]
+        self.weekly = table("weekly_aggregates", schemas.WEEKLY_AGGREGATES, week_keys)
+        self.monthly = table("monthly_aggregates", schemas.MONTHLY_AGGREGATES, BRANCH_MONTH)
+
+        self.uploaded_sales = table("uploaded_sales", schemas.UPLOADED_SALES)
+        self.upload_ledger = table("upload_ledger", schemas.UPLOAD_LEDGER)
+        self.touched_items = table("touched_items", schemas.TOUCHED_ITEMS)
+        self.rejected_feed = table("rejected_feed", schemas.REJECTED_RECORDS)
+        self.rejected_uploads = table("rejected_uploads", schemas.REJECTED_UPLOAD_LINES)
+        self.rejected_till_lines = table("rejected_till_lines", schemas.REJECTED_TILL_LINES)
+
+        branch_day, window = ["branch_id", "sale_date"], ["branch_id", "last_day"]
+        self.daily_till_units = table("daily_till_units", schemas.DAILY_TILL_UNITS, branch_day)
+        self.counted_till_lines = table("counted_till_lines", schemas.COUNTED_TILL_LINES)
+        self.late_till_lines = table("late_till_lines", schemas.TILL_LINES)
+        self.sales_windows = table("sales_windows", schemas.SALES_WINDOWS, window)
+        self.daily_sales = table("daily_sales", schemas.DAILY_SALES, [*DAY_LABELS, "sale_date"])
+        self.stock_spans = table("stock_spans", schemas.STOCK_SPANS, [*ITEM, "span"])
+        self.series_features = table("series_features", schemas.SERIES_FEATURES, SERIES)
+        self.series_stock = table("series_stock", schemas.SERIES_STOCK, SERIES)
+        self.shelf_counts = table("shelf_counts", schemas.SHELF_COUNTS)
+        self.alert_log = table("alert_log", schemas.STOCK_ALERT_LOG, ["id"])
+        self.scenario_answers = table("scenario_answers", schemas.SCENARIO_ANSWERS)
 
         self.demand_models_path = f"{self.root}/models/demand"
         self.tuned_forest_path = f"{self.root}/models/tuned_forest"
@@ -57,29 +70,39 @@ class Warehouse:
         """An empty warehouse in the session's shared folder, for trying a job out."""
         return cls(spark, fresh_folder(spark))
 
+    def tables(self) -> list[StoredTable]:
+        """All the tables above, whether or not they exist yet."""
+        return [member for member in vars(self).values() if isinstance(member, StoredTable)]
+
     def table(self, name: str) -> StoredTable:
-        """One of the tables above, by the name of its folder."""
-        for member in vars(self).values():
-            if isinstance(member, StoredTable) and member.name == name:
-                return member
+        """One of the `tables`, by the name of its folder."""
+        for table in self.tables():
+            if table.name == name:
+                return table
         raise MissingInputError(f"A warehouse has no table called {name}.")
 
     def analyst_tables(self) -> list[StoredTable]:
-        """The fact and its three summaries."""
-        return [self.sales, self.inventory, self.weekly, self.monthly]
+        """The fact, its summaries, the quarantines, the alert log and every stored report."""
+        quarantines = [self.rejected_feed, self.rejected_uploads, self.rejected_till_lines]
+        summaries = [self.inventory, self.weekly, self.monthly]
+        return [self.sales, *summaries, *quarantines, self.alert_log, *self.reports()]
 
     def report(self, name: str) -> StoredTable:
         """A finished report for analysts."""
         return StoredTable(self.spark, f"{self.root}/reports/{name}")
 
+    def reports(self) -> list[StoredTable]:
+        """The reports that have been stored."""
+        return [report for report in map(self.report, self._names("reports")) if report.version()]
+
     def replace_reports(self, **reports: DataFrame) -> None:
         """Store several reports at the same time."""
         writes = [partial(self.report(name).replace, rows) for name, rows in reports.items()]
         run_together(self.spark, writes)
 
-    def export(self, name: str, file_format: str = "csv") -> StoredTable:
+    def export(self, name: str) -> Export:
         """A chart table for a reporting tool."""
-        return StoredTable(self.spark, f"{self.root}/exports/{name}", file_format=file_format)
+        return Export(self.spark, f"{self.root}/exports/{name}", f"{self.root}/spare")
 
     def checkpoint_path(self, stream: str) -> str:
         """Where the stream of that name keeps its progress and state."""
@@ -89,20 +112,35 @@ class Warehouse:
         """The record of the finished runs of a stage."""
         return files.Journal(self.spark, f"{self.root}/stages/{stage}")
 
+    def publication(self, database: str) -> files.Journal:
+        """The record of the folders that each view of a catalog database reads."""
+        return files.Journal(self.spark, f"{self.root}/published/{database}")
+
+    def published_databases(self) -> list[str]:
+        """The catalog databases in which this warehouse has been published."""
+        return self._names("published")
+
     def unused_folders(self) -> list[str]:
-        """Folders left by replaced and failed writes, safe to delete while no job is running."""
-        return [
+        """Folders that no table, model or published view reads. Delete them while no job runs."""
+        used = {folder for table in (*self.tables(), *self.reports()) for folder in table.folders()}
+        for database in self.published_databases():
+            used.update(*self.publication(database).latest()[1].values())
+        for model in self._paths("models"):
+            _, saved = files.Journal(self.spark, f"{model}/journal").latest()
+            used.update(f"{model}/data/{name}" for name in saved.get("paths", []))
+        written = [
             folder
-            for area in ("tables", "reports", "exports", "models")
-            for name in files.list_names(self.spark, f"{self.root}/{area}")
-            for folder in self._unused_in(f"{self.root}/{area}/{name}")
+            for area in ("tables", "reports", "models")
+            for name in self._names(area)
+            for folder in self._paths(f"{area}/{name}/data")
         ]
+        return [folder for folder in (*written, *self._paths("spare")) if folder not in used]
+
+    def _names(self, folder: str) -> list[str]:
+        return files.list_names(self.spark, f"{self.root}/{folder}")
 
-    def _unused_in(self, path: str) -> list[str]:
-        _, entry = files.Journal(self.spark, f"{path}/journal").latest()
-        used = {current.partition("/")[0] for current in entry.get("paths", [])}
-        written = files.list_names(self.spark, f"{path}/data")
-        return [f"{path}/data/{name}" for name in written if name not in used]
+    def _paths(self, folder: str) -> list[str]:
+        return [f"{self.root}/{folder}/{name}" for name in self._names(folder)]
 
-    def _declare(self, name: str, schema: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/tables/{name}", schema)
+    def _declare(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/tables/{name}", schema, keys, COMPACT_AFTER)

@@ -9,8 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.sources.publishing import refresh_publications
 from shelfcast.sources.warehouse import Warehouse
 
+# State has an entry per item, so it is kept on disk instead of the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     warehouse: Warehouse,
@@ -22,13 +31,22 @@ def start(
     """Pass each batch's new or changed rows to `handle`, going on from where `name` last stopped.
 
     With an interval such as "5 minutes" for `every`, the stream runs until it is stopped. With None
-    it works off what has arrived and ends.
+    it works off what has arrived and ends. State goes to RocksDB, unless the session names a store.
     """
+
+    def handle_and_publish(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+        refresh_publications(warehouse)
+
+    settings = stream.sparkSession.conf
+    defaults = {key: value for key, value in _STATE_ON_DISK.items() if not settings.get(key, None)}
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.checkpoint_path(name))
-        .trigger(**trigger)
-        .foreachBatch(handle)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").trigger(**trigger)
+    writer = writer.option("checkpointLocation", warehouse.checkpoint_path(name))
+    try:
+        for key, value in defaults.items():
+            settings.set(key, value)
+        return writer.foreachBatch(handle_and_publish).start()
+    finally:
+        for key in defaults:
+            settings.unset(key)

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.errors import OutOfOrderError
 from shelfcast.functions.risk import stock_level
 from shelfcast.operators import features
 from shelfcast.scaling.frames import cached
+from shelfcast.scaling.joins import broadcast_if_small
 from shelfcast.scaling.ordered_groups import OrderedGroups, running_max
+from shelfcast.scaling.scratch import materialize
 from shelfcast.schemas import SERIES, SERIES_ORDER
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import runner
@@ -26,27 +27,30 @@ def raise_stock_alerts(
 ) -> StreamingQuery:
     """Log an alert whenever a series enters a dangerous stock level.
 
-    A row dated before an earlier row of its series is stale and ignored. A batch may be in any
-    order, but a series' ids must rise from batch to batch. The stream fails if they do not.
+    Rows count in the order of their ids, and one dated before an earlier row of its series is stale
+    and ignored. Usually a series goes on from its last shelf count. If one of its rows comes after
+    a higher id, its alerts are worked out again from `shelf_counts`, which can also withdraw some.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if warehouse.series_stock.has_batch(batch_id):
             return
+        if not warehouse.shelf_counts.has_batch(batch_id):
+            warehouse.shelf_counts.append(batch, batch_id=batch_id)
         arrived = batch.groupBy(*SERIES).agg(
             F.min("id").alias("lowest_id"),
             F.max("id").alias("highest_id"),
             F.max(_shelf_count()).alias("latest"),
         )
-        with cached(arrived):
-            update = warehouse.series_stock.begin_update(arrived.select(*SERIES))
-            with cached(update.matched) as known:
-                _require_rising_ids(known, arrived)
-                with cached(_level_changes(known, batch)) as alerts:
-                    warehouse.stock_alert_log.append_unseen(alerts, "id")
-                newest = [F.max(name).alias(name) for name in ("highest_id", "latest")]
-                both = known.unionByName(arrived.drop("lowest_id"))
-                update.commit(both.groupBy(*SERIES).agg(*newest), batch_id=batch_id)
+        with (
+            cached(arrived),
+            cached(warehouse.series_stock.matching(arrived.select(*SERIES))) as known,
+        ):
+            if not warehouse.alert_log.has_batch(batch_id):
+                _log_alerts(warehouse, batch, batch_id, known, arrived)
+            newest = [F.max(name).alias(name) for name in ("highest_id", "latest")]
+            both = known.unionByName(arrived.drop("lowest_id")).groupBy(*SERIES).agg(*newest)
+            warehouse.series_stock.change(upserted=both, batch_id=batch_id)
 
     needed = sales.select(*SERIES, *SERIES_ORDER, "stock_remaining")
     return runner.start(warehouse, "stock_alerts", needed, handle, every)
@@ -61,12 +65,14 @@ def keep_series_features(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if warehouse.series_features.has_batch(batch_id):
+        table = warehouse.series_features
+        if table.has_batch(batch_id):
             return
-        with cached(batch.groupBy(*SERIES).agg(F.count("*").alias("row_count"))) as added:
-            update = warehouse.series_features.begin_update(added.select(*SERIES))
-            with cached(update.matched) as known:
-                update.commit(_advanced_features(known, batch, added), batch_id=batch_id)
+        with (
+            cached(batch.groupBy(*SERIES).agg(F.count("*").alias("row_count"))) as added,
+            cached(table.matching(added.select(*SERIES))) as known,
+        ):
+            table.change(upserted=_advanced_features(known, batch, added), batch_id=batch_id)
 
     needed = sales.select(*SERIES, *SERIES_ORDER, "units_sold")
     return runner.start(warehouse, "series_features", needed, handle, every)
@@ -82,6 +88,28 @@ def _shelf_count() -> Column:
     return F.struct(*SERIES_ORDER, "stock_remaining")
 
 
+def _log_alerts(
+    warehouse: Warehouse, batch: DataFrame, batch_id: int, known: DataFrame, arrived: DataFrame
+) -> None:
+    log, on = warehouse.alert_log, list(SERIES)
+    continued = known.join(arrived.select(*on, "lowest_id"), on)
+    disordered = continued.where(F.col("lowest_id") < F.col("highest_id")).select(*on)
+    if disordered.isEmpty():
+        log.append(_level_changes(known, batch), batch_id=batch_id)
+        return
+
+    disordered = broadcast_if_small(materialize(disordered))
+    history = materialize(warehouse.shelf_counts.matching(disordered))
+    logged = log.matching(disordered)
+    due = materialize(_level_changes(known.limit(0), history).select(logged.columns))
+    log.change(
+        added=_level_changes(known, materialize(batch.join(disordered, on, "left_anti"))),
+        upserted=due.subtract(logged),
+        removed=logged.subtract(due),
+        batch_id=batch_id,
+    )
+
+
 def _level_changes(known: DataFrame, batch: DataFrame) -> DataFrame:
     """A batch's alerts. The last row that was not stale is the greatest earlier `_shelf_count`."""
     carried = known.select(*SERIES, "latest.*", F.lit(False).alias("is_new"))
@@ -98,12 +126,6 @@ def _level_changes(known: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def _require_rising_ids(known: DataFrame, arrived: DataFrame) -> None:
-    continued = known.join(arrived.select(*SERIES, "lowest_id"), list(SERIES))
-    if early := continued.where(F.col("lowest_id") <= F.col("highest_id")).first():
-        raise OutOfOrderError(f"Sale {early.lowest_id} came after sale {early.highest_id}.")
-
-
 def _advanced_features(known: DataFrame, batch: DataFrame, added: DataFrame) -> DataFrame:
     candidates = known.select(*SERIES, F.inline("recent")).unionByName(batch)
     lengths = known.select(added.columns).unionByName(added)

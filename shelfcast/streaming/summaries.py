@@ -1,6 +1,6 @@
 """Streams that keep totals current. A late row reopens whatever day, week or item it belongs to."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.operators import summaries, tills
 from shelfcast.operators.totals import daily_totals, units_and_revenue
 from shelfcast.scaling.frames import cached
-from shelfcast.schemas import ITEM
+from shelfcast.schemas import BRANCH_MONTH, ITEM
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import runner
@@ -20,30 +20,52 @@ WINDOW_DAYS = 7
 def keep_inventory_summary(
     warehouse: Warehouse, sales: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
-    """Run the inventory summary as a stateful aggregation, and store the items that change."""
+    """Keep each item's `stock_spans` as state, and store the summary of the items that change."""
+    spans = warehouse.stock_spans
 
     def handle(changed: DataFrame, _: int) -> None:
         with cached(changed):
-            warehouse.inventory.upsert(changed.withColumn("last_updated", F.localtimestamp()), ITEM)
+            spans.change(upserted=changed)
+            items = summaries.positions_from_spans(spans.matching(changed.select(*ITEM)), ITEM)
+            stamped = items.withColumn("last_updated", F.localtimestamp())
+            warehouse.inventory.change(upserted=stamped)
 
-    items = summaries.inventory_summary(sales)
-    return runner.start(warehouse, "inventory_summary", items, handle, every)
+    totals = summaries.stock_spans(sales, ITEM)
+    return runner.start(warehouse, "inventory_summary", totals, handle, every)
 
 
 def keep_weekly_aggregates(
     warehouse: Warehouse, sales: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
     """Run the weekly summary as a stateful aggregation, and store the weeks that change."""
-    keys = [*summaries.BRANCH_WEEK, "category"]
 
     def handle(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            warehouse.weekly.upsert(changed.withColumn("computed_at", F.localtimestamp()), keys)
+        warehouse.weekly.change(upserted=changed.withColumn("computed_at", F.localtimestamp()))
 
     weeks = summaries.weekly_aggregates(sales)
     return runner.start(warehouse, "weekly_aggregates", weeks, handle, every)
 
 
+def keep_monthly_aggregates(
+    warehouse: Warehouse, sales: DataFrame, *, every: str | None = None
+) -> StreamingQuery:
+    """Keep the daily totals as state, and store every branch-month in which one of them changes.
+
+    The whole branch-month is worked out again from its days, since a late return can move the peak.
+    """
+    days = warehouse.daily_sales
+
+    def handle(changed: DataFrame, _: int) -> None:
+        dated = changed.withColumns({"year": F.year("sale_date"), "month": F.month("sale_date")})
+        with cached(dated):
+            days.change(upserted=dated)
+            reopened = days.matching(dated.select(*BRANCH_MONTH).distinct())
+            months = summaries.monthly_aggregates(reopened)
+            warehouse.monthly.change(upserted=months.withColumn("computed_at", F.localtimestamp()))
+
+    return runner.start(warehouse, "monthly_aggregates", daily_totals(sales), handle, every)
+
+
 def keep_sales_windows(
     warehouse: Warehouse, sales: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
@@ -63,8 +85,7 @@ def keep_sales_windows(
             .groupBy("branch_id", F.date_add("sale_date", "ahead").alias("last_day"))
             .agg(F.sum("transactions").alias("transactions"), *units_and_revenue())
         )
-        keys = ["branch_id", "last_day"]
-        _add_once(warehouse.sales_windows, windows, keys, batch_id, with_average)
+        _add_once(warehouse.sales_windows, windows, batch_id, with_average)
 
     return runner.start(warehouse, "sales_windows", sales, handle, every)
 
@@ -82,7 +103,7 @@ def keep_daily_till_units(
         counted = warehouse.counted_till_lines
         with cached(counted.unseen(tills.countable_lines(batch), "line_id")) as new:
             days = tills.daily_till_units(new)
-            _add_once(warehouse.daily_till_units, days, ["branch_id", "sale_date"], batch_id)
+            _add_once(warehouse.daily_till_units, days, batch_id)
             warehouse.late_till_lines.append_unseen(new.where(tills.is_late()), "line_id")
             counted.append(new)
 
@@ -92,7 +113,6 @@ def keep_daily_till_units(
 def _add_once(
     table: StoredTable,
     increments: DataFrame,
-    keys: Sequence[str],
     batch_id: int,
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> None:
@@ -100,7 +120,7 @@ def _add_once(
     if table.has_batch(batch_id):
         return
     with cached(increments):
-        update = table.begin_update(increments.select(*keys))
-        sums = [F.sum(name).alias(name) for name in increments.drop(*keys).columns]
-        both = update.matched.select(increments.columns).unionByName(increments)
-        update.commit(finish(both.groupBy(*keys).agg(*sums)), batch_id=batch_id)
+        stored = table.matching(increments.select(*table.keys))
+        sums = [F.sum(name).alias(name) for name in increments.drop(*table.keys).columns]
+        both = stored.select(increments.columns).unionByName(increments)
+        table.change(upserted=finish(both.groupBy(*table.keys).agg(*sums)), batch_id=batch_id)

@@ -3,6 +3,7 @@
 The spoiled records and lines are made up for the tests.
 """
 
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -27,6 +28,10 @@ from tests.support import (
 )
 
 
+def till_line(number, units=7, factor="1", opening=4):
+    return (number, "B1", "P2", units, Decimal(factor), opening, RECEIVED, RECEIVED)
+
+
 @pytest.fixture
 def history(spark, warehouse):
     """A warehouse with one sale in each of three months, and their monthly summary."""
@@ -47,7 +52,7 @@ def test_a_feed_load_replaces_the_fact_and_its_quarantine(spark, history):
         ingest.load_feed(history, frame(spark, "branch_feed", records * 2))
         [(sale_id, units, loaded)] = values(history.sales.read(), "id", "units_sold", "created_at")
         assert (sale_id, units) == (7, 3) and loaded is not None
-        rejected = values(history.rejected_records.read(), "feed_id", "bad_field", "reason")
+        rejected = values(history.rejected_feed.read(), "feed_id", "bad_field", "reason")
         assert rejected == [(3, "units_sold", "malformed")]
     report = values(history.report("load_summary").read(), "level", "records", "units_sold")
     assert sorted(report) == [("branch", 1, 3), ("category", 1, 3), ("total", 1, 3)]
@@ -79,7 +84,7 @@ def test_a_stopped_merge_and_monthly_refresh_end_as_an_unbroken_one(spark, histo
 
     def job():
         ingest.merge_feed(history, moved_and_new)
-        aggregation.refresh_stale_months(history)
+        aggregation.refresh_touched(history)
 
     with stop_after_commit(commit), pytest.raises(Stopped):
         job()
@@ -87,15 +92,77 @@ def test_a_stopped_merge_and_monthly_refresh_end_as_an_unbroken_one(spark, histo
 
     sales, monthly = history.sales.read(), history.monthly.read()
     assert sorted(values(sales, "id")) == [1, 2, 3, 9]
-    assert values(history.rejected_records.read(), "feed_id") == [3]
+    assert values(history.rejected_feed.read(), "feed_id") == [3]
     assert_same_rows(monthly.drop("computed_at"), summaries.monthly_aggregates(sales))
     assert values(monthly.where("year = 2024").orderBy("month")) == untouched
-    assert history.stale_months.read().isEmpty()
+    assert history.touched_items.read().isEmpty()
+
+
+def test_touched_items_need_a_summary_to_be_refreshed_in(warehouse):
+    with pytest.raises(MissingInputError, match="no summary"):
+        aggregation.refresh_touched(warehouse)
+
+
+def test_all_summaries_equal_a_rebuild_after_moves_appends_and_a_stop(spark, history, lists):
+    aggregation.refresh_summaries(history, history.sales.read())
+    moves = [record(n, n, product_id="P2", sale_date=f"2024-12-{29 + n}") for n in (1, 2)]
+    ingest.merge_feed(history, frame(spark, "branch_feed", moves))
+    aggregation.refresh_touched(history)
+    new_year = [record(3, 3, product_id="P2", sale_date="2025-01-01")]
+    ingest.merge_feed(history, frame(spark, "branch_feed", new_year))
+    ingest.append_till_lines(history, frame(spark, "till_lines", [till_line(1)]), *lists)
+    with stop_after_commit(1), pytest.raises(Stopped):
+        aggregation.refresh_touched(history)
+    aggregation.refresh_touched(history)
+    for table in (history.inventory, history.weekly, history.monthly):
+        rebuilt = getattr(summaries, table.name)(history.sales.read())
+        assert_same_rows(table.read().select(rebuilt.columns), rebuilt)
+    assert set(values(history.inventory.read(), "product_id")) == {"P2"}
+
+
+def test_merges_write_what_they_change_and_a_repeated_feed_writes_nothing(spark, warehouse):
+    ingest.load_sales(warehouse, frame(spark, "branch_sales", [sale(n) for n in range(1000)]))
+    records = frame(spark, "branch_feed", [record(n, 100 * n) for n in range(13)])
+    for _ in range(2):
+        ingest.merge_feed(warehouse, records)
+        written = [spark.read.parquet(folder).count() for folder in warehouse.sales.folders()]
+        assert written == [1000, 3, 10]
+
+
+@pytest.mark.parametrize("order", ["feed uploads tills", "tills uploads feed tills uploads feed"])
+def test_no_source_drops_or_overwrites_the_sales_of_another(spark, history, lists, order):
+    clashing = [ingest.FIRST_FREE_ID + step for step in range(5)]
+    records = frame(spark, "branch_feed", [record(n, one) for n, one in enumerate([1, *clashing])])
+    files = frame(spark, "branch_files", [upload(1, GOOD_LINE, GOOD_LINE)])
+    loads = {
+        "feed": (ingest.merge_feed, records),
+        "uploads": (ingest.append_uploads, files),
+        "tills": (ingest.append_till_lines, frame(spark, "till_lines", [till_line(1)] * 2), *lists),
+    }
+    for job, *tables in map(loads.get, order.split()):
+        job(history, *tables)
+    sales = history.sales.read()
+    assert sorted(values(sales.select(*feed.provenance(), "line_number", "units_sold"))) == [
+        ("sales", 1, None, 2),
+        ("sales", 2, None, 1),
+        ("sales", 3, None, 1),
+        *(("sales", number, None, 2) for number in clashing),
+        ("till", 1, None, 7),
+        ("upload", 1, 2, 2),
+        ("upload", 1, 3, 2),
+    ]
+    assert len(set(values(sales, "id"))) == 11
+    assert None not in values(sales.where("id > 3"), "created_at")
 
 
-def test_stale_months_need_a_summary_to_be_refreshed_in(warehouse):
-    with pytest.raises(MissingInputError, match="monthly_aggregates"):
-        aggregation.refresh_stale_months(warehouse)
+def test_files_of_a_folder_are_numbered_in_the_order_of_their_arrival(spark, warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for units, (name, received) in enumerate(zip("edabc", (1, 2, 3, 3, 3))):
+        path = tmp_path / "inbox" / f"{name}.csv"
+        path.write_text(f"{HEADER}\n{GOOD_LINE.replace(',2,', f',{units},')}")
+        os.utime(path, (received, received))
+    ingest.append_uploads(warehouse, read_upload_folder(spark, str(tmp_path / "inbox")))
+    assert values(warehouse.sales.read().orderBy("id"), "units_sold") == [0, 1, 2, 3, 4]
 
 
 def test_bad_lines_are_quarantined_with_their_number_text_and_reason(spark, warehouse):
@@ -113,7 +180,7 @@ def test_bad_lines_are_quarantined_with_their_number_text_and_reason(spark, ware
     ]
 
 
-@pytest.mark.parametrize("commit", range(1, 4))
+@pytest.mark.parametrize("commit", range(1, 5))
 def test_a_stopped_append_loads_each_file_once(spark, history, commit):
     first = [upload(20, GOOD_LINE, "bad", GOOD_LINE), upload(10, GOOD_LINE), upload(15)]
     with stop_after_commit(commit), pytest.raises(Stopped):
@@ -159,11 +226,8 @@ def test_a_folder_of_csv_files_reads_like_the_table_and_keeps_its_ids(spark, tmp
 
 
 def test_till_revenue_goes_to_the_even_cent_and_overflows_are_refused(spark, lists):
-    def line(number, units, factor, opening=4):
-        return (number, "B1", "P2", units, Decimal(factor), opening, RECEIVED, RECEIVED)
-
-    rows = [line(1, 1, "0.5"), line(2, 3, "0.5"), line(3, -5, "0.5"), line(4, 9, "1")]
-    rows += [line(5, 2**62, "1"), line(6, 1, "1", opening=-(2**63))]
+    rows = [till_line(1, 1, "0.5"), till_line(2, 3, "0.5"), till_line(3, -5, "0.5")]
+    rows += [till_line(4, 9), till_line(5, 2**62), till_line(6, 1, opening=-(2**63))]
     checked = tills.checked_lines(frame(spark, "till_lines", rows), *lists).orderBy("line_id")
     assert values(checked, "revenue", "stock_remaining", "reason") == [
         (Decimal("0.02"), 3, None),

@@ -3,9 +3,11 @@
 import statistics
 from datetime import date, timedelta
 from itertools import accumulate
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError, NotEnoughDataError
@@ -14,7 +16,7 @@ from shelfcast.models.demand import FOREST, LINEAR, DemandModels, ForestSettings
 from shelfcast.models.linear import LinearModel
 from shelfcast.operators import features
 from shelfcast.operators.features import FEATURES
-from shelfcast.plans import training
+from shelfcast.plans import ingest, training
 from shelfcast.queries import models as queries
 from shelfcast.queries.features import FEATURE_MATRIX_SQL, LABEL_ENCODE_SQL, PAST_ONLY_FEATURES_SQL
 from shelfcast.scaling.frames import small_frame
@@ -25,6 +27,7 @@ from tests import awkward
 from tests.support import (
     assert_same_rows,
     frame,
+    record,
     run_sql,
     sale,
     stop_after_commit,
@@ -101,6 +104,18 @@ def test_linear_coefficients_match_numpy(spark, data_dir):
     ]
 
 
+def test_one_enormous_sale_does_not_cost_the_linear_fit_its_precision(spark, sample_dir, tmp_path):
+    units = "if(id = 200, 999999999, units_sold)"
+    enormous = f"SELECT * REPLACE ({units} AS units_sold) FROM branch_sales"
+    rows = [tuple(row.values()) for row in run_sql(sample_dir, enormous).to_pylist()]
+    write_part(tmp_path, "branch_sales", rows)
+    train = TrainingData.derive(read_sales(spark, tmp_path)).checkpointed().train
+    weights = values(demand.fit_linear(train).terms(spark), "coefficient")
+    inputs = train.toArrow().to_pandas()
+    assert inputs.lag_7_units.max() > 10**8 or inputs.rolling_7_mean.max() > 10**8
+    assert weights == pytest.approx(least_squares(inputs), rel=1e-5, abs=1e-6)
+
+
 @pytest.mark.parametrize("count", [1, 2, 50])
 def test_collinear_and_constant_inputs_still_give_the_least_error(spark, count):
     a, b, noise = np.random.default_rng(0).normal(size=(3, count))
@@ -175,6 +190,35 @@ def test_the_forest_does_not_depend_on_the_order_of_its_input(trained):
     assert again.featureImportances == fitted.forest.featureImportances
 
 
+def test_the_forest_does_not_depend_on_the_size_of_the_cluster(spark, trained):
+    noise = {name: F.hash("id", F.lit(name)) % 5 for name in (*FEATURES, "units_sold")}
+    rows, forests = spark.range(40_000).withColumns(noise), []
+    for cores in (2, 4):
+        with patch.object(SparkContext, "defaultParallelism", cores):
+            forest = demand.fit_forest(rows.repartition(cores), SMALL_FOREST)
+        forests.append(forest.toDebugString.partition("\n")[2])
+    assert forests[0] == forests[1]
+    assert DemandModels.load(spark, trained[0].demand_models_path).settings == SMALL_FOREST
+
+
+def test_monitoring_scores_only_later_sales_and_keeps_the_codes_of_training(spark, warehouse):
+    def day(number):
+        return date(2024, 1, 1) + timedelta(number)
+
+    sales = frame(spark, "branch_sales", [sale(n, day(n), units=4) for n in range(28)])
+    ingest.load_sales(warehouse, sales)
+    with pytest.raises(MissingInputError, match="Train them first"):
+        training.monitor_demand_models(warehouse)
+    training.save_demand_models(warehouse, sales, SMALL_FOREST)
+    fed = [(27, "Pantry", "4"), (28, "Pantry", "7"), (29, "Pantry", "1"), (30, "A new one", "4")]
+    records = [record(n, n, sale_date=str(day(n)), category=c, units_sold=u) for n, c, u in fed]
+    ingest.merge_feed(warehouse, frame(spark, "branch_feed", records))
+    training.monitor_demand_models(warehouse)
+    unscored, scored = sorted(values(warehouse.report("model_monitoring").read()))
+    assert unscored == (day(28), "A new one", 0, 1, *[None] * 5)
+    assert scored[2:] == pytest.approx((2, 0, 8, 8, 8, 3, 3))
+
+
 def test_scenarios_are_checked_and_then_scored(spark, awkward_dir, trained):
     answers = training.score_scenarios(trained[0], read_table(spark, awkward_dir, "scenarios"))
     answers = answers.orderBy("scenario_id").collect()

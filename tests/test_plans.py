@@ -5,10 +5,11 @@ from datetime import date
 
 import pytest
 
-from shelfcast.operators import dashboard, features
+from shelfcast.operators import dashboard, features, reports
 from shelfcast.plans import ingest
 from shelfcast.queries import named_queries
-from tests.support import plan_of
+from shelfcast.sources import publishing
+from tests.support import assert_same_rows, plan_of
 
 # The modules whose queries return a plan over the input, and not a table that a job has stored.
 LAZY_MODULES = {"audits", "reports", "summaries", "comparisons", "dashboard", "stock", "sketches"}
@@ -84,6 +85,16 @@ def test_a_selection_skips_the_stored_facts_other_months(warehouse, sample_sales
     assert selected.count() == dashboard.filter_sales(sample_sales, *period).count()
 
 
+def test_stock_alerts_read_only_the_stored_facts_last_month(spark, warehouse, sample_sales):
+    ingest.load_sales(warehouse, sample_sales)
+    publishing.register_views(warehouse)
+    for alerts in (reports.stock_alerts(warehouse.sales.read()), spark.table("stock_alert_view")):
+        scans = [line for line in plan_of(alerts).splitlines() if "sale_date:date" in line]
+        pruned = r"PartitionFilters: \[[^\]]*sale_month#\d+ = (Reused)?Subquery"
+        assert len(scans) >= 2 and all(re.search(pruned, scan) for scan in scans)
+        assert_same_rows(alerts, reports.stock_alerts(sample_sales))
+
+
 def test_the_last_rows_of_a_series_are_picked_before_the_shuffle(sample_sales):
     text = plan_of(features.recent_sales(sample_sales, "units_sold"))
     assert re.search(r"WindowGroupLimit .* 14, Partial", text) and shuffles(text) == 1

@@ -28,6 +28,9 @@ SIZE_DEPENDENT = [
     "load_till_lines",
     "append_branch_files",
     "refresh_monthly_after_upsert",
+    "refresh_summaries_after_upsert",
+    "load_all_sources",
+    "feed_restatements",
     "stream_stock_alerts",
 ]
 

@@ -13,6 +13,7 @@ from shelfcast.plans import aggregation, reporting
 from shelfcast.plans.stages import AGGREGATE, EXPORT, INGEST, STAGES, TRAIN, run_stages
 from shelfcast.queries import named_queries
 from shelfcast.sources.inputs import read_sales
+from shelfcast.sources.warehouse import Warehouse
 from tests import awkward
 from tests.support import HEADER, Stopped, assert_same_rows, record, run_sql, values, write_part
 
@@ -108,7 +109,7 @@ def test_a_day_at_the_command_line(spark, feed_dir, tmp_path, capsys):
     assert "RandomForest" in shelfcast("run", "--data", feed_dir, "--trees", "2", "--depth", "2")
     write_part(feed_dir, "branch_feed", [record(100, 100)])
     shelfcast("stream", "feed", "--data", feed_dir)
-    shelfcast("refresh-months")
+    shelfcast("refresh")
     assert "305.00" in shelfcast("sql", "SELECT sum(total_revenue) FROM monthly_aggregates")
 
     (tmp_path / "inbox").mkdir()
@@ -119,7 +120,33 @@ def test_a_day_at_the_command_line(spark, feed_dir, tmp_path, capsys):
 
     write_part(feed_dir, "scenarios", awkward.tables()["scenarios"])
     assert "unknown_label" in shelfcast("score", "--data", feed_dir)
-    assert "stale_months" in shelfcast("unused")
+    assert "touched_items" in shelfcast("unused")
+    assert "2025-02-24" in shelfcast("monitor")
+    assert "top_products" in shelfcast("reports")
+    assert "310.00" in shelfcast("sql", "SELECT total_revenue FROM top_products")
+
+
+def test_selections_and_parameters_reach_the_stored_fact_and_change_nothing(
+    spark, feed_dir, tmp_path
+):
+    store, outputs = tmp_path / "out", map(str, map(tmp_path.joinpath, "abcdef"))
+
+    def result(*arguments):
+        output = next(outputs)
+        assert cli.main([*arguments, "--warehouse", str(store), "--output", output], spark) == 0
+        return spark.read.parquet(output)
+
+    run_stages(Warehouse(spark, store), feed_dir, [INGEST, AGGREGATE])
+    before = sorted(store.rglob("*"))
+    assert values(result("dashboard").where("panel = 'kpi'"), "sales_rows") == [60]
+    assert values(result("dashboard", "--city", "ashby"), "panel", "sales_rows") == [("kpi", 0)]
+    assert values(result("dashboard", "--rows", "--end", "2025-01-06"), "id") == [0]
+    assert values(result("query", "sales_kpis", "--set", "end=2025-01-09"), "total_units") == [6]
+    assert result("sql", "SELECT * FROM rejected_uploads, alert_log").isEmpty()
+    assert sorted(store.rglob("*")) == before
+    for wrong in ("end=soon", "colour=red"):
+        command = ["query", "sales_kpis", "--warehouse", str(store), "--set", wrong]
+        assert cli.main(command, spark) == 1
 
 
 def test_a_query_can_be_written_to_a_folder(spark, awkward_dir, tmp_path):

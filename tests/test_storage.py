@@ -2,30 +2,30 @@
 
 import csv
 from dataclasses import replace
-from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from shelfcast.errors import ConflictingWriteError, MissingInputError
+from shelfcast.errors import ConfigurationError, ConflictingWriteError, MissingInputError
 from shelfcast.models.demand import DemandModels
 from shelfcast.operators import reports
-from shelfcast.plans import aggregation, ingest
+from shelfcast.plans import aggregation, ingest, reporting
 from shelfcast.scaling.frames import cached, small_frame
-from shelfcast.sources import catalog
+from shelfcast.sources import catalog, publishing
 from shelfcast.sources.files import Journal
 from shelfcast.sources.inputs import read_sales
 from shelfcast.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, frame, record, sale, values
+from tests.support import Stopped, assert_same_rows, frame, plan_of, record, sale, values
 
 COLUMNS = "id bigint, label string"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "some table"), COLUMNS)
+    return StoredTable(spark, str(tmp_path / "some table"), COLUMNS, keys=["id"])
 
 
 @pytest.fixture
@@ -77,36 +77,46 @@ def test_a_reader_keeps_the_state_that_it_started_with(table, rows):
     assert (values(before), stored(table)) == ([(1, "a")], [(1, "A")])
 
 
-def test_only_folders_without_any_current_file_are_listed_as_unused(warehouse, rows):
+def test_only_folders_that_nothing_reads_are_listed_as_unused(warehouse, rows):
     report = warehouse.report("labels")
     report.replace(rows((1, "a")))
-    [replaced] = report.current_paths()
-    report.replace(rows((1, "a"), (2, "b")).repartitionByRange(2, "id"))
-    report.upsert(rows((2, "B")), ["id"])
+    [replaced] = report.folders()
+    report.replace(rows((1, "a"), (2, "b")))
     for _ in range(2):
         DemandModels(rows((0, "code"))).save(warehouse.demand_models_path)
-    old_report, old_models = warehouse.unused_folders()
-    assert old_report == replaced
+        warehouse.export("labels").replace(rows((1, "a")))
+    old_report, old_models, old_export = warehouse.unused_folders()
+    assert old_report == replaced and old_export.endswith("-earlier")
     assert old_models.startswith(f"{warehouse.demand_models_path}/data/v00000001")
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table, rows):
+def test_a_change_writes_its_own_rows_and_rewrites_no_file(spark, table, rows):
     table.replace(rows((1, "a"), (2, "b"), (3, "c")).repartitionByRange(2, "id"))
     table.append(rows((4, "d")))
     before = set(table.read().inputFiles())
-    table.upsert(rows((2, "B"), (5, "e")), ["id"])
-    assert (len(before), len(before - set(table.read().inputFiles()))) == (3, 1)
-    table.upsert(rows((3, "C")), ["id"])
-    assert stored(table) == [(1, "a"), (2, "B"), (3, "C"), (4, "d"), (5, "e")]
+    table.change(upserted=rows((2, "B"), (5, "e")))
+    assert before < set(table.read().inputFiles())
+    assert spark.read.parquet(table.folders()[-1]).count() == 2
+    table.change(added=rows((6, "f")), upserted=rows((2, "2")), removed=rows((3, ""), (5, "")))
+    assert stored(table) == [(1, "a"), (2, "2"), (4, "d"), (6, "f")]
+    table.change(upserted=rows((3, "C")), removed=rows((3, "")))
+    assert values(table.matching(rows((3, ""), (5, "")).select("id"))) == [(3, "C")]
 
 
-def test_an_upsert_keeps_the_other_files_while_a_reader_has_the_table_cached(table, rows):
+def test_an_upsert_keeps_the_other_rows_while_a_reader_has_the_table_cached(table, rows):
     table.replace(rows((1, "a"), (2, "b")).repartitionByRange(2, "id"))
     with cached(table.read()):
-        table.upsert(rows((2, "B")), ["id"])
+        table.change(upserted=rows((2, "B")))
     assert stored(table) == [(1, "a"), (2, "B")]
 
 
+def test_a_search_hands_the_ranges_of_its_keys_to_the_scan(table, rows):
+    table.replace(rows((-(2**63), "a"), (5, "b"), (10**18, "c"), (2**63 - 1, "d")))
+    found = table.matching(rows((-(2**63), ""), (4, ""), (5, ""), (2**63 - 1, "")).select("id"))
+    assert "And(GreaterThanOrEqual(id,4),LessThanOrEqual(id,5))" in plan_of(found)
+    assert sorted(values(found, "label")) == ["a", "b", "d"]
+
+
 def test_rows_with_a_stored_key_are_not_appended_again(table, rows):
     table.append_unseen(rows((1, "a"), (1, "b")), "id")
     table.append_unseen(rows((1, "c"), (2, "d")), "id")
@@ -121,31 +131,36 @@ def test_the_highest_key_is_found_in_whichever_write_holds_it(table, rows):
         assert table.highest("id") == highest
 
 
-def test_an_update_that_was_overtaken_fails_instead_of_losing_rows(table, rows):
+def test_a_change_that_was_overtaken_fails_instead_of_losing_rows(table, rows):
     table.replace(rows((1, "a")))
-    update = table.begin_update(rows((1, "A")).select("id"))
+    version = table.version()
     table.append(rows((2, "b")))
     with pytest.raises(ConflictingWriteError):
-        update.commit(rows((1, "A")))
+        table.change(upserted=rows((1, "A")), based_on=version)
     assert stored(table) == [(1, "a"), (2, "b")]
 
 
 def test_compacting_keeps_the_rows_and_the_last_batch(table, rows):
-    table.append(rows((1, "a")))
-    table.begin_update(rows((2, "b")).select("id")).commit(rows((2, "b")), batch_id=4)
-    assert [table.compact()] == table.current_paths()
-    assert stored(table) == [(1, "a"), (2, "b")]
+    table = replace(table, compact_after=2)
+    table.append(rows((1, "a"), (3, "c")))
+    table.change(upserted=rows((2, "b")), batch_id=3)
+    assert len(table.folders()) == 2
+    table.change(removed=rows((3, "c")), batch_id=4)
+    assert len(table.folders()) == 1 and stored(table) == [(1, "a"), (2, "b")]
     assert table.has_batch(4) and not table.has_batch(5)
     with pytest.raises(ConflictingWriteError, match="checkpoint"):
         table.has_batch(0)
 
 
-def test_any_label_survives_csv_for_spark_and_for_other_readers(table, rows):
+def test_any_reader_finds_just_the_latest_export_with_its_labels_intact(warehouse, rows, tmp_path):
     labels = [" outer ", "a,b", 'say "hi"', "Café", "two\nlines", "two\r\nlines", "\\", "", "#x"]
-    export = replace(table, file_format="csv")
+    export = warehouse.export("labels")
+    export.replace(rows((1, "earlier")))
     export.replace(rows(*enumerate(labels)))
+    with pytest.raises(Exception, match="disk full"):
+        export.replace(export.read().withColumn("label", F.raise_error("disk full").cast("string")))
     assert stored(export) == list(enumerate(labels))
-    [part] = Path(export.current_paths()[0]).glob("*.csv")
+    [part] = (tmp_path / "ware house" / "exports" / "labels").rglob("*.csv")
     with part.open(newline="", encoding="utf-8") as text:
         assert [row["label"] for row in csv.DictReader(text)] == labels
 
@@ -165,15 +180,21 @@ def test_errors_in_creating_the_catalog_are_raised(spark, tmp_path):
         catalog.create_catalog(spark, "not a name", str(tmp_path))
 
 
-def test_the_catalog_follows_the_warehouse_each_time_it_is_published(spark, warehouse, database):
+@pytest.fixture
+def published(spark, warehouse, database):
+    """A warehouse of two sales and their reports, published in `database`."""
     sales = frame(spark, "branch_sales", [sale(1, "2024-01-01"), sale(2, "2024-02-01")])
     ingest.load_sales(warehouse, sales)
-    catalog.publish_warehouse(warehouse, database)
-    assert values(spark.table(f"{database}.stock_alert_view"), "stock_remaining") == [100]
+    reporting.publish_reports(warehouse, sales)
+    publishing.publish_warehouse(warehouse, database)
+    return warehouse
 
-    ingest.merge_feed(warehouse, frame(spark, "branch_feed", [record(1, 1), record(2, 3)]))
-    aggregation.refresh_summaries(warehouse, warehouse.sales.read())
-    catalog.publish_warehouse(warehouse, database)
+
+def test_the_catalog_follows_each_job_without_a_rewrite_of_the_fact(spark, published, database):
+    assert values(spark.table(f"{database}.stock_alert_view"), "stock_remaining") == [100]
+    before = set(published.sales.read().inputFiles())
+    ingest.merge_feed(published, frame(spark, "branch_feed", [record(1, 1), record(2, 3)]))
+    aggregation.refresh_summaries(published, published.sales.read())
     assert dict(values(catalog.row_counts(spark, database), "object_name", "row_count")) == {
         "branch_sales": 3,
         "inventory_summary": 1,
@@ -182,5 +203,28 @@ def test_the_catalog_follows_the_warehouse_each_time_it_is_published(spark, ware
         "sales_summary": 3,
         "stock_alert_view": 2,
     }
-    catalog.publish_warehouse(warehouse, database)
-    assert warehouse.sales.read().count() == spark.table(f"{database}.branch_sales").count() == 3
+    moves = [record(3, 1, units_sold="9"), record(4, 2), record(5, None)]
+    ingest.merge_feed(published, frame(spark, "branch_feed", moves))
+    aggregation.refresh_touched(published)
+    for table in published.analyst_tables():
+        assert_same_rows(spark.table(f"{database}.{table.name}"), table.read())
+    assert before < set(published.sales.read().inputFiles())
+
+
+def test_a_failed_publication_leaves_every_name_readable_and_its_files_in_use(
+    spark, published, database
+):
+    shown, fact = published.sales.folders(), f"{database}.branch_sales"
+    with patch.object(publishing, "_current_rows", side_effect=Stopped), pytest.raises(Stopped):
+        ingest.load_sales(published, frame(spark, "branch_sales", [sale(9)]))
+    assert sorted(values(spark.table(fact), "id")) == [1, 2]
+    assert spark.table(f"{database}.monthly_growth").count() == 2
+    assert published.unused_folders() == []
+    publishing.publish_warehouse(published, database)
+    assert values(spark.table(fact), "id") == [9] and published.unused_folders() == shown
+
+
+def test_publishing_never_replaces_a_real_table(spark, warehouse, tmp_path, database):
+    catalog.create_catalog(spark, database, str(tmp_path / "own"))
+    with pytest.raises(ConfigurationError, match="rows of its own"):
+        publishing.publish_warehouse(warehouse, database)

@@ -1,5 +1,7 @@
 """Batch boundaries, arrival order, restarts and crashes change no stream's result."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,8 +20,6 @@ from tests.support import (
     write_part,
 )
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @pytest.fixture
 def deliver(spark, tmp_path):
@@ -63,11 +63,11 @@ def test_feed(spark, awkward_dir, warehouse, deliver, assert_as_one_batch):
     load_sales(warehouse, read_sales(spark, awkward_dir))
     deliver("branch_feed", lambda rows: ingest.merge_feed(warehouse, rows), commits=3)
     assert_as_one_batch(warehouse.sales.read(), "stream_upsert_feed")
-    assert_as_one_batch(warehouse.rejected_records.read(), "feed_rejects")
+    assert_as_one_batch(warehouse.rejected_feed.read(), "feed_rejects")
 
 
 def test_uploads(warehouse, deliver, assert_as_one_batch):
-    deliver("branch_files", lambda rows: ingest.append_uploads(warehouse, rows), commits=3)
+    deliver("branch_files", lambda rows: ingest.append_uploads(warehouse, rows), commits=4)
     ledger, sales = warehouse.upload_ledger.read(), warehouse.sales.read()
     assert_as_one_batch(ledger, "stream_load_files")
     assert_as_one_batch(sales, "union_branch_feeds")
@@ -77,7 +77,7 @@ def test_uploads(warehouse, deliver, assert_as_one_batch):
 
 def test_till_lines(spark, awkward_dir, warehouse, deliver, assert_as_one_batch):
     lists = [read_table(spark, awkward_dir, name) for name in ("branches", "products")]
-    deliver("till_lines", lambda rows: ingest.append_till_lines(warehouse, rows, *lists), commits=2)
+    deliver("till_lines", lambda rows: ingest.append_till_lines(warehouse, rows, *lists), commits=3)
     assert_as_one_batch(warehouse.sales.read(), "stream_price_till_lines")
     assert warehouse.sales.read().count() + warehouse.rejected_till_lines.read().count() == 300
 
@@ -99,38 +99,45 @@ def test_weekly_aggregates(warehouse, deliver, assert_as_one_batch):
     assert_as_one_batch(warehouse.weekly.read(), "weekly_aggregates")
 
 
-def test_inventory_summary_with_its_state_on_disk(spark, warehouse, deliver, assert_as_one_batch):
-    def start(rows):
-        return summaries.keep_inventory_summary(warehouse, rows)
+def test_monthly_aggregates(warehouse, deliver, assert_as_one_batch):
+    deliver("branch_sales", partial(summaries.keep_monthly_aggregates, warehouse), commits=2)
+    assert_as_one_batch(warehouse.monthly.read(), "monthly_aggregates")
 
-    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
-        deliver("branch_sales", start, commits=1)
+
+def test_inventory_summary(warehouse, deliver, assert_as_one_batch):
+    deliver("branch_sales", partial(summaries.keep_inventory_summary, warehouse), commits=2)
     assert_as_one_batch(warehouse.inventory.read(), "inventory_summary")
 
 
+def test_state_is_on_disk_and_each_batch_writes_only_its_items(spark, warehouse, tmp_path):
+    sizes = [500, *range(1, 10)]
+    for batch, size in enumerate(sizes):
+        rows = [sale(1000 * batch + n, product=f"P{n * 37 % 500}") for n in range(size)]
+        write_part(tmp_path, "branch_sales", rows)
+    sales = stream_table(spark, tmp_path, "branch_sales", files_per_batch=1)
+    query = summaries.keep_inventory_summary(warehouse, sales)
+    query.awaitTermination()
+    assert [spark.read.parquet(folder).count() for folder in warehouse.inventory.folders()] == sizes
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
 def test_series_features(warehouse, deliver, assert_as_one_batch):
     deliver("branch_sales", lambda rows: series.keep_series_features(warehouse, rows), commits=1)
     assert_as_one_batch(series.scorable_series(warehouse), "stream_series_features")
 
 
-def test_stock_alerts(warehouse, deliver, assert_as_one_batch, as_if_huge):
-    def start(rows):
-        return series.raise_stock_alerts(warehouse, rows)
-
-    deliver("branch_sales", start, commits=2, order=sorted)
-    assert_as_one_batch(warehouse.stock_alert_log.read(), "stream_stock_alerts")
-
+@pytest.mark.parametrize("order", [sorted, list])
+def test_stock_alerts(warehouse, deliver, assert_as_one_batch, as_if_huge, order):
+    deliver("branch_sales", partial(series.raise_stock_alerts, warehouse), commits=3, order=order)
+    assert_as_one_batch(warehouse.alert_log.read(), "stream_stock_alerts")
 
-def test_stock_alerts_refuse_a_row_that_comes_after_a_higher_id(spark, warehouse, tmp_path):
-    def work_off(number):
-        write_part(tmp_path, "branch_sales", [sale(number, stock=0)])
-        rows = stream_table(spark, tmp_path, "branch_sales")
-        series.raise_stock_alerts(warehouse, rows).awaitTermination()
 
-    work_off(5)
-    with pytest.raises(StreamingQueryException, match="Sale 4 came after sale 5"):
-        work_off(4)
-    assert values(warehouse.stock_alert_log.read(), "id") == [5]
+def test_a_late_row_can_withdraw_an_alert_and_raise_another(spark, tmp_path):
+    for number, day, stock in ((5, 1, 0), (4, 2, 20), (6, 3, 0)):
+        write_part(tmp_path, "branch_sales", [sale(number, f"2024-01-0{day}", stock=stock)])
+    alerts = named_queries()["stream_stock_alerts"].run(spark, str(tmp_path))
+    found = sorted(values(alerts, "id", "risk_level", "previous_level"))
+    assert found == [(4, "HIGH", None), (6, "CRITICAL", "HIGH")] and len(alerts.inputFiles()) == 3
 
 
 def test_a_small_batch_in_many_partitions_writes_one_file(spark, awkward_dir, warehouse):
