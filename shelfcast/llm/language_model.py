@@ -8,8 +8,8 @@ The lowest order is the add-one estimate `(c + 1) / (N + V + 1)`. Each higher or
 with the one below, and weighs the more the more often its context was seen.
 
 The model is a table of shards of bounded size, whose number grows with the corpus. If it is small
-enough, it is broadcast and scoring needs no shuffle. Otherwise each block of texts sends its distinct
-keys to their shards. The scores are the same either way.
+enough, it is broadcast and scoring needs no shuffle. Otherwise each block of texts sends its
+distinct keys to their shards. The scores are the same either way.
 """
 
 from __future__ import annotations
@@ -23,24 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import (
-    GOLDEN_RATIO,
-    as_structs,
-    distinct,
-    looked_up,
-    mixed,
-    run_starts,
-    sums,
-)
+from shelfcast.llm.arrays import GOLDEN_RATIO, distinct, looked_up, mixed, run_starts, sums
 from shelfcast.llm.bloom import build_filter, estimate_counts
-from shelfcast.llm.texts import Texts, lower_case_words, per_text, pieces, whole_text
+from shelfcast.llm.texts import Texts, lower_case_words, pieces, whole_text
+from shelfcast.scaling.frames import stacked
 from shelfcast.scaling.scratch import materialize
 
-TEXT_BYTES_PER_SHARD = 16 * 2**20
+TEXT_BYTES_PER_SHARD = 8 * 2**20
 BROADCAST_BYTES = 192 * 2**20
 
 _SHARD = "shard long, n_tokens long, n_types long, words binary, counts binary, bitmap binary"
-_SCORES = "n_tokens long, n_known long, base_score double, score double"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _BLOCK_BYTES = 2 * 2**20
 
 # The hashes of the start marker and the end token. A key's lowest bit tells words from n-grams.
@@ -90,8 +83,7 @@ def train_language_model(
             yield _packets(n_shards, keys=keys, counts=counts.astype(np.uint32))
 
     packets = texts.mapInArrow(count, "shard long, keys binary, counts binary")
-    by_shard = packets.repartition(n_shards, "shard").groupBy("shard")
-    shards = materialize(by_shard.applyInArrow(_build_shard, _SHARD))
+    shards = materialize(_one_task_per_shard(packets, n_shards).mapInArrow(_build_shard, _SHARD))
     stored = F.octet_length("words") + F.octet_length("counts") + F.octet_length("bitmap")
     measures = (F.zeroifnull(F.sum(measure)) for measure in (stored, "n_tokens", "n_types"))
     n_bytes, n_tokens, n_types = shards.select(*measures).first()
@@ -106,8 +98,9 @@ def score_texts(
     `score` is the model's log10 probability of the text, and `base_score` that of the lowest order
     alone. Both are 0 under a model that was trained on nothing.
     """
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     if model.n_bytes > broadcast_bytes:
-        return _score_by_shuffle(docs, model)
+        return _score_by_shuffle(texts, model)
     totals, rows = model.totals, model.shards.select("shard", "words", "counts", "bitmap")
     sent = docs.sparkSession.sparkContext.broadcast(
         {shard: tuple(map(bytes, content)) for shard, *content in rows.toLocalIterator()}
@@ -119,11 +112,13 @@ def score_texts(
             counts[part] = _counts_in(sent.value.get(shard), keys[part])
         return counts
 
-    scores = per_text(lambda texts: _scores(texts, totals, counts_of), _SCORES, _BLOCK_BYTES)
-    return docs.select("doc_id", scores.alias("of")).select("doc_id", "of.*")
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_scores(piece, totals, counts_of) for piece in pieces(batches))
+
+    return texts.mapInArrow(score, _SCORES)
 
 
-def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     totals = model.totals
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,38 +134,39 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 yield packets.append_column("block", pa.repeat(block, len(packets)))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {}
+        held = None
         for batch in batches:
             answers = []
             for shard, block, keys, *content in zip(*batch.to_pydict().values()):
                 if block is None:
-                    held = {shard: content}
+                    held = content
                     continue
-                counts = _counts_in(held.get(shard), np.frombuffer(keys, np.uint64))
+                counts = _counts_in(held, np.frombuffer(keys, np.uint64))
                 answers.append({"block": block, "shard": shard, "counts": counts.tobytes()})
             if answers:
                 yield pa.RecordBatch.from_pylist(answers)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        doc_ids, texts = block["rows"][0].values.flatten()
+        piece = pa.RecordBatch.from_struct_array(block["rows"][0].values)
         counts = _joined(answers.sort_by("shard")["counts"].combine_chunks(), np.float64)
-        scores = pa.Table.from_struct_array(_scores(texts, totals, lambda keys: counts))
-        return scores.add_column(0, "doc_id", doc_ids)
+        return pa.Table.from_batches([_scores(piece, totals, lambda keys: counts)])
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     blocks = texts.mapInArrow(gather, "rows array<struct<doc_id: long, text: string>>")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
     questions = blocks.mapInArrow(ask, "shard long, keys binary, block long")
     # A shard has no block, so it is sorted before the questions that stream past it.
     answers = (
-        questions.unionByName(model.shards, allowMissingColumns=True)
+        _one_task_per_shard(stacked([questions, model.shards]), totals.n_shards)
         .select("shard", "block", "keys", "words", "counts", "bitmap")
-        .repartition(totals.n_shards, "shard")
-        .sortWithinPartitions("shard", "block")
+        .sortWithinPartitions("block")
         .mapInArrow(answer, "block long, shard long, counts binary")
     )
     answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return answered.applyInArrow(score, f"doc_id long, {_SCORES}")
+    return answered.applyInArrow(score, _SCORES)
+
+
+def _one_task_per_shard(rows: DataFrame, n_shards: int) -> DataFrame:
+    return rows.repartitionById(n_shards, F.col("shard").cast("int"))
 
 
 @dataclass(frozen=True)
@@ -194,10 +190,10 @@ class _NGrams:
 
 
 def _scores(
-    strings: pa.Array, totals: Totals, counts_of: Callable[[np.ndarray], np.ndarray]
-) -> pa.StructArray:
+    piece: pa.RecordBatch, totals: Totals, counts_of: Callable[[np.ndarray], np.ndarray]
+) -> pa.RecordBatch:
     """Score texts, given a way to get the counts of their distinct keys in ascending order."""
-    grams = _NGrams.of(strings, totals.order)
+    grams = _NGrams.of(piece["text"], totals.order)
     keys, which = np.unique(grams.keys, return_inverse=True)
     word_counts, *longer_counts = counts_of(keys)[which]
     base = (word_counts + 1) / (totals.n_tokens + totals.n_types + 1)
@@ -209,11 +205,14 @@ def _scores(
         shorter = np.minimum(counts, np.minimum(contexts, shorter))
         weight = _TOP_WEIGHT * contexts / (contexts + _HALF_WEIGHT_COUNT)
         probability = weight * shorter / np.maximum(contexts, 1) + (1 - weight) * probability
-    return as_structs(
-        n_tokens=np.diff(grams.offsets),
-        n_known=sums(word_counts > 0, grams.offsets),
-        base_score=sums(np.log10(base), grams.offsets),
-        score=sums(np.log10(probability), grams.offsets),
+    return pa.record_batch(
+        {
+            "doc_id": piece["doc_id"],
+            "n_tokens": np.diff(grams.offsets),
+            "n_known": sums(word_counts > 0, grams.offsets),
+            "base_score": sums(np.log10(base), grams.offsets),
+            "score": sums(np.log10(probability), grams.offsets),
+        }
     )
 
 
@@ -247,13 +246,15 @@ def _build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = keys[order]
         firsts = np.flatnonzero(run_starts(keys))
         keys, counts = keys[firsts], np.add.reduceat(counts[order], firsts)
+    if not len(keys):
+        return
     is_word = keys & _IS_NGRAM == 0
     shard = {
         "shard": batch["shard"][0].as_py(),
         "n_tokens": int(counts[is_word].sum()),
         "n_types": int(is_word.sum()),
         "words": keys[is_word].tobytes(),
-        "counts": counts[is_word].tobytes(),
+        "counts": counts[is_word].astype(np.min_scalar_type(counts.max())).tobytes(),
         "bitmap": build_filter(keys[~is_word], counts[~is_word]).tobytes(),
     }
     yield pa.RecordBatch.from_pylist([shard])
@@ -263,7 +264,8 @@ def _counts_in(shard: Iterable[bytes] | None, keys: np.ndarray) -> np.ndarray:
     """The counts of `keys` by their shard's words, counts and bitmap. An empty shard is absent."""
     found = np.zeros(len(keys))
     if shard is not None:
-        words, counts, bitmap = map(np.frombuffer, shard, (np.uint64, np.int64, np.uint8))
+        words, counts, bitmap = map(np.frombuffer, shard, (np.uint64, np.uint8, np.uint8))
+        counts = counts.view(f"u{len(counts) // len(words)}") if len(words) else counts
         is_word = keys & _IS_NGRAM == 0
         found[is_word] = looked_up(words, counts, keys[is_word], 0)
         found[~is_word] = estimate_counts(bitmap, keys[~is_word])

@@ -38,13 +38,11 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def per_text(
-    compute: Callable[[pa.Array], pa.Array], returns: str, piece_bytes: int = PIECE_BYTES
-) -> Column:
+def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column that `compute` makes from the column `text`, piece by piece."""
 
     def over_pieces(texts: pa.Array) -> pa.Array:
-        parts = bounded_slices(pc.binary_length(texts).to_numpy(), piece_bytes)
+        parts = bounded_slices(pc.binary_length(texts).to_numpy(), PIECE_BYTES)
         return pa.concat_arrays([compute(texts[part]) for part in parts])
 
     return F.arrow_udf(over_pieces, returns)(whole_text())
@@ -128,7 +126,7 @@ class Texts:
         return sums(self.mapped(members), self.offsets)
 
     def classes(self, classify: Callable[[list[str]], Sequence[int]]) -> np.ndarray:
-        """For each byte, the class from 0 to 255 of its character. `classify` takes many at once."""
+        """For each byte, its character's class from 0 to 255. `classify` takes many at once."""
         classes = self.mapped(np.array(classify(list(map(chr, range(256)))), np.uint8))
         places = np.flatnonzero(self.data >= 0x80)
         wide = self.data[places]
