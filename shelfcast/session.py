@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# These can only be set at the start. The jobs need none of the first three features, and two of them
-# slow down the planning of every query. The last lets Spark remove the checkpoints it is done with.
+# These can only be set at the start. The jobs need none of the first three features, and two of
+# them slow down the planning of every query. The last lets Spark remove its finished checkpoints.
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -220,7 +220,8 @@ class StoredTable:
         """The write of `parts`, if they have rows. Unbalanced, each task would leave a file."""
         if not parts:
             return []
-        rows = stacked(parts)
+        # The table's own session leads, since a stateful stream's does not merge partitions.
+        rows = stacked([self.empty(), *parts])
         writes = [self._write(rows if self.partition_by else rows.hint("rebalance"))]
         return [] if self._scan(schema, writes).isEmpty() else writes
 
