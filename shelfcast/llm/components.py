@@ -36,7 +36,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest one."""
-    onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
+    # Spark splits a skewed join only if no aggregation stands between the shuffle and the join.
+    onward = written(_lowest_neighbours(links).withColumnRenamed("node", "root"))
     with_lowest = links.join(onward, "root", "left")
     return with_lowest.select("node", F.coalesce("lowest", "root").alias("root"))
 

@@ -30,7 +30,7 @@ from shelfcast.scaling.scratch import materialize
 
 
 class BlockSize(NamedTuple):
-    """About how many texts, and shingles in all, a block of a bucket holds. A tile is two blocks."""
+    """About how many texts, and shingles, a block of a bucket holds. A tile is two blocks."""
 
     texts: int = 256
     shingles: int = 2**19
@@ -92,7 +92,8 @@ def _bucket_members(originals: DataFrame, block: BlockSize) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("load").alias("total"))
     shared = buckets.where(F.col("n") > 1).select("bucket", F.ceil("total").alias("blocks"))
     sketches = originals.select("node", "n_shingles", "sketch")
-    return entries.join(shared, "bucket").join(sketches, "node")
+    # Checkpointed, because Spark cannot split a large bucket in a join that follows an aggregation.
+    return entries.join(materialize(shared), "bucket").join(sketches, "node")
 
 
 def _one_of(blocks: Column) -> Column:
@@ -108,9 +109,11 @@ class _Tile(NamedTuple):
 
 
 def _gathered(members: DataFrame, *tile: Column) -> DataFrame:
+    """The `members` of each tile. Tiles go by a hash, so a bucket's do not stay in one task."""
     member = F.struct("node", "component", "n_shingles", "sketch")
-    tiles = members.groupBy("bucket", *tile).agg(F.collect_list(member).alias("members"))
-    return tiles.where(F.size("members") > 1).select(F.sort_array("members").alias("members"))
+    tiles = members.groupBy(F.xxhash64("bucket", *tile))
+    gathered = tiles.agg(F.collect_list(member).alias("members"))
+    return gathered.where(F.size("members") > 1).select(F.sort_array("members").alias("members"))
 
 
 def _compared(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[_Tile]:
@@ -172,7 +175,7 @@ def _undecided_groups(
     own, others, in_largest = F.col("own"), F.col("others"), F.col("component") == F.col("largest")
     block = F.when(in_largest, others + _one_of(own)).otherwise(_one_of(others))
     partner_blocks = F.sequence(F.lit(0), F.when(in_largest, others).otherwise(others + own) - 1)
-    dealt = placed.join(buckets.where(others > 0), "bucket").select(
+    dealt = placed.join(materialize(buckets.where(others > 0)), "bucket").select(
         "*", block.alias("block"), F.explode(partner_blocks).alias("partner")
     )
 
