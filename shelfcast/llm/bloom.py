@@ -31,13 +31,20 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little")
 
 
-def estimate_counts(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The counts of `keys` in the filter `bitmap`, 0 for those that it does not hold."""
+def estimate_counts(
+    bitmaps: np.ndarray, keys: np.ndarray, extents: np.ndarray | None = None
+) -> np.ndarray:
+    """The counts of `keys` in a filter, 0 for those that it does not hold.
+
+    With several filters end to end, `extents` has rows for where each key's own starts and ends.
+    """
+    if extents is None:
+        extents = np.broadcast_to([[0], [len(bitmaps)]], (2, len(keys)))
     levels, present = np.zeros(len(keys), np.int64), np.arange(len(keys))
     for level in range(1, len(_ESTIMATES)):
-        holds = np.ones(len(present), np.uint8)
-        for places in _places(keys[present], level, 8 * len(bitmap)):
-            holds &= bitmap[places >> 3] >> (places & 7).astype(np.uint8)
+        holds, (start, end) = np.ones(len(present), np.uint8), extents[:, present]
+        for places in _places(keys[present], level, 8 * (end - start)):
+            holds &= bitmaps[start + (places >> 3)] >> (places & 7).astype(np.uint8)
         present = present[holds.view(bool)]
         if not len(present):
             break
@@ -45,10 +52,10 @@ def estimate_counts(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return _ESTIMATES[levels]
 
 
-def _places(keys: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
+def _places(keys: np.ndarray, level: int, bits: np.ndarray | int) -> Iterator[np.ndarray]:
     """The bits, of under 2**32, that stand for `keys` at one level, by double hashing."""
-    hashes = mixed(keys + np.uint64(level))
+    hashes, bits = mixed(keys + np.uint64(level)), np.asarray(bits, np.uint64)
     probe, step = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
     for _ in range(_PROBES):
-        yield (probe * np.uint64(bits) >> np.uint64(32)).view(np.int64)
+        yield (probe * bits >> np.uint64(32)).view(np.int64)
         probe = probe + step

@@ -169,6 +169,9 @@ def encode_documents(
     """`doc_id`, and the `token_ids` and `n_tokens` of its `text`.
 
     `round_trip` adds the column `decoded`, which is made from the ids in the same task.
+
+    Every row gets a result, repeated or not, however long its text. Other columns are ignored.
+    A null or empty text has no tokens, a null id stays null, and no rows give no rows.
     """
 
     def encode(strings: pa.Array) -> pa.Array:

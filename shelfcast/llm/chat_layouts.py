@@ -106,6 +106,8 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     A turn is a struct of `role` and `text`, which are empty where the record has null. A record may
     hold a whole conversation or a part of it, and further fields do no harm. One that is null, is
     not JSON or fits no layout keeps its row, with a null layout and no turns.
+
+    Repeated records stay, other columns are ignored, and no records give no rows.
     """
     catalog = materialize(layout_catalog(records, layouts).select("fingerprint", "layout"))
     fingerprinted = _with_fingerprints(records, layouts, "conv_id", "position")

@@ -15,6 +15,9 @@ def contamination(
     Returns `doc_id`, `n_words`, `n_hit` (the words inside any match), `item_ids` (the matching
     items, once each and sorted as strings) and `contaminated`. A null text has no words. An item
     without an id hits words like any other, but is not listed.
+
+    Rows that repeat or lack an id are each judged by their own text, however long. Other columns
+    are ignored. An empty index gives no rows, and an empty benchmark no hits.
     """
     matches = index.search(benchmark, window=window, slop=slop)
     hits = matches.groupBy(F.struct("doc_id", "text_hash").alias("row")).agg(

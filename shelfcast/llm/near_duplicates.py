@@ -44,6 +44,9 @@ def find_near_duplicates(
     Words are split at blanks, with A to Z lower-cased. A text without words, or a null one, has no
     shingles and is linked with nothing. Nor is a row without an id: it is kept, and its component
     is null. Rows that share an id are one document, which has the links of all their texts.
+
+    Every row gets a result, repeated or not, however long its text. Other columns are ignored.
+    A pair exactly at the threshold is linked, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     signature = per_text(similarity.signatures, SIGNATURE).alias("of")

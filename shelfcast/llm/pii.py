@@ -53,6 +53,9 @@ def find_personal_data(docs: DataFrame, tagger: Crf | None = None) -> DataFrame:
     Places count code points from 0, and the end is exclusive. Spans are ordered by kind, with the
     `PATTERN_KINDS` before the `TAGGED_KINDS`, and then by start. The tagger never changes or
     removes a pattern's span.
+
+    Every row gets a result, repeated or not, however long its text. Other columns are ignored.
+    A null or empty text has no spans, a null id stays null, and no rows give no rows.
     """
     tagger = tagger or default_tagger()
     spans = per_text(

@@ -102,7 +102,11 @@ def fit_quality_model(
 def judge_quality(
     docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
-    """The `text_statistics` of `docs` with their `anomaly_score`, and whether they are `kept`."""
+    """The `text_statistics` of `docs` with their `anomaly_score`, and whether they are `kept`.
+
+    Every row gets a result, repeated or not, however long its text. Other columns are ignored.
+    A null or empty text is not kept, nor is a score equal to the threshold. No rows give no rows.
+    """
     statistics = materialize(text_statistics(docs))
     model = fit_quality_model(statistics, labels, settings)
     scored = statistics.withColumn("anomaly_score", _anomaly_score(model.forest))

@@ -24,8 +24,7 @@ from shelfcast.llm.positional_index import PositionalIndex
 from shelfcast.llm.quality import judge_quality
 from shelfcast.llm.tables import read_corpus_table
 from shelfcast.llm.toxicity import score_toxicity, toxic_share, train_toxicity_model
-from shelfcast.llm.url_filter import RULE_SCHEMA, judge_urls
-from shelfcast.scaling.frames import small_frame
+from shelfcast.llm.url_filter import judge_urls
 from shelfcast.scaling.scratch import fresh_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -146,7 +145,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict under `URL_RULES`. A page that no rule fits is allowed."""
-    rules = small_frame(spark, URL_RULES, RULE_SCHEMA)
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
 
 

@@ -43,7 +43,10 @@ def find_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05) -> Data
     Places count code points from 0, and the end is exclusive. Spans are ordered by start, then by
     kind as in `PATTERN_KINDS`. Each pattern gives its leftmost matches that do not overlap, and an
     assignment's span includes the name. A span of `RANDOM_KIND` is a string that passed the tests
-    and that no pattern has covered. A null or empty text has no spans.
+    and that no pattern has covered.
+
+    Every row gets a result, repeated or not, however long its text. Other columns are ignored.
+    A null or empty text has no spans, a null id stays null, and no rows give no rows.
     """
     text = F.col("text")
     found = docs.select("doc_id", whole_text().alias("text")).select(

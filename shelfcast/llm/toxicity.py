@@ -28,8 +28,8 @@ from shelfcast.scaling.scratch import materialize
 
 _STEM_LENGTHS = (4, 5, 6)
 
-# The G statistics that chance exceeds once in twenty and once in a thousand. A term needs the first,
-# and the further it stays below the second, the more its weight is penalised.
+# The G statistics that chance exceeds once in twenty and once in a thousand. A term needs the
+# first, and the further it stays below the second, the more its weight is penalised.
 _SOME_EVIDENCE, _STRONG_EVIDENCE = 3.84, 10.83
 
 _LEARNING_RATE = 0.1
@@ -99,7 +99,11 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id` and the `score` of its `text`, from 0 to 1."""
+    """`doc_id` and the `score` of its `text`, from 0 to 1.
+
+    Every row gets a result, repeated or not, however long its text. Other columns are ignored.
+    A null text scores as an empty one, a null id stays null, and no rows give no rows.
+    """
 
     def score(texts: pa.Array) -> pa.Array:
         terms, offsets = _present(texts, model.terms)
