@@ -27,8 +27,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
 
     `rules` has the columns of `RULE_SCHEMA`. The longest rule that fits wins; on a tie the one with
     the longer host, and then `block`. Where none fits, `rule` is null and the verdict is `default`.
-    Rules without a host or with another verdict than `allow` or `block` are ignored, and a null path
-    fits every path.
+    Rules without a host or with another verdict than `allow` or `block` are ignored, and a null
+    path fits every path.
+
+    Every page gets a row, even if it is repeated or has no id, and other columns are ignored. No
+    pages give no rows, and without rules every page gets `default`.
     """
     url = F.coalesce(F.col("url"), F.lit(""))
     places = pages.select(
@@ -47,7 +50,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
     precedence = F.struct(F.length("rule"), F.length("rule_host"), "rule", "verdict")
     winners = fitting.groupBy("host", "path").agg(F.max(precedence).alias("winner"))
     verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-    judged = places.join(winners, ["host", "path"], "left")
+    # Checkpointed, because Spark cannot split a frequent URL in a join that follows an aggregation.
+    judged = places.join(materialize(winners), ["host", "path"], "left")
     return judged.select("page_id", "host", "path", "winner.rule", verdict)
 
 
@@ -79,7 +83,10 @@ def _digests(rules: DataFrame) -> Column:
     def cut_at(lengths: Column) -> Column:
         return F.transform(lengths, lambda n: F.left("path", n))
 
-    hosts = F.transform(depths, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    def last_labels(depth: Column) -> Column:
+        return F.call_function("substring_index", "host", F.lit("."), -depth)
+
+    hosts = F.transform(depths, last_labels)
     paths = F.array_union(F.filter(cut_at(folders), lambda cut: cut.endswith("/")), cut_at(others))
 
     def on_all_hosts(cuts: Column) -> Column:
