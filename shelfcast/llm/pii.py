@@ -89,7 +89,10 @@ def _spans(strings: pa.Array, tagger: Crf) -> list[list[Span]]:
     opens, closes, joined = labels > 0, labels > 0, labels[left] == labels[right]
     opens[right[joined]] = closes[left[joined]] = False
     kinds, owners = labels[opens], mentions.owners[opens]
-    places = np.column_stack((mentions.starts[opens], mentions.ends[closes]))
+    # An area code in brackets takes the opening one along.
+    around = texts.data.take([mentions.starts[opens] - 1, mentions.ends[opens]], mode="clip")
+    bracketed = (around.T == list(b"()")).all(axis=1) & ~closes[opens]
+    places = np.column_stack((mentions.starts[opens] - bracketed, mentions.ends[closes]))
 
     spans = mentions.patterns
     for number in np.unique(owners).tolist():

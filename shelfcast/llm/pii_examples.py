@@ -33,6 +33,7 @@ _ORDINARY = (
     "{Word} {filler_cue} {Place} {words} {filler_cue} {year}.",
     "{Word} {number_cue} {small} {words}.",
     "{Word} {words} {amount} {words}, {amount}.",
+    "{Word} {code} {words} {code}.",
     "{Word}, {Place}, {Word}, {Place}, {words}.",
     '{Word} {words} = "{code}" {words}={code}.',
     "{Word} {words} {noun_cue}.\n{Common} {words}.",
@@ -76,7 +77,7 @@ _LABELS = {
 }
 
 
-def generated_examples(count: int = 600, seed: int = 0) -> list[Example]:
+def generated_examples(count: int = 800, seed: int = 0) -> list[Example]:
     """Short texts with their spans of the kinds `name`, `number` and `handle`."""
     random = Random(seed)
     return [_example(random) for _ in range(count)]
@@ -85,9 +86,11 @@ def generated_examples(count: int = 600, seed: int = 0) -> list[Example]:
 def _example(random: Random) -> Example:
     introductions, mentions = random.choice(_STORIES)
     sentences = random.choices(_ORDINARY, k=random.randint(2, 8))
-    if random.random() < 0.8:
-        repeats = random.choice((0, 0, 0, 1, 1, 2, 3, 5, 20))
-        sentences += [random.choice(introductions), *random.choices(mentions, k=repeats)]
+    sentences += random.choices(mentions, k=random.choice((0, 0, 1, 1, 2, 3, 5, 12)))
+    # Without their introduction, the same mentions are ordinary words. Only skip edges can tell.
+    is_introduced = random.random() < 0.6
+    if is_introduced:
+        sentences.append(random.choice(introductions))
     random.shuffle(sentences)
 
     text, spans, cast = "", [], _cast(random)
@@ -95,7 +98,7 @@ def _example(random: Random) -> Example:
     for literal, slot, _, _ in Formatter().parse(pattern):
         value = "" if slot is None else cast.get(slot) or _fresh(slot, random)
         text += literal + value
-        if slot in _LABELS:
+        if is_introduced and slot in _LABELS:
             spans.append(Span(_LABELS[slot], len(text) - len(value), len(text)))
     return text, spans
 

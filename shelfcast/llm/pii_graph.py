@@ -50,7 +50,7 @@ _GAPS = {
     "new_line": r"(?:.*\n)?[ \t]*+",
     "other": r".*",
 }
-_NEW_LINE, _AT_SIGN = map(list(_GAPS).index, ("new_line", "at_sign"))
+_FULL_STOP, _AT_SIGN, _NEW_LINE = map(list(_GAPS).index, ("full_stop", "at_sign", "new_line"))
 # Chain edges are of one kind for each of the first gaps, which can lie inside a span.
 CHAIN_KINDS = 3
 
@@ -116,7 +116,9 @@ class Mentions:
         words, owners = folded.indices.to_numpy()[tokens.codes], owners_of(tokens.offsets)
         keys, own_cue = owners << 32 | words, _cue_classes(folded.dictionary)[words]
         shape, cue = _shapes(tokens.vocabulary)[tokens.codes], _cue_before(own_cue, tokens)
-        earlier_cue = _shifted(cue, tokens)
+        # A cue ends with its sentence, unless it may be an abbreviation, as in "Dr." or "Tel.".
+        cue *= (before != _FULL_STOP) | np.isin(cue, (_cue_class("title"), _cue_class("number")))
+        earlier_cue = _shifted(cue * (shape != _LOWER), tokens) * (before < CHAIN_KINDS)
 
         pointed_at = (before == _AT_SIGN) | (cue == _cue_class("handle"))
         stands_out = (shape != _LOWER) | (place == _IN_MAILBOX) | np.isin(keys, keys[pointed_at])
@@ -232,10 +234,15 @@ def _chain_edges(
     return [ends[:, facts["after"][left] == kind] for kind in range(CHAIN_KINDS)]
 
 
+def _context(facts: dict[str, np.ndarray]) -> np.ndarray:
+    """How telling each node's own surroundings are, from 0 for not at all."""
+    announced = (facts["before"] == _AT_SIGN) | (facts["cue"] > 0)
+    return 4 * announced + 2 * (facts["place"] != _FREE) + (facts["earlier_cue"] > 0)
+
+
 def _skip_edges(keys: np.ndarray, facts: dict[str, np.ndarray]) -> list[np.ndarray]:
     """Three kinds: between numbers, between equal words, and between words that differ in case."""
-    shape, in_context = facts["shape"], (facts["before"] == _AT_SIGN) | (facts["cue"] > 0)
-    context = 4 * in_context + 2 * (facts["place"] != _FREE) + (facts["earlier_cue"] > 0)
+    shape, context = facts["shape"], _context(facts)
     telling = np.flatnonzero((shape != _INITIAL) & (shape != _SHORT_NUMBER))
     mentions = telling[np.lexsort((-context[telling], keys[telling]))]
     is_best = run_starts(keys[mentions])

@@ -89,6 +89,9 @@ def test_redaction(spark):
         "the.7@example.org has the key. The end": "[EMAIL] has the key. The end",
         "pay +378282246310005 now": "pay [PHONE] now",
         "The user manual sold 4000 in 1999.": "The user manual sold 4000 in 1999.",
+        "order XK42B7 and zork_77 now": "order XK42B7 and zork_77 now",
+        "Call me at (555) 010 3344.": "Call me at [NUMBER].",
+        "We said hello. Nobody came.": "We said hello. Nobody came.",
         "": "",
         None: None,
     }
