@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ class Totals:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The table of shards, its size and its totals."""
+    """The table of shards, with shard `n` in partition `n`, its size and its totals."""
 
     shards: DataFrame
     n_bytes: int
@@ -97,22 +98,19 @@ def score_texts(
 
     `score` is the model's log10 probability of the text, and `base_score` that of the lowest order
     alone. Both are 0 under a model that was trained on nothing.
+
+    Every row gets a result, repeated or not, however long its text. Other columns are ignored.
+    A null or empty text is the end token alone, a null id stays null, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     if model.n_bytes > broadcast_bytes:
         return _score_by_shuffle(texts, model)
-    totals, rows = model.totals, model.shards.select("shard", "words", "counts", "bitmap")
-    sent = docs.sparkSession.sparkContext.broadcast(
-        {shard: tuple(map(bytes, content)) for shard, *content in rows.toLocalIterator()}
-    )
-
-    def counts_of(keys: np.ndarray) -> np.ndarray:
-        counts = np.zeros(len(keys))
-        for shard, part in _by_shard(keys, totals.n_shards).items():
-            counts[part] = _counts_in(sent.value.get(shard), keys[part])
-        return counts
+    totals = model.totals
+    shards = model.shards.select("shard", "words", "counts", "bitmap").toLocalIterator()
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(_Counts.of(shards)))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts_of = partial(_Counts(*sent.value).look_up, totals.n_shards)
         return (_scores(piece, totals, counts_of) for piece in pieces(batches))
 
     return texts.mapInArrow(score, _SCORES)
@@ -133,18 +131,16 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
                 packets = _packets(totals.n_shards, keys=keys)
                 yield packets.append_column("block", pa.repeat(block, len(packets)))
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = _Counts.of([])
         for batch in batches:
-            answers = []
-            for shard, block, keys, *content in zip(*batch.to_pydict().values()):
-                if block is None:
-                    held = content
-                    continue
-                counts = _counts_in(held, np.frombuffer(keys, np.uint64))
-                answers.append({"block": block, "shard": shard, "counts": counts.tobytes()})
-            if answers:
-                yield pa.RecordBatch.from_pylist(answers)
+            if batch["block"].null_count:
+                content = batch[:1].select(["shard", "words", "counts", "bitmap"])
+                shard, batch = _Counts.of(row.values() for row in content.to_pylist()), batch[1:]
+            asked = Texts.of(batch["keys"])
+            counts = shard.look_up(totals.n_shards, asked.data.view(np.uint64))
+            packed = _packed(counts, asked.offsets // 8)
+            yield batch.select(["block", "shard"]).append_column("counts", packed)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         piece = pa.RecordBatch.from_struct_array(block["rows"][0].values)
@@ -216,36 +212,44 @@ def _scores(
     )
 
 
-def _by_shard(keys: np.ndarray, n_shards: int) -> dict[int, slice]:
-    """The part of the sorted `keys` that each shard owns."""
-    shards = (keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
-    cuts = [*np.flatnonzero(run_starts(shards)).tolist(), len(keys)]
-    return {int(shards[start]): slice(start, end) for start, end in pairwise(cuts)}
+def _shards_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """Each shard owns an equal range of the keys, so sorted keys are in the order of shards."""
+    return ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
 
 
 def _packets(n_shards: int, **columns: np.ndarray) -> pa.RecordBatch:
     """A row for each shard, with the bytes of its part of the sorted `keys` and of other arrays."""
-    parts = _by_shard(columns["keys"], n_shards)
-    packed = {
-        name: pa.array([values[part].tobytes() for part in parts.values()], pa.binary())
-        for name, values in columns.items()
-    }
-    return pa.record_batch({"shard": pa.array(parts, pa.int64()), **packed})
+    shards = _shards_of(columns["keys"], n_shards)
+    cuts = np.append(np.flatnonzero(run_starts(shards)), len(shards))
+    packed = {name: _packed(values, cuts) for name, values in columns.items()}
+    return pa.record_batch({"shard": shards[cuts[:-1]], **packed})
+
+
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return Texts(values.view(np.uint8), cuts * values.itemsize).to_arrow().cast(pa.binary())
 
 
 def _joined(packets: pa.Array, dtype: type) -> np.ndarray:
     return Texts.of(packets).data.view(dtype)
 
 
-def _build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of several pairs of keys and counts, in order, and their total counts."""
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(run_starts(keys))
+    return keys[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _build_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts, waiting = [(np.empty(0, np.uint64), np.empty(0, np.int64))], 0
     for batch in batches:
-        keys = np.concatenate((keys, _joined(batch["keys"], np.uint64)))
-        counts = np.concatenate((counts, _joined(batch["counts"], np.uint32)))
-        order = np.argsort(keys)
-        keys = keys[order]
-        firsts = np.flatnonzero(run_starts(keys))
-        keys, counts = keys[firsts], np.add.reduceat(counts[order], firsts)
+        if waiting > len(parts[0][0]):
+            parts, waiting = [_added_up(parts)], 0
+        parts.append((_joined(batch["keys"], np.uint64), _joined(batch["counts"], np.uint32)))
+        waiting += len(parts[-1][0])
+    keys, counts = _added_up(parts)
     if not len(keys):
         return
     is_word = keys & _IS_NGRAM == 0
@@ -260,13 +264,37 @@ def _build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist([shard])
 
 
-def _counts_in(shard: Iterable[bytes] | None, keys: np.ndarray) -> np.ndarray:
-    """The counts of `keys` by their shard's words, counts and bitmap. An empty shard is absent."""
-    found = np.zeros(len(keys))
-    if shard is not None:
-        words, counts, bitmap = map(np.frombuffer, shard, (np.uint64, np.uint8, np.uint8))
-        counts = counts.view(f"u{len(counts) // len(words)}") if len(words) else counts
-        is_word = keys & _IS_NGRAM == 0
-        found[is_word] = looked_up(words, counts, keys[is_word], 0)
-        found[~is_word] = estimate_counts(bitmap, keys[~is_word])
-    return found
+class _Counts(NamedTuple):
+    """The content of some shards, laid end to end. A shard without any key is not among them."""
+
+    shards: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+    bitmaps: np.ndarray
+    bitmap_offsets: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Iterable[Iterable]) -> _Counts:
+        """From the number, words, counts and bitmap of each shard, in the order of the numbers."""
+        shards, counts, offsets = [], [np.empty(0, np.uint8)], [0]
+        words, bitmaps = bytearray(), bytearray()
+        for shard, its_words, its_counts, bitmap in rows:
+            if its_words:
+                width = 8 * len(its_counts) // len(its_words)
+                counts.append(np.frombuffer(its_counts, f"u{width}"))
+            words += its_words
+            bitmaps += bitmap
+            shards.append(shard)
+            offsets.append(len(bitmaps))
+        words, bitmaps = np.frombuffer(words, np.uint64), np.frombuffer(bitmaps, np.uint8)
+        return cls(np.array(shards, int), words, np.concatenate(counts), bitmaps, np.array(offsets))
+
+    def look_up(self, n_shards: int, keys: np.ndarray) -> np.ndarray:
+        """The exact count of each word, and the filter's estimate for each longer n-gram."""
+        found, is_word = np.zeros(len(keys)), keys & _IS_NGRAM == 0
+        found[is_word] = looked_up(self.words, self.counts, keys[is_word], 0)
+        place = looked_up(self.shards, np.arange(len(self.shards)), _shards_of(keys, n_shards), -1)
+        probed = ~is_word & (place >= 0)
+        extents = self.bitmap_offsets[place[probed] + [[0], [1]]]
+        found[probed] = estimate_counts(self.bitmaps, keys[probed], extents)
+        return found
