@@ -167,7 +167,7 @@ def _undecided_groups(
     """
     placed = members.join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("root", "node")).drop("root", "blocks")
-    # Exact sums, so that a repeated task deals the texts to the same blocks.
+    # Exact sums, so that the numbers of blocks do not depend on the order of the rows.
     load = F.sum(F.col("load").cast("decimal(8,7)")).alias("load")
     loads = placed.groupBy("bucket", "component").agg(load)
     buckets = loads.groupBy("bucket").agg(
