@@ -86,7 +86,8 @@ def train_toxicity_model(
     sample = docs.select("doc_id", "text").join(F.broadcast(positives.union(unlabelled)), "doc_id")
     sample = materialize(sample.groupBy("doc_id", "positive").agg(F.max("text").alias("text")))
     odds = np.clip(prior, 1e-9, 1 - 1e-9)
-    bias, evidence = float(np.log(odds / (1 - odds))), _telling_terms(sample, settings.max_terms)
+    bias = float(np.log(odds / (1 - odds)))
+    evidence = _telling_terms(sample, prior, settings.max_terms)
     terms, strengths = tuple(evidence), np.array(list(evidence.values()))
     if not terms:
         return ToxicityModel((), np.zeros(0), bias)
@@ -112,8 +113,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", per_text(score, "double").alias("score"))
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> dict[str, float]:
-    """The terms that more positives contain than chance explains, with their G statistics.
+def _telling_terms(sample: DataFrame, prior: float, limit: int) -> dict[str, float]:
+    """The terms that at least double the odds of toxicity, beyond chance, with their G statistics.
 
     Copies of a text count once here, or all of its words would look telling.
     """
@@ -129,8 +130,9 @@ def _telling_terms(sample: DataFrame, limit: int) -> dict[str, float]:
     toxic, other = F.count_if("positive"), F.count_if(~F.col("positive"))
     apart = log_likelihood(toxic, sizes[True]) + log_likelihood(other, sizes[False])
     evidence = 2 * (apart - log_likelihood(toxic + other, sum(sizes.values())))
-    signed = F.signum(toxic / sizes[True] - other / sizes[False]) * evidence
-    tested = texts.select("positive", term).groupBy("term").agg(signed.alias("evidence"))
+    doubles_odds = (1 + prior) * toxic / sizes[True] >= 2 * other / sizes[False]
+    by_term = texts.select("positive", term).groupBy("term")
+    tested = by_term.agg(F.when(doubles_odds, evidence).alias("evidence"))
     telling = tested.where(F.col("evidence") >= _SOME_EVIDENCE)
     return dict(telling.orderBy(F.desc("evidence"), "term").limit(limit).collect())
 
