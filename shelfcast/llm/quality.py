@@ -76,9 +76,14 @@ class QualityModel:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """`doc_id`, the `STATISTICS` of its `text`, and `base_failed` for the two fixed rules."""
+    """`doc_id`, the `STATISTICS` of its `text`, and `base_failed` for the two fixed rules.
+
+    The result is checkpointed. Spark would otherwise push a filter on a statistic below the
+    measuring, and so measure each text twice, with two Python workers for every task.
+    """
     returns = ", ".join([*(f"{name} long" for name in STATISTICS), "base_failed boolean"])
-    return docs.select("doc_id", per_text(_measure, returns).alias("of")).select("doc_id", "of.*")
+    measured = docs.select("doc_id", per_text(_measure, returns).alias("of"))
+    return materialize(measured.select("doc_id", "of.*"))
 
 
 def fit_quality_model(
@@ -107,7 +112,7 @@ def judge_quality(
     Every row gets a result, repeated or not, however long its text. Other columns are ignored.
     A null or empty text is not kept, nor is a score equal to the threshold. No rows give no rows.
     """
-    statistics = materialize(text_statistics(docs))
+    statistics = text_statistics(docs)
     model = fit_quality_model(statistics, labels, settings)
     scored = statistics.withColumn("anomaly_score", _anomaly_score(model.forest))
     ordinary = F.col("anomaly_score") < model.threshold

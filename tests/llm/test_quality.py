@@ -40,6 +40,11 @@ def test_ten_words_and_exactly_a_fifth_repeated_still_pass(spark):
     assert [row.base_failed for row in rows] == [True, False, False, True]
 
 
+def test_a_filter_on_the_statistics_does_not_measure_the_texts_again(spark, corpus_dir):
+    statistics = quality.text_statistics(read_corpus_table(spark, corpus_dir, "documents"))
+    assert plan_of(statistics.where("NOT base_failed")).count("ArrowEvalPython") <= 1
+
+
 def test_held_out_labels_are_predicted(spark, large_sample_dir):
     docs, labels = (read_corpus_table(spark, large_sample_dir, n) for n in ("documents", "labels"))
     judged = quality.judge_quality(docs, labels.where("doc_id % 2 = 0")).where("NOT base_failed")
