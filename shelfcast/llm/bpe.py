@@ -4,6 +4,9 @@ A task lays the distinct words of a piece of the corpus end to end in one array
 pass, every word merges its pair of lowest rank, found by binary search over the sorted pair keys,
 and finished words leave the array. Nothing is shuffled.
 
+A word needs a pass for each different merge in it. So it is first cut between any two bytes that no
+merge joins, which changes no token and keeps a megabyte of letters from holding up its task.
+
 A null or empty text has no tokens, and no text is truncated or padded. The string of a special
 token inside a text becomes that token.
 """
@@ -48,13 +51,15 @@ class Vocabulary:
     """A tokenizer's tables as arrays, whose size depends on its file alone.
 
     `pair_keys` is sorted, and holds the two ids of each merge in one number. `merged_ids` is in the
-    order of rank. `spellings` has the bytes of each id, and a last, empty entry for unknown ids.
+    order of rank. `joinable` says for every two bytes whether a merge has them at its seam.
+    `spellings` has the bytes of each id, and a last, empty entry for unknown ids.
     """
 
     byte_ids: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    joinable: np.ndarray
     spellings: Texts
     special_ids: dict[str, int]
 
@@ -74,11 +79,15 @@ class Vocabulary:
         for token, number in {**ids, **special_ids}.items():
             is_special = token in special_ids
             spellings[number] = token.encode() if is_special else bytes(map(byte_of.get, token))
+        joinable = np.zeros((256, 256), bool)
+        for left, right in merges:
+            joinable[byte_of[left[-1]], byte_of[right[0]]] = True
         return cls(
             byte_ids=np.array([ids[character] for character in stand_ins], np.int32),
             pair_keys=np.sort(keys),
             pair_ranks=np.argsort(keys).astype(np.int32),
             merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
+            joinable=joinable,
             spellings=Texts.of(pa.array(spellings)),
             special_ids=special_ids,
         )
@@ -106,7 +115,7 @@ class Vocabulary:
         return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
     def _cuts(self, texts: Texts) -> np.ndarray:
-        """Where each word or special token starts, followed by where the last one ends."""
+        """Where each special token or separable part of a word starts, and where the last ends."""
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         special = re.compile("|".join([*map(re.escape, longest_first), "(?!)"]).encode())
         content, specials = texts.data.tobytes(), []
@@ -115,6 +124,7 @@ class Vocabulary:
                 specials += [match.span() for match in special.finditer(content, start, end)]
         borders = np.union1d(texts.offsets, np.array(specials, np.int64))
         is_cut = _word_starts(Texts(texts.data, borders))
+        is_cut[1:-1] |= ~self.joinable[texts.data[:-1], texts.data[1:]]
         for start, end in specials:
             is_cut[start + 1 : end] = False
         return np.flatnonzero(is_cut)

@@ -3,6 +3,8 @@
 import os
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
+from time import process_time
 
 import pyarrow as pa
 import pytest
@@ -45,6 +47,14 @@ def test_characters_from_all_over_unicode_and_very_long_words(vocabulary, librar
     assert vocabulary.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
+def test_a_megabyte_of_letters_without_a_blank_does_not_stall(vocabulary, library):
+    texts = ["".join(Random(0).choices(ascii_lowercase, k=2**20))]
+    start = process_time()
+    ids = vocabulary.encode(pa.array(texts))
+    assert process_time() - start < 10
+    assert ids.to_pylist() == library_ids(library, texts)
+
+
 def test_the_query_digests_ids_and_decoded_texts(spark, corpus_dir, corpus_texts, library):
     found, texts = queries.token_round_trip(spark, corpus_dir), [t or "" for t in corpus_texts]
     assert [row[1:] for row in in_id_order(found)] == [
