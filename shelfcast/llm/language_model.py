@@ -7,9 +7,10 @@ keep their exact counts, and longer n-grams go into the filter.
 The lowest order is the add-one estimate `(c + 1) / (N + V + 1)`. Each higher order is interpolated
 with the one below, and weighs the more the more often its context was seen.
 
-The model is a table of shards of bounded size, whose number grows with the corpus. If it is small
-enough, it is broadcast and scoring needs no shuffle. Otherwise each block of texts sends its
-distinct keys to their shards. The scores are the same either way.
+The model is a table of shards of bounded size, whose number grows with the corpus. A task works
+through a run of shards and holds one at a time. If the model is small enough, it is broadcast and
+scoring needs no shuffle. Otherwise each block of texts sends its distinct keys to their shards. The
+scores are the same either way.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +35,7 @@ from shelfcast.scaling.scratch import materialize
 
 TEXT_BYTES_PER_SHARD = 8 * 2**20
 BROADCAST_BYTES = 192 * 2**20
+MAX_TASKS = 50_000
 
 _SHARD = "shard long, n_tokens long, n_types long, words binary, counts binary, bitmap binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -59,24 +63,30 @@ class Totals:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The table of shards, with shard `n` in partition `n`, its size and its totals."""
+    """The table of shards, in their order and `shards_per_task` to a partition, and its figures."""
 
     shards: DataFrame
+    shards_per_task: int
     n_bytes: int
     totals: Totals
 
 
 def train_language_model(
-    docs: DataFrame, *, order: int = 2, text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD
+    docs: DataFrame,
+    *,
+    order: int = 2,
+    text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD,
+    max_tasks: int = MAX_TASKS,
 ) -> LanguageModel:
     """Count the n-grams of up to `order` tokens in the `text` of all rows, repeated ones included.
 
     Counts are added up per block of texts before the shuffle, so the commonest word costs its shard
-    one entry for each block.
+    one entry for each block. `max_tasks` bounds that shuffle's partitions and changes no count.
     """
     texts = docs.select(whole_text().alias("text"))
     n_texts, size = texts.select(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     n_shards = size * max(order - 1, 1) // text_bytes_per_shard + 1
+    per_task = ceil(n_shards / max_tasks)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, _BLOCK_BYTES):
@@ -84,11 +94,13 @@ def train_language_model(
             yield _packets(n_shards, keys=keys, counts=counts.astype(np.uint32))
 
     packets = texts.mapInArrow(count, "shard long, keys binary, counts binary")
-    shards = materialize(_one_task_per_shard(packets, n_shards).mapInArrow(_build_shard, _SHARD))
+    in_order = _dealt(packets, n_shards, per_task).sortWithinPartitions("shard")
+    shards = materialize(in_order.mapInArrow(partial(_shard_by_shard, _build_shard), _SHARD))
     stored = F.octet_length("words") + F.octet_length("counts") + F.octet_length("bitmap")
     measures = (F.zeroifnull(F.sum(measure)) for measure in (stored, "n_tokens", "n_types"))
     n_bytes, n_tokens, n_types = shards.select(*measures).first()
-    return LanguageModel(shards, n_bytes, Totals(order, n_shards, n_texts, n_tokens, n_types))
+    totals = Totals(order, n_shards, n_texts, n_tokens, n_types)
+    return LanguageModel(shards, per_task, n_bytes, totals)
 
 
 def score_texts(
@@ -152,17 +164,33 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     questions = blocks.mapInArrow(ask, "shard long, keys binary, block long")
     # A shard has no block, so it is sorted before the questions that stream past it.
     answers = (
-        _one_task_per_shard(stacked([questions, model.shards]), totals.n_shards)
+        _dealt(stacked([questions, model.shards]), totals.n_shards, model.shards_per_task)
         .select("shard", "block", "keys", "words", "counts", "bitmap")
-        .sortWithinPartitions("block")
-        .mapInArrow(answer, "block long, shard long, counts binary")
+        .sortWithinPartitions("shard", "block")
+        .mapInArrow(partial(_shard_by_shard, answer), "block long, shard long, counts binary")
     )
     answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return answered.applyInArrow(score, _SCORES)
 
 
-def _one_task_per_shard(rows: DataFrame, n_shards: int) -> DataFrame:
-    return rows.repartitionById(n_shards, F.col("shard").cast("int"))
+def _dealt(rows: DataFrame, n_shards: int, per_task: int) -> DataFrame:
+    """`rows` with those of each `per_task` consecutive shards in one partition."""
+    return rows.repartitionById(ceil(n_shards / per_task), (F.col("shard") / per_task).cast("int"))
+
+
+def _shard_by_shard(
+    handle: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Stream each shard's part of `batches`, which are sorted by shard, through `handle`."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.flatnonzero(run_starts(batch["shard"].to_numpy())).tolist()
+            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    for _, its_runs in groupby(runs(), lambda run: run["shard"][0].as_py()):
+        yield from handle(its_runs)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from shelfcast.llm import queries
 from shelfcast.llm.bloom import build_filter, estimate_counts
 from shelfcast.llm.language_model import score_texts, train_language_model
 from tests.llm.corpus import ascii_lower, blank_split, documents, in_id_order
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 END = ("end",)
 
@@ -64,9 +64,21 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, corpus_text
     assert_same_rows(score_texts(docs, model, broadcast_bytes=-1), score_texts(docs, model))
 
 
-def test_shards_without_any_key_hold_nothing(spark):
+def test_shards_that_share_a_task_give_the_same_scores(spark, corpus_texts):
+    docs = documents(spark, corpus_texts)
+    expected = score_texts(docs, train_language_model(docs, text_bytes_per_shard=2**16))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        model = train_language_model(docs, text_bytes_per_shard=2**16, max_tasks=2)
+        assert model.shards.rdd.getNumPartitions() == 2 and model.shards_per_task > 2
+        assert_same_rows(score_texts(docs, model), expected)
+        assert_same_rows(score_texts(docs, model, broadcast_bytes=-1), expected)
+
+
+@pytest.mark.parametrize("max_tasks", [1, 100])
+def test_shards_without_any_key_hold_nothing(spark, max_tasks):
     docs = documents(spark, ["a" * 20, "b c d e f g h"])
-    model = train_language_model(docs.where("doc_id = 0"), text_bytes_per_shard=1)
+    first = docs.where("doc_id = 0")
+    model = train_language_model(first, text_bytes_per_shard=1, max_tasks=max_tasks)
     assert [row.n_known for row in in_id_order(score_texts(docs, model))] == [2, 1]
     assert_same_rows(score_texts(docs, model, broadcast_bytes=-1), score_texts(docs, model))
 
