@@ -2,8 +2,14 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. All but
 the last return the columns that they were given, further ones included, and no rows for no rows.
+
+As a job: `spark-submit corpus_pipeline.py CORPUS OUTPUT`.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +20,12 @@ from shelfcast.llm.pii import redact_personal_data
 from shelfcast.llm.positional_index import PositionalIndex
 from shelfcast.llm.quality import fit_quality_model, keep_good_documents, text_statistics
 from shelfcast.llm.queries import default_vocabulary
-from shelfcast.llm.tables import read_corpus_table, written
+from shelfcast.llm.stages import run_stages
+from shelfcast.llm.tables import read_corpus_table
 from shelfcast.scaling.scratch import fresh_folder
+from shelfcast.session import start_session
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +76,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the table `documents`, writing each result to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+    *_, tokens = run_stages(spark, STAGES, sf_dir, fresh_folder(spark), inputs=INPUTS).values()
+    return tokens.read()
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training tokens, and list each stage's rows and Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help=f"folder of {', '.join(INPUTS)}, each as NAME.parquet")
+    parser.add_argument("output", help="folder for the results; stages finished there are skipped")
+    options = parser.parse_args(arguments)
+    # A missing tokenizer should stop the job now, and not in its last stage.
+    default_vocabulary()
+    results = run_stages(start_session(), STAGES, options.corpus, options.output, inputs=INPUTS)
+    for name, result in results.items():
+        print(name, result.read().count(), *result.folders(), sep="\t")
+
+
+if __name__ == "__main__":
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("shelfcast").setLevel(logging.INFO)
+    main()
