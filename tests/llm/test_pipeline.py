@@ -37,6 +37,19 @@ def test_only_clean_and_redacted_documents_are_encoded(spark, planted_dir):
     assert sorted(values(decoded)) == [*CLEAN.items(), (45, f"{prose(45)} Ask [EMAIL] now.")]
 
 
+def test_the_job_lists_what_each_stage_kept(spark, planted_dir, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "start_session", lambda: spark)
+    corpus_pipeline.main([planted_dir, str(tmp_path)])
+    listing = capsys.readouterr().out
+    names, counts, folders = zip(*(line.split("\t") for line in listing.splitlines()))
+    assert names == tuple(dict(corpus_pipeline.STAGES))
+    assert counts == ("45", "42", "41", "41", "41")
+    assert spark.read.parquet(folders[-1]).columns == ["doc_id", "token_ids", "n_tokens"]
+
+    corpus_pipeline.main([planted_dir, str(tmp_path)])
+    assert capsys.readouterr().out == listing
+
+
 @pytest.mark.parametrize(
     ("number", "remaining"), [(0, 4), (1, 11), (2, 12), (3, 12), (4, 12)]
 )
