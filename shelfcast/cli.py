@@ -234,7 +234,7 @@ def _parser() -> argparse.ArgumentParser:
         "--partitions": {
             "type": int,
             "default": STANDARD_FOREST.partitions,
-            "help": "partitions of the forest's training rows; allow one for each 500,000",
+            "help": "least number of partitions of the forest's training rows",
         },
         "--conf": {**pairs, "help": "a Spark setting"},
         "--set": {**pairs, "help": "a parameter of the query, such as start=2025-01-01"},

@@ -6,11 +6,13 @@ from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.errors import MissingInputError, NotEnoughDataError
+from shelfcast.errors import MissingInputError
 from shelfcast.functions.rounding import at_least_zero
+from shelfcast.models.forest import grow_forest
+from shelfcast.models.forest_model import as_mllib_model
 from shelfcast.models.linear import LinearModel
 from shelfcast.operators import features
 from shelfcast.operators.features import FEATURES, SEED, TARGET
@@ -23,15 +25,15 @@ PREDICTION_COLUMNS = {LINEAR: "lr_predicted", FOREST: "rf_predicted"}
 
 _CODES = "label_codes"
 _VECTOR = "features"
+_DEEPEST = 30
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The size of a forest. All features are open to every split.
 
-    The same rows and settings give the same forest on any cluster. `partitions` is one of the
-    settings, because bootstrap weights are drawn per partition. Allow one for each 500,000 training
-    rows: a task caches about a kilobyte a row.
+    The same rows and settings give the same forest on any cluster. `partitions` is the least
+    number of tasks. More are used as the rows or the cores call for, which changes no tree.
     """
 
     trees: int = 100
@@ -154,23 +156,14 @@ def fit_forest(
 ) -> RandomForestRegressionModel:
     """A bagged regression forest on the twelve features.
 
-    MLlib draws bootstrap weights by position, so rows are given a fixed layout first. The forest
-    then does not depend on the input's order, and a recomputed partition gets the same weights.
+    Every tree draws its bootstrap weights over all rows, by their ids. The forest therefore does
+    not depend on the input's order or partitions.
     """
-    if train.isEmpty():
-        raise NotEnoughDataError("There are no rows to train on.")
-    dealt = train.select("id", *FEATURES, TARGET).repartition(settings.partitions, "id")
-    # Rows with similar means reach the same nodes, and updating those in runs is much faster.
-    laid_out = dealt.sortWithinPartitions("rolling_7_mean", "id")
-    forest = RandomForestRegressor(
-        labelCol=TARGET,
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        seed=settings.seed,
-        featureSubsetStrategy="all",
-        cacheNodeIds=True,
-    )
-    return forest.fit(_assembled(laid_out))
+    if settings.trees < 1 or not 0 <= settings.max_depth <= _DEEPEST:
+        raise ValueError(f"A forest needs a tree or more, and a depth from 0 to {_DEEPEST}.")
+    trees, edges = grow_forest(train, FEATURES, TARGET, **asdict(settings))
+    params = {"labelCol": TARGET, "maxDepth": settings.max_depth, "seed": settings.seed}
+    return as_mllib_model(train.sparkSession, trees, edges, **params)
 
 
 def feature_importance(spark: SparkSession, forest: RandomForestRegressionModel) -> DataFrame:

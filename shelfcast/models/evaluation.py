@@ -33,7 +33,7 @@ from shelfcast.session import run_together
 
 CALIBRATION_PERCENT = 20
 
-# Each fit caches its own training set, so fewer at a time need less of the cluster's memory.
+# Each fit stores its own training set, so fewer at a time need less of the cluster's disk.
 CONCURRENT_FITS = 3
 
 

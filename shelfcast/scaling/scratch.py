@@ -26,6 +26,16 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/shelfcast-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """Make a `fresh_folder` that is removed when the application ends."""
+    folder = fresh_folder(spark)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and checkpoint them, fixing their content and their partitions."""
     shared_folder(rows.sparkSession)
