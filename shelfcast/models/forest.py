@@ -142,15 +142,21 @@ def _count(
             in_bag = np.flatnonzero(draws >= _LOWEST_IN_BAG)
             starts, places = in_bag * width, np.zeros_like(in_bag)
             for _ in range(nodes["depth"][-1]):
-                places = onward.take(places + bins.take(starts + feature.take(places)))
-            wanted = np.flatnonzero(is_wanted.take(places))
-            rows, places = in_bag.take(wanted), places.take(wanted) - first * BINS
-            amounts = (1 + 1j * targets.take(rows)) * _WEIGHTS.take(draws.take(rows))
+                places = _at(onward, places + _at(bins, starts + _at(feature, places)))
+            wanted = np.flatnonzero(_at(is_wanted, places))
+            rows, places = _at(in_bag, wanted), _at(places, wanted) - first * BINS
+            amounts = _at(_WEIGHTS, _at(draws, rows)).astype(complex)
+            amounts.imag = amounts.real * _at(targets, rows)
             for cells, own_bins in zip(totals, bins.reshape(-1, width).take(rows, axis=0).T):
                 np.add.at(cells, places + own_bins, amounts)
         yield pa.record_batch(_filled_cells(tree, totals))
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values[places]` for places that are known to be in range, by NumPy's quickest route."""
+    return values.take(places, mode="wrap")
+
+
 def _decided(
     parts: DataFrame, tasks: int, forest: Broadcast, width: int, max_depth: int
 ) -> DataFrame:
