@@ -17,7 +17,7 @@ from shelfcast.models.linear import LinearModel
 from shelfcast.operators import features
 from shelfcast.operators.features import FEATURES, SEED, TARGET
 from shelfcast.scaling.frames import small_frame
-from shelfcast.scaling.scratch import materialize
+from shelfcast.scaling.scratch import materialize, stored_compactly
 from shelfcast.sources import files
 
 LINEAR, FOREST = "LinearRegression", "RandomForest"
@@ -62,7 +62,7 @@ class TrainingData:
 
     def checkpointed(self) -> TrainingData:
         """The same data, stored for callers that read it more than once."""
-        return TrainingData(materialize(self.rows), self.codes)
+        return TrainingData(stored_compactly(self.rows), self.codes)
 
     @property
     def train(self) -> DataFrame:

@@ -36,6 +36,13 @@ def temporary_folder(spark: SparkSession) -> str:
     return folder
 
 
+def stored_compactly(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and keep them as Parquet, which is far smaller than a checkpoint."""
+    path = f"{temporary_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and checkpoint them, fixing their content and their partitions."""
     shared_folder(rows.sparkSession)

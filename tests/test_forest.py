@@ -1,14 +1,17 @@
 """The forest's trainer against a plain recursive one, and what it asks of the cluster."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models import demand, forest
-from shelfcast.models.demand import DemandModels, ForestSettings
+from shelfcast.models.demand import DemandModels, ForestSettings, TrainingData
 from shelfcast.operators.features import FEATURES, TARGET
+from shelfcast.scaling.scratch import shared_folder
 from tests.support import values
 
 SETTINGS = ForestSettings(trees=3, max_depth=4, partitions=3)
@@ -68,3 +71,13 @@ def test_more_partitions_give_the_same_forest(rows, fitted):
 def test_bins_end_midway_between_values_and_hold_like_numbers_of_rows():
     assert list(forest._edges(np.array([1.0, 1, 2, 6]))) == [1.5, 4] + [np.inf] * 30
     assert list(forest._edges(np.arange(320.0))) == [*np.arange(9.5, 310, 10), np.inf]
+
+
+def test_stored_training_rows_take_a_few_bytes_each(spark):
+    inputs = {name: (F.hash("id", F.lit(name)) % 50).cast("double") for name in FEATURES}
+    rows = spark.range(50_000, numPartitions=2).withColumns(inputs)
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.rglob("*"))
+    stored = TrainingData(rows, rows.limit(0)).checkpointed().rows
+    assert 0 < sum(path.stat().st_size for path in set(folder.rglob("*")) - before) < 30 * 50_000
+    assert stored.count() == 50_000 and stored.exceptAll(rows).isEmpty()
