@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import numpy as np
@@ -81,3 +82,12 @@ def test_stored_training_rows_take_a_few_bytes_each(spark):
     stored = TrainingData(rows, rows.limit(0)).checkpointed().rows
     assert 0 < sum(path.stat().st_size for path in set(folder.rglob("*")) - before) < 30 * 50_000
     assert stored.count() == 50_000 and stored.exceptAll(rows).isEmpty()
+
+
+def test_the_number_of_tasks_grows_with_the_training_rows(rows):
+    with (
+        patch.object(forest, "_TASK_ROWS", 100),
+        patch.object(forest, "materialize", wraps=forest.materialize) as stored,
+    ):
+        demand.fit_forest(rows, replace(SETTINGS, max_depth=1))
+    assert stored.call_args_list[0].args[0].rdd.getNumPartitions() >= 30
