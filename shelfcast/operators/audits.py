@@ -9,6 +9,7 @@ from shelfcast.functions.dates import month_start
 from shelfcast.operators.totals import latest_sale_date, money_sum
 from shelfcast.scaling.joins import look_up
 from shelfcast.scaling.scratch import materialize
+from shelfcast.scaling.tasks import small_groups
 from shelfcast.schemas import MONEY_TOTAL, SALE_FIELDS, SERIES
 
 # How far from list price a branch may sell, and the half cent that rounding may add to it.
@@ -78,8 +79,9 @@ def double_loaded_sales(sales: DataFrame) -> DataFrame:
     """Sets of rows equal in all eight fields, with the revenue that the extra copies add."""
     surplus = F.col("revenue") * (F.col("copies") - 1)
     return (
-        sales.groupBy(*SALE_FIELDS)
-        .agg(
+        small_groups(
+            sales,
+            list(SALE_FIELDS),
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),
             F.count("*").alias("copies"),

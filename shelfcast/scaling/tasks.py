@@ -1,10 +1,19 @@
 """How many tasks a step needs, and how its Python code reaches them."""
 
 import sys
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+GROUPED_ROWS = "spark.shelfcast.groupedRowsPerTask"
+_DEFAULT_GROUPED_ROWS = 500_000
+
+# A key is frequent if it would fill a fifth of a task, so there are at most five for each task.
+_SAMPLED_PER_TASK = 100
+_SAMPLED_IF_FREQUENT = 20
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
@@ -13,6 +22,28 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return cores * max(ceil(rows / rows_per_task / cores), 1)
 
 
+def small_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(keys).agg(aggregates)` for when most rows have keys of their own.
+
+    Reducing before the shuffle would hold a task's whole input in memory and save nothing. The rows
+    are dealt by key over tasks of bounded size instead, and only frequent keys are reduced first.
+    A sample finds those, which changes no result. `rows` are read more than once.
+    """
+    spark, total = rows.sparkSession, rows.count()
+    per_task = int(spark.conf.get(GROUPED_ROWS, str(_DEFAULT_GROUPED_ROWS)))
+
+    def grouped(some: DataFrame) -> DataFrame:
+        return some.groupBy(*keys).agg(*aggregates)
+
+    if total <= per_task:
+        return grouped(rows)
+    code, sample = F.xxhash64(*keys), rows.sample(min(_SAMPLED_PER_TASK / per_task, 1.0), seed=0)
+    counts = sample.groupBy(code).count().where(F.col("count") >= _SAMPLED_IF_FREQUENT)
+    is_frequent = code.isin([row[0] for row in counts.collect()])
+    dealt = rows.where(~is_frequent).repartition(task_count(spark, total, per_task), *keys)
+    return grouped(dealt).union(grouped(rows.where(is_frequent)))
+
+
 def send_with_tasks(module: str) -> None:
     """Have tasks carry the functions of `module`, so that executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

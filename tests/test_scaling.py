@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError
+from shelfcast.operators import audits
 from shelfcast.scaling import joins, scratch
 from shelfcast.scaling.frames import small_frame
 from shelfcast.scaling.ordered_groups import (
@@ -19,7 +20,8 @@ from shelfcast.scaling.ordered_groups import (
     running_min,
     running_sum,
 )
-from tests.support import assert_same_rows, settings, values
+from shelfcast.scaling.tasks import GROUPED_ROWS
+from tests.support import assert_same_rows, frame, sale, settings, values
 
 UNMERGED_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 32}
 
@@ -115,6 +117,19 @@ def test_long_texts_count_against_the_broadcast_limit(spark):
         assert not joins.fits_broadcast(small_frame(spark, [("x" * 2000,)], "label string"))
 
 
+def test_repeated_sales_are_found_in_tasks_of_bounded_size(spark):
+    pairs = [sale(n, units=n // 2) for n in range(4000)]
+    copies = [sale(n, units=-1) for n in range(4000, 6000)]
+    sales = frame(spark, "branch_sales", [*pairs, *copies, sale(6000, units=-2)]).coalesce(1)
+    with settings(spark, {GROUPED_ROWS: 200}):
+        found = audits.double_loaded_sales(sales)
+        assert busiest_task_share(found) < 0.1
+        assert sorted(values(found, "first_id", "last_id", "copies")) == [
+            *((n, n + 1, 2) for n in range(0, 4000, 2)),
+            (4000, 5999, 2000),
+        ]
+
+
 def cluster_session(options):
     return Mock(conf=options, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
 
