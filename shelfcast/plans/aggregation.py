@@ -11,7 +11,7 @@ from shelfcast.functions.dates import month_start, week_start
 from shelfcast.operators import summaries
 from shelfcast.operators.totals import daily_totals
 from shelfcast.scaling.frames import cached
-from shelfcast.scaling.joins import broadcast_if_small
+from shelfcast.scaling.joins import fits_broadcast, possibly_listed
 from shelfcast.scaling.scratch import materialize
 from shelfcast.schemas import BRANCH_MONTH, ITEM
 from shelfcast.session import run_together
@@ -83,13 +83,20 @@ def refresh_touched(warehouse: Warehouse) -> None:
     def refresh(table: StoredTable, scope: Sequence[str], summarise: Callable, dated: bool) -> None:
         rows = sales.where(F.unix_date("sale_month").isin(months)) if dated else sales
         with cached(_with_periods(touched).select(*scope).distinct()) as stale:
-            rows = _with_periods(rows).join(broadcast_if_small(stale), list(scope), "left_semi")
-            table.change(upserted=summarise(rows), removed=table.matching(stale))
+            fresh = _summarise_scopes(_with_periods(rows), stale, summarise)
+            table.change(upserted=fresh, removed=table.matching(stale))
 
     run_together(warehouse.spark, [partial(refresh, *arguments) for arguments in stored])
     warehouse.touched_items.replace(touched.limit(0))
 
 
+def _summarise_scopes(sales: DataFrame, scopes: DataFrame, summarise: Callable) -> DataFrame:
+    """The summary rows of `scopes`. However many those are, sales are summed before any shuffle."""
+    if fits_broadcast(scopes):
+        return summarise(sales.join(F.broadcast(scopes), scopes.columns, "left_semi"))
+    return summarise(possibly_listed(sales, scopes)).join(scopes, scopes.columns, "left_semi")
+
+
 def _with_periods(sales: DataFrame) -> DataFrame:
     day = F.col("sale_date")
     periods = {"week_start": week_start(day), "year": F.year(day), "month": F.month(day)}

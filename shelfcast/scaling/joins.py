@@ -1,5 +1,7 @@
 """Joins that broadcast only what has been measured, and that hold up under a dominant key."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -10,6 +12,10 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # A key is frequent if it holds more than this share of the rows, so at most 1,000 are.
 _FREQUENT_SHARE = 0.001
 
+# A Bloom filter has at most 2**20 words of 64 bits, and a key sets three bits of one word.
+_FILTER_WORD_BITS = 20
+_BITS_PER_KEY = 3
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure flat `rows` against the session's `spark.shelfcast.broadcastBytes`."""
@@ -37,3 +43,31 @@ def look_up(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
     frequent = F.col(key).isNull() | F.col(key).isin([k for k in frequent_keys if k is not None])
     in_place = rows.where(frequent).join(F.broadcast(listing.where(frequent)), key, "left")
     return in_place.unionByName(rows.where(~frequent).join(listing, key, "left"))
+
+
+def possibly_listed(rows: DataFrame, listing: DataFrame) -> DataFrame:
+    """The `rows` that agree with a row of `listing`, and some others, without shuffling any.
+
+    The columns of `listing` have the same types in `rows`. Rows that are equal in them are all kept
+    or all dropped. Few others pass while the listing has under ten million rows.
+    """
+    return _join_bloom_filter(rows, listing, "left_semi")
+
+
+def unlisted(rows: DataFrame, listing: DataFrame) -> DataFrame:
+    """The `rows` that agree with no row of `listing`. Only the `possibly_listed` are shuffled."""
+    if fits_broadcast(listing):
+        return rows.join(F.broadcast(listing), listing.columns, "left_anti")
+    checked = possibly_listed(rows, listing).join(listing, listing.columns, "left_anti")
+    return checked.unionByName(_join_bloom_filter(rows, listing, "left_anti"))
+
+
+def _join_bloom_filter(rows: DataFrame, listing: DataFrame, how: str) -> DataFrame:
+    code, one = F.xxhash64(*listing.columns), F.lit(1).cast("bigint")
+    word = F.shiftrightunsigned(code, 64 - _FILTER_WORD_BITS)
+    places = [F.shiftright(code, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    single_bits = [F.call_function("shiftleft", one, place) for place in places]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), single_bits)
+    words = listing.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(words), passes, how)

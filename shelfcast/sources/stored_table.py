@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.errors import ConflictingWriteError, MissingInputError
 from shelfcast.scaling.frames import small_frame, stacked
-from shelfcast.scaling.joins import broadcast_if_small
+from shelfcast.scaling.joins import broadcast_if_small, unlisted
 from shelfcast.sources import files
 
 # Folders are named like partitions of this column, whose values rise from write to write.
@@ -198,7 +198,7 @@ class StoredTable:
             newer = self._scan(state.schema, state.corrections)
             is_newest = F.col(WRITE) == F.max(WRITE).over(Window.partitionBy(*self.keys))
             standing = newer.withColumn(REMOVED, F.coalesce(REMOVED, ~is_newest))
-            unchanged = rows.join(newer, list(self.keys), "left_anti")
+            unchanged = unlisted(rows, newer.select(*self.keys))
             rows = unchanged.unionByName(standing.where(~F.col(REMOVED)))
         return rows.to(StructType.fromJson(state.schema))
 
