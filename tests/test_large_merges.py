@@ -5,9 +5,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import summaries
+from shelfcast.plans import aggregation, ingest
 from shelfcast.scaling import joins
 from shelfcast.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, frame, record, sale, settings
 
 NOTHING_FITS = {
     joins.BROADCAST_LIMIT: -1,
@@ -42,3 +44,18 @@ def test_a_full_bloom_filter_loses_and_doubles_no_row(spark):
     listing = rows.where("id % 7 = 0").select("key")
     with settings(spark, NOTHING_FITS), patch.object(joins, "_FILTER_WORD_BITS", 3):
         assert_same_rows(joins.unlisted(rows, listing), rows.join(listing, "key", "left_anti"))
+
+
+def test_touched_scopes_are_summed_before_their_sales_are_shuffled(spark, warehouse):
+    sales = [sale(n, "2025-03-01", branch=f"B{n % 2}") for n in range(6000)]
+    ingest.load_sales(warehouse, frame(spark, "branch_sales", sales))
+    aggregation.refresh_summaries(warehouse, warehouse.sales.read())
+    ingest.merge_feed(warehouse, frame(spark, "branch_feed", [record(1, 1)]))
+    touched = warehouse.sales.read().where("branch_id = 'B1'")
+    with settings(spark, NOTHING_FITS), patch.object(StoredTable, "change", autospec=True) as spy:
+        aggregation.refresh_touched(warehouse)
+        assert spy.call_count == 3
+        for (table,), change in spy.call_args_list:
+            expected = getattr(summaries, table.name)(touched)
+            assert shuffled_rows(change["upserted"]) < 100
+            assert_same_rows(change["upserted"].select(expected.columns), expected)
