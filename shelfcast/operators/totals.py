@@ -39,12 +39,17 @@ def units_and_revenue() -> list[Column]:
 
 
 def last_stock() -> Column:
-    """The aggregate that gives the stock of the last row by date, then id.
+    """The aggregate that gives the stock of the last row by date, then id."""
+    return of_last_sale("stock_remaining")
+
+
+def of_last_sale(name: str) -> Column:
+    """The aggregate that gives column `name` of the last row by date, then id.
 
     Date and id are compared as one decimal, because a struct would make Spark sort to aggregate.
     """
     position = F.unix_date("sale_date") * F.lit(Decimal(2**64)) + F.col("id")
-    return F.max_by("stock_remaining", position)
+    return F.max_by(name, position)
 
 
 def latest_sale_date(sales: DataFrame) -> Column:

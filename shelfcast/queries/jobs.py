@@ -16,6 +16,7 @@ from shelfcast.queries.streams import STREAM_STOCK_ALERTS_SQL
 from shelfcast.scaling.frames import stacked
 from shelfcast.scaling.scratch import fresh_folder, materialize
 from shelfcast.schemas import MONEY_TOTAL
+from shelfcast.session import run_together
 from shelfcast.sources import catalog
 from shelfcast.sources.inputs import read_sales, read_table, stream_table
 from shelfcast.sources.publishing import publish_warehouse
@@ -116,12 +117,21 @@ def open_warehouse_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a warehouse, go on loading into it, and total what analysts then see by each name."""
     warehouse, database = Warehouse.scratch(spark), f"shelfcast_{uuid4().hex}"
     table = partial(read_table, spark, data_dir)
-    ingest.load_sales(warehouse, table("branch_sales"))
-    reporting.publish_reports(warehouse, warehouse.sales.read())
-    ingest.load_uploads(warehouse, table("branch_files"))
-    lines = tills.checked_lines(*map(table, ("till_lines", "branches", "products")))
-    warehouse.rejected_till_lines.replace(tills.rejected_lines(lines))
-    raise_stock_alerts(warehouse, stream_table(spark, data_dir, "branch_sales")).awaitTermination()
+
+    def store_fact_and_reports() -> None:
+        ingest.load_sales(warehouse, table("branch_sales"))
+        reporting.publish_reports(warehouse, warehouse.sales.read())
+
+    def store_quarantines() -> None:
+        ingest.load_uploads(warehouse, table("branch_files"))
+        lines = tills.checked_lines(*map(table, ("till_lines", "branches", "products")))
+        warehouse.rejected_till_lines.replace(tills.rejected_lines(lines))
+
+    def store_alerts() -> None:
+        sales = stream_table(spark, data_dir, "branch_sales")
+        raise_stock_alerts(warehouse, sales).awaitTermination()
+
+    run_together(spark, [store_alerts, store_fact_and_reports, store_quarantines])
     try:
         publish_warehouse(warehouse, database)
         ingest.merge_feed(warehouse, table("branch_feed"))

@@ -103,7 +103,9 @@ class OrderedGroups:
 
     def _window(self, rows: DataFrame) -> WindowSpec:
         segment = [_SEGMENT] if _SEGMENT in rows.columns else []
-        return Window.partitionBy(*self.keys, *segment).orderBy(*self.order)
+        # A sort compares its first column without fetching rows. A hash tells most groups apart.
+        code = [F.hash(*self.keys, *segment)] if self.keys else []
+        return Window.partitionBy(*code, *self.keys, *segment).orderBy(*self.order)
 
     def _marks(self, overlap: int = 0) -> list[Row]:
         """For each large group, its keys and the rising positions at which its segments end.

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.risk import stock_level
 from shelfcast.operators import features
+from shelfcast.operators.totals import of_last_sale
 from shelfcast.scaling.frames import cached
 from shelfcast.scaling.joins import broadcast_if_small
 from shelfcast.scaling.ordered_groups import OrderedGroups, running_max
@@ -37,13 +38,8 @@ def raise_stock_alerts(
             return
         if not warehouse.shelf_counts.has_batch(batch_id):
             warehouse.shelf_counts.append(batch, batch_id=batch_id)
-        arrived = batch.groupBy(*SERIES).agg(
-            F.min("id").alias("lowest_id"),
-            F.max("id").alias("highest_id"),
-            F.max(_shelf_count()).alias("latest"),
-        )
         with (
-            cached(arrived),
+            cached(_arrivals(batch)) as arrived,
             cached(warehouse.series_stock.matching(arrived.select(*SERIES))) as known,
         ):
             if not warehouse.alert_log.has_batch(batch_id):
@@ -88,6 +84,16 @@ def _shelf_count() -> Column:
     return F.struct(*SERIES_ORDER, "stock_remaining")
 
 
+def _arrivals(batch: DataFrame) -> DataFrame:
+    """Each series' range of ids and greatest `_shelf_count`, found without sorting the batch."""
+    last = [of_last_sale(name).alias(name) for name in ("id", "stock_remaining")]
+    return batch.groupBy(*SERIES).agg(
+        F.min("id").alias("lowest_id"),
+        F.max("id").alias("highest_id"),
+        F.struct(F.max("sale_date").alias("sale_date"), *last).alias("latest"),
+    )
+
+
 def _log_alerts(
     warehouse: Warehouse, batch: DataFrame, batch_id: int, known: DataFrame, arrived: DataFrame
 ) -> None:

@@ -12,6 +12,8 @@ from shelfcast.streaming import ingest, series, summaries
 from tests import awkward
 from tests.support import (
     assert_same_rows,
+    frame,
+    plan_of,
     run_sql,
     sale,
     settings,
@@ -162,3 +164,13 @@ def test_a_running_stream_picks_up_files_as_they_appear(spark, warehouse, tmp_pa
     finally:
         query.stop()
     assert values(warehouse.inventory.read(), "total_units_sold", "current_stock") == [(6, 7)]
+
+
+def test_a_series_last_shelf_count_is_found_without_sorting_the_batch(spark):
+    counts = [(-(2**63), "2024-01-02", 1), (-5, "2024-01-02", 2), (2**63 - 1, "2024-01-01", 3)]
+    batch = frame(spark, "branch_sales", [sale(n, day, stock=left) for n, day, left in counts])
+    arrived = series._arrivals(batch)
+    assert "Sort" not in plan_of(arrived)
+    (found,) = arrived.collect()
+    assert (found.lowest_id, found.highest_id) == (-(2**63), 2**63 - 1)
+    assert (found.latest.id, str(found.latest.sale_date), found.latest.stock_remaining) == counts[1]
