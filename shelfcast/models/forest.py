@@ -5,6 +5,9 @@ most squared error. MLlib's trainer keeps a weight and a node for every row and
 row, and rewrites the nodes at each pass. Here a row is kept as a byte for each feature, its target
 and a hash of its id. Its weight in each tree follows from that hash, wherever the row lies.
 
+The more rows there are, the more the trees agree. Nodes with the same bounds hold the same rows, in
+whichever tree they are, so those rows are found once and only their weights differ.
+
 A weight and a weighted target travel as the two parts of a complex number, to be added in one step.
 """
 
@@ -35,10 +38,18 @@ NODE = np.dtype(
 # As in MLlib, this many rows place the edges of the bins. All rows are then counted into them.
 _EDGE_ROWS = 10_000
 
-# A block is small enough for the processor's cache, and a task holds about 100 MB of them.
+# A block has about a megabyte of rows, and a task holds about 130 MB of them.
 _BATCHES_PER_BLOCK = 5
 _TASK_ROWS = 4_000_000
 
+# The histograms of this many nodes take about 50 MB.
+_NODES_AT_ONCE = 2**13
+
+# Rows are counted so many at a time. A table of two features pays off from a few hundred rows on.
+_CACHED_ROWS = 2**13
+_PAIRED_FROM = 500
+_ONES = np.ones(BINS, complex)
+
 # The Poisson weight, of mean 1, for each 16-bit draw.
 _POISSON_STEPS = np.cumsum([exp(-1) / factorial(count) for count in range(12)]) * 2**16
 _WEIGHTS = np.searchsorted(_POISSON_STEPS, np.arange(2**16) + 0.5).astype(np.uint8)
@@ -120,36 +131,105 @@ def _count(
     forest: Broadcast, multipliers: np.ndarray, width: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each tree, a task's totals per feature, counted node of the last level, and bin."""
-    blocks = [
-        tuple(map(np.frombuffer, block.values(), ("u1", "f8", "u8")))
-        for batch in batches
-        for block in batch.to_pylist()
-    ]
-    if not blocks:
+    rows = _unbinned(width, batches)
+    if not len(rows):
         return
-    for tree, nodes in forest.value.items():
-        # A row's place is its node's number times `BINS`, so that a bin can be added to it.
-        children = nodes["left"][:, None] + (np.arange(BINS) > nodes["cut"][:, None])
-        onward = np.where(nodes["left"][:, None], children, np.arange(len(nodes))[:, None])
-        onward, feature = onward.ravel() * BINS, nodes["feature"].astype(np.intp).repeat(BINS)
-        counted = _is_counted(nodes)
-        first = len(nodes) - len(counted)
-        is_wanted = np.pad(counted, (first, 0)).repeat(BINS)
-
-        totals = np.zeros((width, len(counted) * BINS), complex)
-        for bins, targets, hashes in blocks:
-            draws = ((hashes * multipliers[tree]) >> np.uint64(48)).view(np.int64)
-            in_bag = np.flatnonzero(draws >= _LOWEST_IN_BAG)
-            starts, places = in_bag * width, np.zeros_like(in_bag)
-            for _ in range(nodes["depth"][-1]):
-                places = _at(onward, places + _at(bins, starts + _at(feature, places)))
-            wanted = np.flatnonzero(_at(is_wanted, places))
-            rows, places = _at(in_bag, wanted), _at(places, wanted) - first * BINS
-            amounts = _at(_WEIGHTS, _at(draws, rows)).astype(complex)
-            amounts.imag = amounts.real * _at(targets, rows)
-            for cells, own_bins in zip(totals, bins.reshape(-1, width).take(rows, axis=0).T):
-                np.add.at(cells, places + own_bins, amounts)
-        yield pa.record_batch(_filled_cells(tree, totals))
+    counted = {tree: _is_counted(nodes) for tree, nodes in forest.value.items()}
+    bounds = {tree: _bounds(nodes, width)[counted[tree]] for tree, nodes in forest.value.items()}
+    widest = max(map(len, bounds.values()))
+    at_once = min(max(_NODES_AT_ONCE // widest, 1), len(bounds))
+    space = np.empty((at_once * widest, width, BINS), complex)
+    for trees in batched(bounds, at_once):
+        owners = np.repeat(trees, [len(bounds[tree]) for tree in trees])
+        found = space[: len(owners)]
+        found.fill(0)
+        conditions = _conditions(np.concatenate([bounds[tree] for tree in trees]))
+        for nodes, own in _regions(rows, conditions):
+            found[nodes] = _histograms(own, multipliers[owners[nodes]])[:, :width]
+        for tree in trees:
+            totals = np.zeros((width, len(counted[tree]), BINS), complex)
+            totals[:, counted[tree]] = found[owners == tree].swapaxes(0, 1)
+            yield pa.record_batch(_filled_cells(tree, totals))
+
+
+def _unbinned(width: int, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """A task's blocks as one array of records. The bins are padded to an even number."""
+    fields = [("hash", "u8"), ("target", "f8"), ("bins", "u1", width + width % 2)]
+    blocks = [block for batch in batches for block in batch.to_pylist()]
+    ends = np.cumsum([0, *(len(block["hashes"]) // 8 for block in blocks)])
+    rows = np.zeros(ends[-1], np.dtype(fields, align=True))
+    for block, own in zip(blocks, np.split(rows, ends[1:])):
+        own["bins"][:, :width] = np.frombuffer(block["bins"], "u1").reshape(-1, width)
+        own["target"] = np.frombuffer(block["targets"], "f8")
+        own["hash"] = np.frombuffer(block["hashes"], "u8")
+    return rows
+
+
+def _bounds(nodes: np.ndarray, width: int) -> np.ndarray:
+    """The lowest and the highest bin of each feature in each node of the last level."""
+    bounds = np.tile(np.uint8([0, BINS - 1]), (len(nodes), width, 1))
+    for depth in range(nodes["depth"][-1]):
+        parents = np.flatnonzero((nodes["depth"] == depth) & (nodes["left"] > 0))
+        left, feature, cut = (nodes[name][parents] for name in ("left", "feature", "cut"))
+        bounds[left] = bounds[left + 1] = bounds[parents]
+        bounds[left, feature, 1], bounds[left + 1, feature, 0] = cut, cut + 1
+    return bounds[nodes["depth"] == nodes["depth"][-1]]
+
+
+def _conditions(bounds: np.ndarray) -> dict:
+    """Nested `(feature, lowest, highest)` tests. The key None lists the nodes that need no more.
+
+    The features that narrow the rows down most come first, so that nodes share the costly tests.
+    """
+    spans = bounds[:, :, 1] - bounds[:, :, 0]
+    order = np.argsort(spans.sum(axis=0))
+    root = {}
+    for node, own in enumerate(bounds[:, order]):
+        place = root
+        for feature, (lowest, highest) in zip(order.tolist(), own.tolist()):
+            if highest - lowest < BINS - 1:
+                place = place.setdefault((feature, lowest, highest), {})
+        place.setdefault(None, []).append(node)
+    return root
+
+
+def _regions(rows: np.ndarray, conditions: dict) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Each set of nodes with equal bounds, and the rows within those, if there are any."""
+    columns = {}
+    for test, further in conditions.items():
+        if test is None:
+            yield further, rows
+            continue
+        feature, lowest, highest = test
+        if feature not in columns:
+            columns[feature] = rows["bins"][:, feature].copy()
+        # Bins are unsigned, so those below the lowest wrap around and fail as well.
+        (passing,) = (columns[feature] - lowest <= highest - lowest).nonzero()
+        if len(passing):
+            yield from _regions(_at(rows, passing), further)
+
+
+def _histograms(rows: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """The totals of `rows` per tree, feature and bin, in the trees that have these `multipliers`.
+
+    Many rows are counted for two features in one step, in a table whose margins are the totals.
+    """
+    width, paired = rows["bins"].shape[1], len(rows) >= _PAIRED_FROM
+    tables, size = (width // 2, BINS**2) if paired else (width, BINS)
+    totals = np.zeros((len(multipliers), tables, size), complex)
+    for start in range(0, len(rows), _CACHED_ROWS):
+        some = rows[start : start + _CACHED_ROWS]
+        bins, hashes, amounts = some["bins"].T.copy(), some["hash"].copy(), 1 + 1j * some["target"]
+        places = (bins[::2] * np.uint16(BINS) + bins[1::2] if paired else bins).astype(np.intp)
+        for own, multiplier in zip(totals, multipliers):
+            draws = ((hashes * multiplier) >> np.uint64(48)).view(np.int64)
+            weighted = amounts * _at(_WEIGHTS, draws)
+            for cells, own_places in zip(own, places):
+                np.add.at(cells, own_places, weighted)
+    if not paired:
+        return totals
+    totals = totals.reshape(-1, tables, BINS, BINS)
+    return np.stack([totals @ _ONES, _ONES @ totals], axis=2).reshape(-1, width, BINS)
 
 
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -2,10 +2,12 @@
 
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import patch
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +93,33 @@ def test_the_number_of_tasks_grows_with_the_training_rows(rows):
     ):
         demand.fit_forest(rows, replace(SETTINGS, max_depth=1))
     assert stored.call_args_list[0].args[0].rdd.getNumPartitions() >= 30
+
+
+def random_blocks(count, width):
+    """The bins, targets and hashes of `count` rows, and the blocks that hold them."""
+    random = np.random.default_rng(1)
+    bins, targets = random.integers(32, size=(width, count)), random.integers(-3, 99, size=count)
+    hashes = random.integers(2**64, size=count, dtype="u8")
+    columns = [*bins.astype(float), targets.astype(float), hashes]
+    batches = pa.table(columns, names=list(map(str, range(width + 2)))).to_batches(10_000)
+    edges = np.tile(np.arange(32) + 0.5, (width, 1))
+    return bins, targets, hashes, list(forest._binned(edges, batches))
+
+
+@pytest.mark.parametrize("count", [300, 60_000])
+def test_trees_that_agree_find_their_rows_once_and_keep_their_own_weights(count):
+    bins, targets, hashes, blocks = random_blocks(count, 3)
+    cuts, multipliers = [9, 9, 4, 9], hashes[:4] | 1
+    children = [(1, 1, 0, 0, 0, 0), (1, 2, 0, 0, 0, 0)]
+    trees = [np.array([(0, 3, 1, 2, cut, 1), *children], forest.NODE) for cut in cuts]
+    with (
+        patch.object(forest, "_histograms", wraps=forest._histograms) as regions,
+        patch.object(forest, "_filled_cells", wraps=forest._filled_cells) as results,
+    ):
+        list(forest._count(SimpleNamespace(value=dict(enumerate(trees))), multipliers, 3, blocks))
+    assert (regions.call_count, results.call_count) == (2, 4)
+    for (tree, totals), _ in results.call_args_list:
+        weights = forest._WEIGHTS[hashes * multipliers[tree] >> 48] * (bins[2] <= cuts[tree])
+        for found, own in zip(totals[:, 0], bins, strict=True):
+            assert list(found.real) == list(np.bincount(own, weights, 32))
+            assert list(found.imag) == list(np.bincount(own, weights * targets, 32))
