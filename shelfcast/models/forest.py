@@ -122,9 +122,9 @@ def _binned(edges: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         *inputs, targets, hashes = (one.to_numpy() for one in pa.Table.from_batches(some).columns)
         if not all(np.isfinite(values).all() for values in (*inputs, targets)):
             raise ValueError("A training row has a value that is missing or not finite.")
-        bins = np.column_stack(list(map(np.searchsorted, edges, inputs))).astype(np.uint8)
-        block = {"bins": bins, "targets": targets, "hashes": hashes}
-        yield pa.record_batch({name: [values.tobytes()] for name, values in block.items()})
+        bins = np.array(list(map(np.searchsorted, edges, inputs)), np.uint8)
+        block = {"bins": _packed(bins), "targets": _packed(targets), "hashes": hashes.tobytes()}
+        yield pa.record_batch({name: [data] for name, data in block.items()})
 
 
 def _count(
@@ -159,8 +159,8 @@ def _unbinned(width: int, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     ends = np.cumsum([0, *(len(block["hashes"]) // 8 for block in blocks)])
     rows = np.zeros(ends[-1], np.dtype(fields, align=True))
     for block, own in zip(blocks, np.split(rows, ends[1:])):
-        own["bins"][:, :width] = np.frombuffer(block["bins"], "u1").reshape(-1, width)
-        own["target"] = np.frombuffer(block["targets"], "f8")
+        own["bins"][:, :width] = _unpacked(block["bins"], "u1").reshape(width, -1).T
+        own["target"] = _unpacked(block["targets"], "f8")
         own["hash"] = np.frombuffer(block["hashes"], "u8")
     return rows
 
@@ -245,10 +245,10 @@ def _decided(
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for part in (part for batch in batches for part in batch.to_pylist()):
-            tree, cells = part["tree"], np.frombuffer(part["cells"], np.uint32)
+            tree, cells = part["tree"], _unpacked(part["cells"], "u4")
             if tree not in sums:
                 sums[tree] = np.zeros((width, len(_is_counted(forest.value[tree])), BINS), complex)
-            np.add.at(sums[tree].ravel(), np.cumsum(cells), np.frombuffer(part["totals"], complex))
+            np.add.at(sums[tree].ravel(), np.cumsum(cells), _unpacked(part["totals"], "c16"))
         for tree, totals in sums.items():
             nodes, inherited = _split(forest.value[tree], totals, max_depth)
             yield pa.record_batch({**_filled_cells(tree, inherited), "nodes": [nodes.tobytes()]})
@@ -300,4 +300,16 @@ def _filled_cells(tree: int, totals: np.ndarray) -> dict[str, list]:
     """Cells are given as the step from the one before, which compresses well."""
     cells = np.flatnonzero(totals.real > 0)
     steps = np.diff(cells, prepend=0).astype(np.uint32)
-    return {"tree": [tree], "cells": [steps.tobytes()], "totals": [totals.take(cells).tobytes()]}
+    return {"tree": [tree], "cells": [_packed(steps)], "totals": [_packed(totals.take(cells))]}
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """`values` compressed without loss. Like bytes of all numbers go together, as most are 0."""
+    planes = values.view("u1").reshape(-1, values.itemsize).T.copy().ravel()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    """The flat array of type `kind` that was `_packed`."""
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"), "u1")
+    return np.column_stack(planes.reshape(np.dtype(kind).itemsize, -1)).ravel().view(kind)

@@ -123,3 +123,14 @@ def test_trees_that_agree_find_their_rows_once_and_keep_their_own_weights(count)
         for found, own in zip(totals[:, 0], bins, strict=True):
             assert list(found.real) == list(np.bincount(own, weights, 32))
             assert list(found.imag) == list(np.bincount(own, weights * targets, 32))
+
+
+def test_a_fit_stores_its_rows_and_histograms_in_few_bytes_and_without_loss():
+    bins, targets, hashes, blocks = random_blocks(60_000, 12)
+    assert sum(block.nbytes for block in blocks) < 19 * 60_000
+    read = forest._unbinned(12, blocks)
+    for name, wanted in {"bins": bins.T, "target": targets, "hash": hashes}.items():
+        assert np.array_equal(read[name], wanted)
+    assert len(forest._filled_cells(0, 1 + bins[0] + 1j * targets)["totals"][0]) < 4 * 60_000
+    for numbers in ([], [0.1, -1e300, 5e-324]):
+        assert list(forest._unpacked(forest._packed(np.array(numbers)), "f8")) == numbers
