@@ -26,6 +26,7 @@ PREDICTION_COLUMNS = {LINEAR: "lr_predicted", FOREST: "rf_predicted"}
 _CODES = "label_codes"
 _VECTOR = "features"
 _DEEPEST = 30
+_SORTED_FEATURES = 2
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ class DemandModels:
             predicted = at_least_zero(self.linear.prediction())
             rows = rows.withColumn(PREDICTION_COLUMNS[LINEAR], predicted)
         if self.forest:
-            scored = self.forest.transform(_assembled(rows))
+            scored = self.forest.transform(_assembled(_alike_together(rows, self.forest)))
             predicted = at_least_zero("prediction").alias(PREDICTION_COLUMNS[FOREST])
             rows = scored.select(*rows.columns, predicted)
         return rows
@@ -172,5 +173,16 @@ def feature_importance(spark: SparkSession, forest: RandomForestRegressionModel)
     return small_frame(spark, shares, "feature string, importance double").orderBy("importance")
 
 
+def _alike_together(rows: DataFrame, forest: RandomForestRegressionModel) -> DataFrame:
+    """Order each task's rows by the features that matter most. A stream cannot be ordered.
+
+    Neighbours then take the same branches, which stay in the processor's cache. All would not fit.
+    """
+    if rows.isStreaming:
+        return rows
+    ranked = sorted(zip(forest.featureImportances.toArray(), FEATURES), reverse=True)
+    return rows.sortWithinPartitions(*(name for _, name in ranked[:_SORTED_FEATURES]))
+
+
 def _assembled(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol=_VECTOR).transform(rows)

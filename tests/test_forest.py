@@ -15,7 +15,7 @@ from shelfcast.models import demand, forest
 from shelfcast.models.demand import DemandModels, ForestSettings, TrainingData
 from shelfcast.operators.features import FEATURES, TARGET
 from shelfcast.scaling.scratch import shared_folder
-from tests.support import values
+from tests.support import plan_of, values
 
 SETTINGS = ForestSettings(trees=3, max_depth=4, partitions=3)
 
@@ -134,3 +134,11 @@ def test_a_fit_stores_its_rows_and_histograms_in_few_bytes_and_without_loss():
     assert len(forest._filled_cells(0, 1 + bins[0] + 1j * targets)["totals"][0]) < 4 * 60_000
     for numbers in ([], [0.1, -1e300, 5e-324]):
         assert list(forest._unpacked(forest._packed(np.array(numbers)), "f8")) == numbers
+
+
+def test_alike_rows_are_scored_together_without_a_shuffle(rows, fitted):
+    scored = DemandModels(rows, forest=fitted).predict(rows.coalesce(1))
+    leading = values(scored, FEATURES[fitted.featureImportances.toArray().argmax()])
+    assert leading == sorted(leading) and "Exchange" not in plan_of(scored)
+    plain = fitted.transform(demand._assembled(rows))
+    assert dict(values(scored, "id", "rf_predicted")) == dict(values(plain, "id", "prediction"))
