@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.ml.feature import VectorAssembler
@@ -18,6 +19,7 @@ from shelfcast.operators import features
 from shelfcast.operators.features import FEATURES, SEED, TARGET
 from shelfcast.scaling.frames import small_frame
 from shelfcast.scaling.scratch import materialize, stored_compactly
+from shelfcast.session import run_together
 from shelfcast.sources import files
 
 LINEAR, FOREST = "LinearRegression", "RandomForest"
@@ -93,8 +95,9 @@ class DemandModels:
     def fit(
         cls, train: DataFrame, codes: DataFrame, forest: ForestSettings = STANDARD_FOREST
     ) -> DemandModels:
-        """Fit both models on `train`, which is some of a `TrainingData`'s rows."""
-        return cls(codes, fit_linear(train), fit_forest(train, forest), forest)
+        """Fit both models at the same time on `train`, which is some of a `TrainingData`'s rows."""
+        fits = [partial(fit_linear, train), partial(fit_forest, train, forest)]
+        return cls(codes, *run_together(train.sparkSession, fits), forest)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each model's prediction, floored at 0, to rows that have the twelve features."""

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from unittest.mock import patch
 from urllib.parse import urlparse
@@ -142,3 +143,15 @@ def test_alike_rows_are_scored_together_without_a_shuffle(rows, fitted):
     assert leading == sorted(leading) and "Exchange" not in plan_of(scored)
     plain = fitted.transform(demand._assembled(rows))
     assert dict(values(scored, "id", "rf_predicted")) == dict(values(plain, "id", "prediction"))
+
+
+def test_neither_fit_waits_for_the_other(rows):
+    both_begun = Barrier(2, timeout=30)
+
+    def fit(*arguments):
+        both_begun.wait()
+        return arguments[1:]
+
+    with patch.object(demand, "fit_linear", fit), patch.object(demand, "fit_forest", fit):
+        models = DemandModels.fit(rows, rows, SETTINGS)
+    assert (models.linear, models.forest, models.settings) == ((), (SETTINGS,), SETTINGS)
