@@ -84,9 +84,15 @@ def baseline_metrics(sales: DataFrame) -> DataFrame:
 
 def compare_predictions(before: DemandModels, after: DemandModels, rows: DataFrame) -> DataFrame:
     """Two sets of models' predictions side by side. Each set codes the labels in its own way."""
-    for moment, models in (("before", before), ("after", after)):
+    sets, coded = {"before": before, "after": after}, features.LABEL_FEATURES.values()
+    # All joins come first, since Spark drops the order that `predict` asks for if a join follows.
+    for moment, models in sets.items():
+        aside = {name: f"{name}_{moment}" for name in coded}
+        rows = features.with_codes(rows, models.codes).withColumnsRenamed(aside)
+    for moment, models in sets.items():
+        own = rows.withColumnsRenamed({f"{name}_{moment}": name for name in coded})
         names = {name: name.replace("predicted", moment) for name in PREDICTION_COLUMNS.values()}
-        rows = models.predict(features.with_codes(rows, models.codes)).withColumnsRenamed(names)
+        rows = models.predict(own).withColumnsRenamed(names).drop(*coded)
     return rows.select("id", "lr_before", "lr_after", "rf_before", "rf_after")
 
 

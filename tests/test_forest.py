@@ -12,9 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models import demand, forest
+from shelfcast.models import demand, evaluation, forest
 from shelfcast.models.demand import DemandModels, ForestSettings, TrainingData
-from shelfcast.operators.features import FEATURES, TARGET
+from shelfcast.models.linear import LinearModel
+from shelfcast.operators.features import FEATURES, TARGET, label_codes, with_codes
 from shelfcast.scaling.scratch import shared_folder
 from tests.support import plan_of, values
 
@@ -155,3 +156,24 @@ def test_neither_fit_waits_for_the_other(rows):
     with patch.object(demand, "fit_linear", fit), patch.object(demand, "fit_forest", fit):
         models = DemandModels.fit(rows, rows, SETTINGS)
     assert (models.linear, models.forest, models.settings) == ((), (SETTINGS,), SETTINGS)
+
+
+@pytest.fixture(scope="module")
+def labelled(rows):
+    branch, day = F.concat(F.lit("B"), F.col("id") % 3), F.lit("2024-01-01").cast("date")
+    return rows.withColumns({"branch_id": branch, "category": F.lit("Toys"), "sale_date": day})
+
+
+def echoing_branch_code(sales, fitted):
+    return DemandModels(label_codes(sales), LinearModel(0.0, {"branch_encoded": 1.0}, 1), fitted)
+
+
+def test_two_sets_of_models_look_up_their_own_codes_before_either_scores(labelled, fitted):
+    wider = labelled.union(labelled.withColumn("branch_id", F.lit("A")))
+    before, after = (echoing_branch_code(sales, fitted) for sales in (labelled, wider))
+    compared = evaluation.compare_predictions(before, after, labelled)
+    assert "UDF" not in plan_of(compared).partition("Join")[2]
+    for moment, models in (("before", before), ("after", after)):
+        alone = models.predict(with_codes(labelled, models.codes))
+        wanted = sorted(values(alone, "id", "lr_predicted", "rf_predicted"))
+        assert sorted(values(compared, "id", f"lr_{moment}", f"rf_{moment}")) == wanted
