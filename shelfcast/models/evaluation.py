@@ -25,7 +25,7 @@ from shelfcast.models.demand import (
 )
 from shelfcast.operators import features
 from shelfcast.operators.features import TARGET, TEST_PERCENT
-from shelfcast.scaling.frames import small_frame, stacked
+from shelfcast.scaling.frames import small_frame
 from shelfcast.scaling.joins import look_up
 from shelfcast.scaling.ordered_groups import OrderedGroups
 from shelfcast.scaling.scratch import materialize
@@ -101,10 +101,12 @@ def weekly_errors(models: DemandModels, rows: DataFrame) -> DataFrame:
 
     Labels get the codes of training. A row with a label that training never saw is only counted.
     """
-    coded = materialize(features.with_all_features(rows, models.codes))
-    is_known = F.col("branch_encoded").isNotNull() & F.col("category_encoded").isNotNull()
-    scored = stacked([models.predict(coded.where(is_known)), coded.where(~is_known).drop(TARGET)])
-    actual, linear, forest = map(F.col, (TARGET, *PREDICTION_COLUMNS.values()))
+    has_codes = F.col("branch_encoded").isNotNull() & F.col("category_encoded").isNotNull()
+    coded = features.with_all_features(rows, models.codes).withColumn("is_known", has_codes)
+    # Unknown labels go through the models as code 0, which keeps this to one pass.
+    scored = models.predict(coded.fillna(0, list(features.LABEL_FEATURES.values())))
+    is_known, amounts = F.col("is_known"), (TARGET, *PREDICTION_COLUMNS.values())
+    actual, linear, forest = (F.when(is_known, F.col(name)) for name in amounts)
     return scored.groupBy(week_start("sale_date").alias("week_start"), "category").agg(
         F.count_if(is_known).alias("scored_rows"),
         F.count_if(~is_known).alias("unscored_rows"),

@@ -177,3 +177,12 @@ def test_two_sets_of_models_look_up_their_own_codes_before_either_scores(labelle
         alone = models.predict(with_codes(labelled, models.codes))
         wanted = sorted(values(alone, "id", "lr_predicted", "rf_predicted"))
         assert sorted(values(compared, "id", f"lr_{moment}", f"rf_{moment}")) == wanted
+
+
+def test_weekly_errors_store_no_rows_and_only_count_unknown_labels(labelled, fitted):
+    models = echoing_branch_code(labelled.where("branch_id != 'B2'"), fitted)
+    sales = labelled.union(labelled.where("id < 5").withColumn("category", F.lit("New")))
+    with patch.object(evaluation, "materialize", side_effect=AssertionError):
+        new, toys = evaluation.weekly_errors(models, sales).orderBy("category").collect()
+    assert new[2:] == (0, 5, None, None, None, None, None)
+    assert toys[2:6] == (2000, 1000, sum(values(labelled.where("id % 3 < 2"), TARGET)), 1000.0)
