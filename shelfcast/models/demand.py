@@ -63,6 +63,10 @@ class TrainingData:
         rows = rows.withColumn("held_out", features.is_held_out())
         return cls(features.with_all_features(rows, codes), codes)
 
+    def for_fitting(self) -> TrainingData:
+        """Only the rows and columns that a fit reads, so `test` is empty."""
+        return TrainingData(self.train.select("id", *FEATURES, TARGET, "held_out"), self.codes)
+
     def checkpointed(self) -> TrainingData:
         """The same data, stored for callers that read it more than once."""
         return TrainingData(stored_compactly(self.rows), self.codes)

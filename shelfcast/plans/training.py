@@ -19,10 +19,18 @@ from shelfcast.sources.warehouse import Warehouse
 
 
 def save_demand_models(
-    warehouse: Warehouse, sales: DataFrame, forest: ForestSettings = STANDARD_FOREST
+    warehouse: Warehouse,
+    sales: DataFrame,
+    forest: ForestSettings = STANDARD_FOREST,
+    *,
+    keep_test_rows: bool = True,
 ) -> tuple[DemandModels, TrainingData]:
-    """Fit both models on the rows that are not held out, and replace the saved ones."""
-    version, data = warehouse.sales.version(), TrainingData.derive(sales).checkpointed()
+    """Fit both models on the rows that are not held out, and replace the saved ones.
+
+    Without `keep_test_rows`, only what the fit reads is stored and returned.
+    """
+    version, data = warehouse.sales.version(), TrainingData.derive(sales)
+    data = (data if keep_test_rows else data.for_fitting()).checkpointed()
     models = replace(DemandModels.fit(data.train, data.codes, forest), sales_version=version)
     models.save(warehouse.demand_models_path)
     return models, data

@@ -67,7 +67,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units for every what-if request, from models that were saved and loaded again."""
     warehouse, requests = Warehouse.scratch(spark), read_table(spark, data_dir, "scenarios")
-    training.save_demand_models(warehouse, read_sales(spark, data_dir))
+    training.save_demand_models(warehouse, read_sales(spark, data_dir), keep_test_rows=False)
     return training.score_scenarios(warehouse, requests)
 
 
@@ -75,7 +75,7 @@ def monitor_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved models' errors per week and category on the sales that the feed adds later."""
     warehouse, sales = Warehouse.scratch(spark), read_sales(spark, data_dir)
     ingest.load_sales(warehouse, sales)
-    training.save_demand_models(warehouse, sales)
+    training.save_demand_models(warehouse, sales, keep_test_rows=False)
     ingest.merge_feed(warehouse, read_table(spark, data_dir, "branch_feed"))
     training.monitor_demand_models(warehouse)
     return warehouse.report("model_monitoring").read()

@@ -1,10 +1,13 @@
 """The ready-made queries that fit the standard forest, on made-up sales with a plain pattern."""
 
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
+from shelfcast.models import demand
 from shelfcast.queries import models, streams
+from shelfcast.sources.inputs import read_sales
 from tests.support import assert_same_rows, sale, values, write_tables
 
 DAYS = [date(2024, 1, 1) + timedelta(offset) for offset in range(121)]
@@ -84,3 +87,12 @@ def test_both_models_beat_the_moving_average_on_unseen_months(chain):
 def test_the_smallest_depth_wins_when_all_are_exact(chain):
     trials = values(models.tune_forest(*chain), "max_depth", "validation_rows", "rmse", "is_best")
     assert sorted(trials) == [(4, 56, 0.0, True), (7, 56, 0.0, False), (10, 56, 0.0, False)]
+
+
+def test_answering_requests_stores_only_what_the_fit_reads(chain):
+    with patch.object(demand, "stored_compactly", wraps=demand.stored_compactly) as store:
+        models.score_scenarios(*chain)
+    stored = store.call_args.args[0]
+    assert "branch_id" not in stored.columns
+    train = demand.TrainingData.derive(read_sales(*chain)).train
+    assert_same_rows(stored, train.select(stored.columns))
