@@ -163,6 +163,6 @@ STREAM_SERIES_FEATURES_SQL = """
 def stream_score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer what-if requests with the saved models as they arrive."""
     warehouse, requests = Warehouse.scratch(spark), stream_table(spark, data_dir, "scenarios")
-    save_demand_models(warehouse, read_sales(spark, data_dir))
+    save_demand_models(warehouse, read_sales(spark, data_dir), keep_test_rows=False)
     scoring.answer_scenarios(warehouse, requests).awaitTermination()
     return warehouse.scenario_answers.read()

@@ -20,6 +20,9 @@ def answer_scenarios(
     answers = warehouse.scenario_answers
 
     def handle(batch: DataFrame, _: int) -> None:
-        answers.append(score_scenarios(models, answers.unseen(batch, "scenario_id")))
+        # A batch is often a single file, which one task would have to score alone.
+        cores = warehouse.spark.sparkContext.defaultParallelism
+        unanswered = answers.unseen(batch, "scenario_id").repartition(cores, "scenario_id")
+        answers.append(score_scenarios(models, unanswered))
 
     return runner.start(warehouse, "scenario_answers", requests, handle, every)

@@ -8,6 +8,7 @@ import pytest
 from shelfcast.models import demand
 from shelfcast.queries import models, streams
 from shelfcast.sources.inputs import read_sales
+from shelfcast.streaming import scoring
 from tests.support import assert_same_rows, sale, values, write_tables
 
 DAYS = [date(2024, 1, 1) + timedelta(offset) for offset in range(121)]
@@ -96,3 +97,15 @@ def test_answering_requests_stores_only_what_the_fit_reads(chain):
     assert "branch_id" not in stored.columns
     train = demand.TrainingData.derive(read_sales(*chain)).train
     assert_same_rows(stored, train.select(stored.columns))
+
+
+def test_one_file_of_requests_is_scored_on_all_cores(chain):
+    tasks, score = [], scoring.score_scenarios
+
+    def count_tasks(fitted, requests):
+        tasks.append(requests.rdd.getNumPartitions())
+        return score(fitted, requests)
+
+    with patch.object(scoring, "score_scenarios", count_tasks):
+        assert streams.stream_score_scenarios(*chain).count() == 4
+    assert tasks == [chain[0].sparkContext.defaultParallelism]
