@@ -60,7 +60,9 @@ def label_codes(sales: DataFrame) -> DataFrame:
     """
     alphabetical = Window.partitionBy("column_name").orderBy("label")
     return (
-        sales.unpivot([], list(LABEL_FEATURES), "column_name", "label")
+        sales.select(*LABEL_FEATURES)
+        .distinct()
+        .unpivot([], list(LABEL_FEATURES), "column_name", "label")
         .distinct()
         .withColumn("code", F.row_number().over(alphabetical) - 1)
     )

@@ -186,3 +186,9 @@ def test_weekly_errors_store_no_rows_and_only_count_unknown_labels(labelled, fit
         new, toys = evaluation.weekly_errors(models, sales).orderBy("category").collect()
     assert new[2:] == (0, 5, None, None, None, None, None)
     assert toys[2:6] == (2000, 1000, sum(values(labelled.where("id % 3 < 2"), TARGET)), 1000.0)
+
+
+def test_sales_are_reduced_to_their_labels_before_each_becomes_two_rows(labelled):
+    codes = label_codes(labelled)
+    assert "HashAggregate" in plan_of(codes).partition("Expand")[2]
+    assert dict(values(codes, "label", "code")) == {"B0": 0, "B1": 1, "B2": 2, "Toys": 0}
