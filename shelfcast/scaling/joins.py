@@ -54,6 +54,16 @@ def possibly_listed(rows: DataFrame, listing: DataFrame) -> DataFrame:
     return _join_bloom_filter(rows, listing, "left_semi")
 
 
+def listed(rows: DataFrame, listing: DataFrame) -> DataFrame:
+    """The `rows` that agree with a row of `listing`. Only the `possibly_listed` are shuffled."""
+    if fits_broadcast(listing):
+        return rows.join(F.broadcast(listing), listing.columns, "left_semi")
+    # Equal values of different types hash differently, so they cannot be screened.
+    if set(listing.dtypes) <= set(rows.dtypes):
+        rows = possibly_listed(rows, listing)
+    return rows.join(listing, listing.columns, "left_semi")
+
+
 def unlisted(rows: DataFrame, listing: DataFrame) -> DataFrame:
     """The `rows` that agree with no row of `listing`. Only the `possibly_listed` are shuffled."""
     if fits_broadcast(listing):

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.errors import ConflictingWriteError, MissingInputError
 from shelfcast.scaling.frames import small_frame, stacked
-from shelfcast.scaling.joins import broadcast_if_small, unlisted
+from shelfcast.scaling.joins import broadcast_if_small, listed, unlisted
 from shelfcast.sources import files
 
 # Folders are named like partitions of this column, whose values rise from write to write.
@@ -119,7 +119,7 @@ class StoredTable:
         if not state.writes:
             return self.empty()
         stored = self._rows(state).where(_in_ranges_of(wanted))
-        return stored.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+        return listed(stored, wanted)
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """The `rows` whose `key` the table does not hold yet."""

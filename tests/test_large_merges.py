@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import summaries
 from shelfcast.plans import aggregation, ingest
 from shelfcast.scaling import joins
+from shelfcast.scaling.frames import small_frame
 from shelfcast.sources.stored_table import StoredTable
 from tests.support import assert_same_rows, frame, record, sale, settings
 
@@ -59,3 +60,14 @@ def test_touched_scopes_are_summed_before_their_sales_are_shuffled(spark, wareho
             expected = getattr(summaries, table.name)(touched)
             assert shuffled_rows(change["upserted"]) < 100
             assert_same_rows(change["upserted"].select(expected.columns), expected)
+
+
+def test_finding_scattered_keys_shuffles_their_rows_and_not_the_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "stock"), "id bigint, units bigint", ["id"])
+    rows = spark.range(20_000).withColumn("units", F.col("id") % 200)
+    table.replace(rows)
+    wanted = small_frame(spark, [(key, 0) for key in range(0, 20_000, 200)], table.schema)
+    with settings(spark, NOTHING_FITS):
+        assert shuffled_rows(table.matching(wanted.select("id"))) < 1000
+        for kind in ("bigint", "int"):
+            assert_same_rows(table.matching(wanted.select(F.col("id").cast(kind))), wanted)
