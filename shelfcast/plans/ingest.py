@@ -8,9 +8,13 @@ number, and get ids from `FIRST_FREE_ID` on. Should the feed name one of those,
 id and the other one gets a new id, so no source ever overwrites another.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions import fields
+from shelfcast.functions.dates import month_start
 from shelfcast.operators import audits, feed, tills, uploads
 from shelfcast.scaling.frames import cached, stacked
 from shelfcast.scaling.ordered_groups import OrderedGroups
@@ -21,6 +25,8 @@ from shelfcast.sources.warehouse import Warehouse
 
 FIRST_FREE_ID = 10**15
 
+_SMALLEST_CUT_MONTH = 100_000
+
 
 @republishing
 def load_sales(warehouse: Warehouse, sales: DataFrame) -> None:
@@ -28,7 +34,7 @@ def load_sales(warehouse: Warehouse, sales: DataFrame) -> None:
 
     A null in `id` or any of the eight fields fails the load, and the previous fact stays.
     """
-    _replace_fact(warehouse, feed.require_complete(sales))
+    _replace_fact(warehouse, feed.require_complete(sales), _month_pieces(sales))
 
 
 @republishing
@@ -40,7 +46,8 @@ def load_feed(warehouse: Warehouse, records: DataFrame) -> None:
     warehouse.sales.create()
     with cached(feed.checked_records(records)) as checked:
         warehouse.rejected_feed.replace(feed.rejected_records(checked))
-        _replace_fact(warehouse, _stamped(feed.conform_sales(checked)))
+        pieces = _month_pieces(checked.where("valid").select(*fields.typed()))
+        _replace_fact(warehouse, _stamped(feed.conform_sales(checked)), pieces)
     warehouse.report("load_summary").replace(audits.load_summary(warehouse.sales.read()))
 
 
@@ -102,7 +109,7 @@ def load_till_lines(
     with cached(tills.checked_lines(lines, branches, products)) as checked:
         warehouse.rejected_till_lines.replace(tills.rejected_lines(checked).hint("rebalance"))
         sales = tills.till_sales(checked).withColumn("id", F.col("line_id"))
-        _replace_fact(warehouse, _stamped(sales))
+        _replace_fact(warehouse, _stamped(sales), _month_pieces(sales))
 
 
 @republishing
@@ -117,7 +124,23 @@ def append_till_lines(
         _append_to_fact(warehouse, _with_free_ids(warehouse, sales, "line_id"), version)
 
 
-def _replace_fact(warehouse: Warehouse, sales: DataFrame) -> None:
+def _month_pieces(sales: DataFrame) -> list[Column]:
+    """A key that cuts each month with more than one core's share of `sales`, if there is any.
+
+    Spark cuts a month only once it passes the session's advisory size, if adaptive splitting is on.
+    """
+    month, cores = month_start("sale_date"), sales.sparkSession.sparkContext.defaultParallelism
+    counts = dict(sales.groupBy(F.unix_date(month)).count().dropna().collect())
+    share = max(sum(counts.values()) / cores, _SMALLEST_CUT_MONTH)
+    cuts = [
+        F.when(F.unix_date(month) == first_day, F.pmod(F.xxhash64("id"), ceil(count / share)))
+        for first_day, count in counts.items()
+        if count > share
+    ]
+    return [F.coalesce(*cuts)] if cuts else []
+
+
+def _replace_fact(warehouse: Warehouse, sales: DataFrame, pieces: list[Column]) -> None:
     """Appended uploads go with the old fact, so the ledger must stop saying that they are loaded.
 
     Should the fact then stay after all, its own rows still keep those files from loading twice.
@@ -125,7 +148,7 @@ def _replace_fact(warehouse: Warehouse, sales: DataFrame) -> None:
     ledger, fact = warehouse.upload_ledger, warehouse.sales
     if ledger.version():
         ledger.replace(ledger.empty())
-    fact.replace(sales.withColumn("first_version", F.lit(fact.version() + 1)))
+    fact.replace(sales.withColumn("first_version", F.lit(fact.version() + 1)), *pieces)
 
 
 def _append_to_fact(warehouse: Warehouse, sales: DataFrame, version: int) -> None:

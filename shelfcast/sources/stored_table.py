@@ -141,9 +141,12 @@ class StoredTable:
                 found = higher.select(F.coalesce(F.max(key), F.lit(found))).first()[0]
         return found
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table. They may be derived from the table itself."""
-        self._rewrite(self.version(), rows, None)
+    def replace(self, rows: DataFrame, *spread_by: Column) -> None:
+        """Make `rows` the whole table. They may be derived from the table itself.
+
+        Rows of one partition that differ in `spread_by` can be written by different tasks.
+        """
+        self._rewrite(self.version(), rows, None, *spread_by)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that readers no longer apply corrections."""
@@ -211,9 +214,11 @@ class StoredTable:
         base = {"basePath": self.data_path} if self.keys or self.partition_by else {}
         return self.spark.read.schema(columns).options(**base).parquet(*map(self._folder, writes))
 
-    def _rewrite(self, version: int, rows: DataFrame, last_batch: int | None) -> None:
+    def _rewrite(
+        self, version: int, rows: DataFrame, last_batch: int | None, *spread_by: Column
+    ) -> None:
         rows = self._conform(rows)
-        writes, schema = [self._write(rows)], rows.schema.toNullable().jsonValue()
+        writes, schema = [self._write(rows, *spread_by)], rows.schema.toNullable().jsonValue()
         self._commit(TableState(version + 1, writes, [], schema, last_batch))
 
     def _write_increment(self, schema: dict, parts: list[DataFrame]) -> list[str]:
@@ -225,11 +230,12 @@ class StoredTable:
         writes = [self._write(rows if self.partition_by else rows.hint("rebalance"))]
         return [] if self._scan(schema, writes).isEmpty() else writes
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, *spread_by: Column) -> str:
         write = f"v{self.version() + 1:08d}-{uuid4().hex[:12]}"
         if self.partition_by:
-            balanced = rows.hint("rebalance", *self.partition_by)
-            rows = balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            pieces = {f"_piece_{number}": piece for number, piece in enumerate(spread_by)}
+            balanced = rows.withColumns(pieces).hint("rebalance", *self.partition_by, *pieces)
+            rows = balanced.drop(*pieces).sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.parquet(self._folder(write), partitionBy=list(self.partition_by))
         return write
 

@@ -10,7 +10,7 @@ from shelfcast.plans import aggregation, ingest
 from shelfcast.scaling import joins
 from shelfcast.scaling.frames import small_frame
 from shelfcast.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, frame, record, sale, settings
+from tests.support import assert_same_rows, frame, record, sale, settings, values
 
 NOTHING_FITS = {
     joins.BROADCAST_LIMIT: -1,
@@ -71,3 +71,16 @@ def test_finding_scattered_keys_shuffles_their_rows_and_not_the_table(spark, tmp
         assert shuffled_rows(table.matching(wanted.select("id"))) < 1000
         for kind in ("bigint", "int"):
             assert_same_rows(table.matching(wanted.select(F.col("id").cast(kind))), wanted)
+
+
+def test_a_feed_of_one_month_is_not_written_by_one_task(spark, warehouse):
+    records = frame(spark, "branch_feed", [record(n, n) for n in range(2000)])
+    with (
+        settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        patch.object(type(spark.sparkContext), "defaultParallelism", 8),
+        patch.object(ingest, "_SMALLEST_CUT_MONTH", 10),
+    ):
+        ingest.load_feed(warehouse, records)
+    stored = warehouse.sales.read()
+    assert max(values(stored.groupBy(F.input_file_name()).count(), "count")) < 1200
+    assert sorted(values(stored, "id")) == list(range(2000))
